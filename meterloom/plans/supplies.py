@@ -1,0 +1,93 @@
+"""The period to gather for each supply, and the split of an account's supplies into work units."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterloom.functions.numbers import ceil_div
+from meterloom.functions.records import row_key
+from meterloom.functions.times import parse_day, parse_slash_date
+from meterloom.operators.dedupe import latest
+from meterloom.operators.ordering import with_position
+from meterloom.settings import DEFAULT_RUN_DATE
+from meterloom.sinks.warehouse import Warehouse
+from meterloom.sources.tables import read_table
+
+SUPPLIES_PER_BUCKET = 4
+
+
+def horizon(run_date: date) -> date:
+    """The day that a run plans up to."""
+    return run_date + timedelta(days=1)
+
+
+def current_listings(supplies: DataFrame) -> DataFrame:
+    """The latest listing of every supply, which also decides whose account it is in."""
+    return latest(supplies.where("cups IS NOT NULL"), ["cups"], "listing_id")
+
+
+def with_lifetime(listings: DataFrame, run_date: date) -> DataFrame:
+    """Add ``status`` and the period from ``date_ini`` to ``date_end``.
+
+    A supply is *rejected* if its start is unreadable, *finished* if it ends by the horizon, and
+    otherwise *open* up to the horizon.
+    """
+    start, end = (parse_slash_date(F.col(name)) for name in ("valid_date_from", "valid_date_to"))
+    limit = F.lit(horizon(run_date))
+    status = F.when(start.isNull(), "rejected").when(end <= limit, "finished").otherwise("open")
+    return listings.withColumns(
+        {
+            "status": status,
+            "date_ini": start,
+            "date_end": F.when(start.isNotNull(), F.least(end, limit)),
+        }
+    )
+
+
+def quarantine_supplies(supplies: DataFrame, lifetimes: DataFrame, warehouse: Warehouse) -> None:
+    """Set aside the supplies that cannot be planned and the listings that name no supply."""
+    listing = ["listing_id", "account", "cups", "valid_date_from"]
+    rejected = lifetimes.where("status = 'rejected'")
+    unnamed = supplies.where("cups IS NULL")
+    warehouse.rejects("supplies", ["listing_id"]).upsert(
+        rejected.select(*listing, F.lit("unreadable start").alias("reason")).union(
+            unnamed.select(*listing, F.lit("no supply code"))
+        )
+    )
+
+
+def work_buckets(supplies: DataFrame, bucket_size: int = SUPPLIES_PER_BUCKET) -> DataFrame:
+    """Deal each account's listings, in order, into buckets.
+
+    The first listing has bucket 0 to itself; later buckets hold ``bucket_size`` listings.
+    """
+    listings = supplies.select("listing_id", "account", "cups")
+    return (
+        with_position(listings, ["account"], ["listing_id"], "position_no")
+        .withColumn("bucket_no", ceil_div(F.col("position_no"), bucket_size))
+        .withColumn("work_key", row_key(F.col("account"), F.col("bucket_no")))
+    )
+
+
+def supply_lifetimes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: str = DEFAULT_RUN_DATE,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Decide the period to gather for each supply, and set aside those with no readable start."""
+    supplies = read_table(spark, data_dir, "supplies")
+    lifetimes = with_lifetime(current_listings(supplies), parse_day(run_date))
+    quarantine_supplies(supplies, lifetimes, Warehouse(spark, warehouse))
+    return lifetimes.select("cups", "account", "status", "date_ini", "date_end")
+
+
+def supply_work_buckets(
+    spark: SparkSession, data_dir: str, *, bucket_size: int = SUPPLIES_PER_BUCKET
+) -> DataFrame:
+    """Split every account's supplies into small work units, so that no account holds up a run."""
+    return work_buckets(read_table(spark, data_dir, "supplies"), bucket_size)

@@ -1,0 +1,39 @@
+"""Small files and listings in a folder on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through the session's Hadoop configuration. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path_class = self._hadoop.fs.Path
+        self._system = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def find(self, pattern: str) -> list[str]:
+        """The full paths of all that matches a glob pattern below the folder."""
+        found = self._system.globStatus(self._below(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file; it is an error if it exists."""
+        stream = self._system.create(self._below(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._below(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _below(self, name: str):
+        return self._path_class(f"{self.path}/{name}")

@@ -1,0 +1,127 @@
+"""Quarter-hourly point statistics and lost-connection alarms, kept current as polls land."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterloom.functions.numbers import sensor_number
+from meterloom.functions.times import DAY, QUARTER_HOUR, slot_start
+from meterloom.operators.columns import with_computed
+from meterloom.operators.series import event_spans, merge_spans
+from meterloom.reports.points import POINT, READ, answered_reads, quarter_of
+from meterloom.sinks.warehouse import Warehouse
+from meterloom.sources.tables import stream_table
+from meterloom.streaming.runner import drain, touched
+
+BIN = [*POINT, "bin_start", "day"]
+BINS = """
+    building_id string, point_name string, bin_start timestamp, n_numeric bigint, total double,
+    min_value double, max_value double"""
+
+# Read times beyond this many seconds from 1970 have no timestamp to stand for them.
+MAX_EPOCH = 9e12
+
+# Failures less than this far apart are one burst, and this many of them raise an alarm.
+BURST_GAP_SECONDS = 90 * 60
+ALARM_FAILURES = 3
+
+ALARMS = "building_id string, first_failed_at timestamp, last_failed_at timestamp, n_failed bigint"
+
+
+class PointMeans:
+    """The statistics of every point and quarter-hour, and the reads that they already count."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._reads = warehouse.table("point_means/reads", partition_by=["day"])
+        self._bins = warehouse.keyed("point_means/bins", BIN, partition_by=["day"])
+
+    def add(self, point_readings: DataFrame, load_id: str) -> None:
+        """Count the numeric reads of a batch that no earlier batch had."""
+        reads = answered_reads(point_readings).where(F.abs("epoch_s") < MAX_EPOCH)
+        reads = reads.withColumn("day", F.floor(F.floor("epoch_s") / DAY))
+        new = with_computed(reads.distinct(), "number", sensor_number(F.col("raw_value")))
+        new = new.where("number IS NOT NULL")
+        on_these_days = touched(reads, "day") if self._reads.exists() else None
+        if on_these_days is not None:
+            new = new.join(self._reads.read().where(on_these_days), READ, "left_anti")
+
+        bins = self._reads.append(new, load_id).select(
+            *POINT,
+            slot_start(quarter_of(F.col("epoch_s")), QUARTER_HOUR).alias("bin_start"),
+            "day",
+            F.lit(1).cast("bigint").alias("n_numeric"),
+            *(F.col("number").alias(name) for name in ("total", "min_value", "max_value")),
+        )
+        if self._bins.exists():
+            bins = bins.unionByName(self._bins.read(where=on_these_days, keys=bins))
+        merged = bins.groupBy(*BIN).agg(
+            F.sum("n_numeric").alias("n_numeric"),
+            F.sum("total").alias("total"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+        )
+        self._bins.upsert(merged, load_id)
+
+    def read(self) -> DataFrame:
+        """The count, mean, least and greatest value of every bin."""
+        mean = "total / n_numeric AS mean_value"
+        bins = self._bins.read_or_empty(BINS)
+        return bins.selectExpr(*POINT, "bin_start", "n_numeric", mean, "min_value", "max_value")
+
+
+class ConnectionAlarms:
+    """Each building's bursts of failed polls, and the alarms among them.
+
+    Bursts too small for an alarm are kept as well, because a late log may grow or unite them.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._bursts = warehouse.grouped("connection_alarms/bursts", ["building_id"])
+        self._alarms = warehouse.grouped("connection_alarms/alarms", ["building_id"])
+
+    def add(self, poll_log: DataFrame, load_id: str) -> None:
+        """Merge a batch's failures into the bursts of their buildings and restate those alarms."""
+        failures = poll_log.where("NOT successful")
+        spans = event_spans(failures, ["building_id"], "logged_at", BURST_GAP_SECONDS)
+        if self._bursts.exists():
+            spans = spans.unionByName(self._bursts.read(keys=spans))
+        bursts = self._bursts.upsert(merge_spans(spans, ["building_id"], BURST_GAP_SECONDS), load_id)
+        alarms = bursts.where(F.col("n_events") >= ALARM_FAILURES).withColumnsRenamed(
+            {"first_at": "first_failed_at", "last_at": "last_failed_at", "n_events": "n_failed"}
+        )
+        self._alarms.upsert(alarms, load_id)
+
+    def read(self) -> DataFrame:
+        """All alarms, those of bursts that may still go on included."""
+        return self._alarms.read_or_empty(ALARMS)
+
+
+def stream_point_means_15m(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Keep 15-minute statistics of every point current; a read that lands twice counts once."""
+    target = Warehouse(spark, warehouse)
+    means = PointMeans(target)
+    readings = stream_table(spark, data_dir, "point_readings", files_per_batch)
+    drain(readings, target, "point_means", means.add)
+    return means.read()
+
+
+def stream_connection_alarms(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Raise an alarm for every burst of three or more failed polls of a building."""
+    target = Warehouse(spark, warehouse)
+    alarms = ConnectionAlarms(target)
+    polls = stream_table(spark, data_dir, "poll_log", files_per_batch)
+    drain(polls, target, "connection_alarms", alarms.add)
+    return alarms.read()

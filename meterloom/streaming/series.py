@@ -1,0 +1,101 @@
+"""Meter series kept current from the stream of landed readings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterloom.functions.times import utc_date
+from meterloom.jobs.series import READING, series_values
+from meterloom.operators.series import fold_changes
+from meterloom.plans.windows import saved_coverage
+from meterloom.sinks.tables import KeyedTable
+from meterloom.sinks.warehouse import Warehouse
+from meterloom.sources.tables import read_table, stream_table
+from meterloom.streaming.runner import drain, touched
+
+SERIES = ["provider", "meter_id", "data_type"]
+
+COVERAGE = """
+    provider string, meter_id string, data_type string, date_from timestamp, date_to timestamp,
+    n_rows bigint, last_landed_at timestamp"""
+
+CORRECTED = """
+    provider string, meter_id string, data_type string, measured_at timestamp, kwh double,
+    reading_id bigint, n_writes bigint"""
+
+
+def landed_coverage(readings: DataFrame) -> DataFrame:
+    """Per series: the range of its readings, their number and when the last one landed."""
+    return (
+        readings.where("measured_at IS NOT NULL")
+        .groupBy(*SERIES)
+        .agg(
+            F.min("measured_at").alias("date_from"),
+            F.max("measured_at").alias("date_to"),
+            F.count("*").alias("n_rows"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )
+
+
+def widen_coverage(coverage: DataFrame, gather_state: DataFrame) -> DataFrame:
+    """Extend the range of the platform's series by what earlier gathers had covered."""
+    saved = saved_coverage(gather_state).toDF("meter_id", "data_type", "saved_from", "saved_to")
+    widened = {
+        "date_from": F.least("date_from", "saved_from"),
+        "date_to": F.greatest("date_to", "saved_to"),
+    }
+    joined = coverage.join(saved.withColumn("provider", F.lit("platform")), SERIES, "left")
+    return joined.withColumns(widened).select(*coverage.columns)
+
+
+def apply_corrections(series: KeyedTable, readings: DataFrame, load_id: str) -> None:
+    """Write the instants to which a batch brings a first or a different value."""
+    day = utc_date(F.col("measured_at"))
+    values = series_values(readings).withColumns(
+        {"month": F.year(day) * 100 + F.month(day), "n_writes": F.lit(1).cast("bigint")}
+    )
+    if not series.exists():
+        series.upsert(fold_changes(values, series.key, "reading_id", "kwh"), load_id)
+        return
+    stored = series.read(where=touched(values, "month"), keys=values)
+    folded = fold_changes(stored.unionByName(values), series.key, "reading_id", "kwh")
+    changed = folded.join(stored, [*series.key, "reading_id", "n_writes"], "left_anti")
+    series.upsert(changed, load_id)
+
+
+def stream_series_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Keep the time range that each meter series covers up to date as readings land."""
+    target = Warehouse(spark, warehouse)
+    table = target.keyed("series_coverage", SERIES)
+    saved = read_table(spark, data_dir, "gather_state")
+    updates = landed_coverage(stream_table(spark, data_dir, "meter_readings", files_per_batch))
+    drain(updates, target, "series_coverage", lambda rows, _: table.upsert(widen_coverage(rows, saved)))
+    return table.read_or_empty(COVERAGE)
+
+
+def stream_reading_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Keep the series current: corrections overwrite, however late; redeliveries are ignored."""
+    target = Warehouse(spark, warehouse)
+    table = target.keyed("corrected_series", [*READING, "month"], partition_by=["month"])
+    readings = stream_table(spark, data_dir, "meter_readings", files_per_batch)
+    drain(
+        readings,
+        target,
+        "reading_corrections",
+        lambda batch, batch_id: apply_corrections(table, batch, batch_id),
+    )
+    return table.read_or_empty(CORRECTED)
