@@ -15,7 +15,7 @@ from meterloom.operators.dedupe import latest, latest_with_all_values
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_NAMESPACE
 from meterloom.sinks.layout import Layout
-from meterloom.sinks.run import TO_RAW_STORE, Run
+from meterloom.sinks.run import TO_RAW_STORE, Destination, Run
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.sheets import sheet_columns
 from meterloom.sources.tables import read_table
@@ -94,8 +94,9 @@ def inventory_import(
             families={"info": text_fields(records, FIELDS)},
             order=["file_id", "row_no"],
         )
-        rows = records.withColumns({"namespace": F.lit(namespace), "collection": F.lit(COLLECTION)})
-        run.deliver(rows, layout, route, per=["file_id"], order=["row_no"])
+        rows = records.withColumn("collection", F.lit(COLLECTION))
+        to = Destination(route, namespace=namespace)
+        run.deliver(rows, layout, to, per=["file_id"], order=["row_no"])
     return records
 
 

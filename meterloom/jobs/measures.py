@@ -11,7 +11,7 @@ from meterloom.functions.text import file_name
 from meterloom.functions.times import parse_utc_timestamp
 from meterloom.settings import DEFAULT_NAMESPACE
 from meterloom.sinks.layout import Layout
-from meterloom.sinks.run import TO_RAW_STORE, Run
+from meterloom.sinks.run import TO_RAW_STORE, Destination, Run
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.sheets import sheet_columns
 from meterloom.sources.tables import read_table
@@ -69,8 +69,9 @@ def measures_import(
         families={"info": text_fields(records, COLUMNS)},
         order=["file_id", "row_no"],
     )
-    rows = records.withColumns({"namespace": F.lit(namespace), "collection": F.lit(COLLECTION)})
+    rows = records.withColumn("collection", F.lit(COLLECTION))
+    to = Destination(route, namespace=namespace)
     with Run(Warehouse(spark, warehouse), SOURCE) as run:
         run.log_counts(records, "read %d measures", "user_id", "file_id")
-        run.deliver(rows, layout, route, per=["file_id"], order=["row_no"])
+        run.deliver(rows, layout, to, per=["file_id"], order=["row_no"])
     return records

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.records import row_key, text_fields
+from meterloom.operators.columns import with_computed
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_NAMESPACE, DEFAULT_USER, MESSAGE_SIZE
 from meterloom.sinks.envelopes import keyed_header, pack, payload
@@ -15,7 +16,7 @@ from meterloom.sinks.layout import Layout
 from meterloom.sinks.topics import BOTH_TOPICS, fan_out
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.documents import with_document
-from meterloom.sources.envelopes import MESSAGE, open_envelopes
+from meterloom.sources.envelopes import MESSAGE
 from meterloom.sources.tables import read_table
 
 READING_FIELDS = ("reading_id", "measured_at", "kwh", "obtain_method", "peaks", "landed_at")
@@ -38,8 +39,11 @@ def reading_messages(meter_readings: DataFrame, user: str, namespace: str, log_i
 
 
 def published_readings(messages: DataFrame) -> DataFrame:
-    """Messages of readings, with the id, meter and consumption of each record in ``data``."""
-    opened = open_envelopes(messages, "struct<reading_id: bigint, meter_id: string, kwh: string>")
+    """Read back messages of readings, with the id, meter and consumption of each in ``data``."""
+    schema = """
+        source string, collection_type string, message_part string,
+        data array<struct<reading_id: string, meter_id: string, kwh: string>>"""
+    opened = with_computed(messages, "doc", F.from_json("payload", schema)).select("topic", "doc.*")
     return opened.withColumnsRenamed({"source": "provider", "collection_type": "data_type"})
 
 
@@ -93,8 +97,8 @@ def envelope_pack_fan_out(
         "bigint(substring_index(message_part, '/', 1)) AS message_no",
         "message_part",
         "size(data) AS n_records",
-        "element_at(data, 1).reading_id AS first_reading_id",
-        "element_at(data, -1).reading_id AS last_reading_id",
+        "bigint(element_at(data, 1).reading_id) AS first_reading_id",
+        "bigint(element_at(data, -1).reading_id) AS last_reading_id",
     )
 
 

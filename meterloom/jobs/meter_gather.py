@@ -11,9 +11,7 @@ finds its id in the state and does nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date, timedelta
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,60 +21,44 @@ from meterloom.functions.records import split_last
 from meterloom.functions.times import DAY, local_date, parse_day, start_of, utc_midnight
 from meterloom.jobs.organizations import importing_accounts, resolve_sources
 from meterloom.jobs.readings import SOURCE, distributor_readings, reading_layout
-from meterloom.jobs.supplies import deliver_listings, owned_by
+from meterloom.jobs.supplies import deliver_listings
 from meterloom.operators.dedupe import latest
 from meterloom.operators.joins import attach_days, rows_within
+from meterloom.operators.pruning import earliest
 from meterloom.plans.chunks import (
     BOUNDS,
     CHUNK,
-    DATA_TYPES,
+    LAST,
+    REPAIR,
     SERIES,
     STATE,
+    checked_policy,
     chunk_table,
+    mark_due,
     merge_chunks,
     plan_chunks,
     saved_chunks,
 )
-from meterloom.plans.supplies import current_listings, horizon, quarantine_supplies, with_lifetime
+from meterloom.plans.supplies import current_listings, quarantine_supplies, with_lifetime
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_NAMESPACE, DEFAULT_RUN_DATE, DEFAULT_USER
-from meterloom.sinks.run import TO_RAW_STORE, Run
+from meterloom.sinks.run import TO_RAW_STORE, Destination, Run
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
-LAST = "last"
-REPAIR = "repair"
-
-
-def mark_due(chunks: DataFrame, lifetimes: DataFrame, policy: str, run_date: date) -> DataFrame:
-    """Add ``is_due`` for the chunks that a policy fetches; only usable supplies have any."""
-    usable = lifetimes.where("status != 'rejected'").select("cups", F.lit(True).alias("is_usable"))
-    marked = chunks.join(usable, "cups", "left")
-    if policy == REPAIR:
-        is_chosen = F.expr("n_values < total AND retries > 0")
-    else:
-        newest = F.max(F.struct("seq", "chunk_key")).chunk_key.alias("newest_key")
-        marked = marked.join(chunks.groupBy(*SERIES).agg(newest), SERIES)
-        is_current = F.lit(horizon(run_date)).between(*map(F.col, BOUNDS))
-        is_chosen = (F.col("chunk_key") == F.col("newest_key")) & is_current
-    is_due = F.col("is_usable") & F.col("data_type").isin(DATA_TYPES) & is_chosen
-    return marked.select(*chunks.columns, F.coalesce(is_due, F.lit(False)).alias("is_due"))
-
 
 def dated_readings(meter_readings: DataFrame) -> DataFrame:
     """The readings that chunks can hold, with the ``local_day`` that places them."""
-    readings = distributor_readings(meter_readings, *DATA_TYPES)
+    readings = distributor_readings(meter_readings)
     return readings.withColumn("local_day", local_date(F.col("measured_at")))
 
 
 def fetch_chunks(chunks: DataFrame, meter_readings: DataFrame) -> DataFrame:
     """The last delivered reading of every instant that lies in some chunk.
 
-    The earliest start is looked up first and filtered on as a constant. The daily run so skips the
-    files of all older readings.
+    Files that end before the earliest chunk are skipped, which for the daily run is most of them.
     """
-    earliest = F.unix_seconds(utc_midnight(F.min("chunk_ini"))) - DAY
-    since = F.timestamp_seconds(F.lit(chunks.agg(earliest).first()[0]).cast("bigint"))
+    since = earliest(chunks, utc_midnight(F.date_sub("chunk_ini", 1)))
     recent = dated_readings(meter_readings).where(F.col("measured_at") >= since)
     held = rows_within(recent.drop("landed_at"), chunks, SERIES, BOUNDS, "local_day")
     return latest(held, [*SERIES, "measured_at"], "reading_id")
@@ -111,9 +93,7 @@ class MeterGather:
         warehouse: str | None = None,
         run_id: str | None = None,
     ):
-        if policy not in (LAST, REPAIR):
-            raise ValueError(f"the policy must be {LAST} or {REPAIR}, got {policy!r}")
-        self.policy = policy
+        self.policy = checked_policy(policy)
         self.run_date = parse_day(run_date)
         self.warehouse = Warehouse(spark, warehouse)
         self.run = Run(self.warehouse, SOURCE, run_id or f"meters-{policy}-{run_date}")
@@ -141,18 +121,18 @@ class MeterGather:
         marked = mark_due(chunks, lifetimes, self.policy, self.run_date)
         return materialize(marked.where("is_new OR is_due"), "chunks")
 
-    def gather(
-        self, lifetimes: DataFrame, route: str, with_owners: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def gather(self, lifetimes: DataFrame, to: Destination, owners: DataFrame | None = None) -> None:
         """Fetch and deliver the due chunks of these supplies, and then save the state.
 
-        ``with_owners`` gives readings the ``user_id`` and ``namespace`` to deliver them under.
+        ``owners`` gives each ``cups`` its users and namespaces, if the destination names none.
         """
         chunks = self.touched_chunks(lifetimes)
         due = chunks.where("is_due")
         fetched = materialize(fetch_chunks(due, self.readings), "fetched")
-        rows = with_owners(fetched).withColumn("collection", F.col("data_type"))
-        self.run.deliver(rows, reading_layout(fetched), route)
+        rows = fetched.withColumn("collection", F.col("data_type"))
+        if owners is not None:
+            rows = rows.join(owners.select("cups", "user_id", "namespace"), "cups")
+        self.run.deliver(rows, reading_layout(fetched), to)
 
         spent = 1 if self.policy == REPAIR else 0
         counted = count_landed(due, fetched).withColumns(
@@ -167,12 +147,11 @@ class MeterGather:
         rows = marked.unionByName(planned.select(*STATE), allowMissingColumns=True)
         self.state.upsert(rows, self.run.id)
 
-    def gather_for_user(self, user: str, namespace: str, route: str) -> DataFrame:
+    def gather_for_user(self, to: Destination) -> DataFrame:
         """Gather all listed supplies for one user and return the chunk state after the run."""
         with self.run:
-            if self.is_pending(route):
-                owner = partial(owned_by, user=user, namespace=namespace)
-                self.gather(self.checked_supplies(), route, owner)
+            if self.is_pending(to.route):
+                self.gather(self.checked_supplies(), to)
         fetched = F.col("fetched_in").eqNullSafe(self.run.id)
         return self.state.read().select(*STATE, fetched.alias("fetched"))
 
@@ -237,7 +216,7 @@ def meter_gather_last(
 ) -> DataFrame:
     """Gather the current chunk of every listed supply, and return the chunk state."""
     gather = MeterGather(spark, data_dir, LAST, run_date, warehouse, run_id)
-    return gather.gather_for_user(user, namespace, route)
+    return gather.gather_for_user(Destination(route, user, namespace))
 
 
 def meter_gather_repair(
@@ -253,7 +232,7 @@ def meter_gather_repair(
 ) -> DataFrame:
     """Gather again every incomplete chunk that has retries left, and return the chunk state."""
     gather = MeterGather(spark, data_dir, REPAIR, run_date, warehouse, run_id)
-    return gather.gather_for_user(user, namespace, route)
+    return gather.gather_for_user(Destination(route, user, namespace))
 
 
 def meter_gather_run(
@@ -282,11 +261,10 @@ def meter_gather_run(
             accounts = accounts.withColumnRenamed("username", "account")
 
             lifetimes = gather.checked_supplies()
-            listings = lifetimes.join(accounts, "account")
-            deliver_listings(run, listings, route)
-            owners = listings.select("cups", "user_id", "namespace")
+            listings = materialize(lifetimes.join(accounts, "account"), "listings")
+            deliver_listings(run, listings, Destination(route))
             owned = lifetimes.join(accounts, "account", "left_semi")
-            gather.gather(owned, route, lambda readings: readings.join(owners, "cups"))
+            gather.gather(owned, Destination(route), owners=listings)
     return describe_raw_tables(gather.warehouse)
 
 

@@ -1,7 +1,7 @@
 """The metering platform's series: fetch the planned windows, store them, report per series.
 
-A run writes readings, then the report with the new coverage, then the series version. The last two
-are written once per run id, so a restarted run continues at the step where it stopped.
+A run writes the readings, its step log, the report with the new coverage and the series version, in
+that order. The last two are written once per run id, so a stopped run can simply be started again.
 """
 
 from __future__ import annotations
@@ -77,8 +77,8 @@ def store_measurements(records: DataFrame, warehouse: Warehouse) -> None:
         },
         order=["reading_id"],
     )
-    rows = records.withColumns({"collection": F.col("frequency"), "user_id": F.lit(DEFAULT_USER)})
-    warehouse.raw.upsert(rows, SOURCE, layout)
+    rows = records.withColumn("collection", F.col("frequency"))
+    warehouse.raw.upsert(rows, SOURCE, layout, DEFAULT_USER)
 
 
 def report_series(series: DataFrame, fetched: DataFrame, run_date: date) -> DataFrame:
@@ -137,9 +137,10 @@ def gather_series(
     fetched = materialize(fetch_series(series, meter_readings), "fetched")
     records = measurements(fetched)
     store_measurements(records, run.warehouse)
+    run.log_each(step_lines(series))
+    run.flush()
     report = report_series(series, fetched, run_date).withColumn("run_id", F.lit(run.id))
     report_table(run.warehouse).upsert(report, run.id)
-    run.log_each(step_lines(series))
     return records
 
 

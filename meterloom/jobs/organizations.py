@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.text import namespace_of
-from meterloom.operators.graph import ancestors, linked, nodes
+from meterloom.operators.graph import climb, linked, nodes
 from meterloom.session import materialize
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.bodies import files_of_kind
@@ -27,13 +27,6 @@ def parent_edges(graph: DataFrame) -> DataFrame:
     )
 
 
-def root_organizations(graph: DataFrame, parents: DataFrame) -> DataFrame:
-    """The organizations without a parent, as ``root_id``, with their user and namespace."""
-    roots = nodes(graph, "Organization", "node", "user_id", "uri").join(parents, "node", "left_anti")
-    namespace = namespace_of(F.col("uri")).alias("namespace")
-    return roots.select(F.col("node").alias("root_id"), "user_id", namespace)
-
-
 def held_sources(graph: DataFrame) -> DataFrame:
     """Each smart-meter source, with its ``username``, and the organization ``node`` holding it."""
     sources = nodes(graph, "MeterSource", "source_id", "username")
@@ -45,13 +38,16 @@ def resolve_sources(graph: DataFrame, include_own: bool = False) -> DataFrame:
 
     A source held by a root itself has nothing above it; ``include_own`` keeps it, with 0 hops.
     """
-    above = ancestors(parent_edges(graph))
-    roots = root_organizations(graph, above.where("hops = 1"))
+    climbed = climb(parent_edges(graph))
+    held = held_sources(graph)
+    above = held.join(climbed.where("is_root"), "node").drop("is_root")
     if include_own:
-        above = above.union(roots.select("root_id", "root_id", F.lit(0)))
+        on_roots = held.join(climbed, "node", "left_anti")
+        above = above.unionByName(on_roots.selectExpr("*", "node AS target", "0 AS hops"))
+    roots = nodes(graph, "Organization", "root_id", "user_id", "uri")
     return (
-        above.join(roots, F.col("ancestor") == F.col("root_id"))
-        .join(held_sources(graph), "node")
+        above.join(roots, F.col("target") == F.col("root_id"))
+        .withColumn("namespace", namespace_of(F.col("uri")))
         .groupBy("source_id", "root_id", *ACCOUNT_FIELDS)
         .agg(F.min("hops").alias("hops"))
     )

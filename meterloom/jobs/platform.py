@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.operators.cells import current_fields, current_records
+from meterloom.operators.joins import as_lookup
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_NAMESPACE
 from meterloom.sinks.layout import Layout
-from meterloom.sinks.run import TO_TOPICS, Run
+from meterloom.sinks.run import TO_TOPICS, Destination, Run
 from meterloom.sinks.topics import HARMONIZE, STORE
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.envelopes import open_envelopes
@@ -57,7 +58,7 @@ def supplies_with_buildings(raw_cells: DataFrame) -> DataFrame:
         "field_value",
     )
     records = materialize(
-        fields.join(shared, ["user_id", "field_name"], "left")
+        fields.join(as_lookup(shared), ["user_id", "field_name"], "left")
         .groupBy("user_id", "collection", "row_key")
         .agg(
             F.collect_list(F.when(name != "id", field)).alias("fields"),
@@ -70,7 +71,7 @@ def supplies_with_buildings(raw_cells: DataFrame) -> DataFrame:
     )
     return (
         records.where("collection = 'supplies'")
-        .join(buildings.select("user_id").distinct(), "user_id", "left_semi")
+        .join(as_lookup(buildings.select("user_id").distinct()), "user_id", "left_semi")
         .join(buildings, ["user_id", "building"], "left")
         .selectExpr(
             "user_id",
@@ -106,8 +107,8 @@ def platform_inventory_republish(
     with Run(Warehouse(spark, warehouse), SOURCE) as run:
         records = materialize(inventory_records(read_table(spark, data_dir, "raw_cells")), SOURCE)
         run.log_counts(records, "obtained %d records", "user_id")
-        rows = records.withColumn("namespace", F.lit(namespace))
-        sent = run.deliver(rows, layout, route, order=["row_key"], topics=[STORE])
+        to = Destination(route, namespace=namespace, topics=[STORE])
+        sent = run.deliver(records, layout, to, order=["row_key"])
     if sent is None:
         part = F.lit(None).cast("string")
         delivered = records.withColumns({"record": layout.record, "message_part": part})
@@ -141,7 +142,8 @@ def supply_building_harmonize(
         message = F.lit("skipped: harmonizing needs both buildings and supplies")
         run.log_each(skipped.withColumn("message", message), "user_id", log_type="harmonize")
         combined = supplies_with_buildings(raw_cells)
-        rows = combined.withColumns({"namespace": F.lit(namespace), "collection": F.lit(HARMONIZE)})
-        run.deliver(rows, layout, TO_TOPICS, order=["dev_gem_id"], topics=[HARMONIZE])
+        rows = combined.withColumn("collection", F.lit(HARMONIZE))
+        to = Destination(TO_TOPICS, namespace=namespace, topics=[HARMONIZE])
+        run.deliver(rows, layout, to, order=["dev_gem_id"])
     fields = combined.select("user_id", "dev_gem_id", F.inline("fields"))
     return fields.select("user_id", "dev_gem_id", "origin", "field_name", "field_value")

@@ -9,6 +9,7 @@ from meterloom.functions.numbers import six_decimals
 from meterloom.functions.records import map_of, row_key
 from meterloom.jobs.gateways import agent_documents, pollable_agents
 from meterloom.operators.joins import sliced_join
+from meterloom.operators.pruning import earliest
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_USER
 from meterloom.sinks.layout import Layout
@@ -28,29 +29,26 @@ CELLS = {
 }
 
 
-def value_records(point_readings: DataFrame) -> DataFrame:
-    """One record per ``user_id`` and key ``building~point~time``, with a column for each cell.
+def store_values(answers: DataFrame, warehouse: Warehouse, user: str | None = None) -> DataFrame:
+    """Upsert polled values under the key ``building~point~time``, and return them as stored.
 
-    Readings carry no order, so where those of one key disagree each cell keeps its greatest text.
+    They go to the raw table of ``user``, or else of each row's ``user_id``. Readings carry no
+    order, so where those of one key disagree each cell keeps its greatest text.
     """
     key = row_key(F.col("building_id"), F.col("point_name"), six_decimals(F.col("epoch_s")))
-    cells = (
-        F.max(F.col(name).cast("string")).alias(f"{family}_{qualifier}")
-        for family, columns in CELLS.items()
-        for qualifier, name in columns.items()
+    names = [name for columns in CELLS.values() for name in columns.values()]
+    owner = ["user_id"] if user is None else []
+    records = (
+        answers.groupBy(key.alias("row_key"), *owner)
+        .agg(*(F.max(F.col(name).cast("string")).alias(name) for name in names))
+        .withColumn("collection", F.lit(COLLECTION))
     )
-    answered = point_readings.where("raw_value IS NOT NULL")
-    return answered.groupBy("user_id", key.alias("row_key")).agg(*cells)
-
-
-def store_values(records: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert the result of :func:`value_records` into each user's raw table of point values."""
     families = {
-        family: map_of({qualifier: F.col(f"{family}_{qualifier}") for qualifier in columns})
+        family: map_of({qualifier: F.col(name) for qualifier, name in columns.items()})
         for family, columns in CELLS.items()
     }
     layout = Layout(keys={"row_key": F.col("row_key")}, families=families)
-    warehouse.raw.upsert(records.withColumn("collection", F.lit(COLLECTION)), SOURCE, layout)
+    return warehouse.raw.upsert(records, SOURCE, layout, user)
 
 
 def pollable_buildings(agents: DataFrame, device_points: DataFrame) -> DataFrame:
@@ -78,7 +76,7 @@ def poll_outcomes(polls: DataFrame, device_points: DataFrame, answers: DataFrame
     answered = answers.select(*POLL, *OBJECT).distinct().withColumn("answered", F.lit(True))
     attempts = (
         sliced_join(entries.where("successful"), points, ["building_id"], "point_id")
-        .join(answered, [*POLL, *OBJECT], "left")
+        .join(answered.hint("merge"), [*POLL, *OBJECT], "left")
         .fillna(False, ["answered"])
     )
     return entries.where("NOT successful").unionByName(attempts, allowMissingColumns=True)
@@ -108,15 +106,17 @@ def building_poll_run(
     points = read_table(spark, data_dir, "device_points")
     agents = pollable_agents(agent_documents(read_table(spark, data_dir, "landed_files")))
 
-    polls = find_polls(readings, pollable_buildings(agents, points))
+    buildings = materialize(pollable_buildings(agents, points), "buildings")
+    polls = find_polls(readings, buildings)
     if log.exists():
         polls = polls.join(log.read().select(*POLL).distinct(), POLL, "left_anti")
     polls = materialize(polls, "polls")
-    answers = readings.where("raw_value IS NOT NULL")
-    catalogued = answers.join(polls.where("successful").select(*POLL, "user_id"), POLL).join(
-        points, ["building_id", *OBJECT], "left_semi"
-    )
-    store_values(value_records(catalogued), target)
+
+    since = earliest(polls, F.col("round_at"))
+    answers = readings.where(F.isnotnull("raw_value") & (F.col("round_at") >= since))
+    owned = points.join(buildings, "building_id").select("building_id", *OBJECT, "user_id")
+    owned = materialize(owned.distinct(), "owned-points")
+    store_values(answers.join(owned, ["building_id", *OBJECT]), target)
     log.append(poll_outcomes(polls, points, answers))
     return summarize_polls(log.read())
 
@@ -125,7 +125,10 @@ def point_readings_store(
     spark: SparkSession, data_dir: str, *, user: str = DEFAULT_USER, warehouse: str | None = None
 ) -> DataFrame:
     """Store every polled value, catalogued or not, in a user's raw table; one row per key."""
-    readings = read_table(spark, data_dir, "point_readings").withColumn("user_id", F.lit(user))
-    records = materialize(value_records(readings), "point-values")
-    store_values(records, Warehouse(spark, warehouse))
-    return records.drop("user_id")
+    answers = read_table(spark, data_dir, "point_readings").where("raw_value IS NOT NULL")
+    cells = (
+        F.col("cells")[family][qualifier].alias(f"{family}_{qualifier}")
+        for family, columns in CELLS.items()
+        for qualifier in columns
+    )
+    return store_values(answers, Warehouse(spark, warehouse), user).select("row_key", *cells)

@@ -45,8 +45,7 @@ def store_without_keys(
         families={"info": text_fields(records, records.columns)},
     )
     numbered = with_position(records, [], [order], "row_index")
-    rows = numbered.withColumns({"collection": F.lit(collection), "user_id": F.lit(user)})
-    store.upsert(rows, source, layout)
+    store.upsert(numbered.withColumn("collection", F.lit(collection)), source, layout, user)
     return numbered.select(order, "row_index", layout.row_key.alias("row_key"))
 
 
@@ -154,3 +153,10 @@ def raw_point_time_slice(
         .join(read_table(spark, data_dir, "device_points"), point, "left_semi")
         .select("user_id", "row_key", *point, "read_at", "raw_value")
     )
+
+
+def compact_raw_store(spark: SparkSession, *, warehouse: str) -> DataFrame:
+    """Rewrite a warehouse's raw store in key order, and count the writes that each table holds."""
+    store = Warehouse(spark, warehouse).raw
+    store.compact()
+    return store.writes().groupBy("source", "collection", "user_id").count()

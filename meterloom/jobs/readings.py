@@ -19,9 +19,10 @@ TARIFF_PERIODS = range(1, 7)
 
 
 def distributor_readings(meter_readings: DataFrame, *data_types: str) -> DataFrame:
-    """The distributor's timed readings of some types, with ``cups`` for the meter id."""
-    is_wanted = (F.col("provider") == SOURCE) & F.col("data_type").isin(*data_types)
-    timed = meter_readings.where(is_wanted & F.col("measured_at").isNotNull())
+    """The distributor's timed readings of some types, or of all, with ``cups`` for the meter id."""
+    timed = meter_readings.where((F.col("provider") == SOURCE) & F.isnotnull("measured_at"))
+    if data_types:
+        timed = timed.where(F.col("data_type").isin(*data_types))
     return timed.withColumnRenamed("meter_id", "cups").drop("provider")
 
 
@@ -78,6 +79,6 @@ def max_power_normalize(
     """Store monthly peaks as sparse raw records with one time and power per tariff period."""
     landed = read_table(spark, data_dir, "meter_readings")
     readings = latest_per_second(distributor_readings(landed, "max_power"))
-    rows = readings.withColumns({"user_id": F.lit(user), "collection": F.col("data_type")})
-    Warehouse(spark, warehouse).raw.upsert(rows, SOURCE, reading_layout(readings))
+    rows = readings.withColumn("collection", F.col("data_type"))
+    Warehouse(spark, warehouse).raw.upsert(rows, SOURCE, reading_layout(readings), user)
     return readings.select("cups", "epoch_s", "peaks").withColumns(peak_columns()).drop("peaks")

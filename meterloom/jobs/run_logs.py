@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.sinks.run import LOG_COLUMNS
+from meterloom.operators.columns import conformed
+from meterloom.sinks.run import LOG_SCHEMA
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.bodies import files_of_kind, utf8_lines
 from meterloom.sources.documents import with_document
@@ -72,7 +73,7 @@ def run_log_documents(
     reason = F.lit("not a complete JSON object with log_id, time and message").alias("reason")
     unreadable = lines.where(f"NOT ({IS_READABLE})").select("file_id", "line_no", "text", reason)
     target.rejects("run_log_lines", ["file_id", "line_no"]).upsert(unreadable)
-    target.run_log.append(lines.where(IS_READABLE).select(*LOG_COLUMNS))
+    target.run_log.append(conformed(lines.where(IS_READABLE), LOG_SCHEMA))
     return run_documents(target.run_log.read())
 
 

@@ -2,6 +2,7 @@
 WITH owned AS (
     SELECT DISTINCT user_id, cups
     FROM ${source_root_resolution} JOIN ${supply_lifetimes} ON account = username
+    WHERE user_id IS NOT NULL
 ), stored AS (
     SELECT user_id, 'supplies' AS collection, cups, cups AS row_key FROM owned
     UNION

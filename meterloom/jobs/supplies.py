@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.records import map_of, row_key
 from meterloom.settings import DEFAULT_NAMESPACE, DEFAULT_USER
 from meterloom.sinks.layout import Layout
-from meterloom.sinks.run import TO_RAW_STORE, Run
+from meterloom.sinks.run import TO_RAW_STORE, Destination, Run
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
@@ -27,20 +27,15 @@ FIELDS = {
 }
 
 
-def owned_by(rows: DataFrame, user: str, namespace: str) -> DataFrame:
-    """Give all rows to one user."""
-    return rows.withColumns({"user_id": F.lit(user), "namespace": F.lit(namespace)})
-
-
-def deliver_listings(run: Run, listings: DataFrame, route: str) -> None:
-    """Deliver listings that have a ``user_id`` and a ``namespace``, and log each account's count."""
+def deliver_listings(run: Run, listings: DataFrame, to: Destination) -> None:
+    """Deliver listings, and log how many each account has."""
     layout = Layout(
         keys={"cups": F.col("cups")},
         families={"info": map_of({field: F.col(name) for field, name in FIELDS.items()})},
         order=["listing_id"],
     )
-    run.log_counts(listings, "obtained %d supplies", "user_id", "account")
-    run.deliver(listings.withColumn("collection", F.lit(COLLECTION)), layout, route, per=["account"])
+    run.log_counts(to.address(listings), "obtained %d supplies", "user_id", "account")
+    run.deliver(listings.withColumn("collection", F.lit(COLLECTION)), layout, to, per=["account"])
 
 
 def merged_listings(supplies: DataFrame) -> DataFrame:
@@ -65,5 +60,5 @@ def supplies_snapshot(
     """Deliver all listed supply points, keyed by supply code, and return the merged records."""
     supplies = read_table(spark, data_dir, "supplies")
     with Run(Warehouse(spark, warehouse), SOURCE) as run:
-        deliver_listings(run, owned_by(supplies, user, namespace), route)
+        deliver_listings(run, supplies, Destination(route, user, namespace))
     return merged_listings(supplies)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.operators.joins import as_lookup
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
@@ -80,7 +81,7 @@ def predict_names(points: DataFrame, weights: DataFrame) -> DataFrame:
         .groupBy("features")
         .agg(F.max(F.struct("score", "label")).label.alias("predicted_name"))
     )
-    return points.join(best, "features", "left").drop("features")
+    return points.join(as_lookup(best), "features", "left").drop("features")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

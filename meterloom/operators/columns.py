@@ -1,12 +1,13 @@
-"""Adding columns in ways that ``withColumn`` does not cover."""
+"""Shaping columns in ways that ``withColumn`` and ``select`` do not cover."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -25,3 +26,19 @@ def for_each(df: DataFrame, variants: Iterable[object]) -> DataFrame:
         for variant in variants
     )
     return df.select("*", F.inline(F.array(*rows)))
+
+
+def conformed(df: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of ``schema``, with their types; those that ``df`` lacks are null."""
+    given = df.columns
+    return df.selectExpr(
+        *(
+            f"CAST({f.name if f.name in given else 'NULL'} AS {f.dataType.simpleString()}) {f.name}"
+            for f in StructType.fromDDL(schema)
+        )
+    )
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
+    return conformed(spark.range(1).drop("id"), schema).limit(0)

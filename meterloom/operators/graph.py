@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.operators.joins import as_lookup
 from meterloom.session import checkpoint
 
 
@@ -28,6 +29,48 @@ def linked(graph: DataFrame, kind: str, left: DataFrame, right: DataFrame) -> Da
     return pairs.join(left, left_id).join(right, right_id)
 
 
+def climb(parents: DataFrame) -> DataFrame:
+    """``(node, target, hops, is_root)``: where climbing ``(node, parent)`` edges leads each node.
+
+    Rows with ``is_root`` give every root above the node and the fewest climbs to it. The others
+    are climbs that were still under way when no further root could be found.
+
+    Each pass replaces a target by that target's own targets, which doubles the distance covered:
+    a chain of a thousand takes ten passes, and a node of a tree has one row throughout. A pass that
+    finds no new root ends the search, so cycles need no depth limit.
+    """
+    children = parents.selectExpr("node AS parent", "true AS has_parent").distinct()
+    reached = checkpoint(
+        parents.join(as_lookup(children), "parent", "left").selectExpr(
+            "node", "parent AS target", "1 AS hops", "has_parent IS NULL AS is_root"
+        )
+    )
+    n_known = 0
+    while True:
+        n_found, n_open = reached.selectExpr("count_if(is_root)", "count_if(NOT is_root)").first()
+        if n_open == 0 or n_found == n_known:
+            return reached
+        n_known = n_found
+        under_way = reached.where("NOT is_root").selectExpr("node start", "target node", "hops so_far")
+        onward = under_way.join(reached, "node").selectExpr("start", "target", "so_far + hops", "is_root")
+        merged = reached.where("is_root").union(onward).groupBy("node", "target", "is_root")
+        reached = checkpoint(merged.agg(F.min("hops").alias("hops")).select(*reached.columns))
+
+
+def nodes_on_cycles(parents: DataFrame, climbed: DataFrame) -> DataFrame:
+    """The nodes that are their own ancestors, given the result of :func:`climb`.
+
+    A climb from such a node never ends, and some climb has just reached it. Few nodes are like
+    that, and only among them are all ancestors worked out.
+    """
+    under_way = climbed.where("NOT is_root")
+    suspects = under_way.select("node").intersect(under_way.select("target"))
+    among = parents.join(suspects, "node", "left_semi").join(
+        suspects.toDF("parent"), "parent", "left_semi"
+    )
+    return ancestors(among).where("node = ancestor").select("node")
+
+
 def ancestors(parents: DataFrame) -> DataFrame:
     """``(node, ancestor, hops)`` for all that is reached by climbing ``(node, parent)`` edges.
 

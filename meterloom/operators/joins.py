@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import ceil_div
-from meterloom.session import shuffle_partitions
+from meterloom.session import materialize, shuffle_partitions
 
 # Days are matched to periods through bins of 2^5 days.
 BIN_SHIFT = 5
@@ -17,6 +17,16 @@ BIN_SHIFT = 5
 SLICE_ROWS = 1000
 
 
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows of which many may share a key.
+
+    A side that arrives already partitioned by the join key hides its size from adaptive execution
+    and keeps it from splitting a hot key. Behind this exchange it is measured: it is broadcast if
+    it turns out small, and otherwise the other side's hot partitions are split.
+    """
+    return df.hint("rebalance")
+
+
 def attach_days(
     periods: DataFrame, days: DataFrame, keys: Sequence[str], bounds: tuple[str, str], day: str
 ) -> DataFrame:
@@ -68,11 +78,8 @@ def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id
     """
     key = F.struct(*keys)
     left, right = left.withColumn("_key", key), right.withColumn("_key", key).drop(*keys)
-    frequent = (
-        right.groupBy("_key")
-        .agg(ceil_div(F.count("*"), SLICE_ROWS).alias("_slices"))
-        .where("_slices > 1")
-    )
+    needed = right.groupBy("_key").agg(ceil_div(F.count("*"), SLICE_ROWS).alias("_slices"))
+    frequent = materialize(needed.where("_slices > 1"), "frequent-keys")
     slices = F.coalesce("_slices", F.lit(1))
     tasks = shuffle_partitions(left.sparkSession)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from meterloom.functions.records import row_key
 from meterloom.functions.times import local_hours_between, parse_day, utc_date, whole_months_between
 from meterloom.operators.columns import for_each
+from meterloom.operators.joins import as_lookup
 from meterloom.plans.periods import period_end, period_starts
-from meterloom.plans.supplies import current_listings, with_lifetime
+from meterloom.plans.supplies import current_listings, horizon, with_lifetime
 from meterloom.settings import DEFAULT_RUN_DATE
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sinks.warehouse import Warehouse
@@ -42,6 +43,10 @@ DATA_TYPES = [series.data_type for series in SERIES_TYPES]
 # How often the repair may ask again for a new chunk.
 RETRIES = 6
 
+# The policies: fetch each series' current chunk, or every incomplete one that has retries left.
+LAST = "last"
+REPAIR = "repair"
+
 SERIES = ["cups", "data_type"]
 CHUNK = [*SERIES, "chunk_key"]
 BOUNDS = ("chunk_ini", "chunk_end")
@@ -77,13 +82,12 @@ def plan_chunks(lifetimes: DataFrame) -> DataFrame:
 
 def saved_chunks(gather_state: DataFrame) -> DataFrame:
     """The chunks in the landed gather state."""
-    return gather_state.where("job = 'meter'").withColumns(
-        {
-            "cups": F.col("entity_id"),
-            "chunk_ini": utc_date(F.col("date_ini")),
-            "chunk_end": utc_date(F.col("date_end")),
-        }
-    ).select(*STATE)
+    renamed = {
+        "cups": F.col("entity_id"),
+        "chunk_ini": utc_date(F.col("date_ini")),
+        "chunk_end": utc_date(F.col("date_end")),
+    }
+    return gather_state.where("job = 'meter'").withColumns(renamed).select(*STATE)
 
 
 def merge_chunks(plan: DataFrame, stored: DataFrame) -> DataFrame:
@@ -105,6 +109,28 @@ def merge_chunks(plan: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.select(*STATE, F.lit(False).alias("is_new")).union(new.select(*STATE, F.lit(True)))
 
 
+def checked_policy(policy: str) -> str:
+    """The policy, if there is one of that name."""
+    if policy not in (LAST, REPAIR):
+        raise ValueError(f"the policy must be {LAST} or {REPAIR}, got {policy!r}")
+    return policy
+
+
+def mark_due(chunks: DataFrame, lifetimes: DataFrame, policy: str, run_date: date) -> DataFrame:
+    """Add ``is_due`` for the chunks that a policy fetches; only usable supplies have any."""
+    usable = lifetimes.where("status != 'rejected'").select("cups", F.lit(True).alias("is_usable"))
+    marked = chunks.join(usable, "cups", "left")
+    if checked_policy(policy) == REPAIR:
+        is_chosen = F.expr("n_values < total AND retries > 0")
+    else:
+        newest = F.max(F.struct("seq", "chunk_key")).chunk_key.alias("newest_key")
+        marked = marked.join(as_lookup(chunks.groupBy(*SERIES).agg(newest)), SERIES)
+        is_current = F.lit(horizon(run_date)).between(*map(F.col, BOUNDS))
+        is_chosen = (F.col("chunk_key") == F.col("newest_key")) & is_current
+    is_due = F.col("is_usable") & F.col("data_type").isin(DATA_TYPES) & is_chosen
+    return marked.select(*chunks.columns, F.coalesce(is_due, F.lit(False)).alias("is_due"))
+
+
 def known_chunks(supplies: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:
     """The stored chunks merged with the plan for the listed supplies."""
     return merge_chunks(plan_chunks(with_lifetime(current_listings(supplies), run_date)), stored)

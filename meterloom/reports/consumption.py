@@ -10,6 +10,7 @@ from meterloom.functions.times import local_date, local_hours_between
 from meterloom.jobs.organizations import resolve_sources
 from meterloom.jobs.readings import distributor_readings
 from meterloom.operators.dedupe import latest
+from meterloom.operators.joins import as_lookup
 from meterloom.plans.supplies import current_listings
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
@@ -69,7 +70,7 @@ def load_quantiles(supplies: DataFrame, meter_readings: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("kwh", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         usable_readings(meter_readings)
-        .join(current_listings(supplies).select("cups", "account"), "cups")
+        .join(as_lookup(current_listings(supplies).select("cups", "account")), "cups")
         .groupBy("account")
         .agg(
             F.count("*").alias("n_hours"),

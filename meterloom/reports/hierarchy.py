@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.jobs.organizations import held_sources, parent_edges, root_organizations
-from meterloom.operators.graph import ancestors, nodes
+from meterloom.jobs.organizations import held_sources, parent_edges
+from meterloom.operators.graph import ancestors, climb, nodes, nodes_on_cycles
+from meterloom.session import checkpoint
 from meterloom.sources.tables import read_table
 
 
-def lineage(graph: DataFrame) -> DataFrame:
-    """``(node, ancestor, hops)`` for all organizations, each also its own ancestor at 0 hops."""
-    selves = nodes(graph, "Organization", "node").selectExpr("node", "node ancestor", "0 hops")
-    return selves.unionByName(ancestors(parent_edges(graph)))
-
-
 def audit_hierarchy(graph: DataFrame) -> DataFrame:
-    """Per organization: its parents, the roots it reaches, its depth and whether it is on a cycle."""
-    above = lineage(graph)
-    roots = root_organizations(graph, above.where("hops = 1")).select("root_id")
+    """Per organization: its parents, the roots it reaches, its depth and if it is on a cycle."""
+    parents = checkpoint(parent_edges(graph))
+    climbed = climb(parents)
+    roots = climbed.where("is_root").groupBy("node")
+    cycles = nodes_on_cycles(parents, climbed).withColumn("on_cycle", F.lit(True))
     return (
-        above.join(roots, F.col("ancestor") == F.col("root_id"), "left")
-        .groupBy(F.col("node").alias("organization_id"))
-        .agg(
-            F.count_if(F.col("hops") == 1).alias("n_parents"),
-            F.count("root_id").alias("n_roots"),
-            F.min(F.when(F.isnotnull("root_id"), F.col("hops"))).alias("min_depth"),
-            F.bool_or(F.expr("ancestor = node AND hops > 0")).alias("on_cycle"),
+        nodes(graph, "Organization", "node")
+        .join(parents.groupBy("node").agg(F.count("*").alias("n_parents")), "node", "left")
+        .join(roots.agg(F.count("*").alias("n_roots"), F.min("hops").alias("hops")), "node", "left")
+        .join(cycles, "node", "left")
+        .selectExpr(
+            "node AS organization_id",
+            "coalesce(n_parents, 0) AS n_parents",
+            "if(n_parents IS NULL, 1, coalesce(n_roots, 0)) AS n_roots",
+            "if(n_parents IS NULL, 0, hops) AS min_depth",
+            "on_cycle IS NOT NULL AS on_cycle",
         )
     )
 
@@ -38,7 +38,8 @@ def roll_up_supplies(graph: DataFrame, supplies: DataFrame) -> DataFrame:
     Nearly every supply is listed by one account, and those are simply counted per account. Only a
     supply that several accounts list has to be followed up the hierarchy to be counted once.
     """
-    reach = lineage(graph).where("hops = 0 OR ancestor != node")
+    selves = nodes(graph, "Organization", "node").selectExpr("node", "node AS ancestor")
+    reach = selves.union(ancestors(parent_edges(graph)).where("ancestor != node").drop("hops"))
     held = held_sources(graph).selectExpr("node", "username AS account").dropna()
     accounts = reach.join(held, "node").select("ancestor", "account").distinct()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import sensor_number
 from meterloom.functions.times import QUARTER_HOUR, slot_start
 from meterloom.jobs.catalogue import is_point
+from meterloom.operators.joins import as_lookup
 from meterloom.operators.series import fill_slots
 from meterloom.reports.period import ALL, Period, of_buildings
 from meterloom.sinks.warehouse import Warehouse
@@ -40,11 +41,11 @@ def resample(point_readings: DataFrame, device_points: DataFrame, period: Period
     quarters = (
         answered_reads(point_readings)
         .where(period.holds_epoch(F.col("epoch_s")))
-        .join(device_points, POINT, "left_semi")
         .distinct()
         .select(*POINT, quarter_of(F.col("epoch_s")).alias("quarter"), number.alias("number"))
         .groupBy(*POINT, "quarter")
         .agg(F.count("number").alias("n_numeric"), F.avg("number").alias("mean_value"))
+        .join(device_points.select(*POINT).distinct(), POINT, "left_semi")
     )
     return fill_slots(quarters, POINT, "quarter").select(
         *POINT,
@@ -96,7 +97,7 @@ def search_points(device_points: DataFrame, point_readings: DataFrame, pattern:
         .groupBy(*POINT)
         .agg(last.epoch_s.alias("last_epoch_s"), last.raw_value.alias("latest_value"))
     )
-    found = device_points.where(is_match).join(latest_values, POINT, "left")
+    found = device_points.where(is_match).join(as_lookup(latest_values), POINT, "left")
     return found.select(
         "point_id", *POINT, "object_type", "object_id", "last_epoch_s", "latest_value"
     )

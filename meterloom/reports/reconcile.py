@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.text import ascii_upper
 from meterloom.jobs.catalogue import exported_values, is_point, listed_points
 from meterloom.operators.dedupe import occurring_once
-from meterloom.operators.joins import sliced_join
+from meterloom.operators.joins import as_lookup, sliced_join
 from meterloom.plans.windows import platform_supplies
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
@@ -22,7 +22,7 @@ SUPPLY_CODE_LENGTH = 20
 
 def mismatches(label: str, items: DataFrame, catalogue: DataFrame) -> DataFrame:
     """What only ``items`` or only the catalogue has, once, in the buildings that have items."""
-    buildings = items.select("building_id").distinct()
+    buildings = as_lookup(items.select("building_id").distinct())
     lone = occurring_once({label: items, "catalogue": catalogue.select(*items.columns)}, "found_in")
     return lone.join(buildings, "building_id", "left_semi")
 

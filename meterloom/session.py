@@ -9,11 +9,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What every write runs with, also in a session that someone else built.
+WRITE_SETTINGS = {
+    # Split a hot join key even where that costs the following aggregation another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default timestamp encoding has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 RECOMMENDED_SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Series compress so well that a file's size alone would let far too large a table be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -81,5 +91,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     which matters before a join: the estimate for exploded rows is far too low.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with scoped_settings(df.sparkSession, WRITE_SETTINGS):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

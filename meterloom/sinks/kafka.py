@@ -1,0 +1,40 @@
+"""Kafka in place of the file-backed topics. The session needs Spark's Kafka connector."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterloom.sinks.topics import BOTH_TOPICS
+
+
+def as_kafka_records(messages: DataFrame) -> DataFrame:
+    """Topic messages as the connector writes them; those of one partition stay together."""
+    return messages.selectExpr("topic", "string(partition_no) AS key", "payload AS value")
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """What the connector reads, in the shape that every consumer here takes."""
+    return records.selectExpr(
+        "offset AS offset_no",
+        "topic",
+        "partition AS partition_no",
+        "timestamp AS sent_at",
+        "try_validate_utf8(string(value)) AS payload",
+    )
+
+
+def send_to_kafka(messages: DataFrame, servers: str) -> None:
+    """Produce messages, compressed, and return once all replicas have acknowledged them."""
+    options = {"bootstrap.servers": servers, "compression.type": "gzip", "acks": "all"}
+    writer = as_kafka_records(messages).write.format("kafka")
+    writer.options(**{f"kafka.{name}": value for name, value in options.items()}).save()
+
+
+def stream_from_kafka(
+    spark: SparkSession, servers: str, topics: Sequence[str] = BOTH_TOPICS
+) -> DataFrame:
+    """The topics as a stream of messages, from their beginning."""
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    return from_kafka_records(reader.load(subscribe=",".join(topics), startingOffsets="earliest"))

@@ -26,10 +26,15 @@ SCHEMA = """
     cells map<string, map<string, string>>, write_seq array<bigint>, written_at timestamp,
     raw_table string"""
 
-# A small load spends its time opening one file per table, so it is not merged into a single task.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+WRITE_SETTINGS = {
+    # A small load spends its time opening a file per table, so it is not merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Rows grow several times over when their cells are built, which happens after the shuffle.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
-MAX_FOLDER_NAME = 200
+# Escaping may triple a name, and file systems take 255 bytes.
+MAX_FOLDER_NAME = 80
 
 
 class RawStore:
@@ -42,18 +47,31 @@ class RawStore:
         """Whether anything has been loaded."""
         return self._table.exists()
 
-    def upsert(self, rows: DataFrame, source: str, layout: Layout) -> None:
-        """Write rows as records into the tables named by their ``collection`` and ``user_id``."""
-        rows = rows.withColumns({"source": F.lit(source), "row_key": layout.row_key})
-        self.put(rows, layout.cells, F.array(*layout.order), F.current_timestamp())
+    def upsert(
+        self, rows: DataFrame, source: str, layout: Layout, user: str | None = None
+    ) -> DataFrame:
+        """Write rows as records into the table of their ``collection``; return the writes as stored.
 
-    def put(self, rows: DataFrame, cells: Column, write_seq: Column, written_at: Column) -> None:
+        The tables are those of ``user``, or else of each row's ``user_id``.
+        """
+        rows = rows.withColumns({"source": F.lit(source), "row_key": layout.row_key})
+        write = layout.cells, F.array(*layout.order), F.current_timestamp()
+        if user is None:
+            return self.put(rows, *write)
+        # One user has few tables, so every task writes the rows it has and nothing is shuffled.
+        return self._table.append(_as_writes(rows.withColumn("user_id", F.lit(user)), *write))
+
+    def put(
+        self, rows: DataFrame, cells: Column, write_seq: Column, written_at: Column
+    ) -> DataFrame:
         """Write ``cells`` to the ``source``, ``collection``, ``user_id`` and ``row_key`` of rows.
 
-        ``write_seq`` is an array of integers, compared from left to right.
+        ``write_seq`` is an array of integers, compared from left to right. Rows are brought
+        together by table, so that a small table gets one file and a large one many tasks.
         """
+        writes = _as_writes(rows.hint("rebalance", *TABLE), cells, write_seq, written_at)
         with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-            self._table.append(_arranged(rows, cells, write_seq, written_at))
+            return self._table.append(writes)
 
     def writes(
         self, source: str | None = None, collection: str | None = None, user_id: str | None = None
@@ -92,30 +110,26 @@ class RawStore:
         return self.writes(*table).groupBy(*ROW).agg(*values)
 
     def compact(self) -> None:
-        """Rewrite all loads as one, sorted by key. Overwritten cells stay, for reads of the past."""
-        columns = map(F.col, ("cells", "write_seq", "written_at"))
-        self._table.replace(_arranged(self.writes(), *columns))
-
-
-def _arranged(rows: DataFrame, cells: Column, write_seq: Column, written_at: Column) -> DataFrame:
-    """Writes in evenly sized, sorted key ranges.
-
-    A large table is spread over many tasks and a small one makes one file, and a scan of some keys
-    can skip the other files. The cells are built after the shuffle, which so carries no names.
-    """
-    order = ("raw_table", "row_key", "write_seq")
-    placed = rows.withColumns(
-        {
-            "raw_table": _folder_name(*map(F.col, TABLE)),
-            "write_seq": write_seq.cast("array<bigint>"),
-            "written_at": written_at,
-        }
+        """Rewrite all loads as one, in key ranges, so that a scan of some keys opens few files.
+
+        Overwritten cells stay, for reads of the past.
+        """
+        ranges = self.writes().repartitionByRange(*ROW, "write_seq")
+        self._table.replace(_as_writes(ranges, *map(F.col, ("cells", "write_seq", "written_at"))))
+
+
+def _as_writes(rows: DataFrame, cells: Column, write_seq: Column, written_at: Column) -> DataFrame:
+    """The rows in the shape of the store, sorted by key within each file."""
+    placed = rows.withColumn("raw_table", _folder_name(*map(F.col, TABLE)))
+    return placed.sortWithinPartitions("raw_table", "row_key").select(
+        *ROW,
+        cells.alias("cells"),
+        write_seq.cast("array<bigint>").alias("write_seq"),
+        written_at.alias("written_at"),
+        "raw_table",
     )
-    ranges = placed.repartitionByRange(*order).sortWithinPartitions(*order[:2])
-    return ranges.select(*ROW, cells.alias("cells"), "write_seq", "written_at", "raw_table")
 
 
 def _folder_name(*parts: Column) -> Column:
     """A name that any file system takes. Rows keep the exact names, so a clash does no harm."""
-    safe = F.regexp_replace(F.concat_ws("_", *parts), "[^A-Za-z0-9_]", "-")
-    return F.left(safe, F.lit(MAX_FOLDER_NAME))
+    return F.left(F.url_encode(F.concat_ws("_", *parts)), F.lit(MAX_FOLDER_NAME))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.records import row_key
+from meterloom.operators.columns import conformed
 from meterloom.operators.ordering import Order
 from meterloom.sinks.envelopes import keyed_header, pack
 from meterloom.sinks.layout import Layout
@@ -25,16 +28,27 @@ TO_RAW_STORE = "h"
 TO_TOPICS = "k"
 
 # Lines sort by time, then by the file they landed in, if any, then by their number.
-LOG_COLUMNS = {
-    "log_id": "string",
-    "time": "string",
-    "log_type": "string",
-    "message": "string",
-    "device": "string",
-    "frequency": "string",
-    "file_id": "bigint",
-    "line_no": "int",
-}
+LOG_SCHEMA = """
+    log_id string, time string, log_type string, message string, device string, frequency string,
+    file_id bigint, line_no int"""
+
+
+@dataclass(frozen=True)
+class Destination:
+    """Which way records go, and whose they are.
+
+    Without a ``user`` or a ``namespace``, each row names its own in ``user_id`` or ``namespace``.
+    """
+
+    route: str
+    user: str | None = None
+    namespace: str | None = None
+    topics: Sequence[str] = BOTH_TOPICS
+
+    def address(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``user_id`` and ``namespace``."""
+        given = {"user_id": self.user, "namespace": self.namespace}
+        return rows.withColumns({k: F.lit(v) for k, v in given.items() if v is not None})
 
 
 class Run:
@@ -44,6 +58,7 @@ class Run:
         self.warehouse = warehouse
         self.source = source
         self.id = run_id or f"{source}-{uuid.uuid4().hex}"
+        self._line_numbers = count()
         self._notes: list[DataFrame] = []
         self._details: list[DataFrame] = []
 
@@ -54,14 +69,22 @@ class Run:
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
             self.log("finish")
-            self._write(self._notes + self._details)
+            self.flush()
             return
-        self.log(f"failed: {error!r}")
+        # Lines that have yet to be computed from the data might fail as the run did.
+        self._details.clear()
         try:
-            self._write(self._notes)
+            self.log(f"failed: {error!r}")
+            self.flush()
         except Exception:
             logger.exception("%s: the run log could not be written", self.id)
 
+    def flush(self) -> None:
+        """Append the lines so far to the run log."""
+        lines = reduce(DataFrame.union, self._notes + self._details)
+        self.warehouse.run_log.append(lines.hint("rebalance"))
+        self._notes, self._details = [], []
+
     def log(self, message: str, log_type: str = "gather") -> None:
         """Add a line to the run's own log."""
         logger.info("%s: %s", self.id, message)
@@ -96,29 +119,27 @@ class Run:
         self,
         rows: DataFrame,
         layout: Layout,
-        route: str,
+        to: Destination,
         *,
         per: Sequence[str] = (),
         order: Order | None = None,
-        topics: Sequence[str] = BOTH_TOPICS,
     ) -> DataFrame | None:
-        """Store or publish rows that have a ``user_id``, a ``namespace`` and a ``collection``.
+        """Store or publish rows as records of their ``collection``; return the messages, if any.
 
         Messages are numbered per user, collection and value of the ``per`` columns. They hold the
-        records in ``order``, by default the layout's order of writes. Returns the messages, if any
-        were sent.
+        records in ``order``, by default the layout's order of writes.
         """
-        if not self.accepts(route):
+        if not self.accepts(to.route):
             return None
-        if route == TO_RAW_STORE:
-            self.warehouse.raw.upsert(rows, self.source, layout)
+        if to.route == TO_RAW_STORE:
+            self.warehouse.raw.upsert(rows, self.source, layout, to.user)
             self.log("records saved to the raw store", "store")
             return None
         header = keyed_header(F.lit(self.source), list(layout.keys), self.log_id("user_id", *per))
         send = ["user_id", *per, "collection", "namespace"]
-        messages = pack(rows, send, order or layout.order, layout.record, header)
-        sent = self.warehouse.topics.send(fan_out(messages, topics))
-        self.log(f"records sent to {' and '.join(topics)}", "store")
+        messages = pack(to.address(rows), send, order or layout.order, layout.record, header)
+        sent = self.warehouse.topics.send(fan_out(messages, to.topics))
+        self.log(f"records sent to {' and '.join(to.topics)}", "store")
         return sent
 
     def _stamped(self, lines: DataFrame, subject: Sequence[str], log_type: str) -> DataFrame:
@@ -126,13 +147,8 @@ class Run:
             "log_id": self.log_id(*subject),
             "time": F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"),
             "log_type": F.lit(log_type),
-            "line_no": F.lit(len(self._notes) + len(self._details)),
+            "line_no": F.lit(next(self._line_numbers)),
         }
-        filled = lines.withColumns({n: v for n, v in defaults.items() if n not in lines.columns})
-        given = filled.columns
-        return filled.selectExpr(
-            *(f"CAST({n if n in given else 'NULL'} AS {t}) AS {n}" for n, t in LOG_COLUMNS.items())
-        )
-
-    def _write(self, lines: Sequence[DataFrame]) -> None:
-        self.warehouse.run_log.append(reduce(DataFrame.union, lines).hint("rebalance"))
+        given = lines.columns
+        missing = {name: value for name, value in defaults.items() if name not in given}
+        return conformed(lines.withColumns(missing), LOG_SCHEMA)

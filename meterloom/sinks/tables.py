@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterloom.operators.columns import conformed, no_rows
 from meterloom.operators.dedupe import latest
-from meterloom.session import scoped_settings
+from meterloom.session import WRITE_SETTINGS, scoped_settings
 from meterloom.sinks.folder import Folder
 
 LOAD_NO = "load_no"
 
-# Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A keyed table is rewritten as one load when it has more than this many to merge.
+MAX_LOADS = 64
 
 
 @dataclass(frozen=True, order=True)
@@ -97,11 +98,7 @@ class Table:
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The columns in ``schema``, with no rows if nothing has been written yet."""
-        fields = StructType.fromDDL(schema)
-        if self.exists():
-            return self.read().select(*fields.names)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-        return self.spark.range(1).select(*nulls).limit(0)
+        return conformed(self.read(), schema) if self.exists() else no_rows(self.spark, schema)
 
     def compact(self) -> None:
         """Rewrite the table as a single load, so that reading it has nothing left to merge."""
@@ -167,7 +164,10 @@ class KeyedTable(Table):
 
     def upsert(self, df: DataFrame, load_id: str | None = None) -> DataFrame:
         """Write rows with distinct keys over the stored ones, and return them as stored."""
-        return self.append(df, load_id)
+        written = self.append(df, load_id)
+        if len(self._live_loads()) > MAX_LOADS:
+            self.compact()
+        return written
 
     def seeded(self, df: DataFrame) -> KeyedTable:
         """This table, created from ``df`` if it does not exist yet."""
@@ -186,7 +186,7 @@ class KeyedTable(Table):
         if where is not None:
             rows = rows.where(where)
         if keys is not None:
-            rows = rows.join(keys.select(*self.key), self.key, "left_semi")
+            rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
         return (rows if len(loads) == 1 else self._merge(rows)).select(*columns)
 
     def _merge(self, rows: DataFrame) -> DataFrame:

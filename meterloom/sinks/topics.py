@@ -27,7 +27,7 @@ class Topics:
     """The topics of a warehouse."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, partition_by=["topic"], compression="gzip")
+        self._table = Table(spark, path, partition_by=["topic"], compression="zstd")
 
     def exists(self) -> bool:
         """Whether anything has been sent."""

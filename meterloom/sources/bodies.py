@@ -29,7 +29,7 @@ def utf8_text(body: Column) -> Column:
 
 def utf8_text_without_mark(body: Column) -> Column:
     """A body as UTF-8, without the byte-order mark that spreadsheet programs put in front."""
-    return F.regexp_replace(utf8_text(body), r"\A﻿", "")
+    return F.regexp_replace(utf8_text(body), r"\A\x{FEFF}", "")
 
 
 def utf16_text(body: Column) -> Column:

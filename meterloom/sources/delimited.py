@@ -43,10 +43,8 @@ class DelimitedFormat:
             .select("file_id", *building, "positions", F.posexplode("lines"))
             .where("pos > 0")
         )
-        fields = with_computed(lines, "fields", self._split(F.col("col")))
-        values = F.transform(
-            "positions", lambda at: null_if_empty(_unquote(F.try_element_at("fields", at)))
-        )
+        fields = with_computed(lines, "fields", split_fields(F.col("col"), self.separator))
+        values = F.transform("positions", lambda at: field_value(F.get("fields", at - 1)))
         columns = (f"values[{index}] AS {name}" for index, name in enumerate(self.headers))
         records = with_computed(fields, "values", values)
         return records.selectExpr("file_id", "pos AS record_no", *building, *columns)
@@ -61,7 +59,7 @@ class DelimitedFormat:
             lines_of(self.decode(F.col("body"))),
             lambda line, index: (index >= self.preamble_lines) & (line != ""),
         )
-        header = F.transform(self._split(F.get("lines", 0)), _unquote)
+        header = F.transform(split_fields(F.get("lines", 0), self.separator), field_value)
         positions = F.transform(
             F.lit(list(self.headers.values())),
             lambda name: F.array_position(header, name).cast("int"),
@@ -74,17 +72,19 @@ class DelimitedFormat:
         files = with_computed(files_of_kind(landed_files, self.kind), "lines", lines)
         return with_computed(files, "positions", positions).withColumn("reason", reason)
 
-    def _split(self, line: Column) -> Column:
-        """The fields of a line, still quoted."""
-        field = f'[{self.separator}]((?:"{QUOTED})?+[^{self.separator}]*+)'
-        return F.regexp_extract_all(F.concat(F.lit(self.separator), line), F.lit(field), 1)
+
+def split_fields(line: Column, separator: str) -> Column:
+    """The fields of a record, still quoted."""
+    field = f'[{separator}]((?:"{QUOTED})?+[^{separator}]*+)'
+    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
 
 
-def _unquote(field: Column) -> Column:
+def field_value(field: Column) -> Column:
+    """A field without its quotes; null if it is empty."""
     pattern = f'(?s)"({QUOTED})"?(.*)'
     inside, after = (F.regexp_extract(field, pattern, group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def tab_separated(files: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -10,8 +10,7 @@ from meterloom.functions.times import HOUR
 from meterloom.sinks.topics import BOTH_TOPICS
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.envelopes import MESSAGE, open_headers
-from meterloom.sources.tables import stream_table
-from meterloom.streaming.runner import drain
+from meterloom.streaming.runner import drain, message_stream
 
 SEND = ["topic", "log_id", "collection_type", "n_expected"]
 PART = ["log_id", "collection_type", "message_part"]
@@ -86,13 +85,14 @@ def stream_message_reassembly(
     spark: SparkSession,
     data_dir: str,
     *,
+    own_topics: bool = False,
     files_per_batch: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Track which numbered messages of each send have reached each topic."""
     target = Warehouse(spark, warehouse)
     table = target.keyed("send_status", SEND)
-    updates = send_status(stream_table(spark, data_dir, "topic_messages", files_per_batch))
+    updates = send_status(message_stream(target, data_dir, own_topics, files_per_batch))
     drain(updates, target, "send_status", lambda rows, _: table.upsert(rows))
     return table.read_or_empty(SEND_STATUS)
 
@@ -101,12 +101,13 @@ def stream_topic_fan_out_check(
     spark: SparkSession,
     data_dir: str,
     *,
+    own_topics: bool = False,
     files_per_batch: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Check that every message meant for both topics reached both, within an hour."""
     target = Warehouse(spark, warehouse)
     table = target.keyed("fan_out_status", PART)
-    updates = fan_out_status(stream_table(spark, data_dir, "topic_messages", files_per_batch))
+    updates = fan_out_status(message_stream(target, data_dir, own_topics, files_per_batch))
     drain(updates, target, "fan_out_status", lambda rows, _: table.upsert(rows))
     return table.read_or_empty(PART_STATUS)

@@ -24,9 +24,9 @@ from meterloom.settings import DEFAULT_USER
 from meterloom.sinks.topics import HARMONIZE
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.envelopes import MESSAGE, message_records, open_envelopes
-from meterloom.sources.tables import read_table, stream_table
+from meterloom.sources.tables import read_table
 from meterloom.streaming.data_model import MEANINGS
-from meterloom.streaming.runner import drain
+from meterloom.streaming.runner import drain, message_stream
 
 STATEMENT = ["user_id", "entity_type", "entity_id", "attribute", "observed_at", "source", "collection"]
 STATEMENTS = """
@@ -144,13 +144,15 @@ def stream_harmonize_consumer(
     data_dir: str,
     *,
     replay: bool = True,
+    own_topics: bool = False,
     files_per_batch: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Consume the harmonize topic into the building model, after a ``replay`` of the raw cells."""
-    model = BuildingModel(Warehouse(spark, warehouse))
+    target = Warehouse(spark, warehouse)
+    model = BuildingModel(target)
     if replay:
         source = F.when(F.col("collection") == "point_data", "gateway").otherwise("platform")
         model.replay(read_table(spark, data_dir, "raw_cells"), source)
-    model.consume(stream_table(spark, data_dir, "topic_messages", files_per_batch))
+    model.consume(message_stream(target, data_dir, own_topics, files_per_batch))
     return model.read()

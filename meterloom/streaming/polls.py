@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import sensor_number
 from meterloom.functions.times import DAY, QUARTER_HOUR, slot_start
 from meterloom.operators.columns import with_computed
+from meterloom.operators.pruning import touched
 from meterloom.operators.series import event_spans, merge_spans
 from meterloom.reports.points import POINT, READ, answered_reads, quarter_of
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import stream_table
-from meterloom.streaming.runner import drain, touched
+from meterloom.streaming.runner import drain
 
 BIN = [*POINT, "bin_start", "day"]
 BINS = """

@@ -26,6 +26,7 @@ def count_published(messages: DataFrame) -> DataFrame:
     return (
         published_readings(messages)
         .select("topic", "provider", "data_type", F.inline("data"))
+        .withColumn("reading_id", F.col("reading_id").try_cast("bigint"))
         .where("reading_id IS NOT NULL")
         .groupBy("topic", "provider", "meter_id", "data_type")
         .agg(

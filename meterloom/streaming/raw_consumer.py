@@ -10,8 +10,7 @@ from meterloom.session import materialize
 from meterloom.sinks.topics import STORE
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.envelopes import MESSAGE, message_records, open_envelopes
-from meterloom.sources.tables import stream_table
-from meterloom.streaming.runner import drain
+from meterloom.streaming.runner import drain, message_stream
 
 
 def store_messages(messages: DataFrame, warehouse: Warehouse) -> None:
@@ -53,12 +52,13 @@ def stream_raw_consumer(
     spark: SparkSession,
     data_dir: str,
     *,
+    own_topics: bool = False,
     files_per_batch: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Consume the store topic into the raw store and return the cells that stand."""
     target = Warehouse(spark, warehouse)
-    consume_store_topic(stream_table(spark, data_dir, "topic_messages", files_per_batch), target)
+    consume_store_topic(message_stream(target, data_dir, own_topics, files_per_batch), target)
     return target.raw.cells().selectExpr(
         "source", "collection AS collection_type", "user_id", "row_key", "qualifier", "cell_value"
     )

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from meterloom.sinks.warehouse import Warehouse
+from meterloom.sources.tables import stream_table
+
+
+def message_stream(
+    warehouse: Warehouse, data_dir: str, own_topics: bool, files_per_batch: int | None
+) -> DataFrame:
+    """The landed topic messages or, with ``own_topics``, those that the warehouse's jobs sent."""
+    if own_topics:
+        return warehouse.topics.stream()
+    return stream_table(warehouse.spark, data_dir, "topic_messages", files_per_batch)
 
 
 def drain(
@@ -34,11 +43,3 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def touched(batch: DataFrame, period: str) -> Column:
-    """A filter for the days or months, numbered in the column ``period``, that occur in a batch.
-
-    The calendar bounds their number, and as constants they prune the folders of a table.
-    """
-    return F.col(period).isin([row[0] for row in batch.select(period).distinct().collect()])

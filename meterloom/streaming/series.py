@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.times import utc_date
 from meterloom.jobs.series import READING, series_values
+from meterloom.operators.pruning import touched
 from meterloom.operators.series import fold_changes
 from meterloom.plans.windows import saved_coverage
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table, stream_table
-from meterloom.streaming.runner import drain, touched
+from meterloom.streaming.runner import drain
 
 SERIES = ["provider", "meter_id", "data_type"]
 

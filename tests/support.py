@@ -2,15 +2,76 @@
 
 from __future__ import annotations
 
-import math
-from datetime import datetime
+import os
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from meterloom.sources.tables import SCHEMAS
 
+Rows = Iterable[dict | Sequence]
+
+
+class Stop(Exception):
+    """Stands for the loss of the process in the middle of a job."""
+
+
+def stop(*_, **__) -> None:
+    """A replacement for any step, at which the job then stops."""
+    raise Stop
+
+
+def at(text: str) -> datetime:
+    """A UTC instant from ISO text."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def arrow_table(schema: str, rows: Rows) -> pa.Table:
+    """Rows under a schema, or under that of the landed table of that name.
+
+    A row is a dict or its leading values in order; what it leaves out is null.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    named = [r if isinstance(r, dict) else dict(zip(fields.names, r, strict=False)) for r in rows]
+    return pa.Table.from_pylist(named, fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
+    """Like :func:`arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def land(data_dir: str | Path, **tables: Rows | pa.Table) -> str:
+    """Add one file to each named table, later than its others, and return the data folder."""
+    for name, rows in tables.items():
+        folder = Path(data_dir, f"{name}.parquet")
+        folder.mkdir(parents=True, exist_ok=True)
+        number = len(list(folder.iterdir()))
+        path = folder / f"{number}.parquet"
+        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), path)
+        os.utime(path, (1_650_000_000 + number,) * 2)
+    return str(data_dir)
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples, nulls first, with timestamps in UTC."""
+    table = (df.selectExpr(*columns) if columns else df).toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(df: DataFrame, column: str) -> list:
+    """One column's values, sorted."""
+    return [value for (value,) in rows_of(df, column)]
+
 
 def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the landed tables of a folder."""
@@ -25,29 +86,37 @@ def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Compare columns by name and rows in any order, allowing floats their last digits."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    got, wanted = _sorted_rows(actual), _sorted_rows(expected)
-    for one, other in zip(got, wanted, strict=False):
-        assert all(map(_is_close, one, other)), f"{one} != {other} ({len(got)}, {len(wanted)} rows)"
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+    assert actual.column_names == expected.column_names, actual.column_names
+    got, wanted = _sorted(actual), _sorted(expected.cast(_nullable(actual.schema)))
+    size = min(got.num_rows, wanted.num_rows)
+    is_same = np.ones(size, dtype=bool)
+    for one, other in zip(got[:size].columns, wanted[:size].columns, strict=True):
+        is_same &= _same_values(one, other)
+    if not is_same.all():
+        row = int(np.argmin(is_same))
+        raise AssertionError(
+            f"{got.slice(row, 1).to_pylist()} instead of {wanted.slice(row, 1).to_pylist()}, "
+            f"among {got.num_rows} rows instead of {wanted.num_rows}"
+        )
+    assert got.num_rows == size, f"extra rows, such as {got.slice(size, 1).to_pylist()}"
+    assert wanted.num_rows == size, f"missing rows, such as {wanted.slice(size, 1).to_pylist()}"
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    ]
-    is_float = [pa.types.is_floating(column.type) for column in columns]
+def _nullable(schema: pa.Schema) -> pa.Schema:
+    return pa.schema([field.with_nullable(True) for field in schema])
 
-    def exact_values_first(row: tuple) -> list[tuple[bool, int, str]]:
-        return sorted((is_float[at], at, repr(value)) for at, value in enumerate(row))
 
-    rows = zip(*(column.to_pylist() for column in columns), strict=True)
-    return sorted(rows, key=exact_values_first)
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sort by the exact columns first, so that rounding cannot change the order."""
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in flat])
 
 
-def _is_close(one: object, other: object) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        both_nan = math.isnan(one) and math.isnan(other)
-        return both_nan or math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
-    return one == other
+def _same_values(one: pa.ChunkedArray, other: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(one.type):
+        is_close = np.isclose(one.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+        return is_close & (one.is_null().to_numpy() == other.is_null().to_numpy())
+    if one.equals(other):
+        return np.ones(len(one), dtype=bool)
+    return np.array([a == b for a, b in zip(one, other, strict=True)], dtype=bool)
