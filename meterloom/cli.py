@@ -15,7 +15,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from meterloom.session import build_session
+from meterloom.session import build_session, scratch_scope
 
 PACKAGES = ("jobs", "plans", "reports", "models", "streaming")
 
@@ -55,7 +55,7 @@ def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A scheduled job must find its earlier state, so here the warehouse is never left to chance."""
+    """A scheduled job must find its earlier state, so here the warehouse has to be named."""
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = OPTION_KINDS[parameter.annotation.removesuffix(" | None")]
     if parameter.default is parameter.empty or parameter.name == "warehouse":
@@ -74,11 +74,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     job, output = jobs[options.pop("job")], options.pop("output")
-    try:
-        result = job(build_session(), **options)
-    except ValueError as error:
-        parser.error(str(error))
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    spark = build_session()
+    with scratch_scope(spark):
+        try:
+            result = job(spark, **options)
+        except ValueError as error:
+            parser.error(str(error))
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=40)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def map_of(entries: Mapping[str, object]) -> Column:
     return F.create_map(*(F.lit(item) for entry in entries.items() for item in entry))
 
 
+def struct_of(fields: Mapping[str, Column]) -> Column:
+    """A struct with these fields."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def as_text(value: Column, data_type: T.DataType) -> Column:
     """A value as text that reads back as the same value; NaN gives null."""
     if isinstance(data_type, T.ArrayType | T.MapType | T.StructType):
@@ -53,12 +58,16 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
-def text_fields(df: DataFrame, names: Iterable[str]) -> Column:
-    """The named columns of ``df`` as one flat record: a map from name to text."""
-    schema = df.schema
-    return map_of({name: as_text(F.col(name), schema[name].dataType) for name in names})
+def texts_of(struct: Column, data_type: T.StructType) -> dict[str, Column]:
+    """The fields of a struct as text, by name."""
+    return {field.name: as_text(struct[field.name], field.dataType) for field in data_type}
+
+
+def text_map(fields: Column, data_type: T.StructType | T.MapType) -> Column:
+    """A struct as a map from name to text; such a map stays as it is."""
+    return map_of(texts_of(fields, data_type)) if isinstance(data_type, T.StructType) else fields
 
 
-def without_nulls(fields: Column) -> Column:
-    """A record without its null fields."""
-    return F.map_filter(fields, lambda _, value: value.isNotNull())
+def column_texts(df: DataFrame) -> dict[str, Column]:
+    """All columns of ``df`` as text, by name."""
+    return {field.name: as_text(F.col(field.name), field.dataType) for field in df.schema}

@@ -1,4 +1,4 @@
-"""The device catalogue: the points on each building's controllers, loaded from installers' files."""
+"""The device catalogue: the points on each building's controllers, from installers' files."""
 
 from __future__ import annotations
 

@@ -119,7 +119,9 @@ def changes_between(cells: DataFrame, versions: DataFrame) -> DataFrame:
         struct(version_no + 1 AS version_no, cell_value AS old, NULL AS new)))"""
     differing = F.when(~F.col("old").eqNullSafe(F.col("new")), F.col("qualifier"))
     change_type = (
-        F.when(F.count("old") == 0, "added").when(F.count("new") == 0, "removed").otherwise("changed")
+        F.when(F.count("old") == 0, "added")
+        .when(F.count("new") == 0, "removed")
+        .otherwise("changed")
     )
     return (
         cells.where(F.col(KEY) != "")
@@ -162,7 +164,8 @@ class Snapshots:
         self._rejects.upsert(unreadable.withColumn("reason", F.lit("not a JSON array of objects")))
         cells = snapshot_cells(records).withColumnRenamed(KEY, "row_key")
         self._cells.append(cells.withColumns({"cf": F.lit("info"), "import_id": import_id}))
-        self._versions.append(describe_versions(versions, records).withColumn("import_id", import_id))
+        metadata = describe_versions(versions, records)
+        self._versions.append(metadata.withColumn("import_id", import_id))
 
     def versions(self) -> DataFrame:
         """The metadata of all versions; a user's highest ``is_current``."""

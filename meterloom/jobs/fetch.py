@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterloom.functions.records import text_fields
+from meterloom.functions.records import column_texts, map_of
 from meterloom.functions.times import parse_day, start_of
 from meterloom.jobs import weather
 from meterloom.jobs.gateways import agent_documents, pollable_agents
-from meterloom.jobs.metering import known_coverage
 from meterloom.jobs.organizations import importing_accounts, resolve_sources
 from meterloom.plans import chunks, windows
-from meterloom.plans.supplies import current_listings, horizon, with_lifetime
+from meterloom.plans.lifetimes import current_listings, horizon, with_lifetime
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_RUN_DATE
 from meterloom.sinks.landing import Landing
@@ -57,7 +56,6 @@ class Fetch:
         """All of the day's requests, each with an id that is made of what it asks for."""
         resolved = resolve_sources(self._inputs.read("graph_elements"))
         accounts = materialize(importing_accounts(resolved), "accounts")
-        accounts = accounts.withColumnRenamed("username", "account")
         agents = pollable_agents(agent_documents(self._inputs.read("landed_files")))
         wanted = [
             ("supplies", accounts.select("account").distinct()),
@@ -68,7 +66,7 @@ class Fetch:
             (CERTIFICATES, accounts.select("user_id").distinct()),
         ]
         requests = (
-            rows.select(F.lit(name).alias("resource"), text_fields(rows, rows.columns).alias("params"))
+            rows.select(F.lit(name), map_of(column_texts(rows))).toDF("resource", "params")
             for name, rows in wanted
         )
         return reduce(DataFrame.union, requests).withColumns(
@@ -84,8 +82,9 @@ class Fetch:
             requests = requests.join(self._answered(), "request_id", "left_anti")
         pending = materialize(requests, "requests")
         asked = pending.select("request_id", "resource", "params")
-        responses = _checked(materialize(fetcher.fetch(pending), "responses")).join(asked, "request_id")
-        self._responses.upsert(responses.withColumn("landed_at", F.current_timestamp()))
+        responses = materialize(fetcher.fetch(pending), "responses")
+        checked = _checked(responses).join(asked, "request_id")
+        self._responses.upsert(checked.withColumn("landed_at", F.current_timestamp()))
 
     def land(self, landing: Landing) -> None:
         """Land the complete answers that have not landed; a stop midway lands some twice."""
@@ -126,9 +125,8 @@ class Fetch:
         listings = current_listings(self._inputs.read("supplies"))
         owned = listings.join(accounts, "account", "left_semi")
         lifetimes = materialize(with_lifetime(owned, self._run_date), "lifetimes")
-        stored = chunks.chunk_table(self._warehouse, self._inputs.read("gather_state")).read()
-        merged = chunks.merge_chunks(chunks.plan_chunks(lifetimes), stored)
-        due = chunks.mark_due(merged, lifetimes, policy, self._run_date).where("is_due")
+        stored = chunks.stored_chunks(self._warehouse, self._inputs.read("gather_state"))
+        due = chunks.chunks_for_run(lifetimes, stored, policy, self._run_date).where("is_due")
         return due.join(lifetimes, "cups").selectExpr(
             "'distributor' AS provider",
             "cups AS meter_id",
@@ -142,7 +140,7 @@ class Fetch:
 
     def _due_windows(self) -> DataFrame:
         devices = windows.platform_supplies(self._inputs.read("raw_cells"))
-        coverage = known_coverage(self._warehouse, self._inputs.read("gather_state"))
+        coverage = windows.known_coverage(self._warehouse, self._inputs.read("gather_state"))
         series = windows.plan_series(devices, windows.FREQUENCIES, coverage, None, self._run_date)
         return windows.request_windows(series).selectExpr(
             "'platform' AS provider",
@@ -192,7 +190,8 @@ def fetch_providers(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Fetch all that is due from the services under ``base_url`` and land it in the data folder."""
-    headers = {"Authorization": f"Bearer {Path(token_file).read_text().strip()}"} if token_file else {}
+    token = Path(token_file).read_text().strip() if token_file else None
+    headers = {"Authorization": f"Bearer {token}"} if token else {}
     landing = Landing(spark, data_dir)
     fetch = Fetch(landing, Warehouse(spark, warehouse), parse_day(run_date))
     fetch.ask(fetch.plan(policy), Fetcher(HttpClient(base_url, headers), connections))

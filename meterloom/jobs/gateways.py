@@ -62,7 +62,7 @@ def listed_agents(landed_files: DataFrame) -> DataFrame:
 
 
 def newest_collections(entries: DataFrame) -> DataFrame:
-    """Per user, the gateways of the last listing that names any; of repeated ids the first stays."""
+    """Per user, the gateways of the last listing that names any; of repeats the first stays."""
     named = entries.where("agent_id IS NOT NULL")
     newest = named.groupBy("user_id").agg(F.max("file_id").alias("file_id"))
     return (
@@ -98,14 +98,16 @@ def agent_collection_replace(
 
     An empty or unreadable listing is more often an outage than the truth, so it removes nothing.
     """
-    collections = Warehouse(spark, warehouse).grouped("gateways", ["user_id"])
-    collections.upsert(newest_collections(listed_agents(read_table(spark, data_dir, "landed_files"))))
-    return collections.read().selectExpr("user_id", "_id AS doc_id", "name AS agent_name", "file_id")
+    entries = listed_agents(read_table(spark, data_dir, "landed_files"))
+    stored = Warehouse(spark, warehouse).grouped("gateways", ["user_id"])
+    stored.upsert(newest_collections(entries))
+    return stored.read().selectExpr("user_id", "_id AS doc_id", "name AS agent_name", "file_id")
 
 
 def api_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each discovery response into a lookup from link name to address; the last entry wins."""
-    responses = landed_documents(read_table(spark, data_dir, "landed_files"), "discovery", DISCOVERY)
+    files = read_table(spark, data_dir, "landed_files")
+    responses = landed_documents(files, "discovery", DISCOVERY)
     links = responses.select("file_id", "user_id", F.posexplode("doc.links"))
     named = links.select("file_id", "user_id", "col.*", "pos").where("rel IS NOT NULL")
     return latest(named, ["file_id", "user_id", "rel"], "pos").drop("pos")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import plain_number
-from meterloom.functions.records import text_fields
 from meterloom.functions.text import drop_last_char, null_if_empty
 from meterloom.operators.dedupe import latest, latest_with_all_values
 from meterloom.session import materialize
@@ -91,7 +90,7 @@ def inventory_import(
         run.log_counts(records, "read %d buildings", "user_id", "file_id")
         layout = Layout(
             keys={KEY: F.col(KEY)},
-            families={"info": text_fields(records, FIELDS)},
+            families={"info": F.struct(*FIELDS)},
             order=["file_id", "row_no"],
         )
         rows = records.withColumn("collection", F.lit(COLLECTION))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import plain_number
-from meterloom.functions.records import row_key, text_fields
+from meterloom.functions.records import row_key
 from meterloom.functions.text import file_name
 from meterloom.functions.times import parse_utc_timestamp
 from meterloom.settings import DEFAULT_NAMESPACE
@@ -66,7 +66,7 @@ def measures_import(
     records = measure_records(read_table(spark, data_dir, "sheet_rows"))
     layout = Layout(
         keys={"id_": F.col("id_")},
-        families={"info": text_fields(records, COLUMNS)},
+        families={"info": F.struct(*COLUMNS)},
         order=["file_id", "row_no"],
     )
     rows = records.withColumn("collection", F.lit(COLLECTION))

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions.records import row_key, text_fields
+from meterloom.functions.records import row_key
 from meterloom.operators.columns import with_computed
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_NAMESPACE, DEFAULT_USER, MESSAGE_SIZE
@@ -22,11 +22,13 @@ from meterloom.sources.tables import read_table
 READING_FIELDS = ("reading_id", "measured_at", "kwh", "obtain_method", "peaks", "landed_at")
 
 
-def reading_messages(meter_readings: DataFrame, user: str, namespace: str, log_id: str) -> DataFrame:
+def reading_messages(
+    meter_readings: DataFrame, user: str, namespace: str, log_id: str
+) -> DataFrame:
     """All readings as they are, for both topics: a send per provider and type, in landing order."""
     layout = Layout(
         keys={"meter_id": F.col("meter_id"), "timestamp": F.unix_seconds("measured_at")},
-        families={"info": text_fields(meter_readings, READING_FIELDS)},
+        families={"info": F.struct(*READING_FIELDS)},
     )
     provider = F.col("provider")
     header = keyed_header(provider, list(layout.keys), row_key(F.lit(log_id), provider)) | {
@@ -34,7 +36,8 @@ def reading_messages(meter_readings: DataFrame, user: str, namespace: str, log_i
         "user": F.lit(user),
         "collection_type": F.col("data_type"),
     }
-    messages = pack(meter_readings, ["provider", "data_type"], ["reading_id"], layout.record, header)
+    record = layout.record(meter_readings)
+    messages = pack(meter_readings, ["provider", "data_type"], ["reading_id"], record, header)
     return fan_out(messages, BOTH_TOPICS)
 
 
@@ -109,7 +112,8 @@ def envelope_resplit(
     if size < 1:
         raise ValueError(f"a message must hold at least one record, got {size}")
     target = Warehouse(spark, warehouse)
-    split = materialize(split_messages(read_table(spark, data_dir, "topic_messages"), size), "pieces")
+    messages = read_table(spark, data_dir, "topic_messages")
+    split = materialize(split_messages(messages, size), "pieces")
     reason = F.lit("not a complete JSON object with an array data").alias("reason")
     unreadable = split.where("piece_no IS NULL").select(*MESSAGE, "payload", reason)
     target.rejects("forwarded_messages", MESSAGE).upsert(unreadable)

@@ -11,35 +11,28 @@ finds its id in the state and does nothing.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions.numbers import floor_div
 from meterloom.functions.records import split_last
-from meterloom.functions.times import DAY, local_date, parse_day, start_of, utc_midnight
+from meterloom.functions.times import local_date, parse_day, utc_midnight
 from meterloom.jobs.organizations import importing_accounts, resolve_sources
-from meterloom.jobs.readings import SOURCE, distributor_readings, reading_layout
+from meterloom.jobs.readings import SOURCE, consumption_layout, distributor_readings, peaks_layout
 from meterloom.jobs.supplies import deliver_listings
 from meterloom.operators.dedupe import latest
 from meterloom.operators.joins import attach_days, rows_within
 from meterloom.operators.pruning import earliest
 from meterloom.plans.chunks import (
     BOUNDS,
-    CHUNK,
     LAST,
     REPAIR,
     SERIES,
     STATE,
     checked_policy,
     chunk_table,
-    mark_due,
-    merge_chunks,
-    plan_chunks,
-    saved_chunks,
+    chunks_for_run,
 )
-from meterloom.plans.supplies import current_listings, quarantine_supplies, with_lifetime
+from meterloom.plans.lifetimes import current_listings, quarantine_supplies, with_lifetime
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_NAMESPACE, DEFAULT_RUN_DATE, DEFAULT_USER
 from meterloom.sinks.run import TO_RAW_STORE, Destination, Run
@@ -115,37 +108,51 @@ class MeterGather:
         quarantine_supplies(self.supplies, lifetimes, self.warehouse)
         return lifetimes
 
-    def touched_chunks(self, lifetimes: DataFrame) -> DataFrame:
-        """The chunks whose state this run writes: the new ones and those that are due."""
-        chunks = merge_chunks(plan_chunks(lifetimes), self.state.read())
-        marked = mark_due(chunks, lifetimes, self.policy, self.run_date)
-        return materialize(marked.where("is_new OR is_due"), "chunks")
-
-    def gather(self, lifetimes: DataFrame, to: Destination, owners: DataFrame | None = None) -> None:
-        """Fetch and deliver the due chunks of these supplies, and then save the state.
+    def gather(
+        self, lifetimes: DataFrame, to: Destination, owners: DataFrame | None = None
+    ) -> DataFrame:
+        """Fetch and deliver the due chunks of these supplies; save their state and return it.
 
         ``owners`` gives each ``cups`` its users and namespaces, if the destination names none.
         """
-        chunks = self.touched_chunks(lifetimes)
+        planned = chunks_for_run(lifetimes, self.state.read(), self.policy, self.run_date)
+        chunks = materialize(planned.where("is_new OR is_due"), "chunks")
         due = chunks.where("is_due")
         fetched = materialize(fetch_chunks(due, self.readings), "fetched")
+
         rows = fetched.withColumn("collection", F.col("data_type"))
         if owners is not None:
             rows = rows.join(owners.select("cups", "user_id", "namespace"), "cups")
-        self.run.deliver(rows, reading_layout(fetched), to)
+        self.run.deliver(rows.where("data_type != 'max_power'"), consumption_layout(), to)
+        self.run.deliver(rows.where("data_type = 'max_power'"), peaks_layout(), to)
 
-        spent = 1 if self.policy == REPAIR else 0
-        counted = count_landed(due, fetched).withColumns(
-            {"n_values": F.col("n_landed"), "retries": F.col("retries") - spent}
-        )
-        self.save(counted, chunks.where("NOT is_due"))
+        saved = self.save(count_landed(due, fetched), chunks.where("NOT is_due"))
         self.run.log(f"gathered {due.count()} chunks with {fetched.count()} readings")
+        return saved.where("fetched_in IS NOT NULL")
 
-    def save(self, fetched: DataFrame, planned: DataFrame) -> None:
+    def save(self, counted: DataFrame, planned: DataFrame) -> DataFrame:
         """Write the state of the fetched and of the merely planned chunks in one load."""
-        marked = fetched.select(*STATE, F.lit(self.run.id).alias("fetched_in"))
-        rows = marked.unionByName(planned.select(*STATE), allowMissingColumns=True)
-        self.state.upsert(rows, self.run.id)
+        spent = 1 if self.policy == REPAIR else 0
+        fetched = counted.withColumns(
+            {"n_values": F.col("n_landed"), "retries": F.col("retries") - spent}
+        ).select(*STATE, F.lit(self.run.id).alias("fetched_in"))
+        rows = fetched.unionByName(planned.select(*STATE), allowMissingColumns=True)
+        return self.state.upsert(rows, self.run.id)
+
+    def gather_for_accounts(self, graph: DataFrame, route: str) -> None:
+        """Deliver the supplies and readings of the graph's accounts to each of their users."""
+        with self.run as run:
+            if not self.is_pending(route):
+                return
+            accounts = materialize(importing_accounts(resolve_sources(graph)), "accounts")
+            self.warehouse.work_list("accounts").replace(accounts)
+            lifetimes = self.checked_supplies()
+            listings = materialize(lifetimes.join(accounts, "account"), "listings")
+            deliver_listings(run, listings, Destination(route))
+
+            owned = lifetimes.join(accounts, "account", "left_semi")
+            fetched = self.gather(owned, Destination(route), listings).join(listings, "cups")
+            run.log_counts(fetched, "fetched %d chunks", "user_id", "account")
 
     def gather_for_user(self, to: Destination) -> DataFrame:
         """Gather all listed supplies for one user and return the chunk state after the run."""
@@ -156,34 +163,6 @@ class MeterGather:
         return self.state.read().select(*STATE, fetched.alias("fetched"))
 
 
-def settle_chunks(due: DataFrame, meter_readings: DataFrame, first_run: date, every: int) -> DataFrame:
-    """The state in which repairs, from ``first_run`` on and ``every`` days apart, leave the chunks.
-
-    A repair sees what has landed before it, so an instant counts from one run on and for good. That
-    makes a loop over the runs needless: a chunk's count is a running sum over the runs, and it is
-    fetched until that sum reaches its total or its retries are spent. Adds ``n_attempts``.
-    """
-    waited = F.unix_seconds(F.min("landed_at")) - int(start_of(first_run).timestamp())
-    run_no = F.greatest(floor_div(waited, every * DAY) + 2, F.lit(1)).alias("run_no")
-    instants = dated_readings(meter_readings).groupBy(*SERIES, "measured_at", "local_day").agg(run_no)
-    earlier = f"""sum(n_landed) OVER (
-        PARTITION BY {", ".join(CHUNK)} ORDER BY run_no
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    is_fetched = F.expr(f"run_no = 1 OR (run_no <= retries AND coalesce({earlier}, 0) < total)")
-    return (
-        count_landed(due.select(*STATE).drop("n_values"), instants, "run_no")
-        .withColumn("is_fetched", is_fetched)
-        .groupBy(*(name for name in STATE if name != "n_values"))
-        .agg(
-            F.expr("coalesce(sum(n_landed) FILTER (WHERE is_fetched), 0) AS n_values"),
-            F.expr("coalesce(max(run_no) FILTER (WHERE is_fetched), 1) AS last_gain"),
-        )
-        .withColumn("n_attempts", F.expr("int(if(n_values >= total, last_gain, retries))"))
-        .withColumn("retries", F.col("retries") - F.col("n_attempts"))
-        .drop("last_gain")
-    )
-
-
 def describe_raw_tables(warehouse: Warehouse) -> DataFrame:
     """Per user and collection of the distributor: its rows, its supplies and its key range."""
     table = ["user_id", "collection"]
@@ -250,50 +229,7 @@ def meter_gather_run(
     An account under several users is fetched once and delivered to each. The result describes the
     raw tables after the run.
     """
-    gather = MeterGather(
-        spark, data_dir, policy, run_date, warehouse, run_id or f"accounts-{policy}-{run_date}"
-    )
-    with gather.run as run:
-        if gather.is_pending(route):
-            resolved = resolve_sources(read_table(spark, data_dir, "graph_elements"))
-            accounts = materialize(importing_accounts(resolved), "accounts")
-            gather.warehouse.work_list("accounts").replace(accounts)
-            accounts = accounts.withColumnRenamed("username", "account")
-
-            lifetimes = gather.checked_supplies()
-            listings = materialize(lifetimes.join(accounts, "account"), "listings")
-            deliver_listings(run, listings, Destination(route))
-            owned = lifetimes.join(accounts, "account", "left_semi")
-            gather.gather(owned, Destination(route), owners=listings)
+    run_id = run_id or f"accounts-{policy}-{run_date}"
+    gather = MeterGather(spark, data_dir, policy, run_date, warehouse, run_id)
+    gather.gather_for_accounts(read_table(spark, data_dir, "graph_elements"), route)
     return describe_raw_tables(gather.warehouse)
-
-
-def meter_repair_until_settled(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_date: str = DEFAULT_RUN_DATE,
-    first_run: str = "2022-03-07",
-    every_days: int = 7,
-    warehouse: str | None = None,
-) -> DataFrame:
-    """Show where a schedule of repairs leaves every chunk, given when its readings landed.
-
-    This tells whether the retries last until late readings arrive. No reading is delivered, so the
-    final state goes to a table of its own and not to the one that the gathers work from.
-    """
-    if every_days < 1:
-        raise ValueError(f"repairs must be at least a day apart, got {every_days}")
-    day = parse_day(run_date)
-    lifetimes = with_lifetime(current_listings(read_table(spark, data_dir, "supplies")), day)
-    stored = saved_chunks(read_table(spark, data_dir, "gather_state"))
-    marked = mark_due(merge_chunks(plan_chunks(lifetimes), stored), lifetimes, REPAIR, day)
-    chunks = materialize(marked, "chunks")
-    readings = read_table(spark, data_dir, "meter_readings")
-    settled = settle_chunks(chunks.where("is_due"), readings, parse_day(first_run), every_days)
-    untouched = chunks.where("NOT is_due").select(*STATE, F.lit(0).alias("n_attempts"))
-    is_complete = F.expr("coalesce(n_values >= total, false) AS is_complete")
-    final = settled.unionByName(untouched).select(
-        *CHUNK, "n_attempts", "n_values", "total", "retries", is_complete
-    )
-    return Warehouse(spark, warehouse).table("state/settled_chunks").replace(final)

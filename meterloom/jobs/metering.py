@@ -12,21 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import nan_to_null
-from meterloom.functions.records import map_of, row_key, text_fields
+from meterloom.functions.records import row_key
 from meterloom.functions.times import DAY, on_date, parse_day, start_of, utc_date, utc_text
 from meterloom.operators.dedupe import latest
 from meterloom.plans.windows import (
     SERIES,
     choose_devices,
     choose_frequencies,
+    known_coverage,
     plan_series,
-    saved_coverage,
+    report_table,
+    reported_coverage,
 )
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_RUN_DATE, DEFAULT_USER
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.run import Run
-from meterloom.sinks.tables import KeyedTable
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
@@ -71,10 +72,7 @@ def store_measurements(records: DataFrame, warehouse: Warehouse) -> None:
     """Upsert measurements into one raw table per frequency. Users share devices, and so tables."""
     layout = Layout(
         keys={"device": F.col("device"), "measurement_start": F.col("measurement_start")},
-        families={
-            "v": map_of({"value": F.col("kwh").cast("string")}),
-            "info": text_fields(records, ["measurement_end"]),
-        },
+        families={"v": F.struct(F.col("kwh").alias("value")), "info": F.struct("measurement_end")},
         order=["reading_id"],
     )
     rows = records.withColumn("collection", F.col("frequency"))
@@ -112,23 +110,6 @@ def step_lines(series: DataFrame) -> DataFrame:
     return series.select(*SERIES, F.posexplode(steps).alias("line_no", "message"))
 
 
-def report_table(warehouse: Warehouse) -> KeyedTable:
-    """The latest outcome of every series, with the ``run_id`` that wrote it."""
-    return warehouse.keyed("state/metering", SERIES)
-
-
-def reported_coverage(warehouse: Warehouse) -> DataFrame:
-    """The coverage of each series in the warehouse's report; none before the first run."""
-    schema = "device string, frequency string, date_from timestamp, date_to timestamp"
-    return report_table(warehouse).read_or_empty(schema)
-
-
-def known_coverage(warehouse: Warehouse, gather_state: DataFrame) -> DataFrame:
-    """What the landed state and the warehouse's report together say each series covers."""
-    both = saved_coverage(gather_state).union(reported_coverage(warehouse)).groupBy(*SERIES)
-    return both.agg(F.min("date_from").alias("date_from"), F.max("date_to").alias("date_to"))
-
-
 def gather_series(
     run: Run, planned: DataFrame, meter_readings: DataFrame, run_date: date
 ) -> DataFrame:

@@ -55,8 +55,8 @@ def resolve_sources(graph: DataFrame, include_own: bool = False) -> DataFrame:
 
 def importing_accounts(resolved: DataFrame) -> DataFrame:
     """One row per account and user that imports it. Of a user's namespaces the least is taken."""
-    named = resolved.dropna(subset=["username", "user_id"])
-    return named.groupBy("username", "user_id").agg(F.min("namespace").alias("namespace"))
+    named = resolved.withColumnRenamed("username", "account").dropna(subset=["account", "user_id"])
+    return named.groupBy("account", "user_id").agg(F.min("namespace").alias("namespace"))
 
 
 def source_root_resolution(

@@ -111,7 +111,7 @@ def platform_inventory_republish(
         sent = run.deliver(records, layout, to, order=["row_key"])
     if sent is None:
         part = F.lit(None).cast("string")
-        delivered = records.withColumns({"record": layout.record, "message_part": part})
+        delivered = records.withColumns({"record": layout.record(records), "message_part": part})
     else:
         delivered = open_envelopes(sent).selectExpr(
             "user user_id", "collection_type collection", "message_part", "explode(data) record"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import six_decimals
-from meterloom.functions.records import map_of, row_key
+from meterloom.functions.records import row_key, struct_of
 from meterloom.jobs.gateways import agent_documents, pollable_agents
 from meterloom.operators.joins import sliced_join
 from meterloom.operators.pruning import earliest
@@ -44,7 +44,7 @@ def store_values(answers: DataFrame, warehouse: Warehouse, user: str | None = No
         .withColumn("collection", F.lit(COLLECTION))
     )
     families = {
-        family: map_of({qualifier: F.col(name) for qualifier, name in columns.items()})
+        family: struct_of({qualifier: F.col(name) for qualifier, name in columns.items()})
         for family, columns in CELLS.items()
     }
     layout = Layout(keys={"row_key": F.col("row_key")}, families=families)
@@ -75,7 +75,7 @@ def poll_outcomes(polls: DataFrame, device_points: DataFrame, answers: DataFrame
     points = device_points.select("building_id", "point_id", "point_name", *OBJECT)
     answered = answers.select(*POLL, *OBJECT).distinct().withColumn("answered", F.lit(True))
     attempts = (
-        sliced_join(entries.where("successful"), points, ["building_id"], "point_id")
+        sliced_join(entries.where("successful"), points, ["building_id"])
         .join(answered.hint("merge"), [*POLL, *OBJECT], "left")
         .fillna(False, ["answered"])
     )
@@ -92,6 +92,21 @@ def summarize_polls(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def as_poll_log(outcomes: DataFrame) -> DataFrame:
+    """The logged polls in the shape of the landed poll log, which the reports on polls read."""
+    attempt = F.expr("""named_struct(
+        'device_name', point_name, 'device_id', object_id, 'device_type', object_type,
+        'successful', answered)""")
+    attempts = F.sort_array(F.collect_list(F.when(F.isnotnull("point_id"), attempt)))
+    return outcomes.groupBy(
+        F.xxhash64(*POLL).alias("poll_id"),
+        "building_id",
+        "building_name",
+        F.col("round_at").alias("logged_at"),
+        "successful",
+    ).agg(attempts.alias("devices_logs"))
+
+
 def building_poll_run(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:

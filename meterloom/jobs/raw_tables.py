@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions.records import split_first, split_last, text_fields
+from meterloom.functions.records import split_first, split_last
 from meterloom.functions.times import parse_day, parse_epoch, start_of
 from meterloom.operators.cells import current_value, is_column, scan
 from meterloom.operators.ordering import with_position
@@ -42,7 +42,7 @@ def store_without_keys(
     source, collection, user = table
     layout = Layout(
         keys={"call_id": F.lit(call_id), "row_index": F.col("row_index")},
-        families={"info": text_fields(records, records.columns)},
+        families={"info": F.struct(*records.columns)},
     )
     numbered = with_position(records, [], [order], "row_index")
     store.upsert(numbered.withColumn("collection", F.lit(collection)), source, layout, user)
@@ -140,7 +140,7 @@ def raw_scan_as_of(
 def raw_point_time_slice(
     spark: SparkSession, data_dir: str, *, start: str = "2022-03-29", stop: str = "2022-04-05"
 ) -> DataFrame:
-    """Read the stored values of all catalogued points from one day up to, not including, another."""
+    """Read the stored values of all catalogued points from one day until another begins."""
     first, last = start_of(parse_day(start)), start_of(parse_day(stop))
     point = ["building_id", "point_name"]
     return (

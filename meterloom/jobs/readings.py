@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import nan_to_null
-from meterloom.functions.records import map_of, row_key, text_fields, without_nulls
+from meterloom.functions.records import row_key, struct_of
 from meterloom.operators.dedupe import latest
 from meterloom.settings import DEFAULT_USER
 from meterloom.sinks.layout import Layout
@@ -43,16 +43,19 @@ def peak_columns() -> dict[str, Column]:
     return columns
 
 
-def reading_layout(readings: DataFrame) -> Layout:
-    """How readings of any of the distributor's types are stored and sent."""
-    peaks = map_of({name: value.cast("string") for name, value in peak_columns().items()})
-    consumption = text_fields(readings, ["measured_at", "kwh", "obtain_method"])
-    fields = F.when(F.col("data_type") == "max_power", without_nulls(peaks)).otherwise(consumption)
-    return Layout(
-        keys={"cups": F.col("cups"), "timestamp": F.unix_seconds("measured_at")},
-        families={"info": fields},
-        order=["reading_id"],
-    )
+def consumption_layout() -> Layout:
+    """How hourly and quarter-hourly readings are stored and sent."""
+    return _layout(F.struct("measured_at", "kwh", "obtain_method"))
+
+
+def peaks_layout() -> Layout:
+    """How monthly peaks are stored and sent."""
+    return _layout(struct_of(peak_columns()))
+
+
+def _layout(fields: Column) -> Layout:
+    keys = {"cups": F.col("cups"), "timestamp": F.unix_seconds("measured_at")}
+    return Layout(keys, families={"info": fields}, order=["reading_id"])
 
 
 def consumption_normalize(
@@ -80,5 +83,5 @@ def max_power_normalize(
     landed = read_table(spark, data_dir, "meter_readings")
     readings = latest_per_second(distributor_readings(landed, "max_power"))
     rows = readings.withColumn("collection", F.col("data_type"))
-    Warehouse(spark, warehouse).raw.upsert(rows, SOURCE, reading_layout(readings), user)
+    Warehouse(spark, warehouse).raw.upsert(rows, SOURCE, peaks_layout(), user)
     return readings.select("cups", "epoch_s", "peaks").withColumns(peak_columns()).drop("peaks")

@@ -69,7 +69,8 @@ def run_log_documents(
     """Add newly landed log files to the run log, and return one document per run in it."""
     target = Warehouse(spark, warehouse)
     loaded = target.run_log.read_or_empty("file_id bigint").distinct()
-    lines = landed_lines(read_table(spark, data_dir, "landed_files").join(loaded, "file_id", "anti"))
+    new_files = read_table(spark, data_dir, "landed_files").join(loaded, "file_id", "left_anti")
+    lines = landed_lines(new_files)
     reason = F.lit("not a complete JSON object with log_id, time and message").alias("reason")
     unreadable = lines.where(f"NOT ({IS_READABLE})").select("file_id", "line_no", "text", reason)
     target.rejects("run_log_lines", ["file_id", "line_no"]).upsert(unreadable)

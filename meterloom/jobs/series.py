@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import nan_to_null
-from meterloom.functions.times import parse_day, start_of
+from meterloom.functions.times import parse_day, start_of, utc_date
 from meterloom.operators.dedupe import latest
+from meterloom.operators.pruning import touched
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
@@ -15,26 +16,38 @@ from meterloom.sources.tables import read_table
 READING = ["provider", "meter_id", "data_type", "measured_at"]
 
 
+def series_table(warehouse: Warehouse, name: str) -> KeyedTable:
+    """A table with one row per series and instant, filed by month."""
+    return warehouse.keyed(name, ["month", *READING], partition_by=["month"])
+
+
 def series_values(meter_readings: DataFrame) -> DataFrame:
     """The timed consumption readings of both providers, with null for NaN."""
-    timed = meter_readings.where("data_type != 'max_power' AND measured_at IS NOT NULL")
-    return timed.select(*READING, nan_to_null(F.col("kwh")).alias("kwh"), "reading_id")
+    day = utc_date(F.col("measured_at"))
+    return meter_readings.where("data_type != 'max_power' AND measured_at IS NOT NULL").select(
+        (F.year(day) * 100 + F.month(day)).alias("month"),
+        *READING,
+        nan_to_null(F.col("kwh")).alias("kwh"),
+        "reading_id",
+    )
 
 
 def changed_values(delivery: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered values that the store lacks or holds differently; null is a value too."""
-    old = stored.selectExpr(*READING, "'update' AS change_type", "kwh AS old_kwh")
+    key = ["month", *READING]
+    old = stored.selectExpr(*key, "'update' AS change_type", "kwh AS old_kwh")
     return (
-        delivery.join(old, READING, "left")
+        delivery.join(old, key, "left")
         .where("change_type IS NULL OR NOT (old_kwh <=> kwh)")
-        .selectExpr(*READING, "coalesce(change_type, 'insert') AS change_type", "old_kwh", "kwh")
+        .selectExpr(*key, "coalesce(change_type, 'insert') AS change_type", "old_kwh", "kwh")
     )
 
 
 def apply_delivery(series: KeyedTable, meter_readings: DataFrame) -> DataFrame:
     """Upsert what a delivery changes, and return those rows. Applied again, it changes nothing."""
-    delivery = latest(series_values(meter_readings), READING, "reading_id")
-    stored = series.read() if series.exists() else delivery.limit(0)
+    values = series_values(meter_readings)
+    delivery = latest(values, series.key, "reading_id")
+    stored = series.read(where=touched(values, "month")) if series.exists() else delivery.limit(0)
     return series.upsert(changed_values(delivery, stored))
 
 
@@ -51,7 +64,8 @@ def series_change_only_upsert(
     """
     readings = read_table(spark, data_dir, "meter_readings")
     is_recent = F.col("landed_at") >= start_of(parse_day(landed_since))
-    series = Warehouse(spark, warehouse).keyed("series", READING)
+    series = series_table(Warehouse(spark, warehouse), "series")
     if not series.exists():
         apply_delivery(series, readings.where(~is_recent))
-    return apply_delivery(series, readings.where(is_recent)).withColumnRenamed("kwh", "new_kwh")
+    changes = apply_delivery(series, readings.where(is_recent))
+    return changes.selectExpr(*READING, "change_type", "old_kwh", "kwh AS new_kwh")

@@ -21,7 +21,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_sheets(files: DataFrame, separator: str = ",") -> DataFrame:
-    """The ``cells`` of each row of sheets saved as CSV; a row keeps its ``row_no`` even if blank."""
+    """The ``cells`` of each row of sheets saved as CSV; blank rows count toward ``row_no``."""
     text = utf8_text_without_mark(F.col("body"))
     checked = F.coalesce(text, F.raise_error(F.concat("file_path", F.lit(" is not UTF-8"))))
     lines = F.posexplode(F.regexp_extract_all(checked, F.lit(SHEET_ROW), 1)).alias("row_no", "line")
@@ -43,10 +43,11 @@ def land_files(
     landing = Landing(spark, data_dir)
     known = landing.read("landed_files")
     new = read_files(spark, path).join(known, ["file_path", "landed_at"], "left_anti")
-    given = {"kind": kind, "user_id": user, "building_id": building_id, "building_name": building_name}
+    building = {"building_id": building_id, "building_name": building_name}
+    given = {"kind": kind, "user_id": user, **building}
     described = new.withColumns({name: F.lit(text).cast("string") for name, text in given.items()})
-    numbered = landing.with_ids(described.orderBy("landed_at", "file_path"), "landed_files", "file_id")
-    files = materialize(numbered, "uploads")
+    in_order = described.orderBy("landed_at", "file_path")
+    files = materialize(landing.with_ids(in_order, "landed_files", "file_id"), "uploads")
     landing.append(files, "landed_files")
     return files.drop("body")
 

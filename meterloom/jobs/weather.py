@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import ceil_div, coordinate_text
-from meterloom.functions.records import KEY_SEPARATOR, text_fields
+from meterloom.functions.records import KEY_SEPARATOR, column_texts, struct_of
 from meterloom.functions.times import parse_day, start_of
 from meterloom.operators.graph import linked, nodes
-from meterloom.plans.supplies import horizon
+from meterloom.plans.lifetimes import horizon
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_RUN_DATE, MESSAGE_SIZE
 from meterloom.sinks.envelopes import logger_field, pack
@@ -94,18 +94,17 @@ def fetch_observations(plan: DataFrame, weather_obs: DataFrame, run_date: date)
     return joined.where(F.col("observed_at").between(F.col("start"), until)).drop("start")
 
 
-def weather_messages(observations: DataFrame, namespace: str, log_id: Column) -> DataFrame:
+def weather_messages(observations: DataFrame, namespace: str, run: Run) -> DataFrame:
     """Each station's observations in time order. Weather is no user's and is not stored raw."""
-    records = observations.selectExpr("station_id", "station_id station", "observed_at ts", *MEASURES)
+    records = observations.selectExpr("station_id AS station", "observed_at AS ts", *MEASURES)
     header = {
         "namespace": F.lit(namespace),
         "collection_type": F.lit(COLLECTION),
         "source": F.lit(SOURCE),
         "freq": F.lit("1h"),
-        "logger": logger_field(F.lit(SOURCE), log_id),
+        "logger": logger_field(F.lit(SOURCE), run.log_id("station")),
     }
-    record = text_fields(records, ["station", "ts", *MEASURES])
-    return pack(records, ["station_id"], ["ts", *MEASURES], record, header)
+    return pack(records, ["station"], ["ts", *MEASURES], struct_of(column_texts(records)), header)
 
 
 def move_marks(plan: DataFrame, observations: DataFrame) -> DataFrame:
@@ -130,22 +129,27 @@ def weather_gather(
     *,
     run_date: str = DEFAULT_RUN_DATE,
     namespace: str = NAMESPACE,
+    limit: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Publish new observations of the stations in use, and return where each mark now stands.
 
-    Marks move only after sending, so a stopped run sends again and never skips.
+    Marks move only after sending, so a stopped run sends again and never skips. A ``limit``
+    takes only the first stations, for a trial.
     """
     day = parse_day(run_date)
     target = Warehouse(spark, warehouse)
     with Run(target, SOURCE) as run:
         marks = mark_table(target, read_table(spark, data_dir, "gather_state"))
         stations = list_stations(read_table(spark, data_dir, "graph_elements"), target)
+        if limit is not None:
+            stations = stations.orderBy("station_id").limit(limit)
         plan = materialize(plan_stations(stations, marks.read()), "station-plan")
         observations = fetch_observations(plan, read_table(spark, data_dir, "weather_obs"), day)
-        messages = weather_messages(observations, namespace, run.log_id("station_id"))
+        messages = weather_messages(observations, namespace, run)
         target.topics.send(fan_out(messages, [HARMONIZE]))
         moved = marks.upsert(move_marks(plan, observations).withColumn("run_id", F.lit(run.id)))
         message = F.format_string("sent %d observations", "n_sent")
         run.log_each(moved.withColumn("message", message), "station_id")
-    return moved.select(*MARK, "n_sent", ceil_div(F.col("n_sent"), MESSAGE_SIZE).alias("n_messages"))
+    n_messages = ceil_div(F.col("n_sent"), MESSAGE_SIZE)
+    return moved.select(*MARK, "n_sent", n_messages.alias("n_messages"))

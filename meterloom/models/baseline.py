@@ -65,4 +65,5 @@ def weather_baseline_fit(
         daily_use(read_table(spark, data_dir, "meter_readings")),
         degree_days(read_table(spark, data_dir, "weather_obs")),
     )
-    return Warehouse(spark, warehouse).table("models/weather_baselines").replace(fit_baselines(days))
+    model = Warehouse(spark, warehouse).table("models/weather_baselines")
+    return model.replace(fit_baselines(days))

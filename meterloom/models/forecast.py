@@ -37,47 +37,54 @@ def week_hour(instant: Column) -> Column:
     return F.weekday(local_date(instant)) * 24 + local_hour(instant)
 
 
-def fit_typical_loads(readings: DataFrame, start: datetime) -> DataFrame:
-    """The ``forecast_kwh`` per supply and ``week_hour``, learned from readings before ``start``."""
+def weekly_sums(readings: DataFrame, start: datetime) -> DataFrame:
+    """All 168 ``week_hour`` rows of each supply with enough readings before ``start``.
+
+    A row has the summed ``weight`` of its readings, where the supply's newest weighs 1, their
+    weighted ``load``, and the supply's plain ``mean_kwh``.
+    """
     at = F.col("measured_at")
     age = (start.timestamp() - F.unix_seconds(at)) / (HALF_LIFE_DAYS * DAY)
-    weight = F.pow(0.5, F.least(age, F.lit(MAX_HALVINGS)))
     observed = (
         readings.where(at < start)
+        .withColumn("weight", F.pow(0.5, F.least(age, F.lit(MAX_HALVINGS))))
         .groupBy("cups", week_hour(at).alias("week_hour"))
         .agg(
             F.count("*").alias("n"),
             F.sum("kwh").alias("kwh"),
-            F.max(weight).alias("newest"),
-            F.struct(F.sum(weight).alias("weight"), F.sum(weight * F.col("kwh")).alias("load")).alias(
-                "sums"
-            ),
+            F.max("weight").alias("newest"),
+            F.expr("struct(sum(weight) AS weight, sum(weight * kwh) AS load) AS sums"),
         )
     )
-    # A supply has at most 168 rows from here on.
-    weeks = (
-        observed.groupBy("cups")
-        .agg(
-            F.sum("n").alias("n"),
-            (F.sum("kwh") / F.sum("n")).alias("mean_kwh"),
-            F.max("newest").alias("newest"),
-            F.map_from_entries(F.collect_list(F.struct("week_hour", "sums"))).alias("sums"),
-        )
-        .where(F.col("n") >= LEAST_READINGS)
+    supplies = observed.groupBy("cups").agg(
+        F.sum("n").alias("n"),
+        (F.sum("kwh") / F.sum("n")).alias("mean_kwh"),
+        F.max("newest").alias("newest"),
+        F.map_from_entries(F.collect_list(F.struct("week_hour", "sums"))).alias("week"),
     )
-    hours = weeks.selectExpr(
-        "cups",
-        "mean_kwh",
-        "newest",
-        f"posexplode(transform(sequence(0, {WEEK_HOURS - 1}), at -> sums[at])) AS (week_hour, sums)",
+    every_hour = F.expr(f"transform(sequence(0, {WEEK_HOURS - 1}), hour -> week[hour])")
+    return (
+        supplies.where(F.col("n") >= LEAST_READINGS)
+        .select("*", F.posexplode(every_hour).alias("week_hour", "sums"))
+        .selectExpr(
+            "cups",
+            "week_hour",
+            "coalesce(sums.weight / newest, 0) AS weight",
+            "coalesce(sums.load / newest, 0) AS load",
+            "mean_kwh",
+        )
     )
-    weight, load = (F.coalesce(F.col(f"sums.{n}") / F.col("newest"), F.lit(0.0)) for n in ("weight", "load"))
-    similar = Window.partitionBy("cups", F.col("week_hour") % 24, F.col("week_hour") < WORKING_HOURS)
+
+
+def fit_typical_loads(readings: DataFrame, start: datetime) -> DataFrame:
+    """The ``forecast_kwh`` per supply and ``week_hour``, learned from readings before ``start``."""
+    hour, load, weight = map(F.col, ("week_hour", "load", "weight"))
+    similar = Window.partitionBy("cups", hour % 24, hour < WORKING_HOURS)
     on_similar_days = _leaning(
         F.sum(load).over(similar), F.sum(weight).over(similar), F.col("mean_kwh"), MEAN_WEIGHT
     )
-    forecast = _leaning(load, weight, on_similar_days, SIMILAR_DAYS_WEIGHT)
-    return hours.select("cups", "week_hour", forecast.alias("forecast_kwh"), "mean_kwh")
+    forecast = _leaning(load, weight, on_similar_days, SIMILAR_DAYS_WEIGHT).alias("forecast_kwh")
+    return weekly_sums(readings, start).select("cups", "week_hour", forecast, "mean_kwh")
 
 
 def _leaning(load: Column, weight: Column, broader: Column, broader_weight: float) -> Column:

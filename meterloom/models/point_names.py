@@ -58,15 +58,15 @@ def _words(column: str) -> Column:
 def fit_weights(training: DataFrame) -> DataFrame:
     """``(feature, label, weight)``: how much a feature speaks for a label it has been seen with."""
     counts = (
-        training.select(F.explode("features").alias("feature"), F.col("standard_name").alias("label"))
+        training.selectExpr("explode(features) AS feature", "standard_name AS label")
         .groupBy("feature", "label")
         .agg(F.count("*").alias("n"))
     )
     is_base_rate = F.col("feature") == ALWAYS
     sizes = counts.where(is_base_rate).selectExpr("label", "n AS n_label")
     evidence = F.log1p(F.col("n") / (F.col("n_label") + 1) / UNSEEN_SHARE)
-    weight = F.when(is_base_rate, F.log("n")).otherwise(evidence) * WEIGHT_SCALE
-    return counts.join(sizes, "label").select("feature", "label", weight.cast("long").alias("weight"))
+    weight = F.floor(F.when(is_base_rate, F.log("n")).otherwise(evidence) * WEIGHT_SCALE)
+    return counts.join(sizes, "label").select("feature", "label", weight.alias("weight"))
 
 
 def predict_names(points: DataFrame, weights: DataFrame) -> DataFrame:

@@ -51,8 +51,12 @@ def climb(parents: DataFrame) -> DataFrame:
         if n_open == 0 or n_found == n_known:
             return reached
         n_known = n_found
-        under_way = reached.where("NOT is_root").selectExpr("node start", "target node", "hops so_far")
-        onward = under_way.join(reached, "node").selectExpr("start", "target", "so_far + hops", "is_root")
+        onward = (
+            reached.where("NOT is_root")
+            .selectExpr("node AS origin", "target AS node", "hops AS so_far")
+            .join(reached, "node")
+            .selectExpr("origin", "target", "so_far + hops", "is_root")
+        )
         merged = reached.where("is_root").union(onward).groupBy("node", "target", "is_root")
         reached = checkpoint(merged.agg(F.min("hops").alias("hops")).select(*reached.columns))
 

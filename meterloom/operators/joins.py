@@ -69,25 +69,32 @@ def _within(
     return right.withColumnsRenamed({key: f"_{key}" for key in keys}), same_key + in_period
 
 
-def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str) -> DataFrame:
-    """An inner join for keys that repeat on both sides, in which null equals null.
+def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct rows whose keys repeat on both sides; null equals null.
 
     Adaptive execution judges skew by the size of a join's input, and here it is the output that is
-    large. So the right rows of a frequent key are dealt into slices by their id, the left rows are
-    repeated for each slice, and the slices are spread over the tasks. A rare key has one slice.
+    large. So each side's rows of a frequent key are dealt into slices and repeated for every slice
+    of the other side, and the pairs of slices are spread over the tasks. A rare key has one pair.
     """
     key = F.struct(*keys)
     left, right = left.withColumn("_key", key), right.withColumn("_key", key).drop(*keys)
-    needed = right.groupBy("_key").agg(ceil_div(F.count("*"), SLICE_ROWS).alias("_slices"))
-    frequent = materialize(needed.where("_slices > 1"), "frequent-keys")
-    slices = F.coalesce("_slices", F.lit(1))
-    tasks = shuffle_partitions(left.sparkSession)
-
-    def sliced(side: DataFrame, slice_no: Column) -> DataFrame:
-        dealt = side.join(frequent, "_key", "left").withColumn("_slice", slice_no)
-        return dealt.drop("_slices").repartition(tasks, "_key", "_slice")
-
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    own_slice = F.pmod(F.xxhash64(right_id), slices)
-    joined = sliced(left, every_slice).join(sliced(right, own_slice), ["_key", "_slice"])
-    return joined.drop("_key", "_slice")
+    sides = left.selectExpr("_key", "1 AS _left", "0 AS _right")
+    needed = (
+        sides.union(right.selectExpr("_key", "0", "1"))
+        .groupBy("_key")
+        .agg(*(ceil_div(F.sum(side), SLICE_ROWS).alias(side) for side in ("_left", "_right")))
+    )
+    frequent = materialize(needed.where("_left > 1 OR _right > 1"), "frequent-keys")
+    pair = ["_key", "_left", "_right"]
+
+    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(frequent, "_key", "left")
+            .fillna(1, [own, other])
+            .where(F.col(other) > 0)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_partitions(rows.sparkSession), *pair)
+        )
+
+    return sliced(left, "_left", "_right").join(sliced(right, "_right", "_left"), pair).drop(*pair)

@@ -17,10 +17,10 @@ from meterloom.session import checkpoint
 
 Order = Sequence[str | Column]
 
-# Distinct integers are cut by their bits. A block holds at most 2^16 rows, a section at most 2^24
-# blocks, and there are at most 2^24 sections, however the values are spread.
-BLOCK_SHIFT = 16
-SECTION_SHIFT = 40
+# Distinct integers are cut by their bits. A block holds at most 2^14 rows, a section at most 2^25
+# blocks, and there are at most 2^25 sections, however the values are spread.
+BLOCK_SHIFT = 14
+SECTION_SHIFT = 39
 
 # Up to this limit Spark prunes a ranking window in every task before the shuffle.
 GROUP_LIMIT_THRESHOLD = 1000
@@ -109,7 +109,10 @@ def _sum_before(
         .orderBy(F.asc_nulls_last("_carried"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    sums = {"_before": F.sum(weight).over(so_far) - weight, "_total": F.max("_carried").over(so_far)}
+    sums = {
+        "_before": F.sum(weight).over(so_far) - weight,
+        "_total": F.max("_carried").over(so_far),
+    }
     return (
         df.unionByName(carried, allowMissingColumns=True)
         .withColumns(sums)

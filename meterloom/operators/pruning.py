@@ -1,4 +1,4 @@
-"""Facts about a small table, turned into constants so that the scan of a large one can skip files."""
+"""Facts about a small table, as constants that let the scan of a large one skip files."""
 
 from __future__ import annotations
 

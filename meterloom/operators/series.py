@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.times import slot_of
@@ -62,7 +62,9 @@ def event_spans(events: DataFrame, keys: Sequence[str], at: str, gap_seconds: in
     """Reduce events to spans ``(first_at, last_at, n_events)`` that are shorter than the gap."""
     return (
         events.groupBy(*keys, slot_of(F.col(at), gap_seconds).alias("_slot"))
-        .agg(F.min(at).alias("first_at"), F.max(at).alias("last_at"), F.count("*").alias("n_events"))
+        .agg(
+            F.min(at).alias("first_at"), F.max(at).alias("last_at"), F.count("*").alias("n_events")
+        )
         .drop("_slot")
     )
 
@@ -104,7 +106,7 @@ def fold_changes(df: DataFrame, keys: Sequence[str], order: str, value: str) ->
 def _fold_stretches(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
     """Join consecutive stretches; one that opens with the value it finds saves its first write."""
     in_order = Window.partitionBy(*keys).orderBy("_first_id")
-    repeats: Column = F.lag("_first_id").over(in_order).isNotNull() & (
+    repeats = F.lag("_first_id").over(in_order).isNotNull() & (
         F.lag(value).over(in_order).eqNullSafe(F.col("_first_value"))
     )
     return (

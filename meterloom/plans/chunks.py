@@ -12,8 +12,8 @@ from meterloom.functions.records import row_key
 from meterloom.functions.times import local_hours_between, parse_day, utc_date, whole_months_between
 from meterloom.operators.columns import for_each
 from meterloom.operators.joins import as_lookup
+from meterloom.plans.lifetimes import current_listings, horizon, with_lifetime
 from meterloom.plans.periods import period_end, period_starts
-from meterloom.plans.supplies import current_listings, horizon, with_lifetime
 from meterloom.settings import DEFAULT_RUN_DATE
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sinks.warehouse import Warehouse
@@ -51,6 +51,7 @@ SERIES = ["cups", "data_type"]
 CHUNK = [*SERIES, "chunk_key"]
 BOUNDS = ("chunk_ini", "chunk_end")
 STATE = [*CHUNK, "seq", *BOUNDS, "n_values", "total", "retries"]
+STATE_TABLE = "state/meter_chunks"
 
 
 def plan_chunks(lifetimes: DataFrame) -> DataFrame:
@@ -106,7 +107,11 @@ def merge_chunks(plan: DataFrame, stored: DataFrame) -> DataFrame:
             }
         )
     )
-    return stored.select(*STATE, F.lit(False).alias("is_new")).union(new.select(*STATE, F.lit(True)))
+    return _known_and_new(stored, new)
+
+
+def _known_and_new(known: DataFrame, new: DataFrame) -> DataFrame:
+    return known.selectExpr(*STATE, "false AS is_new").union(new.selectExpr(*STATE, "true"))
 
 
 def checked_policy(policy: str) -> str:
@@ -131,18 +136,23 @@ def mark_due(chunks: DataFrame, lifetimes: DataFrame, policy: str, run_date: dat
     return marked.select(*chunks.columns, F.coalesce(is_due, F.lit(False)).alias("is_due"))
 
 
-def known_chunks(supplies: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:
-    """The stored chunks merged with the plan for the listed supplies."""
-    return merge_chunks(plan_chunks(with_lifetime(current_listings(supplies), run_date)), stored)
+def chunks_for_run(
+    lifetimes: DataFrame, stored: DataFrame, policy: str, run_date: date
+) -> DataFrame:
+    """All stored and planned chunks, each saying whether it ``is_new`` and ``is_due``."""
+    return mark_due(merge_chunks(plan_chunks(lifetimes), stored), lifetimes, policy, run_date)
 
 
-def chunk_table(warehouse: Warehouse, gather_state: DataFrame) -> KeyedTable:
-    """The warehouse's chunk state, which starts out as the landed one.
+def stored_chunks(warehouse: Warehouse, gather_state: DataFrame) -> DataFrame:
+    """The warehouse's chunk state or, before any run has written one, the landed state."""
+    table = warehouse.keyed(STATE_TABLE, CHUNK)
+    return table.read() if table.exists() else saved_chunks(gather_state)
 
-    ``fetched_in`` is the run that fetched a chunk last.
-    """
+
+def chunk_table(warehouse: Warehouse, gather_state: DataFrame) -> KeyedTable:
+    """The warehouse's chunk state, to write to. ``fetched_in`` is a chunk's last fetching run."""
     landed = saved_chunks(gather_state).withColumn("fetched_in", F.lit(None).cast("string"))
-    return warehouse.keyed("state/meter_chunks", CHUNK).seeded(landed)
+    return warehouse.keyed(STATE_TABLE, CHUNK).seeded(landed)
 
 
 def meter_chunk_plan(
@@ -161,11 +171,9 @@ def chunk_state_merge(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Add newly planned chunks to the chunk state, leaving the counters of known ones alone."""
-    day = parse_day(run_date)
+    plan = meter_chunk_plan(spark, data_dir, run_date=run_date)
     state = chunk_table(Warehouse(spark, warehouse), read_table(spark, data_dir, "gather_state"))
     stored = state.read()
-    new = known_chunks(read_table(spark, data_dir, "supplies"), stored, day).where("is_new")
+    new = merge_chunks(plan, stored).where("is_new")
     added = state.upsert(new.select(*STATE, F.lit(None).cast("string").alias("fetched_in")))
-    return stored.select(*STATE, F.lit(False).alias("is_new")).union(
-        added.select(*STATE, F.lit(True))
-    )
+    return _known_and_new(stored, added)

@@ -16,6 +16,7 @@ from meterloom.operators.ordering import first_rows
 from meterloom.plans.periods import period_end, period_starts
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_RUN_DATE
+from meterloom.sinks.tables import KeyedTable
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
@@ -82,6 +83,23 @@ def saved_coverage(gather_state: DataFrame) -> DataFrame:
     )
 
 
+def report_table(warehouse: Warehouse) -> KeyedTable:
+    """The latest outcome of every series, with the ``run_id`` that wrote it."""
+    return warehouse.keyed("state/metering", SERIES)
+
+
+def reported_coverage(warehouse: Warehouse) -> DataFrame:
+    """The coverage of each series in the warehouse's report; none before the first run."""
+    schema = "device string, frequency string, date_from timestamp, date_to timestamp"
+    return report_table(warehouse).read_or_empty(schema)
+
+
+def known_coverage(warehouse: Warehouse, gather_state: DataFrame) -> DataFrame:
+    """What the landed state and the warehouse's report together say each series covers."""
+    both = saved_coverage(gather_state).union(reported_coverage(warehouse)).groupBy(*SERIES)
+    return both.agg(F.min("date_from").alias("date_from"), F.max("date_to").alias("date_to"))
+
+
 def plan_series(
     devices: DataFrame,
     frequencies: Sequence[Frequency],
@@ -117,11 +135,16 @@ def request_windows(series: DataFrame) -> DataFrame:
 
 
 def metering_request_windows(
-    spark: SparkSession, data_dir: str, *, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: str = DEFAULT_RUN_DATE,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Plan the requests that bring each platform device and frequency up to the run date."""
     devices = platform_supplies(read_table(spark, data_dir, "raw_cells"))
-    coverage = saved_coverage(read_table(spark, data_dir, "gather_state"))
+    gather_state = read_table(spark, data_dir, "gather_state")
+    coverage = known_coverage(Warehouse(spark, warehouse), gather_state)
     return request_windows(plan_series(devices, FREQUENCIES, coverage, None, parse_day(run_date)))
 
 

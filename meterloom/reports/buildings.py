@@ -10,7 +10,7 @@ from meterloom.jobs.certificates import KEY, landed_snapshots
 from meterloom.jobs.inventory import current_buildings
 from meterloom.jobs.measures import measure_records
 from meterloom.operators.graph import nodes
-from meterloom.operators.joins import attach_days
+from meterloom.operators.joins import attach_days, sliced_join
 from meterloom.reports.consumption import daily_use, monthly_use
 from meterloom.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def use_around_measures(measures: DataFrame, supplies: DataFrame, days: DataFram
     periods = f"""inline(array(
         struct(false AS is_after, first_day - {COMPARED_DAYS} AS since, first_day - 1 AS until),
         struct(true AS is_after, last_day + 1 AS since, last_day + {COMPARED_DAYS} AS until)))"""
-    compared = dated.select(*works).distinct().join(supplies, "building_code")
+    compared = sliced_join(dated.select(*works).distinct(), supplies, ["building_code"])
     complete = days.where("is_complete").select("cups", "local_day", "kwh")
     before, after = (F.when(side, F.col("kwh")) for side in (~F.col("is_after"), F.col("is_after")))
     means = (

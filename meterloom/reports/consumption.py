@@ -11,7 +11,7 @@ from meterloom.jobs.organizations import resolve_sources
 from meterloom.jobs.readings import distributor_readings
 from meterloom.operators.dedupe import latest
 from meterloom.operators.joins import as_lookup
-from meterloom.plans.supplies import current_listings
+from meterloom.plans.lifetimes import current_listings
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def usable_readings(meter_readings: DataFrame, data_type: str = "data_1h") -> Da
 
 
 def daily_use(meter_readings: DataFrame) -> DataFrame:
-    """Per supply and local day: the energy used, and whether every hour of the day has a reading."""
+    """Per supply and local day: the energy used, and whether each of its hours has a reading."""
     day = F.col("local_day")
     return (
         usable_readings(meter_readings)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.records import map_of
-from meterloom.functions.times import DAY, HOUR, QUARTER_HOUR, parse_day, slot_of, slot_start
+from meterloom.functions.times import DAY, HOUR, QUARTER_HOUR, slot_of, slot_start
 from meterloom.jobs.meter_gather import count_landed, dated_readings
 from meterloom.operators.series import slot_gaps
-from meterloom.plans.chunks import CHUNK, SERIES, known_chunks, saved_chunks
+from meterloom.plans.chunks import CHUNK, SERIES, merge_chunks, meter_chunk_plan, stored_chunks
 from meterloom.reports.consumption import usable_readings
 from meterloom.settings import DEFAULT_RUN_DATE
+from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
 # The seconds between two readings of the series that have a fixed step.
@@ -89,16 +90,20 @@ def active_points(point_readings: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("points")).alias("approx_points"),
     )
     grain = F.when(F.isnotnull("hour"), "hour").when(F.isnotnull("day"), "day").otherwise("all")
-    start = slot_start(F.coalesce("hour", F.col("first_day") * 24), HOUR)
-    return periods.select(grain.alias("grain"), start.alias("period_start"), "n_rows", "approx_points")
+    start = slot_start(F.coalesce("hour", F.col("first_day") * 24), HOUR).alias("period_start")
+    return periods.select(grain.alias("grain"), start, "n_rows", "approx_points")
 
 
 def chunk_completeness(
-    spark: SparkSession, data_dir: str, *, run_date: str = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: str = DEFAULT_RUN_DATE,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Compare what has landed for every download chunk with what is expected and recorded."""
-    stored = saved_chunks(read_table(spark, data_dir, "gather_state"))
-    chunks = known_chunks(read_table(spark, data_dir, "supplies"), stored, parse_day(run_date))
+    stored = stored_chunks(Warehouse(spark, warehouse), read_table(spark, data_dir, "gather_state"))
+    chunks = merge_chunks(meter_chunk_plan(spark, data_dir, run_date=run_date), stored)
     return audit_chunks(chunks, read_table(spark, data_dir, "meter_readings"))
 
 

@@ -44,7 +44,9 @@ def roll_up_supplies(graph: DataFrame, supplies: DataFrame) -> DataFrame:
     accounts = reach.join(held, "node").select("ancestor", "account").distinct()
 
     listings = supplies.select("account", "cups").dropna().distinct()
-    holders = listings.groupBy("cups").agg(F.min("account").alias("account"), F.count("*").alias("n"))
+    holders = listings.groupBy("cups").agg(
+        F.min("account").alias("account"), F.count("*").alias("n")
+    )
     sole = holders.where("n = 1").groupBy("account").agg(F.count("*").alias("n_sole"))
     shared = listings.join(holders.where("n > 1"), "cups", "left_semi")
     shared_beneath = accounts.join(shared, "account").select("ancestor", "cups").distinct()

@@ -137,7 +137,8 @@ def failure_ranking(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Rank the buildings by their failed polls up to, not including, ``stop_day``."""
-    report = rank_failures(read_table(spark, data_dir, "poll_log"), Period.until(first_day, stop_day))
+    polls = read_table(spark, data_dir, "poll_log")
+    report = rank_failures(polls, Period.until(first_day, stop_day))
     return Warehouse(spark, warehouse).publish("failure_ranking", report)
 
 

@@ -31,7 +31,7 @@ def match_exports(exports: DataFrame, device_points: DataFrame) -> DataFrame:
     """Each exported value with every catalogue row of its building and name; null is a name too."""
     values = exports.select("file_id", "record_no", *NAME, "export_type", "raw_value")
     points = device_points.select(*NAME, "point_id", "object_type", "object_id")
-    return sliced_join(values.where("building_id IS NOT NULL"), points, NAME, "point_id").select(
+    return sliced_join(values.where("building_id IS NOT NULL"), points, NAME).select(
         "file_id", "record_no", "point_id", *NAME, "export_type", "raw_value", *OBJECT[1:]
     )
 
@@ -42,7 +42,7 @@ def match_point_lists(listed: DataFrame, device_points: DataFrame) -> DataFrame:
     points = device_points.where(is_point(F.col("object_type"))).dropna(subset=OBJECT)
     points = points.selectExpr(*OBJECT, "point_id", "point_name AS catalogue_name")
     names = ("listed_name", "catalogue_name", "listed_name <=> catalogue_name AS same_name")
-    pairs = sliced_join(entries.dropna(subset=OBJECT), points, OBJECT, "point_id")
+    pairs = sliced_join(entries.dropna(subset=OBJECT), points, OBJECT)
     return pairs.selectExpr("file_id", "record_no", "point_id", *OBJECT, *names)
 
 
@@ -98,5 +98,5 @@ def point_list_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the supply points that only the distributor or only the metering platform knows."""
-    devices = platform_supplies(read_table(spark, data_dir, "raw_cells").where("qualifier = 'cups'"))
-    return compare_supply_sources(read_table(spark, data_dir, "supplies"), devices)
+    codes = read_table(spark, data_dir, "raw_cells").where("qualifier = 'cups'")
+    return compare_supply_sources(read_table(spark, data_dir, "supplies"), platform_supplies(codes))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ WRITE_SETTINGS = {
 RECOMMENDED_SETTINGS = {
     **WRITE_SETTINGS,
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Series compress so well that a file's size alone would let far too large a table be broadcast.
@@ -28,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -93,4 +97,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     with scoped_settings(df.sparkSession, WRITE_SETTINGS):
         df.write.parquet(path)
+    _scratch_tables.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that :func:`materialize` wrote inside it.
+
+    DataFrames made in the block may read those tables, so they must be used up in it.
+    """
+    written: list[str] = []
+    outer = _scratch_tables.set(written)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for path in written:
+            made = spark._jvm.org.apache.hadoop.fs.Path(path)
+            made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import ceil_div, floor_div
+from meterloom.functions.records import struct_of
 from meterloom.functions.text import drop_last_char
 from meterloom.operators.ordering import Order, with_position
 from meterloom.settings import MESSAGE_SIZE
@@ -34,16 +35,15 @@ def pack(
     numbered = with_position(rows, send, order, "_position", size="_records").withColumn(
         "message_no", floor_div(F.col("_position"), size) + 1
     )
-    placed = F.struct("_position", F.to_json(record).alias("json"))
+    placed = F.struct("_position", F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
     part = F.concat_ws("/", "message_no", ceil_div(F.col("_records"), size))
-    fields = F.struct(*(value.alias(name) for name, value in header.items()))
     data = F.concat(F.lit("["), F.array_join("_data.json", ","), F.lit("]"))
     return (
         numbered.repartitionByRange(*message)
         .groupBy(*message, "_records")
         .agg(F.sort_array(F.collect_list(placed)).alias("_data"))
         .withColumn("message_part", part)
-        .select(*message, payload(F.to_json(fields), data).alias("payload"))
+        .select(*message, payload(F.to_json(struct_of(header)), data).alias("payload"))
         .sortWithinPartitions(*message)
     )
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meterloom.functions.records import map_of, row_key, without_nulls
+from meterloom.functions.records import map_of, row_key, struct_of, text_map, texts_of
 
 
 @dataclass(frozen=True)
@@ -16,8 +17,8 @@ class Layout:
     """The parts of a record, as expressions over the rows.
 
     ``keys`` are the fields that make up the row key, in order. ``families`` give each column
-    family's fields as a map from name to text. ``order`` names the integer columns that say which
-    of two writes to a cell is the later one.
+    family's other fields: a struct if they are known beforehand, else a map from name to text.
+    ``order`` names the integer columns that say which of two writes to a cell is the later one.
     """
 
     keys: Mapping[str, Column]
@@ -31,11 +32,16 @@ class Layout:
 
     @property
     def cells(self) -> Column:
-        """What the raw store keeps, per family: neither the key fields nor any null."""
-        return map_of({name: without_nulls(fields) for name, fields in self.families.items()})
-
-    @property
-    def record(self) -> Column:
-        """What a message carries: all fields in one flat map."""
-        keys = map_of({name: value.cast("string") for name, value in self.keys.items()})
-        return F.map_concat(keys, *self.families.values())
+        """What the raw store keeps under the row key."""
+        return struct_of(self.families)
+
+    def record(self, rows: DataFrame) -> Column:
+        """What a message carries: all fields of one of these rows, side by side and as text."""
+        fields = {name: value.cast("string") for name, value in self.keys.items()}
+        types = rows.select(self.cells).schema[0].dataType
+        families = [(self.families[family.name], family.dataType) for family in types]
+        if not all(isinstance(data_type, StructType) for _, data_type in families):
+            return F.map_concat(map_of(fields), *(text_map(*family) for family in families))
+        for family in families:
+            fields |= texts_of(*family)
+        return struct_of(fields)

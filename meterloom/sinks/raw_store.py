@@ -1,21 +1,29 @@
 """The raw store: records as they arrived, in one key-value table per source, collection and user.
 
-A stored row is one write to a row key: its cells, as a map per column family, and its place in the
-order of writes. The last write to each *cell* wins when a table is read, so an upsert never reads
-or rewrites what is there. The order comes from the data (upload, listing or message order) and not
-from the clock: loads may arrive late or twice and the tables come out the same. It follows that
-one table must be fed from one such order, that is, by one route.
+A stored row is one write to a row key: its cells, by column family, and its place in the order of
+writes. A null is no cell. The last write to each *cell* wins when a table is read, so an upsert
+never reads or rewrites what is there. The order comes from the data (upload, listing or message
+order) and not from the clock: loads may arrive late or twice and the tables come out the same. It
+follows that one table must be fed from one such order, that is, by one route.
+
+Cells are read as text. Those whose names are known beforehand are stored as typed Parquet columns,
+which cost a fraction of a map to write and can be read alone; each such layout has its own folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.functions.records import map_of, text_map
 from meterloom.operators.cells import current_cells
+from meterloom.operators.columns import no_rows
 from meterloom.session import scoped_settings
+from meterloom.sinks.folder import Folder
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.tables import Table
 
@@ -26,10 +34,10 @@ SCHEMA = """
     cells map<string, map<string, string>>, write_seq array<bigint>, written_at timestamp,
     raw_table string"""
 
-WRITE_SETTINGS = {
+MANY_TABLES_SETTINGS = {
     # A small load spends its time opening a file per table, so it is not merged into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # Rows grow several times over when their cells are built, which happens after the shuffle.
+    # Series shuffle so compactly that the default size would put millions of rows in a task.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
@@ -41,16 +49,17 @@ class RawStore:
     """All raw tables of a warehouse. A table comes into being with its first write."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, partition_by=["raw_table"])
+        self._spark = spark
+        self._path = path
 
     def exists(self) -> bool:
         """Whether anything has been loaded."""
-        return self._table.exists()
+        return bool(self._layouts())
 
     def upsert(
         self, rows: DataFrame, source: str, layout: Layout, user: str | None = None
     ) -> DataFrame:
-        """Write rows as records into the table of their ``collection``; return the writes as stored.
+        """Write rows as records into the table of their ``collection``, and return them as stored.
 
         The tables are those of ``user``, or else of each row's ``user_id``.
         """
@@ -59,25 +68,27 @@ class RawStore:
         if user is None:
             return self.put(rows, *write)
         # One user has few tables, so every task writes the rows it has and nothing is shuffled.
-        return self._table.append(_as_writes(rows.withColumn("user_id", F.lit(user)), *write))
+        return self._append(_as_writes(rows.withColumn("user_id", F.lit(user)), *write))
 
     def put(
         self, rows: DataFrame, cells: Column, write_seq: Column, written_at: Column
     ) -> DataFrame:
         """Write ``cells`` to the ``source``, ``collection``, ``user_id`` and ``row_key`` of rows.
 
-        ``write_seq`` is an array of integers, compared from left to right. Rows are brought
-        together by table, so that a small table gets one file and a large one many tasks.
+        ``cells`` is a struct or map of families, and ``write_seq`` an array of integers that are
+        compared from left to right. Rows are brought together by table, so that a small table gets
+        one file and a large one many tasks.
         """
         writes = _as_writes(rows.hint("rebalance", *TABLE), cells, write_seq, written_at)
-        with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-            return self._table.append(writes)
+        with scoped_settings(rows.sparkSession, MANY_TABLES_SETTINGS):
+            return self._append(writes)
 
     def writes(
         self, source: str | None = None, collection: str | None = None, user_id: str | None = None
     ) -> DataFrame:
-        """The writes to the chosen tables; the folders of other tables are not opened."""
-        rows = self._table.read_or_empty(SCHEMA)
+        """The writes to the chosen tables; the files of other tables are not opened."""
+        stored = (_with_text_cells(layout.read()) for layout in self._layouts())
+        rows = reduce(DataFrame.union, stored, no_rows(self._spark, SCHEMA))
         chosen = (source, collection, user_id)
         for name, value in zip(TABLE, chosen, strict=True):
             if value is not None:
@@ -90,8 +101,12 @@ class RawStore:
     def history(self, *table: str | None) -> DataFrame:
         """Every cell write to the chosen tables, as :mod:`meterloom.operators.cells` reads them."""
         write = (*ROW, "write_seq", "written_at")
-        families = self.writes(*table).select(*write, F.explode("cells").alias("cf", "fields"))
-        return families.select(*write, "cf", F.explode("fields").alias("qualifier", "cell_value"))
+        return (
+            self.writes(*table)
+            .select(*write, F.explode_outer("cells").alias("cf", "fields"))
+            .select(*write, "cf", F.explode_outer("fields").alias("qualifier", "cell_value"))
+            .where("cell_value IS NOT NULL")
+        )
 
     def cells(self, *table: str | None) -> DataFrame:
         """The current cells of the chosen tables."""
@@ -110,12 +125,26 @@ class RawStore:
         return self.writes(*table).groupBy(*ROW).agg(*values)
 
     def compact(self) -> None:
-        """Rewrite all loads as one, in key ranges, so that a scan of some keys opens few files.
+        """Rewrite the loads in key ranges, so that a scan of some keys opens few files.
 
         Overwritten cells stay, for reads of the past.
         """
-        ranges = self.writes().repartitionByRange(*ROW, "write_seq")
-        self._table.replace(_as_writes(ranges, *map(F.col, ("cells", "write_seq", "written_at"))))
+        for layout in self._layouts():
+            ranges = layout.read().repartitionByRange("raw_table", "row_key", "write_seq")
+            layout.replace(ranges.sortWithinPartitions("raw_table", "row_key"))
+
+    def _append(self, writes: DataFrame) -> DataFrame:
+        cells = writes.schema["cells"].dataType.simpleString()
+        name = f"layout-{hashlib.sha256(cells.encode()).hexdigest()[:12]}"
+        return _with_text_cells(self._layout(name).append(writes))
+
+    def _layout(self, name: str) -> Table:
+        return Table(self._spark, f"{self._path}/{name}", partition_by=["raw_table"])
+
+    def _layouts(self) -> list[Table]:
+        paths = Folder(self._spark, self._path).find("layout-*")
+        layouts = (self._layout(path.rpartition("/")[2]) for path in paths)
+        return [layout for layout in layouts if layout.exists()]
 
 
 def _as_writes(rows: DataFrame, cells: Column, write_seq: Column, written_at: Column) -> DataFrame:
@@ -130,6 +159,15 @@ def _as_writes(rows: DataFrame, cells: Column, write_seq: Column, written_at: Co
     )
 
 
+def _with_text_cells(writes: DataFrame) -> DataFrame:
+    """Stored writes with their ``cells`` as a map from family to a map from qualifier to text."""
+    stored = writes.schema["cells"].dataType
+    if stored.typeName() == "map":
+        return writes
+    families = {f.name: text_map(F.col("cells")[f.name], f.dataType) for f in stored}
+    return writes.withColumn("cells", map_of(families))
+
+
 def _folder_name(*parts: Column) -> Column:
     """A name that any file system takes. Rows keep the exact names, so a clash does no harm."""
     return F.left(F.url_encode(F.concat_ws("_", *parts)), F.lit(MAX_FOLDER_NAME))

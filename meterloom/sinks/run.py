@@ -137,7 +137,7 @@ class Run:
             return None
         header = keyed_header(F.lit(self.source), list(layout.keys), self.log_id("user_id", *per))
         send = ["user_id", *per, "collection", "namespace"]
-        messages = pack(to.address(rows), send, order or layout.order, layout.record, header)
+        messages = pack(to.address(rows), send, order or layout.order, layout.record(rows), header)
         sent = self.warehouse.topics.send(fan_out(messages, to.topics))
         self.log(f"records sent to {' and '.join(to.topics)}", "store")
         return sent

@@ -84,7 +84,8 @@ def field_value(field: Column) -> Column:
     pattern = f'(?s)"({QUOTED})"?(.*)'
     inside, after = (F.regexp_extract(field, pattern, group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    value = F.when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(~field.isin("", '"', '""'), value)
 
 
 def tab_separated(files: DataFrame, names: Sequence[str]) -> DataFrame:

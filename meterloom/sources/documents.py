@@ -18,7 +18,7 @@ def with_document(df: DataFrame, text: Column, schema: str, name: str = "doc") -
     of the wrong kind is null on its own. ``from_json`` does not serve here, as it returns whatever
     it had read of a cut document.
     """
-    # The parser ignores what follows the first value. Inside an array it has to read on to the mark.
+    # The parser ignores what follows the first value; inside an array it must read on.
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == END_MARK
     document = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", schema))

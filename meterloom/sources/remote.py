@@ -85,9 +85,10 @@ class Fetcher:
 
     def _pages(self, request: dict) -> Iterator[dict]:
         """The one response, or for a paged request all up to the first without a record."""
+        request_id = request["request_id"]
         for page_no in count() if request["is_paged"] else [None]:
             body, error = self._ask(request, page_no)
-            yield {"request_id": request["request_id"], "page_no": page_no, "body": body, "error": error}
+            yield {"request_id": request_id, "page_no": page_no, "body": body, "error": error}
             if body is None or b"{" not in body:
                 return
 

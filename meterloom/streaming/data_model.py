@@ -113,7 +113,12 @@ MEANINGS = {
         "Supply",
         "platform",
         ["dev_gem_id"],
-        {**_PLATFORM_SUPPLY, "nomsupply": "name", "adrecasupply": "address", "codi": "building_code"},
+        {
+            **_PLATFORM_SUPPLY,
+            "nomsupply": "name",
+            "adrecasupply": "address",
+            "codi": "building_code",
+        },
     ),
     "platform/solarpv": Meaning(
         "SolarInstallation",

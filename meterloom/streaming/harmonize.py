@@ -28,7 +28,8 @@ from meterloom.sources.tables import read_table
 from meterloom.streaming.data_model import MEANINGS
 from meterloom.streaming.runner import drain, message_stream
 
-STATEMENT = ["user_id", "entity_type", "entity_id", "attribute", "observed_at", "source", "collection"]
+ENTITY = ["user_id", "entity_type", "entity_id"]
+STATEMENT = [*ENTITY, "attribute", "observed_at", "source", "collection"]
 STATEMENTS = """
     user_id string, entity_type string, entity_id string, attribute string, observed_at timestamp,
     source string, collection string, value string, number double"""
@@ -75,7 +76,7 @@ def sent_records(envelopes: DataFrame) -> DataFrame:
         record, lambda name, value: value.isNotNull() & (F.array_position(used, name) == 0)
     )
     records = message_records(envelopes).fillna(DEFAULT_USER, ["user_id"])
-    return _with_subject(records, key, record[time_field]).withColumn("fields", fields).drop("record")
+    return _with_subject(records, key, record[time_field]).withColumn("fields", fields)
 
 
 def stored_fields(history: DataFrame, source: Column) -> DataFrame:
@@ -91,10 +92,11 @@ def stored_fields(history: DataFrame, source: Column) -> DataFrame:
 
 def statements(fields: DataFrame) -> DataFrame:
     """Fields that have a subject as statements; of those on one matter the last made stands."""
-    name, value = F.col("field_name"), F.col("field_value")
+    name = F.col("field_name")
     attribute = F.coalesce(_meaning("attributes")[name], F.concat_ws(":", "source", name))
     named = fields.where("reason IS NULL").withColumn("attribute", attribute)
-    last = latest(named.select(*STATEMENT, value.alias("value"), "write_seq"), STATEMENT, "write_seq", "value")
+    made = named.selectExpr(*STATEMENT, "field_value AS value", "write_seq")
+    last = latest(made, STATEMENT, "write_seq", "value")
     return last.withColumn("number", sensor_number(F.col("value")))
 
 

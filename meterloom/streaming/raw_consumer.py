@@ -33,7 +33,7 @@ def store_messages(messages: DataFrame, warehouse: Warehouse) -> None:
     fields = F.map_filter(
         record, lambda name, value: value.isNotNull() & (F.array_position(keys, name) == 0)
     )
-    cells = F.create_map(F.lit("info"), fields)
+    cells = F.struct(fields.alias("info"))
     warehouse.raw.put(records, cells, F.col("write_seq"), F.col("sent_at"))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from meterloom.session import scratch_scope
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import stream_table
 
@@ -30,7 +31,8 @@ def drain(
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id or name}-{batch_no}")
+        with scratch_scope(batch.sparkSession):
+            write(batch, f"{query_id or name}-{batch_no}")
 
     query = (
         stream.writeStream.foreachBatch(on_batch)

@@ -18,7 +18,8 @@ HOUR = timedelta(hours=1)
 USERS = ["ana", "Ana", "", "a/b=c%d", "Ñ" * 150]
 CODES = ["B1", "B2", " B1", "", None]
 POINTS = ["T_ext", "t_ext", "Aula~1.TempFora", "", None]
-VALUES = ["21.5", " 21.5 ", "+7", "1e2", ".5", "5.", "1e999", "nan", "inf", "1d", "30,5", "3\n", "", None]
+VALUES = ["21.5", " 21.5 ", "+7", "1e2", ".5", "5."]
+VALUES += ["1e999", "nan", "inf", "1d", "30,5", "3\n", "", None]
 TYPES = ["analogInput", "analoginput", "file", "device", None]
 NUMBERS = ["120.5", " 7 ", "-3", "0", "1,5", "1e3", "5.", "\t4", "4\n", "", None]
 
@@ -119,10 +120,19 @@ def _documents(rng: random.Random) -> list[tuple[str, bytes]]:
         return json.dumps({k: rng.choice(v) for k, v in fields.items()}, ensure_ascii=False)
 
     entries = [{"publicId": "g", "name": None}, {"publicId": "g", "name": "2nd"}, None, 5, {}]
-    links = [{"rel": "A", "href": "1"}, {"rel": "A"}, {"href": "2"}, {"rel": "a", "href": "3"}, None]
+    links = [
+        {"rel": "A", "href": "1"},
+        {"rel": "A"},
+        {"href": "2"},
+        {"rel": "a", "href": "3"},
+        None,
+    ]
     unaddressed = [{"dataProtocol": {"publicId": "bacnet-ip"}}]
     documents = [
-        *(("agent", agent(*given)) for given in (("a", "b1"), ("a2", "b1"), ("b", "b2", "256.0.0.0"))),
+        *(
+            ("agent", agent(*given))
+            for given in (("a", "b1"), ("a2", "b1"), ("b", "b2", "256.0.0.0"))
+        ),
         *(("agent", agent("c", "b3", **change)) for change in ({}, {"activeVpnSession": None})),
         ("agent", agent("d", "b3", devices=unaddressed)),
         ("agent", agent("e", "b3", config="text")),
@@ -133,9 +143,13 @@ def _documents(rng: random.Random) -> list[tuple[str, bytes]]:
     ]
     bodies = [(kind, json.dumps(document).encode()) for kind, document in documents]
     broken = [(kind, bad) for kind, body in bodies for bad in (body[:-2], body + b"]}", b"")]
-    logs = ["\r\n".join(log_line() for _ in range(60)).encode() + b'\n\n[]\n{"a":"\xc3' for _ in "ab"]
+    logs = [
+        "\r\n".join(log_line() for _ in range(60)).encode() + b'\n\n[]\n{"a":"\xc3' for _ in "ab"
+    ]
     work_lists = [b'u\t"x\t n \\\textra\r\n\r\nshort\n\t\t\n \n', b"\xff\tbad"]
-    return [*bodies, *broken, *(("run_log", b) for b in logs), *(("work_list", b) for b in work_lists)]
+    return [
+        *bodies, *broken, *(("run_log", b) for b in logs), *(("work_list", b) for b in work_lists)
+    ]
 
 
 def landed_files(rng: random.Random) -> list[tuple]:
@@ -171,7 +185,18 @@ def landed_files(rng: random.Random) -> list[tuple]:
             files.append(("certificate_page", user, None, batch_no, 1, b"{}"))
             files += [("certificate_page", user, None, batch_no, *item) for item in pages.items()]
     return [
-        (n, kind, f"in/{n}", user, building, building, batch, page_no, at("2022-04-01") + n * HOUR, body)
+        (
+            n,
+            kind,
+            f"in/{n}",
+            user,
+            building,
+            building,
+            batch,
+            page_no,
+            at("2022-04-01") + n * HOUR,
+            body,
+        )
         for n, (kind, user, building, batch, page_no, body) in enumerate(files)
     ]
 
@@ -194,12 +219,25 @@ def graph_elements(rng: random.Random) -> list[dict]:
         | dict(zip(("user_id", "uri"), roots.get(name, ()), strict=False))
         for name in sorted(names)
     ]
-    held = [("A", "deep20"), ("A", "both"), ("B", "loop2"), ("C", "root"), ("C", "ring0"), (None, "left")]
+    held = [
+        ("A", "deep20"),
+        ("A", "both"),
+        ("B", "loop2"),
+        ("C", "root"),
+        ("C", "ring0"),
+        (None, "left"),
+    ]
     nodes += [
         {"element_id": f"s{n}", "kind": "MeterSource", "username": username}
         for n, (username, _) in enumerate(held)
     ]
-    places = [("41.5", "-0.0004"), ("41.4995", "0"), ("41.0625", "-2.0005"), ("41,5", "2"), (None, "2")]
+    places = [
+        ("41.5", "-0.0004"),
+        ("41.4995", "0"),
+        ("41.0625", "-2.0005"),
+        ("41,5", "2"),
+        (None, "2"),
+    ]
     nodes += [
         {"element_id": f"w{n}", "kind": "WeatherStation", "latitude": lat, "longitude": lon}
         for n, (lat, lon) in enumerate([*places, ("1", "1")])
@@ -228,7 +266,11 @@ def supplies(rng: random.Random) -> list[tuple]:
         (rng.choice("ABCD"), f"X{n}", rng.choice(["1", "", None]), None, start, rng.choice(dates))
         for n, start in enumerate(dates * 3)
     ]
-    rows += [("A", "X0", None, "5", "2021/1/31"), ("B", None, "2"), ("C", "", None, None, "2022/4/1")]
+    rows += [
+        ("A", "X0", None, "5", "2021/1/31"),
+        ("B", None, "2"),
+        ("C", "", None, None, "2022/4/1"),
+    ]
     rows += [("A", "S1", "1", "5", "2021/10/01"), ("B", "S2", "1", "5", "2021/10/20", "2021/12/01")]
     return _numbered(rng, rows)
 
@@ -236,7 +278,9 @@ def supplies(rng: random.Random) -> list[tuple]:
 def meter_readings(rng: random.Random) -> list[tuple]:
     def reading(provider, meter, kind, when, kwh, peaks=None):
         landed = at("2022-02-28") + rng.choice([0, 7, 15, 30, 90]) * 24 * HOUR
-        return provider, meter, kind, when, kwh, rng.choice(["Real", "Estimada", None]), peaks, landed
+        return provider, meter, kind, when, kwh, rng.choice(
+            ["Real", "Estimada", None]
+        ), peaks, landed
 
     rows = [
         reading("distributor", meter, "data_1h", at("2021-10-25") + n * HOUR, rng.randrange(40) / 4)
@@ -258,7 +302,11 @@ def meter_readings(rng: random.Random) -> list[tuple]:
         rows.append(reading("distributor", "S2", "data_1h", times[n], 4.0))
     for when in times * 2:
         peaks = [
-            (rng.choice([0, 1, 2, 6, 7, None]), rng.choice(times[-8:]), rng.choice([3.5, NAN, None]))
+            (
+                rng.choice([0, 1, 2, 6, 7, None]),
+                rng.choice(times[-8:]),
+                rng.choice([3.5, NAN, None]),
+            )
             for _ in range(8)
         ]
         peaks = rng.choice([[*peaks, None], peaks, [], None])
@@ -328,10 +376,24 @@ def raw_cells(rng: random.Random) -> list[tuple]:
     ]
     rows += [("ana", "supplies", f"5{n}", "info", "nom", "n") for n in range(25)]
     rows += [("ana", "entities", str(n), "info", "nom", "n") for n in range(2001)]
-    stamps = ["1648512000", "1648511999.9999999", "1648600000.1234567", "1649116800", "1e9", "", "9" * 30]
+    stamps = [
+        "1648512000",
+        "1648511999.9999999",
+        "1648600000.1234567",
+        "1649116800",
+        "1e9",
+        "",
+        "9" * 30,
+    ]
     point_keys = [f"b1~{point}~{stamp}" for point, stamp in product(POINTS, stamps)]
     rows += [
-        ("ana", "point_data", key, *rng.choice([("v", "value"), ("info", "type")]), rng.choice("123"))
+        (
+            "ana",
+            "point_data",
+            key,
+            *rng.choice([("v", "value"), ("info", "type")]),
+            rng.choice("123"),
+        )
         for key in [*point_keys, "b1~1648600000", "b1"] * 2
     ]
     times = [at("2021-12-31 23:59:59"), at("2021-06-01"), at("2022-01-01")]
@@ -386,7 +448,13 @@ def poll_log(rng: random.Random) -> list[tuple]:
     times = [at("2022-04-06 12:00") + n * HOUR / 2 for n in range(30)]
     times += [at("2022-04-07 23:59:59.9"), at("2022-04-08"), at("2022-03-27"), at("2021-04-06")]
     rows = [
-        (rng.choice(["b1", "b2"]), rng.choice(["X", "x", "😀", "～", None]), when, rng.random() < 0.5, attempts())
+        (
+            rng.choice(["b1", "b2"]),
+            rng.choice(["X", "x", "😀", "～", None]),
+            when,
+            rng.random() < 0.5,
+            attempts(),
+        )
         for when in rng.choices(times, k=130)
     ]
     rows += [("b3", "Half", at("2022-03-30"), n > 0, []) for n in range(800)]
@@ -394,7 +462,12 @@ def poll_log(rng: random.Random) -> list[tuple]:
 
 
 def point_readings(rng: random.Random) -> list[tuple]:
-    starts = [at("2022-04-06 23:59:59"), at("2022-04-07"), at("2022-04-07 02:14:59"), at("2022-04-10")]
+    starts = [
+        at("2022-04-06 23:59:59"),
+        at("2022-04-07"),
+        at("2022-04-07 02:14:59"),
+        at("2022-04-10"),
+    ]
     rows = [
         (
             building,
@@ -408,7 +481,9 @@ def point_readings(rng: random.Random) -> list[tuple]:
         )
         for building, start, value in product(["b1", "b1", "b2", "b3", "b9"], starts, VALUES)
     ]
-    rows += [("b1", starts[1], "stuck", "analogInput", 1, None, 1649289600.0 + n, "1") for n in range(20)]
+    rows += [
+        ("b1", starts[1], "stuck", "analogInput", 1, None, 1649289600.0 + n, "1") for n in range(20)
+    ]
     rows += [("b1~Aula", starts[1], "1.TempFora", None, None, None, 1649289600.0, "z")]
     rows += [("b9", starts[1], "T_ext", None, None, None, epoch, "1") for epoch in (-0.5, 1e14)]
     return [*rows, *rows[:30], ("b1", at("2022-04-08"), None, None, None, None, 1649376000.0)]

@@ -115,7 +115,9 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 def _same_values(one: pa.ChunkedArray, other: pa.ChunkedArray) -> np.ndarray:
     if pa.types.is_floating(one.type):
-        is_close = np.isclose(one.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True)
+        is_close = np.isclose(
+            one.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-9, equal_nan=True
+        )
         return is_close & (one.is_null().to_numpy() == other.is_null().to_numpy())
     if one.equals(other):
         return np.ones(len(one), dtype=bool)

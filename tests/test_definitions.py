@@ -1,4 +1,4 @@
-"""Every job that SQL can state returns what its statement does, on sample data and on edge cases."""
+"""Every job that SQL can state returns what its statement does, on samples and edge cases."""
 
 from __future__ import annotations
 
@@ -26,7 +26,9 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
         session.conf.set("spark.sql.session.timeZone", time_zone)
         return JOBS[name](session, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -26,12 +26,27 @@ TEXT_CASES = {
     text.namespace_of: {"https://a.example#x#y": "https://a.example#", "urn:a": "urn:a#"},
     text.ascii_upper: {"zß1é": "Zß1é"},
     numbers.plain_number: {" 7.5 ": 7.5, "-3": -3.0, "1e3": None, "1,5": None, "4\n": None},
-    numbers.sensor_number: {"+7": 7.0, "1e2": 100.0, ".5": 0.5, "1e999": None, "1d": None, "nan": None},
+    numbers.sensor_number: {
+        "+7": 7.0,
+        "1e2": 100.0,
+        ".5": 0.5,
+        "1e999": None,
+        "1d": None,
+        "nan": None,
+    },
     numbers.unsigned_integer: {"007": 7, "-1": None, " 1": None, "9" * 20: None},
-    numbers.coordinate_text: {"41.5": "41.500", "-2.0005": "-2.001", "-0.0004": "0.000", "1,5": None},
+    numbers.coordinate_text: {
+        "41.5": "41.500",
+        "-2.0005": "-2.001",
+        "-0.0004": "0.000",
+        "1,5": None,
+    },
     numbers.mask_bits: {"255.255.240.0": 20, "0.0.0.0": 0, "256.0.0.0": None, "255.0.0": None},
     times.parse_slash_date: {"2021/1/5": date(2021, 1, 5), "2021/02/29": None, "2021/01/05 ": None},
-    times.parse_utc_timestamp: {"2020-02-29 23:59:59": at("2020-02-29 23:59:59"), "2020-02-29": None},
+    times.parse_utc_timestamp: {
+        "2020-02-29 23:59:59": at("2020-02-29 23:59:59"),
+        "2020-02-29": None,
+    },
     times.parse_epoch: {"1.0000006": at("1970-01-01 00:00:01.000001"), "1e9": None, "9" * 30: None},
 }
 
@@ -59,7 +74,12 @@ def test_percentages_round_exact_halves_to_even(spark):
 
 def test_six_decimals_agree_with_printf(spark):
     rng = random.Random(1)
-    epochs = [rng.uniform(1.6e9, 1.7e9) for _ in range(5000)] + [0.0, -0.5, 1649289600.0078125, 1e15]
+    epochs = [rng.uniform(1.6e9, 1.7e9) for _ in range(5000)] + [
+        0.0,
+        -0.5,
+        1649289600.0078125,
+        1e15,
+    ]
     seconds = frame(spark, "s double", [(epoch,) for epoch in epochs])
     for epoch, written in rows_of(seconds.select("s", numbers.six_decimals(F.col("s")))):
         assert written == f"{epoch:.6f}"
@@ -71,7 +91,9 @@ def test_a_null_key_part_keeps_its_separator(spark):
 
 
 def test_local_days_follow_the_clock_changes(spark):
-    days = frame(spark, "day date", [(date(2021, 10, 31),), (date(2022, 3, 26),), (date(2022, 3, 27),)])
+    days = frame(
+        spark, "day date", [(date(2021, 10, 31),), (date(2022, 3, 26),), (date(2022, 3, 27),)]
+    )
     hours = times.local_hours_between(F.col("day"), F.date_add("day", 1))
     assert [length for _, length in rows_of(days.select("day", hours))] == [25, 24, 23]
 

@@ -11,6 +11,7 @@ from meterloom.jobs import meter_gather, metering, polling, weather
 from meterloom.jobs.run_logs import series_steps
 from meterloom.sinks.raw_store import RawStore
 from meterloom.sinks.warehouse import Warehouse
+from meterloom.sources.tables import read_table
 from tests.support import Stop, at, land, rows_of, stop, values_of
 
 APRIL_2 = "S~1648857600"
@@ -58,7 +59,9 @@ def test_the_daily_gather_sends_messages_and_spends_no_retry(spark, meters, ware
     envelope = json.loads(sent["store"])
     assert sent["harmonize"] == sent["store"]
     assert (envelope["row_keys"], envelope["message_part"]) == (["cups", "timestamp"], "1/1")
-    assert [(r["cups"], r["timestamp"], r["kwh"]) for r in envelope["data"]] == [("S", "1648857600", "2.0")]
+    assert [(r["cups"], r["timestamp"], r["kwh"]) for r in envelope["data"]] == [
+        ("S", "1648857600", "2.0")
+    ]
 
 
 def test_readings_that_cannot_be_delivered_are_not_counted(spark, meters, warehouse):
@@ -70,9 +73,11 @@ def test_readings_that_cannot_be_delivered_are_not_counted(spark, meters, wareho
 
 def test_an_account_under_two_users_is_published_for_each(spark, odd_dir, warehouse):
     meter_gather.meter_gather_run(spark, odd_dir, route="k", warehouse=warehouse.root)
-    accounts = rows_of(warehouse.work_list("accounts").read().where("username = 'A'"))
+    accounts = rows_of(warehouse.work_list("accounts").read().where("account = 'A'"))
     assert accounts == [("A", "Ana", "https://b.example#"), ("A", "ana", "https://a.example#")]
-    envelopes = map(json.loads, values_of(warehouse.topics.read().where("topic = 'store'"), "payload"))
+    envelopes = map(
+        json.loads, values_of(warehouse.topics.read().where("topic = 'store'"), "payload")
+    )
     hourly = {user: [] for _, user, _ in accounts}
     for envelope in envelopes:
         assert ("A", envelope["user"], envelope["namespace"]) in accounts
@@ -146,14 +151,26 @@ def test_weather_is_sent_before_the_mark_moves(spark, data_dir, warehouse, monke
         ("e", "isObservedBy", "p", "w"),
     ]
     other = ("weather", "other", "hourly", "", 0, None, at("2022-02-01"))
-    land(data_dir, graph_elements=graph, gather_state=[other], weather_obs=observations("2022-01-01", 1001))
+    land(
+        data_dir,
+        graph_elements=graph,
+        gather_state=[other],
+        weather_obs=observations("2022-01-01", 1001),
+    )
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(weather, "weather_messages", stop)
         gather()
     assert gather() == [(1001, 2)]
     envelopes = [json.loads(text) for text in values_of(warehouse.topics.read(), "payload")]
     assert sorted(len(envelope["data"]) for envelope in envelopes) == [1, 1000]
-    assert envelopes[0].keys() == {"namespace", "collection_type", "source", "freq", "logger", "data"}
+    assert envelopes[0].keys() == {
+        "namespace",
+        "collection_type",
+        "source",
+        "freq",
+        "logger",
+        "data",
+    }
 
     land(data_dir, weather_obs=observations("2022-04-01", 5))
     assert gather() == [(6, 1)]
@@ -169,8 +186,12 @@ def test_no_poll_is_logged_twice(spark, odd_dir, warehouse, monkeypatch):
         patch.setattr(polling, "poll_outcomes", stop)
         run()
     stored = rows_of(warehouse.raw.cells())
-    assert run() == run() != []
+    logged = run()
+    assert run() == logged != []
     assert rows_of(warehouse.raw.cells()) == stored
+    entries = polling.as_poll_log(warehouse.table("poll_outcomes").read())
+    assert entries.dtypes == read_table(spark, odd_dir, "poll_log").dtypes
+    assert values_of(entries, "size(devices_logs)") == sorted(poll[4] for poll in logged)
     stuck = warehouse.raw.cells().where("row_key = 'b1~stuck~1649289600.000000'")
     assert rows_of(stuck, "cf", "qualifier", "cell_value") == [
         ("info", "object_id", "1"),

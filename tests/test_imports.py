@@ -42,7 +42,9 @@ def test_both_routes_end_in_the_same_raw_tables(spark, odd_dir, warehouse, job):
     job(spark, odd_dir, route="k", warehouse=by_topics.root)
     assert not by_topics.raw.exists()
     assert _envelopes(by_topics, "store") == _envelopes(by_topics, "harmonize")
-    assert set(rows_of(send_status(by_topics.topics.read()), "is_complete", "n_resent")) == {(True, 0)}
+    assert set(
+        rows_of(send_status(by_topics.topics.read()), "is_complete", "n_resent")
+    ) == {(True, 0)}
 
     consume_store_topic(by_topics.topics.stream(), by_topics)
     assert rows_of(by_topics.raw.cells(), *CELL) == rows_of(warehouse.raw.cells(), *CELL) != []
@@ -57,7 +59,9 @@ def test_an_unknown_route_is_logged_and_writes_nothing(spark, odd_dir, warehouse
 
 def test_uploads_override_cell_by_cell_whenever_they_are_applied(spark, tmp_path, warehouse):
     def apply(file_id, cells):
-        folder = land(tmp_path / uuid.uuid4().hex, sheet_rows=[(file_id, 9, "inventory", "f", "ana", cells)])
+        folder = land(
+            tmp_path / uuid.uuid4().hex, sheet_rows=[(file_id, 9, "inventory", "f", "ana", cells)]
+        )
         stored = inventory_reimport_upsert(spark, folder, warehouse=warehouse.root)
         return rows_of(stored, "qualifier", "cell_value", "file_id")
 
@@ -91,7 +95,12 @@ def test_combined_supplies_are_published_and_incomplete_users_logged(spark, data
     (envelope,) = _envelopes(warehouse, "harmonize")
     assert (envelope["collection_type"], envelope["row_keys"]) == ("harmonize", ["dev_gem_id"])
     assert envelope["data"] == [
-        {"dev_gem_id": "7", "id_centres_consum": "1", "nombuilding": "school", "nomsupply": "meter"},
+        {
+            "dev_gem_id": "7",
+            "id_centres_consum": "1",
+            "nombuilding": "school",
+            "nomsupply": "meter",
+        },
         {"dev_gem_id": "8"},
     ]
     (skipped,) = values_of(warehouse.run_log.read().where("message LIKE 'skipped%'"), "log_id")
@@ -173,10 +182,21 @@ def test_generated_keys_follow_the_ids_and_overwrite_nothing(spark, odd_dir, war
 
 def test_published_readings_keep_their_order_and_lose_their_nans(spark, data_dir, warehouse):
     values = {9: 1.5, 2: float("nan"), 5: None}
-    land(data_dir, meter_readings=[(n, "p", "m", "data_1h", at("2022-01-01"), v) for n, v in values.items()])
+    land(
+        data_dir,
+        meter_readings=[(n, "p", "m", "data_1h", at("2022-01-01"), v) for n, v in values.items()],
+    )
     envelope_pack_fan_out(spark, data_dir, user="ana", warehouse=warehouse.root)
     (envelope,) = _envelopes(warehouse, "store")
-    header = {"namespace", "user", "collection_type", "source", "row_keys", "logger", "message_part"}
+    header = {
+        "namespace",
+        "user",
+        "collection_type",
+        "source",
+        "row_keys",
+        "logger",
+        "message_part",
+    }
     assert envelope.keys() == header | {"data"}
     sent = [(record["reading_id"], record["kwh"]) for record in envelope["data"]]
     assert sent == [("2", None), ("5", None), ("9", "1.5")]
@@ -184,7 +204,9 @@ def test_published_readings_keep_their_order_and_lose_their_nans(spark, data_dir
 
 def test_resplit_pieces_put_together_are_the_original(spark, odd_dir, warehouse):
     expected, unreadable = [], []
-    for *message, text in set(rows_of(read_table(spark, odd_dir, "topic_messages"), *MESSAGE, "payload")):
+    for *message, text in set(
+        rows_of(read_table(spark, odd_dir, "topic_messages"), *MESSAGE, "payload")
+    ):
         try:
             original = json.loads(text)
             data = original["data"] + []
@@ -198,8 +220,12 @@ def test_resplit_pieces_put_together_are_the_original(spark, odd_dir, warehouse)
 
     pieces = rows_of(envelope_resplit(spark, odd_dir, warehouse=warehouse.root))
     assert [(*row[:-1], json.loads(row[-1])) for row in pieces] == sorted(expected)
-    assert rows_of(warehouse.topics.read(), "topic", "payload") == sorted((p[0], p[-1]) for p in pieces)
-    assert rows_of(warehouse.rejects("forwarded_messages", MESSAGE).read(), *MESSAGE) == sorted(unreadable)
+    assert rows_of(warehouse.topics.read(), "topic", "payload") == sorted(
+        (p[0], p[-1]) for p in pieces
+    )
+    assert rows_of(
+        warehouse.rejects("forwarded_messages", MESSAGE).read(), *MESSAGE
+    ) == sorted(unreadable)
 
 
 def test_consumption_is_written_in_time_order(spark, odd_dir, warehouse):
@@ -211,7 +237,10 @@ def test_consumption_is_written_in_time_order(spark, odd_dir, warehouse):
 
 def test_a_peak_without_a_time_writes_no_cell(spark, data_dir, warehouse):
     peaks = [(1, at("1970-01-02"), None), (2, None, 4.5)]
-    land(data_dir, meter_readings=[(1, "distributor", "S", "max_power", at("1970-01-01"), None, None, peaks)])
+    land(
+        data_dir,
+        meter_readings=[(1, "distributor", "S", "max_power", at("1970-01-01"), None, None, peaks)],
+    )
     max_power_normalize(spark, data_dir, warehouse=warehouse.root)
     cells = rows_of(warehouse.raw.cells(), "row_key", "qualifier", "cell_value")
     assert cells == [("S~0", "datetime_period_1", "86400")]

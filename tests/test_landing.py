@@ -30,7 +30,8 @@ def test_sheet_rows_keep_their_numbers_and_later_uploads_get_later_ids(spark, tm
     sheet = tmp_path / "sheet.csv"
     sheet.write_bytes('a,b\r\n\r\n"two\nlines, ""é""",,3\r\n'.encode("utf-8-sig"))
     first, second = (
-        land_sheets(spark, data_dir, path=str(sheet), kind="measures", user="ana").first() for _ in "ab"
+        land_sheets(spark, data_dir, path=str(sheet), kind="measures", user="ana").first()
+        for _ in "ab"
     )
     assert first.file_id < second.file_id
     rows = Landing(spark, data_dir).read("sheet_rows").where(f"file_id = {second.file_id}")
@@ -61,10 +62,14 @@ def test_requests_are_paged_and_retried_and_never_fail_the_job(spark):
             return b"[{}]" if page_no < 2 else b" [ ] "
         if request["request_id"] == "flaky" and attempt == 3:
             return b"[]"
-        raise HTTPError("", 404 if request["request_id"] == "gone" else 503, f"try {attempt}", {}, None)
+        raise HTTPError(
+            "", 404 if request["request_id"] == "gone" else 503, f"try {attempt}", {}, None
+        )
 
     names = ["down", "flaky", "gone", "paged"]
-    requests = frame(spark, "request_id string, is_paged boolean", [(n, n == "paged") for n in names])
+    requests = frame(
+        spark, "request_id string, is_paged boolean", [(n, n == "paged") for n in names]
+    )
     assert rows_of(Fetcher(client, connections=2, pause_seconds=0).fetch(requests)) == [
         ("down", None, None, "HTTP Error 503: try 3"),
         ("flaky", None, b"[]", None),
@@ -93,7 +98,9 @@ def test_a_second_fetch_asks_only_for_what_failed(spark, data_dir, warehouse):
     fetch = Fetch(landing, warehouse, date(2022, 4, 10))
 
     def run(bodies):
-        fetcher = Fetcher(lambda asked, page: b"[]" if page else bodies[asked["resource"]].encode(), 2)
+        fetcher = Fetcher(
+            lambda asked, page: b"[]" if page else bodies[asked["resource"]].encode(), 2
+        )
         fetch.ask(fetch.plan("last"), fetcher)
         fetch.land(landing)
         return values_of(fetch.outcomes().where("error IS NOT NULL"), "resource")
@@ -101,10 +108,16 @@ def test_a_second_fetch_asks_only_for_what_failed(spark, data_dir, warehouse):
     assert run(answers | {"meter_readings": '[{"kwh'}) == ["meter_readings"] * 3
     assert run({"meter_readings": answers["meter_readings"]}) == []
 
-    assert rows_of(landing.read("supplies"), "listing_id > 1", "account") == [(False, "A"), (True, "A")]
+    assert rows_of(landing.read("supplies"), "listing_id > 1", "account") == [
+        (False, "A"),
+        (True, "A"),
+    ]
     assert rows_of(landing.read("landed_files"), "user_id", "page_no") == [("ana", 0), ("ana", 1)]
-    assert rows_of(landing.read("meter_readings"), "data_type", "meter_id", "measured_at", "kwh") == [
-        (data_type, "S", at("2022-04-02"), 1.5) for data_type in ("data_15m", "data_1h", "max_power")
+    assert rows_of(
+        landing.read("meter_readings"), "data_type", "meter_id", "measured_at", "kwh"
+    ) == [
+        (data_type, "S", at("2022-04-02"), 1.5)
+        for data_type in ("data_15m", "data_1h", "max_power")
     ]
 
 

@@ -39,7 +39,9 @@ def _profiles(folder: str) -> dict[str, np.ndarray]:
     hours = defaultdict(list)
     for row in means.to_pylist():
         hours[row["cups"]].append(row["mean"])
-    return {cups: np.array(day) / sum(day) for cups, day in hours.items() if len(day) == 24 and sum(day)}
+    return {
+        cups: np.array(day) / sum(day) for cups, day in hours.items() if len(day) == 24 and sum(day)
+    }
 
 
 def _distances(profiles: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -83,7 +85,9 @@ def test_the_forecast_week_does_not_reach_the_model(spark, data_dir):
         "one short": [(start - n * hour, 2.0) for n in range(336)],
         "old and sparse": [(at("1970-01-01") + n * 168 * hour, 2.0) for n in range(336)],
     }
-    rows = [(cups, "data_1h", *reading) for cups, readings in series.items() for reading in readings]
+    rows = [
+        (cups, "data_1h", *reading) for cups, readings in series.items() for reading in readings
+    ]
     land(data_dir, meter_readings=[(n, "distributor", *row) for n, row in enumerate(rows)])
     forecast = hourly_load_forecast(spark, data_dir)
     assert rows_of(forecast.groupBy("cups").count()) == [("enough", 168), ("old and sparse", 168)]
@@ -105,7 +109,11 @@ def test_held_out_labels_do_not_reach_the_model(spark, data_dir):
 
     land(data_dir, device_points=[point(5, "Sonda CO2", "held out"), point(6, None, None)])
     assert values_of(point_name_classifier(spark, data_dir), "predicted_name") == [None, None]
-    training = [point(1, "Aula3.TempAmbient", "zone"), point(2, "T", "zone"), point(3, "CO2_zona", "co2")]
+    training = [
+        point(1, "Aula3.TempAmbient", "zone"),
+        point(2, "T", "zone"),
+        point(3, "CO2_zona", "co2"),
+    ]
     land(data_dir, device_points=training)
     assert rows_of(point_name_classifier(spark, data_dir))[3:] == [
         (5, "test", "held out", "co2"),

@@ -64,14 +64,18 @@ def test_first_rows_below_and_above_the_window_threshold(spark, limit):
 
 
 def test_the_latest_row_is_taken_whole_with_its_nulls(spark):
-    df = frame(spark, "key string, n int, v string", [("a", 1, "x"), ("a", 2, None), (None, 1, "y")])
+    df = frame(
+        spark, "key string, n int, v string", [("a", 1, "x"), ("a", 2, None), (None, 1, "y")]
+    )
     assert rows_of(dedupe.latest(df, ["key"], "n")) == [(None, 1, "y"), ("a", 2, None)]
 
 
 def test_distinct_values_are_listed_by_first_appearance(spark):
     rows = [("k", n, use) for n, use in enumerate(["B", None, "A", "B"])]
     df = frame(spark, "key string, n int, use string", rows)
-    assert rows_of(dedupe.latest_with_all_values(df, ["key"], "n", "use")) == [("k", 3, ["B", None, "A"])]
+    assert rows_of(dedupe.latest_with_all_values(df, ["key"], "n", "use")) == [
+        ("k", 3, ["B", None, "A"])
+    ]
 
 
 def test_a_row_repeated_on_one_side_is_no_mismatch(spark):
@@ -98,10 +102,11 @@ def test_range_joins_agree_with_comparing_every_pair(spark, rng):
     assert values_of(within, "n") == sorted({n for _, n in pairs})
 
 
-def test_a_sliced_join_spreads_a_frequent_key_and_loses_no_pair(spark):
+@pytest.mark.parametrize("direction", [1, -1])
+def test_a_sliced_join_spreads_a_frequent_key_and_loses_no_pair(spark, direction):
     left = frame(spark, "key string, l int", [("hot", 1), ("hot", 2), (None, 3), ("absent", 4)])
     right = spark.range(20_001).selectExpr("if(id > 0, 'hot', NULL) AS key", "id")
-    joined = joins.sliced_join(left, right, ["key"], "id")
+    joined = joins.sliced_join(*(left, right)[::direction], ["key"])
     expected = [(n, row_id) for n in (1, 2) for row_id in range(1, 20_001)]
     assert rows_of(joined, "l", "id") == [*expected, (3, 0)]
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 25_000

@@ -10,7 +10,7 @@ import pytest
 from dateutil.relativedelta import relativedelta
 
 from meterloom.plans import chunks, windows
-from meterloom.plans.supplies import supply_lifetimes, work_buckets
+from meterloom.plans.lifetimes import supply_lifetimes, work_buckets
 from tests.support import frame, land, rows_of, values_of
 
 STEPS = {
@@ -34,13 +34,17 @@ def test_chunks_follow_the_calendar(spark):
     lifetimes, expected = [], []
     for n in range(400):
         start = date(2019, 12, 1) + timedelta(days=n)
-        end, status = start + timedelta(days=rng.randrange(-5, 900)), rng.choice(["open", "finished"])
+        end, status = start + timedelta(days=rng.randrange(-5, 900)), rng.choice(
+            ["open", "finished"]
+        )
         lifetimes.append((n, status, start, end))
         for data_type, step in STEPS.items():
             first = start
             while first < end:
                 last = min(first + step, end) if status == "finished" else first + step
-                expected.append((n, data_type, f"{first}~{last}", _expected_values(data_type, first, last)))
+                expected.append(
+                    (n, data_type, f"{first}~{last}", _expected_values(data_type, first, last))
+                )
                 first = last + timedelta(days=1)
 
     df = frame(spark, "cups int, status string, date_ini date, date_end date", lifetimes)
@@ -54,11 +58,17 @@ def test_the_first_supply_has_a_bucket_to_itself(spark):
 
 def test_unusable_listings_are_set_aside_once(spark, data_dir, warehouse):
     starts = [("good", "2022/1/1"), ("bad", "2021/02/30"), (None, "2022/1/1")]
-    land(data_dir, supplies=[(n, "A", cups, None, None, start) for n, (cups, start) in enumerate(starts)])
+    land(
+        data_dir,
+        supplies=[(n, "A", cups, None, None, start) for n, (cups, start) in enumerate(starts)],
+    )
     for _ in range(2):
         supply_lifetimes(spark, data_dir, warehouse=warehouse.root)
     rejects = warehouse.rejects("supplies", ["listing_id"]).read()
-    assert rows_of(rejects, "listing_id", "reason") == [(1, "unreadable start"), (2, "no supply code")]
+    assert rows_of(rejects, "listing_id", "reason") == [
+        (1, "unreadable start"),
+        (2, "no supply code"),
+    ]
 
 
 def test_merging_adds_only_new_chunks_also_when_a_supply_finishes(spark, data_dir, warehouse):
@@ -73,12 +83,21 @@ def test_merging_adds_only_new_chunks_also_when_a_supply_finishes(spark, data_di
     assert merge() == [(0, "2022-03-01~2022-05-01", False), (1, "2022-03-01~2022-04-01", True)]
 
 
-def test_resuming_after_the_last_listed_device_skips_and_repeats_nothing(spark, data_dir, warehouse):
+def test_resuming_after_the_last_listed_device_skips_and_repeats_nothing(
+    spark, data_dir, warehouse
+):
     devices = ["10000", "3000", "30000", "400", "5"]
-    land(data_dir, raw_cells=[(n, "ana", "supplies", key, "info", "nom", "x") for n, key in enumerate(devices)])
+    land(
+        data_dir,
+        raw_cells=[
+            (n, "ana", "supplies", key, "info", "nom", "x") for n, key in enumerate(devices)
+        ],
+    )
     listed = [""]
     for _ in range(2):
-        windows.metering_worklist_resume(spark, data_dir, after=listed[-1], limit=3, warehouse=warehouse.root)
+        windows.metering_worklist_resume(
+            spark, data_dir, after=listed[-1], limit=3, warehouse=warehouse.root
+        )
         listed += values_of(warehouse.work_list("devices").read(), "device")
     assert listed[1:] == devices
     with pytest.raises(ValueError, match="negative"):

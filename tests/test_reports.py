@@ -25,7 +25,12 @@ def test_one_failure_in_800_is_published_as_0_12(spark, odd_dir, warehouse):
 @pytest.mark.parametrize("first_day", ["2022-03-27", "2022/3/27", "2023/01/01"])
 @pytest.mark.parametrize(
     "report",
-    [polls.daily_loss_rate, polls.availability_profile, polls.failure_ranking, points.point_resample_15m],
+    [
+        polls.daily_loss_rate,
+        polls.availability_profile,
+        polls.failure_ranking,
+        points.point_resample_15m,
+    ],
 )
 def test_reports_refuse_bad_periods(spark, odd_dir, report, first_day):
     with pytest.raises(ValueError):

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.functions.records import text_fields
 from meterloom.jobs.run_logs import run_documents
-from meterloom.session import shared_dir
+from meterloom.session import materialize, scratch_scope, shared_dir
 from meterloom.sinks import kafka, tables
 from meterloom.sinks.envelopes import pack
 from meterloom.sinks.folder import Folder
@@ -74,7 +74,7 @@ def test_a_work_list_is_plain_tsv(spark, warehouse):
 def test_raw_cells_merge_in_the_order_of_the_data_not_of_the_loads(spark, warehouse):
     def load(*rows):
         df = frame(spark, "collection string, id string, seq long, a string, b string", rows)
-        layout = Layout({"id": F.col("id")}, {"info": text_fields(df, ["a", "b"])}, ["seq"])
+        layout = Layout({"id": F.col("id")}, {"info": F.struct("a", "b")}, ["seq"])
         warehouse.raw.upsert(df, "source", layout, "ana")
 
     load(("c", "k", 2, "new", None), ("c2", None, 1, "", None))
@@ -105,7 +105,9 @@ def test_messages_hold_all_records_in_order(spark):
         ("over", "1/2", 1000),
         ("over", "2/2", 1),
     ]
-    assert [(send, record["id"]) for send, body in opened for record in body["data"]] == sorted(rows)
+    assert [
+        (send, record["id"]) for send, body in opened for record in body["data"]
+    ] == sorted(rows)
 
 
 def test_no_records_make_no_message(spark):
@@ -116,7 +118,11 @@ def test_no_records_make_no_message(spark):
 def test_messages_keep_their_content_on_the_way_through_kafka_records(spark):
     messages = frame(spark, "topic_messages", [(7, "store", 2, None, '{"é":1}')])
     delivered = kafka.as_kafka_records(messages).selectExpr(
-        "topic", "binary(value) value", "int(key) partition", "7L offset", "timestamp(NULL) timestamp"
+        "topic",
+        "binary(value) value",
+        "int(key) partition",
+        "7L offset",
+        "timestamp(NULL) timestamp",
     )
     assert rows_of(kafka.from_kafka_records(delivered)) == rows_of(messages)
 
@@ -130,6 +136,17 @@ def test_a_failed_run_still_writes_its_log(warehouse):
     assert [line[21:] for line in document.store_log] == ["saving"]
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    def folder(df) -> Path:
+        return Path(urlparse(df.inputFiles()[0]).path).parent
+
+    before = folder(materialize(spark.range(1), "before"))
+    with scratch_scope(spark):
+        inside = folder(materialize(spark.range(1), "inside"))
+        assert inside.exists()
+    assert before.exists() and not inside.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,7 +13,16 @@ from pyspark.errors import StreamingQueryException
 from meterloom.definitions import definition
 from meterloom.sinks.tables import Table
 from meterloom.sources.envelopes import MESSAGE
-from meterloom.streaming import delivery, harmonize, polls, producer, raw_consumer, series
+from meterloom.streaming import (
+    alarms,
+    corrections,
+    coverage,
+    delivery,
+    harmonize,
+    point_means,
+    producer,
+    raw_consumer,
+)
 from tests.support import Stop, assert_same_rows, at, land, rows_of, sql_result
 
 STREAMED_TABLES = {
@@ -21,18 +30,20 @@ STREAMED_TABLES = {
     delivery.stream_message_reassembly: "topic_messages",
     delivery.stream_topic_fan_out_check: "topic_messages",
     producer.stream_envelope_producer: "meter_readings",
-    series.stream_series_coverage: "meter_readings",
-    series.stream_reading_corrections: "meter_readings",
-    polls.stream_point_means_15m: "point_readings",
-    polls.stream_connection_alarms: "poll_log",
+    coverage.stream_series_coverage: "meter_readings",
+    corrections.stream_reading_corrections: "meter_readings",
+    point_means.stream_point_means_15m: "point_readings",
+    alarms.stream_connection_alarms: "poll_log",
 }
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_a_stream_resumes_without_losing_or_doubling(spark, odd_dir, data_dir, warehouse, monkeypatch, job):
+def test_a_stream_resumes_without_losing_or_doubling(
+    spark, odd_dir, data_dir, warehouse, monkeypatch, job
+):
     name = STREAMED_TABLES[job]
     table = pq.read_table(f"{odd_dir}/{name}.parquet")
-    if job is series.stream_reading_corrections:
+    if job is corrections.stream_reading_corrections:
         table = table.sort_by("reading_id")
     else:
         table = table.take(random.Random(5).sample(range(len(table)), len(table)))
@@ -60,8 +71,10 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, odd_dir, data_dir, w
 def test_a_late_log_unites_two_alarms(spark, data_dir, warehouse):
     def alarms_after(*minutes):
         start = at("2022-04-01")
-        land(data_dir, poll_log=[(m, "b", "B", start + timedelta(minutes=m), False) for m in minutes])
-        return rows_of(polls.stream_connection_alarms(spark, data_dir, warehouse=warehouse.root))
+        land(
+            data_dir, poll_log=[(m, "b", "B", start + timedelta(minutes=m), False) for m in minutes]
+        )
+        return rows_of(alarms.stream_connection_alarms(spark, data_dir, warehouse=warehouse.root))
 
     assert [alarm[-1] for alarm in alarms_after(0, 10, 20, 110, 120, 130)] == [3, 3]
     assert alarms_after(60) == [("b", at("2022-04-01"), at("2022-04-01 02:10"), 7)]
@@ -70,7 +83,9 @@ def test_a_late_log_unites_two_alarms(spark, data_dir, warehouse):
 def test_only_new_and_changed_values_are_written(spark, data_dir, warehouse):
     for reading_id, kwh in enumerate([5.0, 5.0, 6.0, 5.0]):
         land(data_dir, meter_readings=[(reading_id, "p", "m", "data_1h", at("2022-01-01"), kwh)])
-    stored = series.stream_reading_corrections(spark, data_dir, files_per_batch=1, warehouse=warehouse.root)
+    stored = corrections.stream_reading_corrections(
+        spark, data_dir, files_per_batch=1, warehouse=warehouse.root
+    )
     assert rows_of(stored, "kwh", "reading_id", "n_writes") == [(5.0, 3, 3)]
     assert warehouse.table("corrected_series").read().count() == 3
 
@@ -85,7 +100,12 @@ def test_sent_and_stored_records_meet_in_one_model(spark, data_dir, warehouse):
         message(0, "distributor", "data_1h", reading | {"kwh": "1"}, {"cups": "S"}, user="ana"),
         message(1, "distributor", "data_1h", reading | {"kwh": "2.5"}, {"kwh": "9"}, user="ana"),
         message(2, "platform", "buildings", {"id": "7", "nom": "new", "x": "kept"}, user="ana"),
-        message(3, "weather", "hourly", {"station": "1~2", "ts": "2022-01-01 00:00:00", "temperature": "9"}),
+        message(
+            3,
+            "weather",
+            "hourly",
+            {"station": "1~2", "ts": "2022-01-01 00:00:00", "temperature": "9"},
+        ),
         message(4, "elsewhere", "things", {"a": "b"}),
         (5, "harmonize", 0, at("2022-04-01"), '{"source":'),
     ]
@@ -96,7 +116,9 @@ def test_sent_and_stored_records_meet_in_one_model(spark, data_dir, warehouse):
     ]
     land(data_dir, topic_messages=messages * 2, raw_cells=cells)
     model = harmonize.stream_harmonize_consumer(spark, data_dir, warehouse=warehouse.root)
-    assert rows_of(model, "entity_type", "entity_id", "attribute", "observed_at", "value", "number") == [
+    assert rows_of(
+        model, "entity_type", "entity_id", "attribute", "observed_at", "value", "number"
+    ) == [
         ("Building", "platform:7", "floor_area_m2", None, "120.5", 120.5),
         ("Building", "platform:7", "name", None, "new", None),
         ("Building", "platform:7", "platform:x", None, "kept", None),
