@@ -15,6 +15,7 @@ from meterloom.functions.numbers import nan_to_null
 from meterloom.functions.records import row_key
 from meterloom.functions.times import DAY, on_date, parse_day, start_of, utc_date, utc_text
 from meterloom.operators.dedupe import latest
+from meterloom.operators.pruning import earliest
 from meterloom.plans.windows import (
     SERIES,
     choose_devices,
@@ -47,7 +48,8 @@ def fetch_series(series: DataFrame, meter_readings: DataFrame) -> DataFrame:
     last_day = F.unix_micros(F.try_element_at("windows", F.lit(-1)).window_to)
     stop = F.timestamp_micros(last_day + DAY * 1_000_000).alias("stop")
     spans = series.select(*SERIES, "step_months", "step_seconds", "start", stop)
-    readings = meter_readings.where(F.col("provider") == SOURCE).selectExpr(
+    is_recent = F.col("measured_at") >= earliest(series, F.col("start"))
+    readings = meter_readings.where((F.col("provider") == SOURCE) & is_recent).selectExpr(
         "meter_id AS device", "data_type AS frequency", "measured_at", "kwh", "reading_id"
     )
     held = readings.join(spans, SERIES).where("measured_at >= start AND measured_at < stop")
@@ -119,7 +121,7 @@ def gather_series(
     records = measurements(fetched)
     store_measurements(records, run.warehouse)
     run.log_each(step_lines(series))
-    run.flush()
+    run.flush("readings saved to the raw store")
     report = report_series(series, fetched, run_date).withColumn("run_id", F.lit(run.id))
     report_table(run.warehouse).upsert(report, run.id)
     return records

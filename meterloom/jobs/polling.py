@@ -76,7 +76,7 @@ def poll_outcomes(polls: DataFrame, device_points: DataFrame, answers: DataFrame
     answered = answers.select(*POLL, *OBJECT).distinct().withColumn("answered", F.lit(True))
     attempts = (
         sliced_join(entries.where("successful"), points, ["building_id"])
-        .join(answered.hint("merge"), [*POLL, *OBJECT], "left")
+        .join(answered.hint("merge"), ["round_at", "building_id", *OBJECT], "left")
         .fillna(False, ["answered"])
     )
     return entries.where("NOT successful").unionByName(attempts, allowMissingColumns=True)

@@ -11,6 +11,7 @@ from meterloom.functions.numbers import ceil_div, coordinate_text
 from meterloom.functions.records import KEY_SEPARATOR, column_texts, struct_of
 from meterloom.functions.times import parse_day, start_of
 from meterloom.operators.graph import linked, nodes
+from meterloom.operators.pruning import earliest
 from meterloom.plans.lifetimes import horizon
 from meterloom.session import materialize
 from meterloom.settings import DEFAULT_RUN_DATE, MESSAGE_SIZE
@@ -89,9 +90,10 @@ def plan_stations(stations: DataFrame, marks: DataFrame) -> DataFrame:
 
 def fetch_observations(plan: DataFrame, weather_obs: DataFrame, run_date: date) -> DataFrame:
     """The planned stations' observations from their start to the horizon, both included."""
-    until = F.lit(start_of(horizon(run_date)))
-    joined = weather_obs.join(plan.select("station_id", "start"), "station_id")
-    return joined.where(F.col("observed_at").between(F.col("start"), until)).drop("start")
+    at, start = F.col("observed_at"), F.col("start")
+    recent = weather_obs.where(at.between(earliest(plan, start), start_of(horizon(run_date))))
+    joined = recent.join(plan.select("station_id", "start"), "station_id")
+    return joined.where(at >= start).drop("start")
 
 
 def weather_messages(observations: DataFrame, namespace: str, run: Run) -> DataFrame:

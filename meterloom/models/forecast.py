@@ -27,6 +27,9 @@ HALF_LIFE_DAYS = 21
 # Older readings all weigh the same, which keeps their weights clear of underflow.
 MAX_HALVINGS = 500
 
+# A spike counts for no more than this many times what the supply's busy hours peak at.
+SPIKE_FACTOR = 3
+
 # How many of a supply's newest readings the broader estimate counts for.
 SIMILAR_DAYS_WEIGHT = 8.0
 MEAN_WEIGHT = 0.05
@@ -41,7 +44,8 @@ def weekly_sums(readings: DataFrame, start: datetime) -> DataFrame:
     """All 168 ``week_hour`` rows of each supply with enough readings before ``start``.
 
     A row has the summed ``weight`` of its readings, where the supply's newest weighs 1, their
-    weighted ``load``, and the supply's plain ``mean_kwh``.
+    weighted ``load``, and the supply's plain ``mean_kwh``. The highest reading of each hour is
+    kept apart in the same pass, so that it can be cut down if it turns out to be a spike.
     """
     at = F.col("measured_at")
     age = (start.timestamp() - F.unix_seconds(at)) / (HALF_LIFE_DAYS * DAY)
@@ -53,24 +57,31 @@ def weekly_sums(readings: DataFrame, start: datetime) -> DataFrame:
             F.count("*").alias("n"),
             F.sum("kwh").alias("kwh"),
             F.max("weight").alias("newest"),
-            F.expr("struct(sum(weight) AS weight, sum(weight * kwh) AS load) AS sums"),
+            F.struct(
+                F.sum("weight").alias("weight"),
+                F.sum(F.col("weight") * F.col("kwh")).alias("load"),
+                F.max("kwh").alias("peak"),
+                F.max_by("weight", "kwh").alias("peak_weight"),
+            ).alias("sums"),
         )
     )
     supplies = observed.groupBy("cups").agg(
         F.sum("n").alias("n"),
         (F.sum("kwh") / F.sum("n")).alias("mean_kwh"),
         F.max("newest").alias("newest"),
+        (F.percentile("sums.peak", 0.9) * SPIKE_FACTOR).alias("cap"),
         F.map_from_entries(F.collect_list(F.struct("week_hour", "sums"))).alias("week"),
     )
     every_hour = F.expr(f"transform(sequence(0, {WEEK_HOURS - 1}), hour -> week[hour])")
     return (
         supplies.where(F.col("n") >= LEAST_READINGS)
         .select("*", F.posexplode(every_hour).alias("week_hour", "sums"))
+        .withColumn("excess", F.expr("sums.peak_weight * greatest(sums.peak - nullifzero(cap), 0)"))
         .selectExpr(
             "cups",
             "week_hour",
             "coalesce(sums.weight / newest, 0) AS weight",
-            "coalesce(sums.load / newest, 0) AS load",
+            "greatest((sums.load - excess) / newest, 0) AS load",
             "mean_kwh",
         )
     )

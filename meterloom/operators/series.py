@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.times import slot_of
+from meterloom.functions.times import slot_of, slot_start
 
 # Successive values of one key are compared in blocks of 2^20 ids.
 CHANGE_BLOCK_SHIFT = 20
@@ -53,6 +53,17 @@ def slot_gaps(df: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
     )
 
 
+def time_gaps(df: DataFrame, keys: Sequence[str], at: str, step: int | Column) -> DataFrame:
+    """The holes in series that should have a row every ``step`` seconds, and the rows missing."""
+    slots = df.where(F.isnotnull(at)).select(*keys, slot_of(F.col(at), step).alias("slot"))
+    return slot_gaps(slots, keys, "slot").select(
+        *keys,
+        slot_start(F.col("first_empty"), step).alias("gap_start"),
+        slot_start(F.col("next_filled"), step).alias("gap_end"),
+        (F.col("next_filled") - F.col("first_empty")).alias("n_missing"),
+    )
+
+
 def _set_slots(bits: str) -> str:
     """SQL for the slots whose bits are set in a word, in ascending order."""
     return f"transform(filter(sequence(0, 63), i -> getbit({bits}, i) = 1), i -> word * 64 + i)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.records import map_of
 from meterloom.functions.times import DAY, HOUR, QUARTER_HOUR, slot_of, slot_start
 from meterloom.jobs.meter_gather import count_landed, dated_readings
-from meterloom.operators.series import slot_gaps
+from meterloom.operators.series import time_gaps
 from meterloom.plans.chunks import CHUNK, SERIES, merge_chunks, meter_chunk_plan, stored_chunks
 from meterloom.reports.consumption import usable_readings
 from meterloom.settings import DEFAULT_RUN_DATE
@@ -39,16 +39,9 @@ def audit_chunks(chunks: DataFrame, meter_readings: DataFrame) -> DataFrame:
 
 def series_gaps(meter_readings: DataFrame) -> DataFrame:
     """The runs of empty slots inside every series with a fixed step."""
-    series = ["provider", "meter_id", "data_type"]
+    stepped = meter_readings.where(F.col("data_type").isin(*STEPS))
     step = map_of(STEPS)[F.col("data_type")]
-    timed = meter_readings.where(F.col("data_type").isin(*STEPS) & F.isnotnull("measured_at"))
-    slots = timed.select(*series, slot_of(F.col("measured_at"), step).alias("slot"))
-    return slot_gaps(slots, series, "slot").select(
-        *series,
-        slot_start(F.col("first_empty"), step).alias("gap_start"),
-        slot_start(F.col("next_filled"), step).alias("gap_end"),
-        (F.col("next_filled") - F.col("first_empty")).alias("n_missing"),
-    )
+    return time_gaps(stepped, ["provider", "meter_id", "data_type"], "measured_at", step)
 
 
 def compare_quarters(meter_readings: DataFrame) -> DataFrame:

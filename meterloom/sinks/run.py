@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.records import row_key
+from meterloom.functions.records import row_key, struct_of
 from meterloom.operators.columns import conformed
 from meterloom.operators.ordering import Order
 from meterloom.sinks.envelopes import keyed_header, pack
@@ -59,7 +59,7 @@ class Run:
         self.source = source
         self.id = run_id or f"{source}-{uuid.uuid4().hex}"
         self._line_numbers = count()
-        self._notes: list[DataFrame] = []
+        self._notes: list[Column] = []
         self._details: list[DataFrame] = []
 
     def __enter__(self) -> Run:
@@ -68,35 +68,36 @@ class Run:
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            self.log("finish")
-            self.flush()
+            self.flush("finish")
             return
         # Lines that have yet to be computed from the data might fail as the run did.
         self._details.clear()
         try:
-            self.log(f"failed: {error!r}")
-            self.flush()
+            self.flush(f"failed: {error!r}")
         except Exception:
             logger.exception("%s: the run log could not be written", self.id)
 
-    def flush(self) -> None:
-        """Append the lines so far to the run log."""
-        lines = reduce(DataFrame.union, self._notes + self._details)
-        self.warehouse.run_log.append(lines.hint("rebalance"))
+    def flush(self, message: str) -> None:
+        """Append the lines so far, and one more, to the run log."""
+        self.log(message)
+        notes = self.warehouse.spark.range(0, 1, 1, 1).select(F.inline(F.array(*self._notes)))
+        lines = reduce(DataFrame.union, self._details, conformed(notes, LOG_SCHEMA))
+        self.warehouse.run_log.append(lines)
         self._notes, self._details = [], []
 
     def log(self, message: str, log_type: str = "gather") -> None:
         """Add a line to the run's own log."""
         logger.info("%s: %s", self.id, message)
-        line = self.warehouse.spark.range(0, 1, 1, 1).select(F.lit(message).alias("message"))
-        self._notes.append(self._stamped(line, (), log_type))
+        self._notes.append(struct_of({**self._stamp((), log_type), "message": F.lit(message)}))
 
     def log_each(self, lines: DataFrame, *subject: str, log_type: str = "gather") -> None:
         """Add a line per row, in a log of its own for each value of the ``subject`` columns.
 
         The rows have a ``message``, and may have ``device``, ``frequency`` and ``line_no``.
         """
-        self._details.append(self._stamped(lines, subject, log_type))
+        given = {name: F.col(name) for name in lines.columns}
+        stamped = lines.withColumns(self._stamp(subject, log_type) | given)
+        self._details.append(conformed(stamped, LOG_SCHEMA))
 
     def log_counts(self, rows: DataFrame, template: str, *subject: str) -> None:
         """Log how many rows each subject has; ``template`` holds ``%d`` for the number."""
@@ -142,13 +143,10 @@ class Run:
         self.log(f"records sent to {' and '.join(to.topics)}", "store")
         return sent
 
-    def _stamped(self, lines: DataFrame, subject: Sequence[str], log_type: str) -> DataFrame:
-        defaults = {
+    def _stamp(self, subject: Sequence[str], log_type: str) -> dict[str, Column]:
+        return {
             "log_id": self.log_id(*subject),
             "time": F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"),
             "log_type": F.lit(log_type),
             "line_no": F.lit(next(self._line_numbers)),
         }
-        given = lines.columns
-        missing = {name: value for name, value in defaults.items() if name not in given}
-        return conformed(lines.withColumns(missing), LOG_SCHEMA)

@@ -7,12 +7,14 @@ from datetime import timedelta
 
 import pytest
 
+from meterloom.definitions import definition
 from meterloom.jobs import meter_gather, metering, polling, weather
 from meterloom.jobs.run_logs import series_steps
 from meterloom.sinks.raw_store import RawStore
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
-from tests.support import Stop, at, land, rows_of, stop, values_of
+from meterloom.streaming.raw_consumer import consume_store_topic
+from tests.support import Stop, assert_same_rows, at, land, rows_of, sql_result, stop, values_of
 
 APRIL_2 = "S~1648857600"
 
@@ -86,6 +88,10 @@ def test_an_account_under_two_users_is_published_for_each(spark, odd_dir, wareho
     assert hourly["Ana"] == hourly["ana"] != []
     assert "accounts-repair-2022-04-10~ana~B" in values_of(warehouse.run_log.read(), "log_id")
 
+    consume_store_topic(warehouse.topics.stream(), warehouse)
+    consumed = meter_gather.describe_raw_tables(warehouse).toArrow()
+    assert_same_rows(consumed, sql_result(definition("meter_gather_run"), odd_dir))
+
 
 @pytest.fixture
 def devices(data_dir) -> str:

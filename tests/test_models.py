@@ -95,6 +95,14 @@ def test_the_forecast_week_does_not_reach_the_model(spark, data_dir):
     assert rows_of(forecast.dropna(), "hour_start", "actual_kwh") == [(start, 900.0)]
 
 
+def test_one_spike_hardly_moves_the_forecast(spark, data_dir):
+    times = [at("2022-04-03") - timedelta(hours=n) for n in range(1, 1000)]
+    rows = [("distributor", "S", "data_1h", when, 2.0) for when in times]
+    rows.append(("distributor", "S", "data_1h", times[30], 50_000.0))
+    land(data_dir, meter_readings=[(n, *row) for n, row in enumerate(rows)])
+    assert max(values_of(hourly_load_forecast(spark, data_dir), "forecast_kwh")) < 3
+
+
 def test_held_out_points_are_named_rightly(spark, sample_dir, warehouse):
     predictions = point_name_classifier(spark, sample_dir, warehouse=warehouse.root)
     hits = values_of(predictions.where("row_role = 'test'"), "predicted_name = standard_name")
