@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -10,22 +11,31 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path_class = self._hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def make(self) -> None:
+        """Create the folder if it is missing."""
+        self._system.mkdirs(self._path_class(self.path))
+
     def find(self, pattern: str) -> list[str]:
         """The full paths of all that matches a glob pattern below the folder."""
         found = self._system.globStatus(self._below(pattern)) or []
         return [status.getPath().toString() for status in found]
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a file; it is an error if it exists."""
-        stream = self._system.create(self._below(name), False)
+    def create(self, name: str, text: str = "") -> bool:
+        """Write a file unless there is one of that name, and say whether it was written."""
+        try:
+            stream = self._system.create(self._below(name), False)
+        except Py4JJavaError:
+            if self._system.exists(self._below(name)):
+                return False
+            raise
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return True
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.operators.columns import conformed, no_rows
 from meterloom.session import WRITE_SETTINGS, scoped_settings
-from meterloom.sinks.folder import Folder
-from meterloom.sources.tables import SCHEMAS, read_table
+from meterloom.sources.tables import SCHEMAS, has_table, read_table
 
 
 class Landing:
@@ -20,7 +19,7 @@ class Landing:
 
     def read(self, table: str) -> DataFrame:
         """What has landed in a table, which may be nothing yet."""
-        if Folder(self.spark, self.data_dir).find(f"{table}.parquet"):
+        if has_table(self.spark, self.data_dir, table):
             return read_table(self.spark, self.data_dir, table)
         return no_rows(self.spark, SCHEMAS[table])
 

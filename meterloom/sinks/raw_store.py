@@ -19,11 +19,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.folder import Folder
 from meterloom.functions.records import map_of, text_map
 from meterloom.operators.cells import current_cells
 from meterloom.operators.columns import no_rows
 from meterloom.session import scoped_settings
-from meterloom.sinks.folder import Folder
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.tables import Table
 
@@ -127,10 +127,14 @@ class RawStore:
     def compact(self) -> None:
         """Rewrite the loads in key ranges, so that a scan of some keys opens few files.
 
-        Overwritten cells stay, for reads of the past.
+        A write that was loaded again and again, as the daily gather does with its current chunk,
+        is kept once. Overwritten cells stay, for reads of the past.
         """
         for layout in self._layouts():
-            ranges = layout.read().repartitionByRange("raw_table", "row_key", "write_seq")
+            writes = layout.read()
+            copies = writes.groupBy(*writes.drop("written_at").columns)
+            once = copies.agg(F.min("written_at").alias("written_at")).select(*writes.columns)
+            ranges = once.repartitionByRange("raw_table", "row_key", "write_seq")
             layout.replace(ranges.sortWithinPartitions("raw_table", "row_key"))
 
     def _append(self, writes: DataFrame) -> DataFrame:

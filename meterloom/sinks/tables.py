@@ -3,7 +3,7 @@
 Every write is a *load*: a new folder ``load_no=N`` that counts once a marker file is put into it.
 Readers therefore never see half a write, a DataFrame keeps reading the loads it was made from, and
 nothing is ever deleted. A load may carry an id, and an id is written only once, which is what makes
-a repeated step harmless. A table takes one writer at a time.
+a repeated step harmless. Several jobs may append at once, but not while one compacts.
 """
 
 from __future__ import annotations
@@ -13,16 +13,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterloom.folder import Folder
 from meterloom.operators.columns import conformed, no_rows
 from meterloom.operators.dedupe import latest
 from meterloom.session import WRITE_SETTINGS, scoped_settings
-from meterloom.sinks.folder import Folder
 
 LOAD_NO = "load_no"
+SCHEMA_FILE = "_schema.json"
 
 # A keyed table is rewritten as one load when it has more than this many to merge.
 MAX_LOADS = 64
@@ -78,11 +79,7 @@ class Table:
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load with this id has finished."""
-        return any(load.load_id == load_id for load in self._loads())
-
-    def next_load_no(self) -> int:
-        """The number that the next load will get; those of stopped loads are not used again."""
-        return max(map(_number_of, self._folder.find(f"{LOAD_NO}=*")), default=0) + 1
+        return self._find(load_id) is not None
 
     def append(self, df: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
@@ -105,8 +102,8 @@ class Table:
         self.replace(self.read())
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table now. The data files of all others may be expired."""
-        return [f"{self.path}/{load.folder}" for load in self._live_loads()]
+        """The folders that make up the table now; older ones may be expired."""
+        return [self._path_of(load) for load in self._live_loads()]
 
     def _loads(self) -> list[Load]:
         return sorted(map(Load.of_marker, self._folder.find(f"{LOAD_NO}=*/_done.*")))
@@ -119,28 +116,39 @@ class Table:
         return [load for load in loads if load.number >= base]
 
     def _load(self, df: DataFrame, replaces: bool, load_id: str | None) -> DataFrame:
-        done = [load for load in self._loads() if load.load_id == load_id] if load_id else []
-        if not done:
-            done = [Load(self.next_load_no(), replaces, load_id or "")]
-            self._write_files(df, f"{self.path}/{done[0].folder}")
-            self._folder.write_text(f"{done[0].folder}/_schema.json", df.schema.json())
-            self._folder.write_text(done[0].marker, "")
-        return self._scan(done).drop(LOAD_NO)
+        load = self._find(load_id) if load_id else None
+        if load is None:
+            load = Load(self._claim_number(df.schema), replaces, load_id or "")
+            with scoped_settings(df.sparkSession, WRITE_SETTINGS):
+                self._write_files(df, load)
+            self._folder.create(load.marker)
+        return self._scan([load]).drop(LOAD_NO)
+
+    def _find(self, load_id: str) -> Load | None:
+        return next((load for load in self._loads() if load.load_id == load_id), None)
+
+    def _claim_number(self, schema: StructType) -> int:
+        """A number that no other load has, finished or not: the first to write a schema owns it."""
+        number = max(map(_number_of, self._folder.find(f"{LOAD_NO}=*")), default=0) + 1
+        while not self._folder.create(f"{LOAD_NO}={number}/{SCHEMA_FILE}", schema.json()):
+            number += 1
+        return number
+
+    def _path_of(self, load: Load) -> str:
+        return f"{self.path}/{load.folder}"
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of some loads with their ``load_no``, under the schema of the last."""
-        stored = self._folder.read_text(f"{loads[-1].folder}/_schema.json")
-        schema = StructType.fromJson(json.loads(stored))
-        rows = self._read_files(schema, [f"{self.path}/{load.folder}" for load in loads])
-        return rows.select(*schema.names, LOAD_NO)
+        schema = json.loads(self._folder.read_text(f"{loads[-1].folder}/{SCHEMA_FILE}"))
+        fields = StructType.fromJson(schema).add(LOAD_NO, "long")
+        reader = self.spark.read.schema(fields).option("basePath", self.path)
+        return self._read_files(reader, list(map(self._path_of, loads))).select(*fields.names)
 
-    def _write_files(self, df: DataFrame, path: str) -> None:
-        with scoped_settings(df.sparkSession, WRITE_SETTINGS):
-            df.write.parquet(path, partitionBy=self.partition_by, compression=self.compression)
+    def _write_files(self, df: DataFrame, load: Load) -> None:
+        df.write.parquet(self._path_of(load), "append", self.partition_by, self.compression)
 
-    def _read_files(self, schema: StructType, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add(LOAD_NO, "long"))
-        return reader.option("basePath", self.path).parquet(*paths)
+    def _read_files(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.parquet(*paths)
 
 
 class KeyedTable(Table):
@@ -211,9 +219,9 @@ class WorkList(Table):
         "ignoreTrailingWhiteSpace": False,
     }
 
-    def _write_files(self, df: DataFrame, path: str) -> None:
-        df.write.options(**self.OPTIONS).csv(path, escapeQuotes=False, emptyValue="")
+    def _write_files(self, df: DataFrame, load: Load) -> None:
+        writer = df.write.options(escapeQuotes=False, emptyValue="", **self.OPTIONS)
+        writer.csv(self._path_of(load), "append")
 
-    def _read_files(self, schema: StructType, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add(LOAD_NO, "long"))
-        return reader.options(basePath=self.path, multiLine=True, **self.OPTIONS).csv(paths)
+    def _read_files(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.options(multiLine=True, **self.OPTIONS).csv(paths)

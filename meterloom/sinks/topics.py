@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.sinks.tables import LOAD_NO, Table
+from meterloom.folder import Folder
+from meterloom.sinks.tables import LOAD_NO, Load, Table
 from meterloom.sources.tables import SCHEMAS
 
 STORE = "store"
@@ -23,11 +24,19 @@ def fan_out(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     return messages.withColumn("topic", F.explode(F.lit(list(topics))))
 
 
+class _MessageTable(Table):
+    """A table in which the offsets of a load lie above those of all loads before it."""
+
+    def _write_files(self, df: DataFrame, load: Load) -> None:
+        offset_no = F.col("offset_no") + (load.number << ROW_BITS)
+        super()._write_files(df.withColumn("offset_no", offset_no), load)
+
+
 class Topics:
     """The topics of a warehouse."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, partition_by=["topic"], compression="zstd")
+        self._table = _MessageTable(spark, path, partition_by=["topic"], compression="zstd")
 
     def exists(self) -> bool:
         """Whether anything has been sent."""
@@ -38,9 +47,8 @@ class Topics:
 
         Sorting by ``sent_at``, ``partition_no`` and ``offset_no`` gives back the rows' order.
         """
-        row_no = F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
         addressed = messages.select(
-            (row_no + (self._table.next_load_no() << ROW_BITS)).alias("offset_no"),
+            F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1).alias("offset_no"),
             "topic",
             F.spark_partition_id().alias("partition_no"),
             F.current_timestamp().alias("sent_at"),
@@ -53,6 +61,11 @@ class Topics:
         return self._table.read_or_empty(SCHEMAS["topic_messages"])
 
     def stream(self) -> DataFrame:
-        """The messages as a stream, each at least once, for the consumers to read."""
-        reader = self._table.spark.readStream.schema(f"{SCHEMAS['topic_messages']}, {LOAD_NO} long")
-        return reader.parquet(self._table.path).drop(LOAD_NO)
+        """The messages as a stream for the consumers.
+
+        Those of a send that stopped just before it finished come as well, and so twice.
+        """
+        spark, path = self._table.spark, self._table.path
+        Folder(spark, path).make()
+        reader = spark.readStream.schema(f"{SCHEMAS['topic_messages']}, {LOAD_NO} long")
+        return reader.parquet(path).drop(LOAD_NO)

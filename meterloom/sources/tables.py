@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.folder import Folder
+from meterloom.operators.columns import no_rows
+
 SCHEMAS = {
     # The rows of uploaded spreadsheets, with their cells by position.
     "sheet_rows": """
@@ -60,8 +63,15 @@ SCHEMAS = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether anything has landed under that name."""
+    return bool(Folder(spark, str(data_dir)).find(f"{name}.parquet"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table under its declared schema."""
+    """A landed table under its declared schema. Only the saved state may be absent."""
+    if name == "gather_state" and not has_table(spark, data_dir, name):
+        return no_rows(spark, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

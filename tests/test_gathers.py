@@ -26,7 +26,6 @@ def meters(data_dir) -> str:
     return land(
         data_dir,
         supplies=[(1, "A", "S", None, None, "2022/04/01"), (2, "A", "bad", None, None, "")],
-        gather_state=[],
         meter_readings=[(n, "distributor", "S", "data_1h", at(t), kwh) for n, t, kwh in readings],
     )
 

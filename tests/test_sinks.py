@@ -10,14 +10,17 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from meterloom.folder import Folder
+from meterloom.jobs.raw_tables import compact_raw_store, raw_store_upsert
 from meterloom.jobs.run_logs import run_documents
+from meterloom.operators.cells import scan
 from meterloom.session import materialize, scratch_scope, shared_dir
 from meterloom.sinks import kafka, tables
 from meterloom.sinks.envelopes import pack
-from meterloom.sinks.folder import Folder
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.run import Run
-from tests.support import Stop, frame, rows_of, stop
+from meterloom.sources.tables import read_table
+from tests.support import Stop, at, frame, rows_of, stop, values_of
 
 PAIRS = "key string, value int"
 
@@ -26,12 +29,22 @@ def test_a_stopped_write_is_never_seen(spark, warehouse, monkeypatch):
     table = warehouse.table("t")
     table.append(frame(spark, PAIRS, [("a", 1)]))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Folder, "write_text", stop)
+        patch.setattr(tables.Load, "marker", property(stop))
         table.replace(frame(spark, PAIRS, [("lost", 0)]), "second")
     table.append(frame(spark, PAIRS, [("b", 2)]), "second")
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_two_writers_never_share_a_load(spark, warehouse, monkeypatch):
+    table = warehouse.table("t")
+    table.append(frame(spark, PAIRS, [("a", 1)]))
+    with monkeypatch.context() as patch:
+        # The second writer listed the folder before the first had begun.
+        patch.setattr(Folder, "find", lambda *_: [])
+        assert rows_of(table.append(frame(spark, PAIRS, [("b", 2)]))) == [("b", 2)]
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+
+
 def test_a_load_id_is_written_once(spark, warehouse):
     table = warehouse.table("t")
     table.append(frame(spark, PAIRS, [("a", 1)]), "run: 1/é.x")
@@ -83,6 +96,7 @@ def test_raw_cells_merge_in_the_order_of_the_data_not_of_the_loads(spark, wareho
     load(("c", "k", 1, "old", "kept"))
     warehouse.raw.compact()
     assert rows_of(warehouse.raw.cells()) == first
+    assert warehouse.raw.writes().count() == 3
 
     columns = {"a": "info:a", "b": "info:b", "id": "info:id"}
     one_table = warehouse.raw.records(columns, "source", "c", "ana")
@@ -90,6 +104,17 @@ def test_raw_cells_merge_in_the_order_of_the_data_not_of_the_loads(spark, wareho
     assert rows_of(warehouse.raw.cells("source", "c2"), "row_key", "cell_value") == [("", "")]
 
 
+def test_a_compacted_history_still_shows_the_past(spark, odd_dir, warehouse):
+    for _ in range(2):
+        raw_store_upsert(spark, odd_dir, warehouse=warehouse.root)
+    landed = read_table(spark, odd_dir, "raw_cells")
+    sizes = values_of(compact_raw_store(spark, warehouse=warehouse.root), "count")
+    assert sum(sizes) == landed.count()
+    stored, given = (scan(h, before=at("2022-01-01")) for h in (warehouse.raw.history(), landed))
+    cell = landed.drop("write_seq").columns
+    assert rows_of(stored, *cell) == rows_of(given, *cell)
+
+
 def test_messages_hold_all_records_in_order(spark):
     sizes = {"one": 1, "full": 1000, "over": 1001, "many": 2500}
     rows = [(send, n * 97) for send, size in sizes.items() for n in range(size)]
