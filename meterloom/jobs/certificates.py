@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.records import row_key
 from meterloom.operators.dedupe import latest
 from meterloom.operators.ordering import with_position
-from meterloom.session import materialize
+from meterloom.session import BULKY_ROWS, materialize
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.bodies import files_of_kind, utf8_text
 from meterloom.sources.documents import with_document
@@ -94,7 +94,7 @@ def snapshot_cells(records: DataFrame) -> DataFrame:
 
 def landed_snapshots(landed_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The versions that the landed batches make and their cells, without storing them."""
-    pages = materialize(read_pages(landed_files), "certificate-pages")
+    pages = materialize(read_pages(landed_files), "certificate-pages", BULKY_ROWS)
     versions = materialize(number_versions(batch_stops(pages)), "certificate-versions")
     return versions, snapshot_cells(page_records(pages, versions))
 
@@ -155,7 +155,7 @@ class Snapshots:
         stored = self._versions.read() if self._versions.exists() else None
         if stored is not None:
             landed_files = landed_files.join(stored, BATCH, "left_anti")
-        pages = materialize(read_pages(landed_files), "certificate-pages")
+        pages = materialize(read_pages(landed_files), "certificate-pages", BULKY_ROWS)
         versions = materialize(number_versions(batch_stops(pages), stored), "certificate-versions")
         records = page_records(pages, versions)
         import_id = F.lit(uuid.uuid4().hex)

@@ -22,7 +22,7 @@ from meterloom.jobs.gateways import agent_documents, pollable_agents
 from meterloom.jobs.organizations import importing_accounts, resolve_sources
 from meterloom.plans import chunks, windows
 from meterloom.plans.lifetimes import current_listings, horizon, with_lifetime
-from meterloom.session import materialize
+from meterloom.session import BULKY_ROWS, materialize
 from meterloom.settings import DEFAULT_RUN_DATE
 from meterloom.sinks.landing import Landing
 from meterloom.sinks.warehouse import Warehouse
@@ -49,7 +49,9 @@ class Fetch:
         self._inputs = inputs
         self._warehouse = warehouse
         self._run_date = run_date
-        self._responses = warehouse.grouped(f"fetch/{run_date}/responses", ["request_id"])
+        self._responses = warehouse.grouped(
+            f"fetch/{run_date}/responses", ["request_id"], options=BULKY_ROWS
+        )
         self._landed = warehouse.table(f"fetch/{run_date}/landed")
 
     def plan(self, policy: str) -> DataFrame:
@@ -82,7 +84,7 @@ class Fetch:
             requests = requests.join(self._answered(), "request_id", "left_anti")
         pending = materialize(requests, "requests")
         asked = pending.select("request_id", "resource", "params")
-        responses = materialize(fetcher.fetch(pending), "responses")
+        responses = materialize(fetcher.fetch(pending), "responses", BULKY_ROWS)
         checked = _checked(responses).join(asked, "request_id")
         self._responses.upsert(checked.withColumn("landed_at", F.current_timestamp()))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.records import row_key
 from meterloom.operators.columns import with_computed
-from meterloom.session import materialize
+from meterloom.session import BULKY_ROWS, materialize
 from meterloom.settings import DEFAULT_NAMESPACE, DEFAULT_USER, MESSAGE_SIZE
 from meterloom.sinks.envelopes import keyed_header, pack, payload
 from meterloom.sinks.layout import Layout
@@ -113,7 +113,7 @@ def envelope_resplit(
         raise ValueError(f"a message must hold at least one record, got {size}")
     target = Warehouse(spark, warehouse)
     messages = read_table(spark, data_dir, "topic_messages")
-    split = materialize(split_messages(messages, size), "pieces")
+    split = materialize(split_messages(messages, size), "pieces", BULKY_ROWS)
     reason = F.lit("not a complete JSON object with an array data").alias("reason")
     unreadable = split.where("piece_no IS NULL").select(*MESSAGE, "payload", reason)
     target.rejects("forwarded_messages", MESSAGE).upsert(unreadable)

@@ -29,26 +29,27 @@ CELLS = {
 }
 
 
-def store_values(answers: DataFrame, warehouse: Warehouse, user: str | None = None) -> DataFrame:
-    """Upsert polled values under the key ``building~point~time``, and return them as stored.
-
-    They go to the raw table of ``user``, or else of each row's ``user_id``. Readings carry no
-    order, so where those of one key disagree each cell keeps its greatest text.
-    """
+def with_value_key(answers: DataFrame) -> DataFrame:
+    """Add the ``row_key`` of each polled value, which is ``building~point~time``."""
     key = row_key(F.col("building_id"), F.col("point_name"), six_decimals(F.col("epoch_s")))
+    return answers.withColumn("row_key", key)
+
+
+def merge_values(keyed: DataFrame) -> DataFrame:
+    """One row per key. Readings carry no order, so each cell keeps its greatest text."""
     names = [name for columns in CELLS.values() for name in columns.values()]
-    owner = ["user_id"] if user is None else []
-    records = (
-        answers.groupBy(key.alias("row_key"), *owner)
-        .agg(*(F.max(F.col(name).cast("string")).alias(name) for name in names))
-        .withColumn("collection", F.lit(COLLECTION))
-    )
+    return keyed.groupBy("row_key").agg(*(F.max(F.col(n).cast("string")).alias(n) for n in names))
+
+
+def store_values(keyed: DataFrame, warehouse: Warehouse, user: str | None = None) -> DataFrame:
+    """Upsert values into the raw table of ``user``, or of each row's; return them as stored."""
     families = {
-        family: struct_of({qualifier: F.col(name) for qualifier, name in columns.items()})
+        family: struct_of({cell: F.col(name).cast("string") for cell, name in columns.items()})
         for family, columns in CELLS.items()
     }
     layout = Layout(keys={"row_key": F.col("row_key")}, families=families)
-    return warehouse.raw.upsert(records, SOURCE, layout, user)
+    rows = keyed.withColumn("collection", F.lit(COLLECTION))
+    return warehouse.raw.upsert(rows, SOURCE, layout, user)
 
 
 def pollable_buildings(agents: DataFrame, device_points: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def building_poll_run(
     answers = readings.where(F.isnotnull("raw_value") & (F.col("round_at") >= since))
     owned = points.join(buildings, "building_id").select("building_id", *OBJECT, "user_id")
     owned = materialize(owned.distinct(), "owned-points")
-    store_values(answers.join(owned, ["building_id", *OBJECT]), target)
+    store_values(with_value_key(answers.distinct().join(owned, ["building_id", *OBJECT])), target)
     log.append(poll_outcomes(polls, points, answers))
     return summarize_polls(log.read())
 
@@ -146,4 +147,5 @@ def point_readings_store(
         for family, columns in CELLS.items()
         for qualifier in columns
     )
-    return store_values(answers, Warehouse(spark, warehouse), user).select("row_key", *cells)
+    stored = store_values(merge_values(with_value_key(answers)), Warehouse(spark, warehouse), user)
+    return stored.select("row_key", *cells)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.session import materialize
+from meterloom.folder import Folder
+from meterloom.session import BULKY_ROWS, materialize
 from meterloom.sinks.landing import Landing
 from meterloom.sources.bodies import utf8_text_without_mark
 from meterloom.sources.delimited import QUOTED, field_value, split_fields
@@ -14,9 +15,13 @@ from meterloom.sources.delimited import QUOTED, field_value, split_fields
 SHEET_ROW = rf'(?!\z)((?:[^"\r\n]++|"{QUOTED}"?)*+)\r?\n?'
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under a path or glob pattern, with ``file_path``, ``landed_at`` and ``body``."""
-    files = spark.read.format("binaryFile").load(path)
+    folder, _, pattern = path.rstrip("/").rpartition("/")
+    found = Folder(spark, folder or ".").find(pattern)
+    if not found:
+        raise ValueError(f"there is no file at {path}")
+    files = spark.read.format("binaryFile").load(found)
     return files.selectExpr("path AS file_path", "modificationTime AS landed_at", "content AS body")
 
 
@@ -42,12 +47,12 @@ def land_files(
     """Land point lists, engineering files, exports or saved responses that have not landed yet."""
     landing = Landing(spark, data_dir)
     known = landing.read("landed_files")
-    new = read_files(spark, path).join(known, ["file_path", "landed_at"], "left_anti")
+    new = _read_files(spark, path).join(known, ["file_path", "landed_at"], "left_anti")
     building = {"building_id": building_id, "building_name": building_name}
     given = {"kind": kind, "user_id": user, **building}
     described = new.withColumns({name: F.lit(text).cast("string") for name, text in given.items()})
     in_order = described.orderBy("landed_at", "file_path")
-    files = materialize(landing.with_ids(in_order, "landed_files", "file_id"), "uploads")
+    files = materialize(landing.with_ids(in_order, "landed_files", "file_id"), "files", BULKY_ROWS)
     landing.append(files, "landed_files")
     return files.drop("body")
 
@@ -57,7 +62,7 @@ def land_sheets(
 ) -> DataFrame:
     """Land inventory or measures sheets, saved as UTF-8 CSV, as new uploads."""
     landing = Landing(spark, data_dir)
-    in_order = read_files(spark, path).orderBy("landed_at", "file_path")
+    in_order = _read_files(spark, path).orderBy("landed_at", "file_path")
     files = landing.with_ids(in_order, "sheet_rows", "file_id")
     described = files.withColumns({"kind": F.lit(kind), "user_id": F.lit(user)})
     rows = materialize(split_sheets(described, separator), "uploads")

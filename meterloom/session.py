@@ -30,10 +30,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Loading ICU's case tables takes every executor seconds; the JVM's own are enough here.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet options for rows that are whole messages or files. A reader holds thousands of rows of a
+# row group at once, so with such rows the groups must be short.
+BULKY_ROWS = {"parquet.block.row.count.limit": "128"}
+
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
@@ -92,7 +98,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
     Unlike a checkpoint, the table can be read by column and tells the optimizer its true size,
@@ -100,7 +106,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     with scoped_settings(df.sparkSession, WRITE_SETTINGS):
-        df.write.parquet(path)
+        df.write.options(**options or {}).parquet(path)
     _scratch_tables.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.operators.columns import conformed, no_rows
-from meterloom.session import WRITE_SETTINGS, scoped_settings
+from meterloom.session import BULKY_ROWS, WRITE_SETTINGS, scoped_settings
 from meterloom.sources.tables import SCHEMAS, has_table, read_table
 
 
@@ -30,6 +30,7 @@ class Landing:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Land rows under the table's schema; columns that they lack are null."""
+        options = BULKY_ROWS if table == "landed_files" else {}
         with scoped_settings(self.spark, WRITE_SETTINGS):
-            writer = conformed(rows, SCHEMAS[table]).write.mode("append")
+            writer = conformed(rows, SCHEMAS[table]).write.mode("append").options(**options)
             writer.parquet(f"{self.data_dir}/{table}.parquet")

@@ -9,7 +9,7 @@ a repeated step harmless. Several jobs may append at once, but not while one com
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -44,12 +44,12 @@ class Load:
     @property
     def marker(self) -> str:
         kind = "replace" if self.replaces else "append"
-        return f"{self.folder}/_done.{kind}.{quote(self.load_id, safe='')}"
+        return f"{self.folder}/_done.{quote(self.load_id, safe='')}.{kind}"
 
     @classmethod
     def of_marker(cls, path: str) -> Load:
         folder, name = path.split("/")[-2:]
-        _, kind, load_id = name.split(".", 2)
+        load_id, _, kind = name.removeprefix("_done.").rpartition(".")
         return cls(_number_of(folder), kind == "replace", unquote(load_id))
 
 
@@ -65,12 +65,12 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str] = (),
-        compression: str | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
-        self.compression = compression
+        self.options = dict(options or {})
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -145,7 +145,7 @@ class Table:
         return self._read_files(reader, list(map(self._path_of, loads))).select(*fields.names)
 
     def _write_files(self, df: DataFrame, load: Load) -> None:
-        df.write.parquet(self._path_of(load), "append", self.partition_by, self.compression)
+        df.write.options(**self.options).parquet(self._path_of(load), "append", self.partition_by)
 
     def _read_files(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         return reader.parquet(*paths)
@@ -165,8 +165,9 @@ class KeyedTable(Table):
         key: Sequence[str],
         partition_by: Sequence[str] = (),
         version: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, options)
         self.key = list(key)
         self.version = list(version)
 
@@ -212,7 +213,7 @@ class GroupedTable(KeyedTable):
 class WorkList(Table):
     """A table kept as header-less TSV, for tools that hand out work line by line."""
 
-    OPTIONS = {
+    TSV = {
         "sep": "\t",
         "escape": '"',
         "ignoreLeadingWhiteSpace": False,
@@ -220,8 +221,8 @@ class WorkList(Table):
     }
 
     def _write_files(self, df: DataFrame, load: Load) -> None:
-        writer = df.write.options(escapeQuotes=False, emptyValue="", **self.OPTIONS)
+        writer = df.write.options(escapeQuotes=False, emptyValue="", **self.TSV)
         writer.csv(self._path_of(load), "append")
 
     def _read_files(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        return reader.options(multiLine=True, **self.OPTIONS).csv(paths)
+        return reader.options(multiLine=True, **self.TSV).csv(paths)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.folder import Folder
+from meterloom.session import BULKY_ROWS, scoped_settings
 from meterloom.sinks.tables import LOAD_NO, Load, Table
 from meterloom.sources.tables import SCHEMAS
 
@@ -18,6 +19,14 @@ BOTH_TOPICS = (STORE, HARMONIZE)
 # The low bits of monotonically_increasing_id count the rows of a partition.
 ROW_BITS = 33
 
+# JSON is many times the size of the rows it is made of, so nothing should sort it.
+SEND_SETTINGS = {
+    # Gather each message from sorted rows, not in a hash table that spills finished messages.
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    # Keep a file open for each topic instead of sorting by topic.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def fan_out(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Address a copy of every message to each of the topics."""
@@ -36,7 +45,7 @@ class Topics:
     """The topics of a warehouse."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = _MessageTable(spark, path, partition_by=["topic"], compression="zstd")
+        self._table = _MessageTable(spark, path, ["topic"], {"compression": "zstd", **BULKY_ROWS})
 
     def exists(self) -> bool:
         """Whether anything has been sent."""
@@ -54,7 +63,8 @@ class Topics:
             F.current_timestamp().alias("sent_at"),
             "payload",
         )
-        return self._table.append(addressed, load_id)
+        with scoped_settings(messages.sparkSession, SEND_SETTINGS):
+            return self._table.append(addressed, load_id)
 
     def read(self) -> DataFrame:
         """All published messages."""

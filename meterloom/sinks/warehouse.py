@@ -46,13 +46,13 @@ class Warehouse:
         """A table to append to or replace."""
         return Table(self.spark, self.path(name), partition_by)
 
-    def keyed(self, name: str, key: Sequence[str], **options: Sequence[str]) -> KeyedTable:
+    def keyed(self, name: str, key: Sequence[str], **details) -> KeyedTable:
         """A table with one row per key."""
-        return KeyedTable(self.spark, self.path(name), key, **options)
+        return KeyedTable(self.spark, self.path(name), key, **details)
 
-    def grouped(self, name: str, key: Sequence[str]) -> GroupedTable:
+    def grouped(self, name: str, key: Sequence[str], **details) -> GroupedTable:
         """A table in which all rows of a key are replaced together."""
-        return GroupedTable(self.spark, self.path(name), key)
+        return GroupedTable(self.spark, self.path(name), key, **details)
 
     def work_list(self, name: str) -> WorkList:
         """A TSV work list."""

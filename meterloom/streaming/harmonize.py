@@ -19,14 +19,14 @@ from meterloom.functions.text import null_if_empty
 from meterloom.functions.times import parse_epoch, parse_utc_timestamp
 from meterloom.operators.cells import current_fields
 from meterloom.operators.dedupe import latest
-from meterloom.session import materialize
+from meterloom.session import BULKY_ROWS, materialize
 from meterloom.settings import DEFAULT_USER
 from meterloom.sinks.topics import HARMONIZE
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.envelopes import MESSAGE, message_records, open_envelopes
 from meterloom.sources.tables import read_table
 from meterloom.streaming.data_model import MEANINGS
-from meterloom.streaming.runner import drain, message_stream
+from meterloom.streaming.runner import drain, log_consumed, message_stream
 
 ENTITY = ["user_id", "entity_type", "entity_id"]
 STATEMENT = [*ENTITY, "attribute", "observed_at", "source", "collection"]
@@ -107,9 +107,10 @@ class BuildingModel:
         self._warehouse = warehouse
         self._table = warehouse.keyed("building_model", STATEMENT, version=["write_seq"])
 
-    def add_messages(self, messages: DataFrame) -> None:
+    def add_messages(self, messages: DataFrame, load_id: str) -> None:
         """Harmonize the records of some messages, and count per message those that cannot be."""
-        envelopes = materialize(open_envelopes(messages).drop("payload"), "messages")
+        once = messages.dropDuplicates(list(MESSAGE))
+        envelopes = materialize(open_envelopes(once).drop("payload"), "messages", BULKY_ROWS)
         records = sent_records(envelopes)
         self._table.upsert(
             statements(records.select("*", F.explode("fields").alias("field_name", "field_value")))
@@ -118,6 +119,7 @@ class BuildingModel:
         rejected = records.where("reason IS NOT NULL").select(*MESSAGE, "reason").union(unreadable)
         rejects = self._warehouse.rejects("harmonize_messages", rejected.columns)
         rejects.upsert(rejected.groupBy(*rejected.columns).count())
+        log_consumed(envelopes, self._warehouse, "harmonize", load_id)
 
     def replay(self, history: DataFrame, source: Column) -> None:
         """Harmonize the current cells of raw tables, as after a change to the model."""
@@ -129,12 +131,8 @@ class BuildingModel:
 
     def consume(self, messages: DataFrame) -> None:
         """Harmonize all that has arrived on a stream of topic messages since the last call."""
-        drain(
-            messages.where(F.col("topic") == HARMONIZE),
-            self._warehouse,
-            "harmonize_consumer",
-            lambda batch, _: self.add_messages(batch.dropDuplicates(list(MESSAGE))),
-        )
+        on_topic = messages.where(F.col("topic") == HARMONIZE)
+        drain(on_topic, self._warehouse, "harmonize_consumer", self.add_messages)
 
     def read(self) -> DataFrame:
         """The statements that stand."""

@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.records import join_key
-from meterloom.session import materialize
+from meterloom.session import BULKY_ROWS, materialize
 from meterloom.sinks.topics import STORE
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.envelopes import MESSAGE, message_records, open_envelopes
-from meterloom.streaming.runner import drain, message_stream
+from meterloom.streaming.runner import drain, log_consumed, message_stream
 
 
-def store_messages(messages: DataFrame, warehouse: Warehouse) -> None:
+def store_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
     """Upsert the messages' records under the keys that their envelopes name; set the rest aside."""
     reason = (
         F.when(F.col("data").isNull(), "not a complete JSON object with an array data")
         .when(F.concat("source", "collection_type", "user").isNull(), "names no table")
         .when(F.coalesce(F.array_size("row_keys"), F.lit(0)) == 0, "names no row keys")
     )
-    checked = open_envelopes(messages).withColumn("reason", reason)
+    checked = open_envelopes(messages.dropDuplicates(list(MESSAGE))).withColumn("reason", reason)
     kept_payload = F.when(F.isnotnull("reason"), F.col("payload"))
-    checked = materialize(checked.withColumn("payload", kept_payload), "messages")
+    checked = materialize(checked.withColumn("payload", kept_payload), "messages", BULKY_ROWS)
     rejected = checked.where("reason IS NOT NULL").select(*MESSAGE, "payload", "reason")
     warehouse.rejects("store_messages", MESSAGE).upsert(rejected)
 
     record, keys = F.col("record"), F.col("row_keys")
-    records = message_records(checked.where("reason IS NULL")).withColumn(
+    accepted = checked.where("reason IS NULL")
+    records = message_records(accepted).withColumn(
         "row_key", join_key(F.transform(keys, lambda name: F.try_element_at(record, name)))
     )
     fields = F.map_filter(
@@ -35,17 +38,13 @@ def store_messages(messages: DataFrame, warehouse: Warehouse) -> None:
     )
     cells = F.struct(fields.alias("info"))
     warehouse.raw.put(records, cells, F.col("write_seq"), F.col("sent_at"))
+    log_consumed(accepted, warehouse, "store", load_id)
 
 
 def consume_store_topic(messages: DataFrame, warehouse: Warehouse) -> None:
     """Store all that has arrived on a stream of topic messages since the last call."""
     on_topic = messages.where(F.col("topic") == STORE)
-    drain(
-        on_topic,
-        warehouse,
-        "raw_consumer",
-        lambda batch, _: store_messages(batch.dropDuplicates(list(MESSAGE)), warehouse),
-    )
+    drain(on_topic, warehouse, "raw_consumer", partial(store_messages, warehouse))
 
 
 def stream_raw_consumer(

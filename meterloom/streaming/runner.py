@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterloom.functions.times import utc_text
+from meterloom.operators.columns import conformed
 from meterloom.session import scratch_scope
+from meterloom.sinks.run import LOG_SCHEMA
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import stream_table
 
@@ -45,3 +49,14 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def log_consumed(envelopes: DataFrame, warehouse: Warehouse, log_type: str, load_id: str) -> None:
+    """Add a line for each opened envelope to the log of the run that sent it."""
+    lines = envelopes.where("logger.log_id IS NOT NULL").select(
+        "logger.log_id",
+        utc_text(F.date_trunc("second", F.current_timestamp())).alias("time"),
+        F.lit(log_type).alias("log_type"),
+        F.concat_ws(" ", F.lit("consumed"), "collection_type", "message_part").alias("message"),
+    )
+    warehouse.run_log.append(conformed(lines, LOG_SCHEMA), load_id)

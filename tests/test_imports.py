@@ -49,6 +49,8 @@ def test_both_routes_end_in_the_same_raw_tables(spark, odd_dir, warehouse, job):
 
     consume_store_topic(by_topics.topics.stream(), by_topics)
     assert rows_of(by_topics.raw.cells(), *CELL) == rows_of(warehouse.raw.cells(), *CELL) != []
+    consumed = run_logs.run_documents(by_topics.run_log.read()).where("log_id LIKE '%~%'")
+    assert set(rows_of(consumed, "size(gather_log)", "size(store_log)")) == {(1, 1)}
 
 
 @pytest.mark.parametrize("job", [inventory_import, platform.platform_inventory_republish])

@@ -27,15 +27,7 @@ def test_an_exact_line_is_recovered_and_flat_or_short_series_are_not_fitted(spar
 
 
 def _profiles(folder: str) -> dict[str, np.ndarray]:
-    means = sql_result(
-        f"""
-        SELECT cups, hour(timezone('Europe/Madrid', measured_at)) AS clock, avg(kwh) AS mean
-        FROM ({definition("usable_readings")})
-        WHERE data_type = 'data_1h'
-        GROUP BY ALL
-        ORDER BY ALL""",
-        folder,
-    )
+    means = sql_result(definition("hourly_means"), folder)
     hours = defaultdict(list)
     for row in means.to_pylist():
         hours[row["cups"]].append(row["mean"])

@@ -40,20 +40,7 @@ def test_reports_refuse_bad_periods(spark, odd_dir, report, first_day):
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_active_points_are_close_to_the_exact_counts(spark, request, data):
     folder = request.getfixturevalue(data)
-    exact = sql_result(
-        """
-        SELECT CASE grouping(hour, day) WHEN 0 THEN 'hour' WHEN 2 THEN 'day' ELSE 'all' END,
-            coalesce(hour, min(first_day)), count(*), count(DISTINCT (building_id, point_name))
-        FROM (
-            SELECT *, epoch(round_at)::BIGINT // 3600 * 3600 AS hour, hour // 86400 * 86400 AS day,
-                day AS first_day
-            FROM point_readings
-            WHERE point_name IS NOT NULL AND raw_value IS NOT NULL
-        )
-        GROUP BY ROLLUP (day, hour)
-        ORDER BY 1, 2""",
-        folder,
-    )
+    exact = sql_result(definition("exact_active_points"), folder)
     estimated = data_quality.approx_active_points(spark, folder)
     rows = rows_of(estimated, "grain", "unix_seconds(period_start)", "n_rows", "approx_points")
     for (*period, estimate), wanted in zip(rows, exact.to_pylist(), strict=True):
@@ -76,15 +63,7 @@ def test_many_active_points_are_estimated_within_five_percent(spark):
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_load_quantiles_are_values_close_to_their_rank(spark, request, data):
     folder = request.getfixturevalue(data)
-    exact = sql_result(
-        f"""
-        SELECT account, list(kwh ORDER BY kwh) AS loads
-        FROM ({definition("usable_readings")}) JOIN ({definition("supply_lifetimes")}) USING (cups)
-        WHERE data_type = 'data_1h'
-        GROUP BY account
-        ORDER BY account""",
-        folder,
-    )
+    exact = sql_result(definition("account_loads"), folder)
     rows = rows_of(consumption.approx_load_quantiles(spark, folder))
     for (account, n_hours, peak, *estimates), wanted in zip(rows, exact.to_pylist(), strict=True):
         loads = wanted["loads"]
