@@ -92,11 +92,12 @@ def snapshot_cells(records: DataFrame) -> DataFrame:
     )
 
 
-def landed_snapshots(landed_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The versions that the landed batches make and their cells, without storing them."""
+def assemble(
+    landed_files: DataFrame, stored: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The landed pages, each parsed once, and the versions they make after the ``stored`` ones."""
     pages = materialize(read_pages(landed_files), "certificate-pages", BULKY_ROWS)
-    versions = materialize(number_versions(batch_stops(pages)), "certificate-versions")
-    return versions, snapshot_cells(page_records(pages, versions))
+    return pages, materialize(number_versions(batch_stops(pages), stored), "certificate-versions")
 
 
 def describe_versions(versions: DataFrame, records: DataFrame) -> DataFrame:
@@ -155,8 +156,7 @@ class Snapshots:
         stored = self._versions.read() if self._versions.exists() else None
         if stored is not None:
             landed_files = landed_files.join(stored, BATCH, "left_anti")
-        pages = materialize(read_pages(landed_files), "certificate-pages", BULKY_ROWS)
-        versions = materialize(number_versions(batch_stops(pages), stored), "certificate-versions")
+        pages, versions = assemble(landed_files, stored)
         records = page_records(pages, versions)
         import_id = F.lit(uuid.uuid4().hex)
 
@@ -202,5 +202,5 @@ def certificate_versions(
 
 def certificate_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the certificates added, removed or changed from each landed download to the next."""
-    versions, cells = landed_snapshots(read_table(spark, data_dir, "landed_files"))
-    return changes_between(cells, versions)
+    pages, versions = assemble(read_table(spark, data_dir, "landed_files"))
+    return changes_between(snapshot_cells(page_records(pages, versions)), versions)

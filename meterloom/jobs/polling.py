@@ -75,6 +75,7 @@ def poll_outcomes(polls: DataFrame, device_points: DataFrame, answers: DataFrame
     entries = polls.select(*POLL, "building_name", "successful")
     points = device_points.select("building_id", "point_id", "point_name", *OBJECT)
     answered = answers.select(*POLL, *OBJECT).distinct().withColumn("answered", F.lit(True))
+    # The answers grow with the readings, so they are never to be broadcast.
     attempts = (
         sliced_join(entries.where("successful"), points, ["building_id"])
         .join(answered.hint("merge"), ["round_at", "building_id", *OBJECT], "left")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.times import utc_date
-from meterloom.jobs.certificates import KEY, landed_snapshots
+from meterloom.jobs.certificates import KEY, assemble, page_records, snapshot_cells
 from meterloom.jobs.inventory import current_buildings
 from meterloom.jobs.measures import measure_records
+from meterloom.operators.dedupe import latest
 from meterloom.operators.graph import nodes
 from meterloom.operators.joins import attach_days, sliced_join
 from meterloom.reports.consumption import daily_use, monthly_use
@@ -127,7 +128,7 @@ def measure_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def building_certificate_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the newest energy certificate to each building by its land registry entries."""
-    versions, cells = landed_snapshots(read_table(spark, data_dir, "landed_files"))
-    current = versions.groupBy("user_id").agg(F.max("version_no").alias("version_no"))
+    pages, versions = assemble(read_table(spark, data_dir, "landed_files"))
+    current = page_records(pages, latest(versions, ["user_id"], "version_no"))
     buildings = current_buildings(read_table(spark, data_dir, "sheet_rows"))
-    return match_certificates(buildings, cells.join(current, current.columns, "left_semi"))
+    return match_certificates(buildings, snapshot_cells(current))

@@ -32,6 +32,7 @@ RECOMMENDED_SETTINGS = {
     ),
     # Loading ICU's case tables takes every executor seconds; the JVM's own are enough here.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A JSON object may name a key twice; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,7 +16,8 @@ def with_document(df: DataFrame, text: Column, schema: str, name: str = "doc") -
 
     The column is null unless the text is one complete value of the schema's kind; a nested value
     of the wrong kind is null on its own. ``from_json`` does not serve here, as it returns whatever
-    it had read of a cut document.
+    it had read of a cut document. An object that names a key twice is readable only in a session
+    that allows it, as the recommended settings do.
     """
     # The parser ignores what follows the first value; inside an array it must read on.
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))

@@ -9,6 +9,7 @@ import pytest
 
 from meterloom.definitions import definition
 from meterloom.jobs import meter_gather, metering, polling, weather
+from meterloom.jobs.organizations import resolve_sources
 from meterloom.jobs.run_logs import series_steps
 from meterloom.sinks.raw_store import RawStore
 from meterloom.sinks.warehouse import Warehouse
@@ -72,6 +73,12 @@ def test_readings_that_cannot_be_delivered_are_not_counted(spark, meters, wareho
         meter_gather.meter_gather_run(spark, meters, policy="all")
 
 
+def test_a_source_on_a_root_is_resolved_only_on_request(spark, odd_dir):
+    graph = read_table(spark, odd_dir, "graph_elements")
+    resolved = resolve_sources(graph, include_own=True).where("username = 'C'")
+    assert rows_of(resolved, "root_id", "user_id", "hops") == [("root", "ana", 0)]
+
+
 def test_an_account_under_two_users_is_published_for_each(spark, odd_dir, warehouse):
     meter_gather.meter_gather_run(spark, odd_dir, route="k", warehouse=warehouse.root)
     accounts = rows_of(warehouse.work_list("accounts").read().where("account = 'A'"))

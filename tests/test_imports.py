@@ -161,6 +161,12 @@ def test_an_empty_listing_leaves_the_stored_gateways(spark, tmp_path, warehouse)
     assert [apply(1, "a", "b"), apply(2), apply(3, "c")] == [["a", "b"], ["a", "b"], ["c"]]
 
 
+def test_the_last_of_a_repeated_json_key_counts(spark, data_dir):
+    listing = b'{"data":[{"publicId":"first","publicId":"last"}]}'
+    land(data_dir, landed_files=[_file(1, "agent_list", listing)])
+    assert values_of(gateways.agent_slot_assignment(spark, data_dir), "agent_id") == ["last"]
+
+
 def test_log_files_are_appended_once_and_bad_lines_reported(spark, data_dir, warehouse):
     line = json.dumps({"log_id": "r", "time": "t", "log_type": "store", "message": "m"})
     land(data_dir, landed_files=[_file(1, "run_log", f"{line}\n\n{line}\n{line[:-3]}".encode())])

@@ -12,12 +12,20 @@ import pytest
 
 from meterloom import cli
 from meterloom.jobs.catalogue import controller_export_parse
-from meterloom.jobs.fetch import Fetch
+from meterloom.jobs.fetch import Fetch, fetch_providers
 from meterloom.jobs.uploads import land_files, land_sheets
 from meterloom.sinks.landing import Landing
 from meterloom.sources.remote import Fetcher, HttpClient
 from tests.support import at, frame, land, rows_of, values_of
 
+ONE_ACCOUNT = [
+    {"element_id": "root", "kind": "Organization", "user_id": "ana"},
+    ("unit", "Organization"),
+    {"element_id": "s", "kind": "MeterSource", "username": "A"},
+    ("e1", "hasSubOrganization", "root", "unit"),
+    ("e2", "hasSource", "unit", "s"),
+]
+
 
 def test_a_file_lands_once(spark, tmp_path, data_dir):
     (tmp_path / "export.csv").write_text('TYPE,NAME,DESCR,Value\nt,n,,"8,66 %"\n')
@@ -81,14 +89,7 @@ def test_requests_are_paged_and_retried_and_never_fail_the_job(spark):
 
 
 def test_a_second_fetch_asks_only_for_what_failed(spark, data_dir, warehouse):
-    graph = [
-        {"element_id": "root", "kind": "Organization", "user_id": "ana"},
-        ("unit", "Organization"),
-        {"element_id": "s", "kind": "MeterSource", "username": "A"},
-        ("e1", "hasSubOrganization", "root", "unit"),
-        ("e2", "hasSource", "unit", "s"),
-    ]
-    land(data_dir, graph_elements=graph, supplies=[(1, "A", "S", None, None, "2022/04/01")])
+    land(data_dir, graph_elements=ONE_ACCOUNT, supplies=[(1, "A", "S", None, None, "2022/04/01")])
     answers = {
         "supplies": json.dumps([{"cups": "S", "valid_date_from": "2022/04/01"}]),
         "meter_readings": json.dumps([{"measured_at": "2022-04-02T00:00:00Z", "kwh": 1.5}]),
@@ -121,6 +122,18 @@ def test_a_second_fetch_asks_only_for_what_failed(spark, data_dir, warehouse):
     ]
 
 
+def test_a_first_fetch_needs_only_the_graph(spark, data_dir, tmp_path):
+    land(data_dir, graph_elements=ONE_ACCOUNT)
+    # What follows the '#' is ignored, so this one file answers every request.
+    answer = tmp_path / "answer.json"
+    answer.write_text("[]")
+    outcomes = fetch_providers(spark, data_dir, base_url=f"{answer.as_uri()}#", connections=2)
+    assert rows_of(outcomes, "resource", "params", "n_responses", "error") == [
+        ("certificates", '{"user_id":"ana"}', 1, None),
+        ("supplies", '{"account":"A"}', 1, None),
+    ]
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, odd_dir, warehouse, tmp_path):
     folders = ["--data-dir", odd_dir, "--warehouse", warehouse.root, "--output", f"{tmp_path}/out"]
     cli.main(["availability_profile", *folders, "--buildings", "Half", "nowhere"])
