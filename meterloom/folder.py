@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,19 +22,13 @@ class Folder:
         found = self._system.globStatus(self._below(pattern)) or []
         return [status.getPath().toString() for status in found]
 
-    def create(self, name: str, text: str = "") -> bool:
-        """Write a file unless there is one of that name, and say whether it was written."""
-        try:
-            stream = self._system.create(self._below(name), False)
-        except Py4JJavaError:
-            if self._system.exists(self._below(name)):
-                return False
-            raise
+    def write_text(self, name: str, text: str = "") -> None:
+        """Create a file that does not exist yet."""
+        stream = self._system.create(self._below(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return True
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

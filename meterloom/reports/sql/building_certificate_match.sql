@@ -18,4 +18,5 @@ SELECT building_code, count(num_cas) OVER (PARTITION BY building_code) AS n_cert
     num_cas, data_entrada, qualificacio
 FROM buildings LEFT JOIN matched USING (building_code)
 QUALIFY row_number() OVER (
-    PARTITION BY building_code ORDER BY data_entrada DESC NULLS LAST, num_cas DESC, user_id DESC) = 1
+    PARTITION BY building_code
+    ORDER BY data_entrada DESC NULLS LAST, num_cas DESC, user_id DESC) = 1

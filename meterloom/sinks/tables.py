@@ -9,6 +9,8 @@ a repeated step harmless. Several jobs may append at once, but not while one com
 from __future__ import annotations
 
 import json
+import random
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -118,21 +120,28 @@ class Table:
     def _load(self, df: DataFrame, replaces: bool, load_id: str | None) -> DataFrame:
         load = self._find(load_id) if load_id else None
         if load is None:
-            load = Load(self._claim_number(df.schema), replaces, load_id or "")
+            load = Load(self._claim_number(), replaces, load_id or "")
             with scoped_settings(df.sparkSession, WRITE_SETTINGS):
                 self._write_files(df, load)
-            self._folder.create(load.marker)
+            self._folder.write_text(f"{load.folder}/{SCHEMA_FILE}", df.schema.json())
+            self._folder.write_text(load.marker)
         return self._scan([load]).drop(LOAD_NO)
 
     def _find(self, load_id: str) -> Load | None:
         return next((load for load in self._loads() if load.load_id == load_id), None)
 
-    def _claim_number(self, schema: StructType) -> int:
-        """A number that no other load has, finished or not: the first to write a schema owns it."""
+    def _claim_number(self) -> int:
+        """A number that no other load has, finished or not.
+
+        A writer leaves its claim and then looks for others. Of two that meet, at least one sees the
+        other and moves on, so this needs nothing atomic from the file system.
+        """
         number = max(map(_number_of, self._folder.find(f"{LOAD_NO}=*")), default=0) + 1
-        while not self._folder.create(f"{LOAD_NO}={number}/{SCHEMA_FILE}", schema.json()):
-            number += 1
-        return number
+        while True:
+            self._folder.write_text(f"{LOAD_NO}={number}/_claim.{uuid.uuid4().hex}")
+            if len(self._folder.find(f"{LOAD_NO}={number}/_claim.*")) <= 1:
+                return number
+            number += random.randint(1, 8)
 
     def _path_of(self, load: Load) -> str:
         return f"{self.path}/{load.folder}"

@@ -12,9 +12,9 @@ from meterloom.jobs.readings import TARIFF_PERIODS
 class Meaning:
     """What the records of one collection describe.
 
-    ``id_fields`` identify the entity, within ``id_scheme``; without any, a record is identified by
-    its content. A record with a ``time_field`` is a measurement. ``attributes`` translates field
-    names.
+    ``id_fields`` identify the entity, within ``id_scheme``, unless the envelope names row keys;
+    without either, a record is identified by its content. A record with a ``time_field`` is a
+    measurement. ``attributes`` translates field names.
     """
 
     entity_type: str
@@ -33,6 +33,9 @@ _PLATFORM_SUPPLY = {
     "potencia": "power_kw",
 }
 _SUPPLY_USE = Meaning("Supply", "cups", ["cups"], _CONSUMPTION, "timestamp")
+_DEVICE_USE = Meaning(
+    "Supply", "platform", ["device"], {**_CONSUMPTION, "v:value": "energy_kwh"}, "timestamp"
+)
 
 # By source and collection.
 MEANINGS = {
@@ -120,6 +123,9 @@ MEANINGS = {
             "codi": "building_code",
         },
     ),
+    "platform/data_1h": _DEVICE_USE,
+    "platform/data_daily": _DEVICE_USE,
+    "platform/data_month": _DEVICE_USE,
     "platform/solarpv": Meaning(
         "SolarInstallation",
         "platform",

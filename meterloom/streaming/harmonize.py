@@ -67,7 +67,9 @@ def _with_subject(rows: DataFrame, key: Column, time: Column) -> DataFrame:
 
 def sent_records(envelopes: DataFrame) -> DataFrame:
     """The records of opened envelopes, each with its subject and its other ``fields``."""
-    record, id_fields, time_field = F.col("record"), _meaning("id_fields"), _meaning("time_field")
+    record, time_field = F.col("record"), _meaning("time_field")
+    named_ids = F.filter("row_keys", lambda name: ~name.eqNullSafe(time_field))
+    id_fields = F.when(F.size(named_ids) > 0, named_ids).otherwise(_meaning("id_fields"))
     content = F.md5(F.to_json(F.sort_array(F.map_entries(record))))
     own_id = join_key(F.transform(id_fields, lambda name: record[name]))
     key = F.when(F.size(id_fields) == 0, content).otherwise(own_id)

@@ -4,41 +4,52 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.records import join_key
-from meterloom.session import BULKY_ROWS, materialize
+from meterloom.session import materialize
+from meterloom.sinks.raw_store import RawStore
 from meterloom.sinks.topics import STORE
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.envelopes import MESSAGE, message_records, open_envelopes
 from meterloom.streaming.runner import drain, log_consumed, message_stream
 
 
-def store_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
-    """Upsert the messages' records under the keys that their envelopes name; set the rest aside."""
-    reason = (
+def rejection() -> Column:
+    """Why an opened envelope cannot be stored; null if it can."""
+    return (
         F.when(F.col("data").isNull(), "not a complete JSON object with an array data")
         .when(F.concat("source", "collection_type", "user").isNull(), "names no table")
         .when(F.coalesce(F.array_size("row_keys"), F.lit(0)) == 0, "names no row keys")
     )
-    checked = open_envelopes(messages.dropDuplicates(list(MESSAGE))).withColumn("reason", reason)
-    kept_payload = F.when(F.isnotnull("reason"), F.col("payload"))
-    checked = materialize(checked.withColumn("payload", kept_payload), "messages", BULKY_ROWS)
-    rejected = checked.where("reason IS NOT NULL").select(*MESSAGE, "payload", "reason")
-    warehouse.rejects("store_messages", MESSAGE).upsert(rejected)
 
+
+def store_records(store: RawStore, messages: DataFrame) -> None:
+    """Upsert the messages' records under the keys that their envelopes name.
+
+    A message that was read twice makes the same writes twice, which costs less than finding it.
+    """
     record, keys = F.col("record"), F.col("row_keys")
-    accepted = checked.where("reason IS NULL")
-    records = message_records(accepted).withColumn(
-        "row_key", join_key(F.transform(keys, lambda name: F.try_element_at(record, name)))
-    )
+    records = message_records(open_envelopes(messages).where(rejection().isNull()))
+    key = join_key(F.transform(keys, lambda name: F.try_element_at(record, name)))
     fields = F.map_filter(
         record, lambda name, value: value.isNotNull() & (F.array_position(keys, name) == 0)
     )
     cells = F.struct(fields.alias("info"))
-    warehouse.raw.put(records, cells, F.col("write_seq"), F.col("sent_at"))
-    log_consumed(accepted, warehouse, "store", load_id)
+    store.put(records.withColumn("row_key", key), cells, F.col("write_seq"), F.col("sent_at"))
+
+
+def store_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
+    """Store a batch of messages, set aside those that cannot be stored and log the others."""
+    store_records(warehouse.raw, messages)
+    checked = open_envelopes(messages, record="struct<>").withColumn("reason", rejection())
+    kept_payload = F.when(F.isnotnull("reason"), F.col("payload"))
+    outcomes = checked.withColumn("payload", kept_payload).drop("data").distinct()
+    outcomes = materialize(outcomes, "message-outcomes")
+    rejected = outcomes.where("reason IS NOT NULL").select(*MESSAGE, "payload", "reason")
+    warehouse.rejects("store_messages", MESSAGE).upsert(rejected)
+    log_consumed(outcomes.where("reason IS NULL"), warehouse, "store", load_id)
 
 
 def consume_store_topic(messages: DataFrame, warehouse: Warehouse) -> None:

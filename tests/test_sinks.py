@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -36,15 +38,32 @@ def test_a_stopped_write_is_never_seen(spark, warehouse, monkeypatch):
 
 
 def test_two_writers_never_share_a_load(spark, warehouse, monkeypatch):
+    def find_no_load_folders(folder: Folder, pattern: str) -> list[str]:
+        return [] if pattern == f"{tables.LOAD_NO}=*" else find(folder, pattern)
+
+    find = Folder.find
     table = warehouse.table("t")
     table.append(frame(spark, PAIRS, [("a", 1)]))
     with monkeypatch.context() as patch:
         # The second writer listed the folder before the first had begun.
-        patch.setattr(Folder, "find", lambda *_: [])
+        patch.setattr(Folder, "find", find_no_load_folders)
         assert rows_of(table.append(frame(spark, PAIRS, [("b", 2)]))) == [("b", 2)]
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def test_writers_that_start_together_all_arrive(spark, warehouse):
+    start = Barrier(8, timeout=120)
+
+    def append(number: int) -> None:
+        table, row = warehouse.table("t"), spark.range(number, number + 1, 1, 1)
+        start.wait()
+        table.append(row)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(append, range(24)))
+    assert values_of(warehouse.table("t").read(), "id") == list(range(24))
+
+
 def test_a_load_id_is_written_once(spark, warehouse):
     table = warehouse.table("t")
     table.append(frame(spark, PAIRS, [("a", 1)]), "run: 1/é.x")

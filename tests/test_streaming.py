@@ -133,3 +133,30 @@ def test_sent_and_stored_records_meet_in_one_model(spark, data_dir, warehouse):
         (4, "unknown source or collection", 1),
         (5, "unreadable message", 1),
     ]
+
+
+def test_what_the_producer_publishes_can_be_harmonized(spark, data_dir, warehouse):
+    readings = [
+        (1, "distributor", "S", "data_15m", at("2022-01-01"), 1.5),
+        (2, "platform", "400", "data_daily", at("2022-01-01"), 30.0),
+    ]
+    land(data_dir, meter_readings=readings)
+    producer.stream_envelope_producer(spark, data_dir, warehouse=warehouse.root)
+    model = harmonize.stream_harmonize_consumer(
+        spark, data_dir, replay=False, own_topics=True, warehouse=warehouse.root
+    )
+    energy = model.where("attribute = 'energy_kwh'")
+    assert rows_of(energy, "entity_id", "number") == [("cups:S", 1.5), ("platform:400", 30.0)]
+
+
+def test_messages_that_cannot_be_stored_are_set_aside_once(spark, data_dir, warehouse):
+    named = {"source": "s", "collection_type": "c", "user": "u", "data": [{"a": "1"}]}
+    payloads = [None, json.dumps({"data": []}), json.dumps(named)]
+    messages = [(n, "store", 0, at("2022-04-01"), text) for n, text in enumerate(payloads)]
+    land(data_dir, topic_messages=messages * 2)
+    assert raw_consumer.stream_raw_consumer(spark, data_dir, warehouse=warehouse.root).isEmpty()
+    assert rows_of(warehouse.rejects("store_messages", MESSAGE).read(), "payload", "reason") == [
+        (payloads[0], "not a complete JSON object with an array data"),
+        (payloads[1], "names no table"),
+        (payloads[2], "names no row keys"),
+    ]
