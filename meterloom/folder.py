@@ -38,5 +38,12 @@ class Folder:
         finally:
             stream.close()
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that a writer has just named ``*old`` the ending ``new``."""
+        for path in self.find(f"*{old}"):
+            target = self._path_class(path.removesuffix(old) + new)
+            if not self._system.rename(self._path_class(path), target):
+                raise OSError(f"could not rename {path}")
+
     def _below(self, name: str):
         return self._path_class(f"{self.path}/{name}")
