@@ -1,4 +1,8 @@
-"""Loading and scanning key-value tables."""
+"""Loading, scanning and compacting key-value tables.
+
+The scans read the landed cell writes. Given a warehouse as ``store``, they read instead what the
+imports of one ``source`` wrote to its raw store.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,7 @@ from meterloom.operators.ordering import with_position
 from meterloom.settings import DEFAULT_USER
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.raw_store import RawStore
+from meterloom.sinks.tables import KeyedTable
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
@@ -56,7 +61,12 @@ def point_key_parts(key: Column) -> dict[str, Column]:
     return {"building_id": building_id, "point_name": point_name, "read_at": parse_epoch(stamp)}
 
 
-def _collection(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _collection(
+    spark: SparkSession, data_dir: str, name: str, store: str | None, source: str
+) -> DataFrame:
+    """The landed writes to a collection or, with ``store``, those of a source in that warehouse."""
+    if store is not None:
+        return Warehouse(spark, store).raw.history(source, name).drop("source")
     return read_table(spark, data_dir, "raw_cells").where(F.col("collection") == name)
 
 
@@ -99,10 +109,13 @@ def raw_range_scan(
     start: str = "1000",
     stop: str = "800",
     qualifiers: Sequence[str] = ("nom", "codi", "superficie"),
+    store: str | None = None,
+    source: str = "platform",
 ) -> DataFrame:
     """Read some info cells, with their write times, from a range of keys compared as text."""
     columns = [f"info:{qualifier}" for qualifier in qualifiers]
-    cells = scan(_collection(spark, data_dir, collection), start=start, stop=stop, columns=columns)
+    history = _collection(spark, data_dir, collection, store, source)
+    cells = scan(history, start=start, stop=stop, columns=columns)
     return cells.select("user_id", "row_key", "qualifier", "cell_value", "written_at")
 
 
@@ -113,9 +126,12 @@ def raw_prefix_scan_reverse(
     collection: str = "supplies",
     prefix: str = "1",
     limit: int = 5,
+    store: str | None = None,
+    source: str = "platform",
 ) -> DataFrame:
     """Read the last rows under a key prefix from each user's table, greatest key first."""
-    cells = scan(_collection(spark, data_dir, collection), prefix=prefix, limit=limit, reverse=True)
+    history = _collection(spark, data_dir, collection, store, source)
+    cells = scan(history, prefix=prefix, limit=limit, reverse=True)
     return cells.select("user_id", "scan_no", "row_key", "cf", "qualifier", "cell_value")
 
 
@@ -127,10 +143,12 @@ def raw_scan_as_of(
     before: str = "2022-01-01",
     column: str = "info:tarifa",
     values: Sequence[str] = ("T2", "T3"),
+    store: str | None = None,
+    source: str = "platform",
 ) -> DataFrame:
     """Read the rows as they stood when a day began, if a column then held one of some values."""
     cells = scan(
-        _collection(spark, data_dir, collection),
+        _collection(spark, data_dir, collection, store, source),
         before=start_of(parse_day(before)),
         having=is_column(column) & F.col("cell_value").isin(*values),
     )
@@ -138,13 +156,19 @@ def raw_scan_as_of(
 
 
 def raw_point_time_slice(
-    spark: SparkSession, data_dir: str, *, start: str = "2022-03-29", stop: str = "2022-04-05"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: str = "2022-03-29",
+    stop: str = "2022-04-05",
+    store: str | None = None,
+    source: str = "gateway",
 ) -> DataFrame:
     """Read the stored values of all catalogued points from one day until another begins."""
     first, last = start_of(parse_day(start)), start_of(parse_day(stop))
     point = ["building_id", "point_name"]
     return (
-        _collection(spark, data_dir, "point_data")
+        _collection(spark, data_dir, "point_data", store, source)
         .withColumns(point_key_parts(F.col("row_key")))
         .where((F.col("read_at") >= first) & (F.col("read_at") < last))
         .groupBy("user_id", "row_key")
@@ -160,3 +184,9 @@ def compact_raw_store(spark: SparkSession, *, warehouse: str) -> DataFrame:
     store = Warehouse(spark, warehouse).raw
     store.compact()
     return store.writes().groupBy("source", "collection", "user_id").count()
+
+
+def compact_table(spark: SparkSession, *, name: str, warehouse: str) -> DataFrame:
+    """Merge the upserts to a keyed table, such as ``series``, in the partitions that have any."""
+    n_merged = KeyedTable.open(spark, Warehouse(spark, warehouse).path(name)).compact()
+    return spark.range(1).select(F.lit(name).alias("table"), F.lit(n_merged).alias("n_merged"))

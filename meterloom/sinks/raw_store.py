@@ -3,8 +3,8 @@
 A stored row is one write to a row key: its cells, by column family, and its place in the order of
 writes. A null is no cell. The last write to each *cell* wins when a table is read, so an upsert
 never reads or rewrites what is there. The order comes from the data (upload, listing or message
-order) and not from the clock: loads may arrive late or twice and the tables come out the same. It
-follows that one table must be fed from one such order, that is, by one route.
+order) and not from the clock: loads may arrive late or twice and the tables come out the same.
+Messages carry that order along, so the route by which a record came makes no difference.
 
 Cells are read as text. Those whose names are known beforehand are stored as typed Parquet columns,
 which cost a fraction of a map to write and can be read alone; each such layout has its own folder.
@@ -25,7 +25,7 @@ from meterloom.operators.cells import current_cells
 from meterloom.operators.columns import no_rows
 from meterloom.session import scoped_settings
 from meterloom.sinks.layout import Layout
-from meterloom.sinks.tables import Table
+from meterloom.sinks.tables import LOAD_NO, Table
 
 TABLE = ("source", "collection", "user_id")
 ROW = (*TABLE, "row_key")
@@ -130,12 +130,16 @@ class RawStore:
         A write that was loaded again and again, as the daily gather does with its current chunk,
         is kept once. Overwritten cells stay, for reads of the past.
         """
-        for layout in self._layouts():
-            writes = layout.read()
-            copies = writes.groupBy(*writes.drop("written_at").columns)
-            once = copies.agg(F.min("written_at").alias("written_at")).select(*writes.columns)
+
+        def in_key_ranges(writes: DataFrame) -> DataFrame:
+            times = ("written_at", LOAD_NO)
+            copies = writes.groupBy(*writes.drop(*times).columns)
+            once = copies.agg(*(F.min(name).alias(name) for name in times))
             ranges = once.repartitionByRange("raw_table", "row_key", "write_seq")
-            layout.replace(ranges.sortWithinPartitions("raw_table", "row_key"))
+            return ranges.sortWithinPartitions("raw_table", "row_key")
+
+        for layout in self._layouts():
+            layout.compact(in_key_ranges)
 
     def _append(self, writes: DataFrame) -> DataFrame:
         cells = writes.schema["cells"].dataType.simpleString()

@@ -3,7 +3,7 @@
 Every write is a *load*: a new folder ``load_no=N`` that counts once a marker file is put into it.
 Readers therefore never see half a write, a DataFrame keeps reading the loads it was made from, and
 nothing is ever deleted. A load may carry an id, and an id is written only once, which is what makes
-a repeated step harmless. Several jobs may append at once, but not while one compacts.
+a repeated step harmless. Several jobs may write at once, also while one compacts.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import random
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -27,16 +28,19 @@ from meterloom.session import WRITE_SETTINGS, scoped_settings
 LOAD_NO = "load_no"
 SCHEMA_FILE = "_schema.json"
 
-# A keyed table is rewritten as one load when it has more than this many to merge.
-MAX_LOADS = 64
+# A compaction lists the folders that it stands for, and its rows keep the load they first came in.
+MERGED_FILE = "_merged.json"
+FIRST_LOAD_NO = "_first_load_no"
+
+APPEND, REPLACE, COMPACT = "append", "replace", "compact"
 
 
 @dataclass(frozen=True, order=True)
 class Load:
-    """A finished write. One that ``replaces`` hides all loads before it."""
+    """A finished write. One of the kind ``REPLACE`` hides all loads before it."""
 
     number: int
-    replaces: bool
+    kind: str
     load_id: str
 
     @property
@@ -45,20 +49,25 @@ class Load:
 
     @property
     def marker(self) -> str:
-        kind = "replace" if self.replaces else "append"
-        return f"{self.folder}/_done.{quote(self.load_id, safe='')}.{kind}"
+        return f"{self.folder}/_done.{quote(self.load_id, safe='')}.{self.kind}"
 
     @classmethod
     def of_marker(cls, path: str) -> Load:
         folder, name = path.split("/")[-2:]
         load_id, _, kind = name.removeprefix("_done.").rpartition(".")
-        return cls(_number_of(folder), kind == "replace", unquote(load_id))
+        return cls(_number_of(folder), kind, unquote(load_id))
 
 
 def _number_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _overlapping(folders: Sequence[str]) -> list[str]:
+    """The folders that hold the same partition as another; a whole load counts as one partition."""
+    holders = Counter(folder.partition("/")[2] for folder in folders)
+    return [folder for folder in folders if holders[folder.partition("/")[2]] > 1]
+
+
 class Table:
     """A table that is appended to or replaced."""
 
@@ -85,27 +94,45 @@ class Table:
 
     def append(self, df: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._load(df, False, load_id)
+        return self._load(df, APPEND, load_id)
 
     def replace(self, df: DataFrame, load_id: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._load(df, True, load_id)
+        return self._load(df, REPLACE, load_id)
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._scan(self._live_loads()).drop(LOAD_NO)
+        loads = self._live_loads()
+        return self._scan(loads, self._folders_of(loads)).drop(LOAD_NO)
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that a finished load wrote, whatever has been written since."""
+        return self._rows_of(self._find(load_id))
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The columns in ``schema``, with no rows if nothing has been written yet."""
         return conformed(self.read(), schema) if self.exists() else no_rows(self.spark, schema)
 
-    def compact(self) -> None:
-        """Rewrite the table as a single load, so that reading it has nothing left to merge."""
-        self.replace(self.read())
+    def compact(self, rewrite: Callable[[DataFrame], DataFrame] | None = None) -> int:
+        """Merge each partition that lies in several loads, and return how many folders were read.
+
+        With ``rewrite``, a function of the rows with their ``load_no``, all partitions are written
+        anew. Only the folders read are hidden, so a write that is under way survives. Run one
+        compaction of a table at a time.
+        """
+        loads = self._live_loads()
+        folders = self._folders_of(loads, by_partition=True)
+        folders = folders if rewrite else _overlapping(folders)
+        if folders:
+            rows = (rewrite or self._merge)(self._scan(loads, folders))
+            load = Load(self._claim_number(), COMPACT, "")
+            self._folder.write_text(f"{load.folder}/{MERGED_FILE}", json.dumps(folders))
+            self._write(rows.withColumnRenamed(LOAD_NO, FIRST_LOAD_NO), load, self._schema(loads))
+        return len(folders)
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table now; older ones may be expired."""
-        return [self._path_of(load) for load in self._live_loads()]
+        """The folders that make up the table now; the data files of others may be expired."""
+        return [f"{self.path}/{folder}" for folder in self._folders_of(self._live_loads())]
 
     def _loads(self) -> list[Load]:
         return sorted(map(Load.of_marker, self._folder.find(f"{LOAD_NO}=*/_done.*")))
@@ -114,18 +141,39 @@ class Table:
         loads = self._loads()
         if not loads:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        base = max((load.number for load in loads if load.replaces), default=0)
+        base = max((load.number for load in loads if load.kind == REPLACE), default=0)
         return [load for load in loads if load.number >= base]
 
-    def _load(self, df: DataFrame, replaces: bool, load_id: str | None) -> DataFrame:
+    def _folders_of(self, loads: Sequence[Load], by_partition: bool = False) -> list[str]:
+        """The folders of some loads, without those that a compaction among them stands for."""
+        lists = (f"{load.folder}/{MERGED_FILE}" for load in loads if load.kind == COMPACT)
+        merged = {folder for name in lists for folder in json.loads(self._folder.read_text(name))}
+        folders = {load.folder for load in loads}
+        if self.partition_by and (merged or by_partition):
+            paths = self._folder.find(f"{LOAD_NO}=*/{self.partition_by[0]}=*")
+            parts = (path.split("/")[-2:] for path in paths)
+            folders = {f"{load}/{partition}" for load, partition in parts if load in folders}
+        return sorted(folders - merged)
+
+    def _load(self, df: DataFrame, kind: str, load_id: str | None) -> DataFrame:
         load = self._find(load_id) if load_id else None
         if load is None:
-            load = Load(self._claim_number(), replaces, load_id or "")
-            with scoped_settings(df.sparkSession, WRITE_SETTINGS):
-                self._write_files(df, load)
-            self._folder.write_text(f"{load.folder}/{SCHEMA_FILE}", df.schema.json())
-            self._folder.write_text(load.marker)
-        return self._scan([load]).drop(LOAD_NO)
+            load = Load(self._claim_number(), kind, load_id or "")
+            self._write(df, load, df.schema)
+        return self._rows_of(load)
+
+    def _write(self, df: DataFrame, load: Load, schema: StructType) -> None:
+        with scoped_settings(df.sparkSession, WRITE_SETTINGS):
+            self._write_files(df, load)
+        described = {**schema.jsonValue(), **self._description()}
+        self._folder.write_text(f"{load.folder}/{SCHEMA_FILE}", json.dumps(described))
+        self._folder.write_text(load.marker)
+
+    def _description(self) -> dict:
+        return {}
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _find(self, load_id: str) -> Load | None:
         return next((load for load in self._loads() if load.load_id == load_id), None)
@@ -146,12 +194,24 @@ class Table:
     def _path_of(self, load: Load) -> str:
         return f"{self.path}/{load.folder}"
 
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        """The rows of some loads with their ``load_no``, under the schema of the last."""
-        schema = json.loads(self._folder.read_text(f"{loads[-1].folder}/{SCHEMA_FILE}"))
-        fields = StructType.fromJson(schema).add(LOAD_NO, "long")
-        reader = self.spark.read.schema(fields).option("basePath", self.path)
-        return self._read_files(reader, list(map(self._path_of, loads))).select(*fields.names)
+    def _schema(self, loads: Sequence[Load]) -> StructType:
+        text = self._folder.read_text(f"{loads[-1].folder}/{SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(text))
+
+    def _rows_of(self, load: Load) -> DataFrame:
+        return self._scan([load], [load.folder]).drop(LOAD_NO)
+
+    def _scan(self, loads: Sequence[Load], folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders of the loads, with their ``load_no``, under the last schema."""
+        fields = self._schema(loads).add(LOAD_NO, "long")
+        names = list(fields.names)
+        reader = self.spark.read.schema(fields.add(FIRST_LOAD_NO, "long"))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self._read_files(reader.option("basePath", self.path), paths)
+        if any(load.kind == COMPACT for load in loads):
+            rows = rows.withColumn(LOAD_NO, F.coalesce(FIRST_LOAD_NO, LOAD_NO))
+            rows = rows.where(F.col(LOAD_NO) >= loads[0].number)
+        return rows.select(*names)
 
     def _write_files(self, df: DataFrame, load: Load) -> None:
         df.write.options(**self.options).parquet(self._path_of(load), "append", self.partition_by)
@@ -180,12 +240,19 @@ class KeyedTable(Table):
         self.key = list(key)
         self.version = list(version)
 
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> KeyedTable:
+        """The keyed table in a folder, as its last load describes it."""
+        last = Table(spark, path)._live_loads()[-1]
+        described = json.loads(Folder(spark, path).read_text(f"{last.folder}/{SCHEMA_FILE}"))
+        if "keyed" not in described:
+            raise ValueError(f"{path} is not a keyed table")
+        kind = GroupedTable if described["is_grouped"] else KeyedTable
+        return kind(spark, path, **described["keyed"])
+
     def upsert(self, df: DataFrame, load_id: str | None = None) -> DataFrame:
         """Write rows with distinct keys over the stored ones, and return them as stored."""
-        written = self.append(df, load_id)
-        if len(self._live_loads()) > MAX_LOADS:
-            self.compact()
-        return written
+        return self.append(df, load_id)
 
     def seeded(self, df: DataFrame) -> KeyedTable:
         """This table, created from ``df`` if it does not exist yet."""
@@ -199,13 +266,18 @@ class KeyedTable(Table):
         Both conditions apply before the merge, so a lookup does not pay for the whole table.
         """
         loads = self._live_loads()
-        rows = self._scan(loads)
+        folders = self._folders_of(loads)
+        rows = self._scan(loads, folders)
         columns = rows.drop(LOAD_NO).columns
         if where is not None:
             rows = rows.where(where)
         if keys is not None:
             rows = rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
-        return (rows if len(loads) == 1 else self._merge(rows)).select(*columns)
+        return (self._merge(rows) if _overlapping(folders) else rows).select(*columns)
+
+    def _description(self) -> dict:
+        keyed = {name: vars(self)[name] for name in ("key", "partition_by", "version", "options")}
+        return {"keyed": keyed, "is_grouped": isinstance(self, GroupedTable)}
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, *self.version, LOAD_NO)
