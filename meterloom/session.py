@@ -26,14 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Series compress so well that a file's size alone would let far too large a table be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
-    # Streams keep their state for good, so it must be able to outgrow the executors' memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Loading ICU's case tables takes every executor seconds; the JVM's own are enough here.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # A JSON object may name a key twice; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

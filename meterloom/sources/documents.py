@@ -9,24 +9,55 @@ from meterloom.operators.columns import with_computed
 from meterloom.sources.bodies import files_of_kind, utf8_text
 
 END_MARK = "end of document"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# From this size on a valid document may be beyond the limits of the variant parser.
+HUGE_DOCUMENT_BYTES = 20_000_000
+STRICT_AND_UNLIMITED = {
+    "mode": "FAILFAST",
+    "allowSingleQuotes": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def with_document(df: DataFrame, text: Column, schema: str, name: str = "doc") -> DataFrame:
     """Add the JSON in ``text``, read under ``schema``.
 
     The column is null unless the text is one complete value of the schema's kind; a nested value
-    of the wrong kind is null on its own. ``from_json`` does not serve here, as it returns whatever
-    it had read of a cut document. An object that names a key twice is readable only in a session
-    that allows it, as the recommended settings do.
+    of the wrong kind is null on its own. ``from_json`` alone does not serve here, as it returns
+    whatever it had read of a cut document. It reads only complete documents that are too large for
+    the other parser, and fails the job if such a one does not fit the schema.
+
+    Of a repeated key the last value counts. Spark takes that only as a setting of the session, so
+    it is set here.
     """
-    # The parser ignores what follows the first value; inside an array it must read on.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == END_MARK
-    document = F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", schema))
-    return with_computed(df.withColumn("_wrapped", wrapped), name, document).drop("_wrapped")
+    df.sparkSession.conf.set(REPEATED_KEYS_SETTING, True)
+    # The parsers ignore what follows the first value; inside an array they must read on.
+    wrapped = F.concat(F.lit("["), "_text", F.lit(f',"{END_MARK}"]'))
+    is_whole = F.try_variant_get("_parsed", "$[1]", "string") == END_MARK
+    is_huge = (F.octet_length("_text") >= HUGE_DOCUMENT_BYTES) & (F.json_array_length(wrapped) == 2)
+    document = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", schema)).when(
+        is_huge, F.from_json("_text", schema, STRICT_AND_UNLIMITED)
+    )
+    parsed = df.withColumn("_text", text).withColumn("_parsed", F.try_parse_json(wrapped))
+    return with_computed(parsed, name, document).drop("_text", "_parsed")
+
+
+def with_records(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``records``: the flat objects of a JSON array, or null if the text is anything else."""
+    parsed = with_document(df, text, "array<map<string, string>>", "records")
+    are_objects = F.forall("records", lambda record: record.isNotNull())
+    return parsed.withColumn("records", F.when(are_objects, F.col("records")))
 
 
 def landed_documents(landed_files: DataFrame, kind: str, schema: str) -> DataFrame:
     """The landed files of one kind, with ``doc`` in place of the body; null if it is unreadable."""
     files = files_of_kind(landed_files, kind)
     return with_document(files, utf8_text(F.col("body")), schema).drop("body")
+
+
+def listing_entries(landed_files: DataFrame, kind: str) -> DataFrame:
+    """Each ``entry`` in the ``data`` of any kind of listing, as a map, and its ``position_no``."""
+    listings = landed_documents(landed_files, kind, "struct<data: array<map<string, string>>>")
+    entries = F.posexplode("doc.data").alias("position_no", "entry")
+    return listings.select("file_id", "user_id", entries)

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.times import utc_text
 from meterloom.operators.columns import conformed
-from meterloom.session import scratch_scope
+from meterloom.session import scoped_settings, scratch_scope
 from meterloom.sinks.run import LOG_SCHEMA
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import stream_table
 
+# Streams keep their state for good, so it must be able to outgrow the executors' memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def message_stream(
     warehouse: Warehouse, data_dir: str, own_topics: bool, files_per_batch: int | None
@@ -38,17 +45,18 @@ def drain(
         with scratch_scope(batch.sparkSession):
             write(batch, f"{query_id or name}-{batch_no}")
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode("update")
         .option("checkpointLocation", warehouse.path(f"streams/{name}"))
         .trigger(availableNow=True)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with scoped_settings(stream.sparkSession, STATE_ON_DISK):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def log_consumed(envelopes: DataFrame, warehouse: Warehouse, log_type: str, load_id: str) -> None:
