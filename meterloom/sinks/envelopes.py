@@ -11,6 +11,7 @@ from meterloom.functions.numbers import ceil_div, floor_div
 from meterloom.functions.records import struct_of
 from meterloom.functions.text import drop_last_char
 from meterloom.operators.ordering import Order, with_position
+from meterloom.session import shuffle_partitions
 from meterloom.settings import MESSAGE_SIZE
 
 
@@ -21,28 +22,38 @@ def pack(
     record: Column,
     header: Mapping[str, Column],
     size: int = MESSAGE_SIZE,
+    write_order: Sequence[str] = (),
 ) -> DataFrame:
     """Cut the rows of each send, in order, into messages of ``size`` records; the last is shorter.
 
     A send is the rows that agree in the ``send`` columns. The ``header`` fields may use those
-    columns and ``message_part``, which reads ``n/N``. The result is sorted and has the ``send``
-    columns, ``message_no`` and ``payload``. A large send is spread over all tasks: only the records
-    of one message ever meet.
+    columns and ``message_part``, which reads ``n/N``. If ``write_order`` names columns, a field of
+    that name lists their values for each record.
+
+    The result has the ``send`` columns, ``message_no`` and ``payload``, each send in order. A large
+    send is spread over all tasks: only the records of one message ever meet.
     """
     if size < 1:
         raise ValueError(f"a message must hold at least one record, got {size}")
     message = [*send, "message_no"]
-    numbered = with_position(rows, send, order, "_position", size="_records").withColumn(
-        "message_no", floor_div(F.col("_position"), size) + 1
-    )
-    placed = F.struct("_position", F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
-    part = F.concat_ws("/", "message_no", ceil_div(F.col("_records"), size))
+    index, n_messages = floor_div(F.col("_position"), size), ceil_div(F.col("_records"), size)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    spread = F.least(n_messages, F.lit(n_tasks))
+    first_task = F.pmod(F.xxhash64(F.lit(0), *send), n_tasks - spread + 1)
+    task = (first_task + floor_div(index * spread, n_messages)).cast("int")
+    numbered = with_position(rows, send, order, "_position", size="_records")
+
+    placed = [F.col("_position"), F.to_json(record, {"ignoreNullFields": "false"}).alias("json")]
+    if write_order:
+        placed.append(F.array(*write_order).alias("write_order"))
+        header = {**header, "write_order": F.col("_data.write_order")}
     data = F.concat(F.lit("["), F.array_join("_data.json", ","), F.lit("]"))
     return (
-        numbered.repartitionByRange(*message)
-        .groupBy(*message, "_records")
-        .agg(F.sort_array(F.collect_list(placed)).alias("_data"))
-        .withColumn("message_part", part)
+        numbered.withColumns({"message_no": index + 1, "_task": task})
+        .repartitionById(n_tasks, F.col("_task"))
+        .groupBy(*message, "_records", "_task")
+        .agg(F.sort_array(F.collect_list(F.struct(*placed))).alias("_data"))
+        .withColumn("message_part", F.concat_ws("/", "message_no", n_messages))
         .select(*message, payload(F.to_json(struct_of(header)), data).alias("payload"))
         .sortWithinPartitions(*message)
     )

@@ -30,7 +30,9 @@ TO_TOPICS = "k"
 # Lines sort by time, then by the file they landed in, if any, then by their number.
 LOG_SCHEMA = """
     log_id string, time string, log_type string, message string, device string, frequency string,
-    file_id bigint, line_no int"""
+    file_id bigint, line_no int, user_id string, account string, started_at timestamp"""
+
+HEADER = "header"
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,7 @@ class Run:
         self.warehouse = warehouse
         self.source = source
         self.id = run_id or f"{source}-{uuid.uuid4().hex}"
+        self.started_at = datetime.now(UTC)
         self._line_numbers = count()
         self._notes: list[Column] = []
         self._details: list[DataFrame] = []
@@ -77,12 +80,12 @@ class Run:
         except Exception:
             logger.exception("%s: the run log could not be written", self.id)
 
-    def flush(self, message: str) -> None:
-        """Append the lines so far, and one more, to the run log."""
+    def flush(self, message: str, once: bool = False) -> None:
+        """Append the lines so far, and one more, to the run log; if ``once``, not on a restart."""
         self.log(message)
         notes = self.warehouse.spark.range(0, 1, 1, 1).select(F.inline(F.array(*self._notes)))
         lines = reduce(DataFrame.union, self._details, conformed(notes, LOG_SCHEMA))
-        self.warehouse.run_log.append(lines)
+        self.warehouse.run_log.append(lines, self.id if once else None)
         self._notes, self._details = [], []
 
     def log(self, message: str, log_type: str = "gather") -> None:
@@ -93,16 +96,23 @@ class Run:
     def log_each(self, lines: DataFrame, *subject: str, log_type: str = "gather") -> None:
         """Add a line per row, in a log of its own for each value of the ``subject`` columns.
 
-        The rows have a ``message``, and may have ``device``, ``frequency`` and ``line_no``.
+        The rows have a ``message``, and may have any other column of the log.
         """
         given = {name: F.col(name) for name in lines.columns}
         stamped = lines.withColumns(self._stamp(subject, log_type) | given)
         self._details.append(conformed(stamped, LOG_SCHEMA))
 
-    def log_counts(self, rows: DataFrame, template: str, *subject: str) -> None:
+    def log_counts(
+        self, rows: DataFrame, template: str, *subject: str, log_type: str = "gather"
+    ) -> None:
         """Log how many rows each subject has; ``template`` holds ``%d`` for the number."""
         message = F.format_string(template, F.count("*")).alias("message")
-        self.log_each(rows.groupBy(*subject).agg(message), *subject)
+        self.log_each(rows.groupBy(*subject).agg(message), *subject, log_type=log_type)
+
+    def log_headers(self, subjects: DataFrame) -> None:
+        """Open a log for each distinct row of ``user_id`` and maybe ``account``, ``frequency``."""
+        headers = subjects.distinct().withColumn("message", F.lit(self.source))
+        self.log_each(headers, *subjects.drop("frequency").columns, log_type=HEADER)
 
     def log_id(self, *subject: str) -> Column:
         """The id of the run's log for one subject, such as a file or an account."""
@@ -138,7 +148,8 @@ class Run:
             return None
         header = keyed_header(F.lit(self.source), list(layout.keys), self.log_id("user_id", *per))
         send = ["user_id", *per, "collection", "namespace"]
-        messages = pack(to.address(rows), send, order or layout.order, layout.record(rows), header)
+        order, record = order or layout.order, layout.record(rows)
+        messages = pack(to.address(rows), send, order, record, header, write_order=layout.order)
         sent = self.warehouse.topics.send(fan_out(messages, to.topics))
         self.log(f"records sent to {' and '.join(to.topics)}", "store")
         return sent
@@ -149,4 +160,5 @@ class Run:
             "time": F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"),
             "log_type": F.lit(log_type),
             "line_no": F.lit(next(self._line_numbers)),
+            "started_at": F.lit(self.started_at),
         }

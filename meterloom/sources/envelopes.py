@@ -15,6 +15,9 @@ HEADER_FIELDS = """
     row_keys: array<string>, logger: struct<collection: string, log_id: string>,
     message_part: string"""
 
+# For each record, its place in its source's own order, such as upload and row. It is optional.
+WRITE_ORDER = "write_order: array<array<bigint>>"
+
 FLAT_RECORD = "map<string, string>"
 
 
@@ -25,18 +28,22 @@ def open_headers(messages: DataFrame) -> DataFrame:
 
 def open_envelopes(messages: DataFrame, record: str = FLAT_RECORD) -> DataFrame:
     """Add the header fields and ``data``, the array of records, each of the type ``record``."""
-    return _open(messages, f"{HEADER_FIELDS}, data: array<{record}>")
+    return _open(messages, f"{HEADER_FIELDS}, {WRITE_ORDER}, data: array<{record}>")
 
 
 def message_records(envelopes: DataFrame) -> DataFrame:
     """One row per ``record`` of the opened envelopes, with its ``user_id`` and ``collection``.
 
-    ``write_seq`` orders records by when they were sent, however late they are read.
+    ``write_seq`` orders records by when they were sent, however late they are read. ``source_seq``
+    is the record's entry in ``write_order``, if the envelope has one.
     """
     records = envelopes.select("*", F.posexplode("data").alias("position", "record"))
-    order = F.array(F.unix_micros("sent_at"), "partition_no", "offset_no", "position")
+    source_seq = F.get("write_order", "position")
+    sent, place = F.array(F.unix_micros("sent_at")), F.array(*MESSAGE[1:], "position")
+    order = F.concat(sent, F.coalesce(source_seq, F.array()), place)
     renamed = records.withColumnsRenamed({"user": "user_id", "collection_type": "collection"})
-    return renamed.withColumn("write_seq", order).drop("payload", "data")
+    ordered = renamed.withColumns({"write_seq": order, "source_seq": source_seq})
+    return ordered.drop("payload", "data", "write_order")
 
 
 def _open(messages: DataFrame, fields: str) -> DataFrame:

@@ -28,6 +28,9 @@ def rejection() -> Column:
 def store_records(store: RawStore, messages: DataFrame) -> None:
     """Upsert the messages' records under the keys that their envelopes name.
 
+    A record is written in its source's order, as if it had been stored directly. Records that do
+    not state that order go by when they were sent, and before all that do.
+
     A message that was read twice makes the same writes twice, which costs less than finding it.
     """
     record, keys = F.col("record"), F.col("row_keys")
@@ -37,7 +40,8 @@ def store_records(store: RawStore, messages: DataFrame) -> None:
         record, lambda name, value: value.isNotNull() & (F.array_position(keys, name) == 0)
     )
     cells = F.struct(fields.alias("info"))
-    store.put(records.withColumn("row_key", key), cells, F.col("write_seq"), F.col("sent_at"))
+    order = F.coalesce("source_seq", F.array_prepend("write_seq", F.lit(None).cast("bigint")))
+    store.put(records.withColumn("row_key", key), cells, order, F.col("sent_at"))
 
 
 def store_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
