@@ -25,6 +25,7 @@ from meterloom.plans.lifetimes import current_listings, horizon, with_lifetime
 from meterloom.session import BULKY_ROWS, materialize
 from meterloom.settings import DEFAULT_RUN_DATE
 from meterloom.sinks.landing import Landing
+from meterloom.sinks.tables import GroupedTable
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.bodies import utf8_text
 from meterloom.sources.documents import with_document
@@ -42,6 +43,22 @@ RECORD_RESOURCES = {
 }
 
 
+def response_table(warehouse: Warehouse, run_date: date) -> GroupedTable:
+    """The responses to one day's requests, each with its ``error`` if it failed."""
+    return warehouse.grouped(f"fetch/{run_date}/responses", ["request_id"], options=BULKY_ROWS)
+
+
+def failed_windows(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Per platform series with failed requests that day, the ``errors`` by window's first day."""
+    schema = "params map<string, string>, error string"
+    responses = response_table(warehouse, run_date).read_or_empty(schema)
+    failed = responses.where("error IS NOT NULL AND params.provider = 'platform'").selectExpr(
+        "params.meter_id AS device", "params.data_type AS frequency", "params.date_from", "error"
+    )
+    errors = F.map_from_entries(F.sort_array(F.collect_list(F.struct("date_from", "error"))))
+    return failed.groupBy(*windows.SERIES).agg(errors.alias("errors"))
+
+
 class Fetch:
     """One day's fetch. It plans from the same state as the gathers that will read what it lands."""
 
@@ -49,10 +66,7 @@ class Fetch:
         self._inputs = inputs
         self._warehouse = warehouse
         self._run_date = run_date
-        self._responses = warehouse.grouped(
-            f"fetch/{run_date}/responses", ["request_id"], options=BULKY_ROWS
-        )
-        self._landed = warehouse.table(f"fetch/{run_date}/landed")
+        self._responses = response_table(warehouse, run_date)
 
     def plan(self, policy: str) -> DataFrame:
         """All of the day's requests, each with an id that is made of what it asks for."""
@@ -89,14 +103,20 @@ class Fetch:
         self._responses.upsert(checked.withColumn("landed_at", F.current_timestamp()))
 
     def land(self, landing: Landing) -> None:
-        """Land the complete answers that have not landed; a stop midway lands some twice."""
-        done = self._landed.read_or_empty("request_id string")
-        new = materialize(self._answered().join(done, "request_id", "left_anti"), "answered")
-        answers = self._responses.read().join(new, "request_id", "left_semi")
+        """Land each complete answer once, also after a stop: its rows name it as their origin."""
+        day = f"{self._run_date}/"
+        answers = self._responses.read().join(self._answered(), "request_id", "left_semi")
+        origin = F.concat(F.lit(day), F.concat_ws("/", "request_id", "page_no"))
+
+        def not_landed(resource: str, table: str) -> DataFrame:
+            done = landing.origins(table).where(F.col("origin").startswith(day)).distinct()
+            own = answers.where(F.col("resource") == resource).withColumn("origin", origin)
+            return materialize(own.join(done, "origin", "left_anti"), "answers", BULKY_ROWS)
+
         for table, (id_name, given) in RECORD_RESOURCES.items():
-            rows = _records(answers.where(F.col("resource") == table), table, given)
+            rows = _records(not_landed(table, table), table, given)
             landing.append(landing.with_ids(rows, table, id_name) if id_name else rows, table)
-        pages = answers.where(F.col("resource") == CERTIFICATES).withColumns(
+        pages = not_landed(CERTIFICATES, "landed_files").withColumns(
             {
                 "kind": F.lit("certificate_page"),
                 "file_path": F.concat_ws("/", "resource", "request_id", "page_no"),
@@ -105,7 +125,6 @@ class Fetch:
             }
         )
         landing.append(landing.with_ids(pages, "landed_files", "file_id"), "landed_files")
-        self._landed.append(new)
 
     def outcomes(self) -> DataFrame:
         """One row per request made, with the size of its answer or its ``error``."""
@@ -175,7 +194,9 @@ def _records(answers: DataFrame, table: str, given: list[str]) -> DataFrame:
     """The records in some answers, as rows of a landed table."""
     record = StructType.fromDDL(SCHEMAS[table]).simpleString()
     parsed = with_document(answers, utf8_text(F.col("body")), f"array<{record}>")
-    rows = parsed.selectExpr("params", "landed_at AS fetched_at", "inline(array_compact(doc))")
+    rows = parsed.selectExpr(
+        "params", "origin", "landed_at AS fetched_at", "inline(array_compact(doc))"
+    )
     known = {name: F.col("params")[name] for name in given}
     return rows.withColumns({**known, "landed_at": F.col("fetched_at")})
 

@@ -9,6 +9,8 @@ from meterloom.operators.columns import conformed, no_rows
 from meterloom.session import BULKY_ROWS, WRITE_SETTINGS, scoped_settings
 from meterloom.sources.tables import SCHEMAS, has_table, read_table
 
+ORIGIN = "origin string"
+
 
 class Landing:
     """A data folder whose tables are folders of Parquet files. It takes one writer at a time."""
@@ -28,9 +30,19 @@ class Landing:
         last = self.read(table).agg(F.max(name)).first()[0] or 0
         return rows.withColumn(name, F.monotonically_increasing_id() + (last + 1))
 
+    def origins(self, table: str) -> DataFrame:
+        """The ``origin`` of every landed row that came with one."""
+        if not has_table(self.spark, self.data_dir, table):
+            return no_rows(self.spark, ORIGIN)
+        return self.spark.read.schema(ORIGIN).parquet(f"{self.data_dir}/{table}.parquet").dropna()
+
     def append(self, rows: DataFrame, table: str) -> None:
-        """Land rows under the table's schema; columns that they lack are null."""
+        """Land rows under the table's schema; columns that they lack are null.
+
+        An ``origin`` is stored with them, so what has landed can be told from the table itself.
+        """
+        schema = f"{SCHEMAS[table]}, {ORIGIN}" if "origin" in rows.columns else SCHEMAS[table]
         options = BULKY_ROWS if table == "landed_files" else {}
         with scoped_settings(self.spark, WRITE_SETTINGS):
-            writer = conformed(rows, SCHEMAS[table]).write.mode("append").options(**options)
+            writer = conformed(rows, schema).write.mode("append").options(**options)
             writer.parquet(f"{self.data_dir}/{table}.parquet")

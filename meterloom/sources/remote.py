@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import sys
 import time
 import urllib.request
@@ -30,8 +31,7 @@ PASSING_FAILURES = (408, 429, 500, 502, 503, 504)
 # Responses are handed back to Spark once they add up to this many bytes.
 BATCH_BYTES = 1 << 22
 
-# This module is all the Python that executors run. It travels with the tasks, so they need not
-# have the package installed.
+# This module travels with the tasks, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -89,7 +89,7 @@ class Fetcher:
         for page_no in count() if request["is_paged"] else [None]:
             body, error = self._ask(request, page_no)
             yield {"request_id": request_id, "page_no": page_no, "body": body, "error": error}
-            if body is None or b"{" not in body:
+            if page_no is None or not _has_records(body):
                 return
 
     def _ask(self, request: dict, page_no: int | None) -> tuple[bytes | None, str | None]:
@@ -101,3 +101,12 @@ class Fetcher:
                 if is_lasting or attempt >= self.attempts:
                     return None, str(error)
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+
+
+def _has_records(body: bytes | None) -> bool:
+    """An error object or a cut page ends a download, just as an empty page does."""
+    try:
+        page = json.loads(body or b"")
+    except ValueError:
+        return False
+    return isinstance(page, list) and any(isinstance(record, dict) for record in page)
