@@ -12,7 +12,7 @@ from meterloom.operators.columns import with_computed
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.bodies import files_of_kind, utf16_text
 from meterloom.sources.delimited import DelimitedFormat
-from meterloom.sources.tables import read_table
+from meterloom.sources.tables import SCHEMAS, read_table
 
 POINT_LIST = DelimitedFormat(
     kind="point_list",
@@ -58,6 +58,7 @@ OBJECT_TYPES = {
 # Objects that every controller has and that are no points.
 NON_POINT_TYPES = ("file", "device")
 
+CATALOGUE_TABLE = "device_catalogue"
 CATALOGUE_COLUMNS = (
     "file_id",
     "record_no",
@@ -114,6 +115,15 @@ def exported_values(landed_files: DataFrame) -> DataFrame:
     return records.withColumns({"num_value": number, "unit": unit, "is_on": is_on})
 
 
+def whole_catalogue(device_points: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The landed catalogue and the points loaded from files, which get negative ids."""
+    schema = f"{SCHEMAS['device_points']}, file_id bigint, record_no bigint"
+    loaded = warehouse.table(CATALOGUE_TABLE).read_or_empty(schema)
+    point_id = -1 - F.shiftrightunsigned(F.xxhash64("file_id", "record_no"), 1)
+    numbered = loaded.withColumn("point_id", point_id).drop("record_no")
+    return device_points.unionByName(numbered, allowMissingColumns=True)
+
+
 def _quarantine_files(files: DataFrame, file_format: DelimitedFormat, warehouse: Warehouse) -> None:
     rejects = warehouse.rejects(f"{file_format.kind}_files", ["file_id"])
     rejects.upsert(file_format.unreadable(files))
@@ -121,7 +131,7 @@ def _quarantine_files(files: DataFrame, file_format: DelimitedFormat, warehouse:
 
 def _append_to_catalogue(points: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the points of files not loaded before; return the catalogue's rows from ``files``."""
-    catalogue = warehouse.table("device_catalogue")
+    catalogue = warehouse.table(CATALOGUE_TABLE)
     if not catalogue.exists():
         return catalogue.append(points)
     catalogue.append(points.join(catalogue.read().select("file_id").distinct(), "file_id", "anti"))

@@ -12,31 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.records import row_key
-from meterloom.operators.dedupe import latest
 from meterloom.operators.ordering import with_position
+from meterloom.operators.pruning import touched
 from meterloom.session import BULKY_ROWS, materialize
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.bodies import files_of_kind, utf8_text
-from meterloom.sources.documents import with_document
+from meterloom.sources.documents import with_records
 from meterloom.sources.tables import read_table
 
 KEY = "num_cas"
 BATCH = ["user_id", "batch_no"]
 VERSION = ["user_id", "version_no"]
+COUNTS = ["n_pages", "n_inserted", "n_certificates"]
+METADATA = [*VERSION, "batch_no", *COUNTS, "stop_reason", "imported_at"]
+
+
+def page_files(landed_files: DataFrame) -> DataFrame:
+    """The landed certificate pages that say where they belong."""
+    return files_of_kind(landed_files, "certificate_page").dropna(subset=["batch_no", "page_no"])
 
 
 def read_pages(landed_files: DataFrame) -> DataFrame:
-    """The last landed copy of each page, with its ``records`` and its ``status``."""
-    files = files_of_kind(landed_files, "certificate_page").dropna(subset=["batch_no", "page_no"])
-    pages = latest(files, [*BATCH, "page_no"], "file_id")
-    parsed = with_document(pages, utf8_text(F.col("body")), "array<map<string, string>>", "records")
-    status = (
-        F.when(F.size("records") == 0, "empty")
-        .when(F.forall("records", lambda record: record.isNotNull()), "filled")
-        .otherwise("unreadable")
-    )
+    """The last landed copy of each page, with its ``records``, their ``keys`` and a ``status``."""
+    files = page_files(landed_files)
+    last_copies = files.groupBy(*BATCH, "page_no").agg(F.max("file_id").alias("file_id"))
+    parsed = with_records(files.join(last_copies, "file_id", "semi"), utf8_text(F.col("body")))
+    keys = F.transform("records", lambda record: F.coalesce(record[KEY], F.lit("")))
+    size = F.size("records")
+    status = F.when(size == 0, "empty").when(size > 0, "filled").otherwise("unreadable")
     columns = (*BATCH, "page_no", "file_id", "landed_at", "records")
-    return parsed.select(*columns, status.alias("status"))
+    return parsed.select(*columns, keys.alias("keys"), status.alias("status"))
 
 
 def batch_stops(pages: DataFrame) -> DataFrame:
@@ -62,23 +67,26 @@ def batch_stops(pages: DataFrame) -> DataFrame:
 
 
 def number_versions(batches: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Give each user's batches the version numbers that follow the stored ones."""
-    numbered = with_position(batches, ["user_id"], ["batch_no"], "version_no")
-    last_stored = F.lit(0)
-    if stored is not None:
-        highest = stored.groupBy("user_id").agg(F.max("version_no").alias("last_stored"))
-        numbered = numbered.join(highest, "user_id", "left")
-        last_stored = F.coalesce("last_stored", last_stored)
-    version_no = (last_stored + F.col("version_no") + 1).cast("int")
-    return numbered.select(*batches.columns, version_no.alias("version_no"))
+    """Batches keep their ``stored`` version numbers; a user's others get those that follow."""
+    if stored is None:
+        numbered = with_position(batches, ["user_id"], ["batch_no"], "version_no")
+        return numbered.withColumn("version_no", (F.col("version_no") + 1).cast("int"))
+    highest = stored.groupBy("user_id").agg(F.max("version_no").alias("highest"))
+    new = number_versions(batches.join(stored, BATCH, "anti")).join(highest, "user_id", "left")
+    following = new.withColumn("version_no", F.expr("version_no + coalesce(highest, 0)"))
+    known = batches.join(stored.select(*BATCH, "version_no"), BATCH)
+    return known.unionByName(following.drop("highest"))
+
+
+def pages_read(pages: DataFrame, versions: DataFrame) -> DataFrame:
+    """The pages before each version's stop."""
+    return pages.join(versions, BATCH).where("page_no >= 0 AND page_no < stop_page")
 
 
 def page_records(pages: DataFrame, versions: DataFrame) -> DataFrame:
-    """The records of the pages before each version's stop, with their place in the download."""
-    read = pages.join(versions, BATCH).where("page_no >= 0 AND page_no < stop_page")
-    records = read.select(
-        *VERSION, "page_no", "landed_at", F.posexplode("records").alias("position", "record")
-    )
+    """The records of each version, with their place in the download."""
+    placed = F.posexplode("records").alias("position", "record")
+    records = pages_read(pages, versions).select(*VERSION, "page_no", placed)
     return records.withColumn(KEY, row_key(F.col("record")[KEY]))
 
 
@@ -100,17 +108,16 @@ def assemble(
     return pages, materialize(number_versions(batch_stops(pages), stored), "certificate-versions")
 
 
-def describe_versions(versions: DataFrame, records: DataFrame) -> DataFrame:
+def describe_versions(versions: DataFrame, pages: DataFrame) -> DataFrame:
     """The metadata of each version, also of those without records."""
+    records = pages_read(pages, versions).withColumn(KEY, F.explode("keys"))
     counts = records.groupBy(*VERSION).agg(
         (F.max("page_no").cast("bigint") + 1).alias("n_pages"),
         F.count("*").alias("n_inserted"),
         F.count_distinct(KEY).alias("n_certificates"),
         F.max("landed_at").alias("imported_at"),
     )
-    numbers = ["n_pages", "n_inserted", "n_certificates"]
-    described = versions.join(counts, VERSION, "left").fillna(0, numbers)
-    return described.select(*VERSION, "batch_no", *numbers, "stop_reason", "imported_at")
+    return versions.join(counts, VERSION, "left").fillna(0, COUNTS).select(*METADATA)
 
 
 def changes_between(cells: DataFrame, versions: DataFrame) -> DataFrame:
@@ -148,14 +155,21 @@ class Snapshots:
 
     def __init__(self, warehouse: Warehouse):
         self._cells = warehouse.table("certificates/cells", partition_by=["version_no"])
-        self._versions = warehouse.table("certificates/versions")
+        self._versions = warehouse.keyed("certificates/versions", VERSION)
         self._rejects = warehouse.rejects("certificate_pages", ["file_id"])
 
     def add(self, landed_files: DataFrame) -> None:
-        """Store every landed batch that is not yet a version, and report unreadable pages."""
+        """Store every batch in which a page has landed since its import; report unreadable pages.
+
+        A batch that is a version already is built anew under the same number.
+        """
+        landed = page_files(landed_files).groupBy(*BATCH).agg(
+            F.max("file_id").alias("last_file_id"), F.count("*").alias("n_files")
+        )
         stored = self._versions.read() if self._versions.exists() else None
         if stored is not None:
-            landed_files = landed_files.join(stored, BATCH, "left_anti")
+            changed = landed.join(stored, landed.columns, "anti")
+            landed_files = landed_files.join(changed, BATCH, "semi")
         pages, versions = assemble(landed_files, stored)
         records = page_records(pages, versions)
         import_id = F.lit(uuid.uuid4().hex)
@@ -164,8 +178,8 @@ class Snapshots:
         self._rejects.upsert(unreadable.withColumn("reason", F.lit("not a JSON array of objects")))
         cells = snapshot_cells(records).withColumnRenamed(KEY, "row_key")
         self._cells.append(cells.withColumns({"cf": F.lit("info"), "import_id": import_id}))
-        metadata = describe_versions(versions, records)
-        self._versions.append(metadata.withColumn("import_id", import_id))
+        metadata = describe_versions(versions, pages).join(landed, BATCH)
+        self._versions.upsert(metadata.withColumn("import_id", import_id))
 
     def versions(self) -> DataFrame:
         """The metadata of all versions; a user's highest ``is_current``."""
@@ -178,7 +192,8 @@ class Snapshots:
         """The cells of every user's current version, or of the version with that number."""
         wanted = F.col("is_current") if version_no is None else F.col("version_no") == version_no
         versions = self.versions().where(wanted)
-        cells = self._cells.read().join(versions, [*VERSION, "import_id"], "left_semi")
+        cells = self._cells.read().where(touched(versions, "version_no"))
+        cells = cells.join(versions, [*VERSION, "import_id"], "left_semi")
         return cells.select(*VERSION, F.col("row_key").alias(KEY), "qualifier", "cell_value")
 
 
@@ -197,7 +212,7 @@ def certificate_versions(
     """Store each landed download as a version and list all versions, showing which were cut."""
     snapshots = Snapshots(Warehouse(spark, warehouse))
     snapshots.add(read_table(spark, data_dir, "landed_files"))
-    return snapshots.versions().drop("import_id")
+    return snapshots.versions().select(*METADATA, "is_current")
 
 
 def certificate_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:

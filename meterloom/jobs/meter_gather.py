@@ -4,9 +4,9 @@ The policy ``last`` is the daily run and fetches only each series' current chunk
 ``repair`` fetches every incomplete chunk again and spends one of its retries. Fetching is a range
 join with the landed readings.
 
-The state is saved last and in one step, under the run's id. A run that stops before that point
-delivers its readings again when restarted, which keyed stores absorb; one that stops after it
-finds its id in the state and does nothing.
+The state is saved last and in one step. Every call delivers to its own route and user, so a restart
+may deliver readings again, which keyed stores absorb. A repair saves its state once per run id;
+called again, it delivers the same chunks and spends no further retry.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ class MeterGather:
     """One gather over a data folder.
 
     The default run id is made of policy and run date, so starting the same day's run twice spends
-    no second retry. Name another ``run_id`` to gather again on the same day.
+    no second retry. Name another ``run_id`` to spend one more on the same day.
     """
 
     def __init__(
@@ -94,12 +94,13 @@ class MeterGather:
         self.readings = read_table(spark, data_dir, "meter_readings")
         self.state = chunk_table(self.warehouse, read_table(spark, data_dir, "gather_state"))
 
-    def is_pending(self, route: str) -> bool:
-        """Whether there is anything to do: the route is known and the run has not finished."""
+    def plan(self, lifetimes: DataFrame) -> DataFrame:
+        """The chunks that this run adds to the state or, if they are ``is_due``, fetches."""
         if self.state.has_load(self.run.id):
-            self.run.log("this run has already saved its state")
-            return False
-        return self.run.accepts(route)
+            saved = self.state.read_load(self.run.id)
+            return saved.selectExpr(*STATE, "fetched_in IS NOT NULL AS is_due")
+        planned = chunks_for_run(lifetimes, self.state.read(), self.policy, self.run_date)
+        return materialize(planned.where("is_new OR is_due"), "chunks")
 
     def checked_supplies(self) -> DataFrame:
         """The current listings with their lifetimes, after setting aside the unusable ones."""
@@ -115,8 +116,7 @@ class MeterGather:
 
         ``owners`` gives each ``cups`` its users and namespaces, if the destination names none.
         """
-        planned = chunks_for_run(lifetimes, self.state.read(), self.policy, self.run_date)
-        chunks = materialize(planned.where("is_new OR is_due"), "chunks")
+        chunks = self.plan(lifetimes)
         due = chunks.where("is_due")
         fetched = materialize(fetch_chunks(due, self.readings), "fetched")
 
@@ -127,8 +127,10 @@ class MeterGather:
         self.run.deliver(rows.where("data_type = 'max_power'"), peaks_layout(), to)
 
         saved = self.save(count_landed(due, fetched), chunks.where("NOT is_due"))
-        self.run.log(f"gathered {due.count()} chunks with {fetched.count()} readings")
-        return saved.where("fetched_in IS NOT NULL")
+        saved = saved.where("fetched_in IS NOT NULL")
+        n_chunks, n_readings = saved.agg(F.count("*"), F.sum("n_values")).first()
+        self.run.log(f"gathered {n_chunks} chunks with {n_readings or 0} readings")
+        return saved
 
     def save(self, counted: DataFrame, planned: DataFrame) -> DataFrame:
         """Write the state of the fetched and of the merely planned chunks in one load."""
@@ -137,12 +139,12 @@ class MeterGather:
             {"n_values": F.col("n_landed"), "retries": F.col("retries") - spent}
         ).select(*STATE, F.lit(self.run.id).alias("fetched_in"))
         rows = fetched.unionByName(planned.select(*STATE), allowMissingColumns=True)
-        return self.state.upsert(rows, self.run.id)
+        return self.state.upsert(rows, self.run.id if spent else None)
 
     def gather_for_accounts(self, graph: DataFrame, route: str) -> None:
         """Deliver the supplies and readings of the graph's accounts to each of their users."""
         with self.run as run:
-            if not self.is_pending(route):
+            if not run.accepts(route):
                 return
             accounts = materialize(importing_accounts(resolve_sources(graph)), "accounts")
             self.warehouse.work_list("accounts").replace(accounts)
@@ -157,7 +159,7 @@ class MeterGather:
     def gather_for_user(self, to: Destination) -> DataFrame:
         """Gather all listed supplies for one user and return the chunk state after the run."""
         with self.run:
-            if self.is_pending(to.route):
+            if self.run.accepts(to.route):
                 self.gather(self.checked_supplies(), to)
         fetched = F.col("fetched_in").eqNullSafe(self.run.id)
         return self.state.read().select(*STATE, fetched.alias("fetched"))

@@ -6,6 +6,7 @@ that order. The last two are written once per run id, so a stopped run can simpl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import nan_to_null
 from meterloom.functions.records import row_key
 from meterloom.functions.times import DAY, on_date, parse_day, start_of, utc_date, utc_text
+from meterloom.jobs.fetch import failed_windows
+from meterloom.operators.columns import for_each
 from meterloom.operators.dedupe import latest
 from meterloom.operators.pruning import earliest
 from meterloom.plans.windows import (
@@ -56,29 +59,32 @@ def fetch_series(series: DataFrame, meter_readings: DataFrame) -> DataFrame:
     return latest(held.drop("start", "stop"), [*SERIES, "measured_at"], "reading_id")
 
 
-def measurements(fetched: DataFrame) -> DataFrame:
-    """One record per series and second, with the interval that it measures in epoch seconds."""
-    at = F.col("measured_at")
+def measured_interval(at: Column) -> list[Column]:
+    """The start and end, in epoch seconds, of what a planned series' reading at ``at`` measures."""
     months_later = on_date(at, F.add_months(utc_date(at), F.col("step_months")))
-    intervals = fetched.select(
-        *SERIES,
+    return [
         F.unix_seconds(at).alias("measurement_start"),
         (F.unix_seconds(months_later) + F.col("step_seconds")).alias("measurement_end"),
-        nan_to_null(F.col("kwh")).alias("kwh"),
-        "reading_id",
-    )
+    ]
+
+
+def measurements(fetched: DataFrame) -> DataFrame:
+    """One record per series and second, with the interval that it measures in epoch seconds."""
+    kwh = nan_to_null(F.col("kwh")).alias("kwh")
+    intervals = fetched.select(*SERIES, *measured_interval(F.col("measured_at")), kwh, "reading_id")
     return latest(intervals, [*SERIES, "measurement_start"], "reading_id")
 
 
-def store_measurements(records: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert measurements into one raw table per frequency. Users share devices, and so tables."""
+def store_measurements(
+    records: DataFrame, warehouse: Warehouse, order: Sequence[str], user: str | None = None
+) -> None:
+    """Upsert measurements into one raw table per frequency, of ``user`` or of each row's own."""
     layout = Layout(
         keys={"device": F.col("device"), "measurement_start": F.col("measurement_start")},
         families={"v": F.struct(F.col("kwh").alias("value")), "info": F.struct("measurement_end")},
-        order=["reading_id"],
+        order=order,
     )
-    rows = records.withColumn("collection", F.col("frequency"))
-    warehouse.raw.upsert(rows, SOURCE, layout, DEFAULT_USER)
+    warehouse.raw.upsert(records.withColumn("collection", F.col("frequency")), SOURCE, layout, user)
 
 
 def report_series(series: DataFrame, fetched: DataFrame, run_date: date) -> DataFrame:
@@ -88,22 +94,25 @@ def report_series(series: DataFrame, fetched: DataFrame, run_date: date) -> Data
         F.min("measured_at").alias("first_found"),
         F.max("measured_at").alias("last_found"),
     )
+    first_error = F.get(F.map_values("errors"), 0)
     return series.join(found, SERIES, "left").select(
         *SERIES,
         F.coalesce("n_found", F.lit(0)).alias("n_saved"),
         F.least("date_from", "first_found").alias("date_from"),
         F.greatest("date_to", "last_found").alias("date_to"),
-        F.when(F.col("start").isNull(), NO_START).alias("error_text"),
+        F.when(F.col("start").isNull(), NO_START).otherwise(first_error).alias("error_text"),
         F.lit(start_of(run_date)).alias("updated_at"),
     )
 
 
 def step_lines(series: DataFrame) -> DataFrame:
-    """The log lines that tell, for each planned series, which requests were made."""
+    """The log lines that tell, for each planned series, how each of its requests went."""
 
     def request(window: Column) -> Column:
         first, last = utc_text(window.window_from), utc_text(window.window_to)
-        return F.concat(F.lit("fetched from "), first, F.lit(" to "), last)
+        error = F.try_element_at("errors", first)
+        outcome = F.when(error.isNull(), "fetched from ").otherwise("failed from ")
+        return F.concat_ws(": ", F.concat(outcome, first, F.lit(" to "), last), error)
 
     requests = F.when(F.col("start").isNull(), F.lit(["no date to start from"])).otherwise(
         F.coalesce(F.transform("windows", request), F.array())
@@ -116,12 +125,13 @@ def gather_series(
     run: Run, planned: DataFrame, meter_readings: DataFrame, run_date: date
 ) -> DataFrame:
     """Fetch and store the planned series, then report on them. Returns the measurements."""
-    series = materialize(planned, "series")
+    failures = failed_windows(run.warehouse, run_date)
+    series = materialize(planned.join(failures, SERIES, "left"), "series")
     fetched = materialize(fetch_series(series, meter_readings), "fetched")
     records = measurements(fetched)
-    store_measurements(records, run.warehouse)
+    store_measurements(records, run.warehouse, ["reading_id"], DEFAULT_USER)
     run.log_each(step_lines(series))
-    run.flush("readings saved to the raw store")
+    run.flush("readings saved to the raw store", once=True)
     report = report_series(series, fetched, run_date).withColumn("run_id", F.lit(run.id))
     report_table(run.warehouse).upsert(report, run.id)
     return records
@@ -157,19 +167,20 @@ def metering_gather(
     """
     frequencies = choose_frequencies(frequency)
     since, until = None if date_from is None else parse_day(date_from), parse_day(run_date)
-    devices = choose_devices(read_table(spark, data_dir, "raw_cells"), user, after, limit)
+    chosen = choose_devices(read_table(spark, data_dir, "raw_cells"), user, after, limit)
+    devices = materialize(chosen.select("user_id", "device"), "devices")
     choices = (run_date, frequency, user, date_from, after, limit)
     default_id = "-".join(["metering", *("" if item is None else str(item) for item in choices)])
 
     target = Warehouse(spark, warehouse)
     with Run(target, SOURCE, run_id or default_id.rstrip("-")) as run:
         if not report_table(target).has_load(run.id):
-            target.work_list("devices").replace(devices.select("user_id", "device"))
+            target.work_list("devices").replace(devices)
             coverage = known_coverage(target, read_table(spark, data_dir, "gather_state"))
             planned = plan_series(devices, frequencies, coverage, since, until)
             gather_series(run, planned, read_table(spark, data_dir, "meter_readings"), until)
         raise_series_version(run)
-    return report_table(target).read().where(F.col("run_id") == run.id).select(*REPORT)
+    return report_table(target).read(keys=for_each(devices, frequencies)).select(*REPORT)
 
 
 def metering_backfill(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import six_decimals
 from meterloom.functions.records import row_key, struct_of
+from meterloom.jobs.catalogue import whole_catalogue
 from meterloom.jobs.gateways import agent_documents, pollable_agents
 from meterloom.operators.joins import sliced_join
 from meterloom.operators.pruning import earliest
@@ -21,6 +22,7 @@ COLLECTION = "point_data"
 
 POLL = ["building_id", "round_at"]
 OBJECT = ["object_type", "object_id"]
+POINT_COUNTS = ["n_points", "n_failed"]
 
 # The cells of a stored value, by family and qualifier, and the columns they come from.
 CELLS = {
@@ -52,10 +54,10 @@ def store_values(keyed: DataFrame, warehouse: Warehouse, user: str | None = None
     return warehouse.raw.upsert(rows, SOURCE, layout, user)
 
 
-def pollable_buildings(agents: DataFrame, device_points: DataFrame) -> DataFrame:
+def pollable_buildings(agents: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The buildings that have both a usable gateway and a catalogue, with their name and user."""
-    named = device_points.groupBy("building_id").agg(
-        F.min_by("building_name", "point_id").alias("building_name")
+    named = catalogue.groupBy("building_id").agg(
+        F.min_by("building_name", F.struct("file_id", "point_id")).alias("building_name")
     )
     owned = agents.groupBy("building_id").agg(F.min("user_id").alias("user_id"))
     return named.join(owned, "building_id")
@@ -64,7 +66,8 @@ def pollable_buildings(agents: DataFrame, device_points: DataFrame) -> DataFrame
 def find_polls(point_readings: DataFrame, buildings: DataFrame) -> DataFrame:
     """One row per poll of these buildings. It is ``successful`` if the controller connected."""
     connected = F.bool_or(F.col("point_name").isNotNull()).alias("successful")
-    return point_readings.groupBy(*POLL).agg(connected).join(buildings, "building_id")
+    polls = point_readings.groupBy(*POLL).agg(connected, F.count("*").alias("n_landed"))
+    return polls.join(buildings, "building_id")
 
 
 def poll_outcomes(polls: DataFrame, device_points: DataFrame, answers: DataFrame) -> DataFrame:
@@ -94,48 +97,71 @@ def summarize_polls(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def as_poll_log(outcomes: DataFrame) -> DataFrame:
-    """The logged polls in the shape of the landed poll log, which the reports on polls read."""
-    attempt = F.expr("""named_struct(
-        'device_name', point_name, 'device_id', object_id, 'device_type', object_type,
-        'successful', answered)""")
-    attempts = F.sort_array(F.collect_list(F.when(F.isnotnull("point_id"), attempt)))
-    return outcomes.groupBy(
-        F.xxhash64(*POLL).alias("poll_id"),
-        "building_id",
-        "building_name",
-        F.col("round_at").alias("logged_at"),
-        "successful",
-    ).agg(attempts.alias("devices_logs"))
+class PollLog:
+    """The polls that a warehouse has logged: an entry for each, and its outcome for every point.
+
+    Values are stored first and the entry last, so a stopped run can simply be started again. The
+    entry notes how many rows had landed for its poll. If more land late, the poll is processed
+    again and takes the place of what was logged for it.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self.entries = warehouse.keyed("polls", POLL)
+        self.outcomes = warehouse.grouped("poll_outcomes", POLL)
+
+    def add(self, readings: DataFrame, agents: DataFrame, catalogue: DataFrame) -> None:
+        """Store the answers of the polls that are new or have grown, and log those polls."""
+        buildings = materialize(pollable_buildings(agents, catalogue), "buildings")
+        polls = find_polls(readings, buildings)
+        if self.entries.exists():
+            polls = polls.join(self.entries.read(), [*POLL, "n_landed"], "left_anti")
+        polls = materialize(polls, "polls")
+
+        since = earliest(polls, F.col("round_at"))
+        answers = readings.where(F.isnotnull("raw_value") & (F.col("round_at") >= since))
+        due = answers.join(polls, POLL, "left_semi") if self.entries.exists() else answers
+        owned = catalogue.join(buildings, "building_id").select("building_id", *OBJECT, "user_id")
+        owned = materialize(owned.distinct(), "owned-points")
+        values = with_value_key(due.distinct().join(owned, ["building_id", *OBJECT]))
+        store_values(values, self._warehouse)
+
+        outcomes = self.outcomes.upsert(poll_outcomes(polls, catalogue, answers))
+        counted = summarize_polls(outcomes).drop("failed_points")
+        self.entries.upsert(counted.join(polls.select(*POLL, "n_landed"), POLL))
+
+    def after(self, poll_log: DataFrame) -> DataFrame:
+        """The landed log and then this one, with each poll's numbers of attempts and failures."""
+        poll = ("building_id", "building_name", "successful")
+        landed = poll_log.selectExpr(
+            "poll_id",
+            "logged_at",
+            *poll,
+            "bigint(size(devices_logs)) AS n_attempts",
+            "bigint(size(filter(devices_logs, log -> NOT log.successful))) AS n_point_failures",
+        )
+        if not self.entries.exists():
+            return landed
+        logged = self.entries.read()
+        return landed.union(logged.select(F.xxhash64(*POLL), "round_at", *poll, *POINT_COUNTS))
+
+
+def log_landed_polls(warehouse: Warehouse, data_dir: str) -> PollLog:
+    """Poll the landed catalogue together with all that was loaded into the warehouse's."""
+    readings, points, files = (
+        read_table(warehouse.spark, data_dir, name)
+        for name in ("point_readings", "device_points", "landed_files")
+    )
+    log = PollLog(warehouse)
+    log.add(readings, pollable_agents(agent_documents(files)), whole_catalogue(points, warehouse))
+    return log
 
 
 def building_poll_run(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Store the answers of all landed polls, log each poll point by point and summarize the log.
-
-    Values are stored before their poll is logged, and a logged poll is skipped, so a stopped run
-    can simply be started again.
-    """
-    target = Warehouse(spark, warehouse)
-    log = target.table("poll_outcomes")
-    readings = read_table(spark, data_dir, "point_readings")
-    points = read_table(spark, data_dir, "device_points")
-    agents = pollable_agents(agent_documents(read_table(spark, data_dir, "landed_files")))
-
-    buildings = materialize(pollable_buildings(agents, points), "buildings")
-    polls = find_polls(readings, buildings)
-    if log.exists():
-        polls = polls.join(log.read().select(*POLL).distinct(), POLL, "left_anti")
-    polls = materialize(polls, "polls")
-
-    since = earliest(polls, F.col("round_at"))
-    answers = readings.where(F.isnotnull("raw_value") & (F.col("round_at") >= since))
-    owned = points.join(buildings, "building_id").select("building_id", *OBJECT, "user_id")
-    owned = materialize(owned.distinct(), "owned-points")
-    store_values(with_value_key(answers.distinct().join(owned, ["building_id", *OBJECT])), target)
-    log.append(poll_outcomes(polls, points, answers))
-    return summarize_polls(log.read())
+    """Store the answers of all landed polls, log each poll point by point and summarize the log."""
+    return summarize_polls(log_landed_polls(Warehouse(spark, warehouse), data_dir).outcomes.read())
 
 
 def point_readings_store(

@@ -13,7 +13,7 @@ def earliest(df: DataFrame, instant: Column) -> Column:
 
 
 def touched(df: DataFrame, period: str) -> Column:
-    """A filter for the days or months, numbered in the column ``period``, that occur in ``df``.
+    """A filter for the days, months or versions, numbered in ``period``, that occur in ``df``.
 
     The calendar bounds how many are collected.
     """

@@ -106,11 +106,13 @@ def plan_series(
     coverage: DataFrame,
     since: date | None,
     until: date,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """One row per device and frequency, with its coverage, its ``start`` and its ``windows``.
 
     A series starts at ``since`` if that is given, else where its coverage ends; with neither it has
     no windows. A window's last day is included, and the last window is not cut short at ``until``.
+    With ``per`` columns, which devices and coverage both have, each value gets its own series.
     """
     start = F.lit(start_of(since)) if since else F.col("date_to")
     length = F.col("window_months"), F.lit(0)
@@ -122,8 +124,8 @@ def plan_series(
         ),
     )
     return (
-        for_each(devices.select("device").distinct(), frequencies)
-        .join(coverage.select(*SERIES, "date_from", "date_to"), SERIES, "left")
+        for_each(devices.select(*per, "device").distinct(), frequencies)
+        .join(coverage.select(*per, *SERIES, "date_from", "date_to"), [*per, *SERIES], "left")
         .withColumns({"start": start, "windows": windows})
     )
 

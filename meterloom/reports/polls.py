@@ -1,14 +1,18 @@
-"""How reliably the buildings' gateways answer. A poll fails if the gateway does not connect."""
+"""How reliably the buildings' gateways answer. A poll fails if the gateway does not connect.
+
+The reports cover the landed poll log and the polls logged in the warehouse.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import percentage
 from meterloom.functions.times import slot_of, utc_date
+from meterloom.jobs.polling import PollLog
 from meterloom.operators.ordering import with_position, with_sum_before
 from meterloom.reports.period import ALL, Period, of_buildings
 from meterloom.sinks.warehouse import Warehouse
@@ -20,11 +24,17 @@ LAST_DAY = "2022/04/07"
 MINUTES_PER_DAY = 1440
 
 
-def daily_losses(poll_log: DataFrame) -> DataFrame:
+def all_polls(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Every logged poll, landed or from the warehouse's own runs."""
+    return PollLog(warehouse).after(read_table(warehouse.spark, data_dir, "poll_log"))
+
+
+def daily_losses(poll_log: DataFrame, *aggregates: Column) -> DataFrame:
     """Per building name and UTC day with polls: their number, the failures and the loss rate."""
+    n_failed = F.count_if(~F.col("successful")).alias("n_failed")
     return (
         poll_log.groupBy("building_name", utc_date(F.col("logged_at")).alias("log_day"))
-        .agg(F.count("*").alias("n_polls"), F.count_if(~F.col("successful")).alias("n_failed"))
+        .agg(F.count("*").alias("n_polls"), n_failed, *aggregates)
         .withColumn("loss_pct", percentage(F.col("n_failed"), F.col("n_polls")))
     )
 
@@ -44,21 +54,20 @@ def loss_calendar(poll_log: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def availability_by_minute(poll_log: DataFrame, period: Period) -> DataFrame:
+def availability_by_minute(poll_log: DataFrame) -> DataFrame:
     """The share of polls that succeed, per building name and UTC minute of the day."""
     minute = F.pmod(slot_of(F.col("logged_at"), 60), F.lit(MINUTES_PER_DAY)).alias("minute")
     label = "concat(lpad(minute div 60, 2, '0'), ':', lpad(minute % 60, 2, '0')) AS minute_label"
     return (
-        poll_log.where(period.holds(F.col("logged_at")))
-        .groupBy("building_name", minute)
+        poll_log.groupBy("building_name", minute)
         .agg(F.count("*").alias("n_polls"), F.count_if("successful").alias("n_successful"))
         .selectExpr("building_name", label, "n_polls", "n_successful / n_polls AS availability")
     )
 
 
-def rank_failures(poll_log: DataFrame, period: Period) -> DataFrame:
+def rank_failures(poll_log: DataFrame) -> DataFrame:
     """All building names with failed polls, ranked by their number and then by name."""
-    failed = poll_log.where(period.holds(F.col("logged_at")) & ~F.col("successful"))
+    failed = poll_log.where(~F.col("successful"))
     counts = failed.groupBy("building_name").agg(F.count("*").alias("n_failed"))
     order = [F.desc("n_failed"), F.asc_nulls_last("building_name")]
     return with_position(counts, [], order, "rank_no").withColumn("rank_no", F.col("rank_no") + 1)
@@ -99,15 +108,18 @@ def daily_loss_rate(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Report the share of failed polls per building and day."""
-    polls = of_buildings(read_table(spark, data_dir, "poll_log"), buildings)
+    target = Warehouse(spark, warehouse)
+    polls = of_buildings(all_polls(target, data_dir), buildings)
     report = loss_calendar(polls, Period.through(first_day, last_day))
-    return Warehouse(spark, warehouse).publish("daily_loss_rate", report)
+    return target.publish("daily_loss_rate", report)
 
 
-def loss_by_day_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_by_day_label(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Report each building's mean daily loss rate per day of the year, such as ``02/Apr``."""
     return (
-        daily_losses(read_table(spark, data_dir, "poll_log"))
+        daily_losses(all_polls(Warehouse(spark, warehouse), data_dir))
         .groupBy("building_name", F.date_format("log_day", "dd/MMM").alias("day_label"))
         .agg(F.count("*").alias("n_days"), F.avg("loss_pct").alias("mean_loss_pct"))
     )
@@ -123,9 +135,11 @@ def availability_profile(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Report how often each building's polls succeed at each minute of the day."""
-    polls = of_buildings(read_table(spark, data_dir, "poll_log"), buildings)
-    report = availability_by_minute(polls, Period.through(first_day, last_day))
-    return Warehouse(spark, warehouse).publish("availability_profile", report)
+    target = Warehouse(spark, warehouse)
+    polls = of_buildings(all_polls(target, data_dir), buildings)
+    period = Period.through(first_day, last_day)
+    report = availability_by_minute(polls.where(period.holds(F.col("logged_at"))))
+    return target.publish("availability_profile", report)
 
 
 def failure_ranking(
@@ -137,11 +151,13 @@ def failure_ranking(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Rank the buildings by their failed polls up to, not including, ``stop_day``."""
-    polls = read_table(spark, data_dir, "poll_log")
-    report = rank_failures(polls, Period.until(first_day, stop_day))
-    return Warehouse(spark, warehouse).publish("failure_ranking", report)
+    target, period = Warehouse(spark, warehouse), Period.until(first_day, stop_day)
+    report = rank_failures(all_polls(target, data_dir).where(period.holds(F.col("logged_at"))))
+    return target.publish("failure_ranking", report)
 
 
-def connection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def connection_outages(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """List each building's outages, with when the connection came back."""
-    return find_outages(read_table(spark, data_dir, "poll_log"))
+    return find_outages(all_polls(Warehouse(spark, warehouse), data_dir))

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.jobs.series import series_table, series_values
-from meterloom.operators.pruning import touched
+from meterloom.operators.pruning import earliest, touched
 from meterloom.operators.series import fold_changes
-from meterloom.sinks.tables import KeyedTable
+from meterloom.session import materialize
 from meterloom.sinks.warehouse import Warehouse
-from meterloom.sources.tables import stream_table
+from meterloom.sources.tables import read_table, stream_table
 from meterloom.streaming.runner import drain
 
 CORRECTED = """
@@ -20,15 +18,55 @@ CORRECTED = """
     reading_id bigint, n_writes bigint"""
 
 
-def apply_corrections(series: KeyedTable, readings: DataFrame, load_id: str) -> None:
-    """Write the instants to which a batch brings a first or a different value."""
-    values = series_values(readings).withColumn("n_writes", F.lit(1).cast("bigint"))
-    stored = values.limit(0)
-    if series.exists():
-        stored = series.read(where=touched(values, "month"), keys=values)
-    folded = fold_changes(stored.unionByName(values), series.key, "reading_id", "kwh")
-    changed = folded.join(stored, [*series.key, "reading_id", "n_writes"], "left_anti")
-    series.upsert(changed, load_id)
+class CorrectedSeries:
+    """The series as they stand after all readings up to the greatest id seen, taken in order."""
+
+    def __init__(self, warehouse: Warehouse, data_dir: str):
+        self._series = series_table(warehouse, "corrected_series")
+        self._progress = warehouse.table("state/corrections")
+        self._data_dir = data_dir
+
+    def apply(self, readings: DataFrame, load_id: str) -> None:
+        """Write the instants to which a batch brings a first or a different value."""
+        values = _as_writes(readings)
+        seen = self._progress.read_or_empty("reading_id bigint")
+        ids = seen.union(values.select("reading_id"))
+        last_id = materialize(ids.agg(F.max("reading_id").alias("reading_id")), "last-reading")
+        stored, replayed, key = values.limit(0), values, self._series.key
+        if self._series.exists():
+            stored = self._series.read(where=touched(values, "month"), keys=values)
+            replayed = self._replayed(stored, values, _id_in(seen), _id_in(last_id))
+        folded = fold_changes(replayed, key, "reading_id", "kwh")
+        self._series.upsert(folded.join(stored, [*key, "reading_id", "n_writes"], "anti"), load_id)
+        self._progress.replace(last_id, load_id)
+
+    def read(self) -> DataFrame:
+        """The last value written for every series and instant."""
+        return self._series.read_or_empty(CORRECTED)
+
+    def _replayed(
+        self, stored: DataFrame, values: DataFrame, seen_id: Column, last_id: Column
+    ) -> DataFrame:
+        """The rows to fold: the stored result and then the batch, where that is their order.
+
+        An instant with a reading from before the ids seen is instead replayed from the landed rows.
+        """
+        key, rows = self._series.key, stored.unionByName(values)
+        overtaken = values.where(F.col("reading_id") < seen_id).select(*key)
+        if overtaken.isEmpty():
+            return rows
+        landed = _as_writes(read_table(values.sparkSession, self._data_dir, "meter_readings"))
+        since = earliest(overtaken, F.col("measured_at"))
+        history = landed.where((F.col("reading_id") <= last_id) & (F.col("measured_at") >= since))
+        return rows.join(overtaken, key, "anti").unionByName(history.join(overtaken, key, "semi"))
+
+
+def _as_writes(readings: DataFrame) -> DataFrame:
+    return series_values(readings).withColumn("n_writes", F.lit(1).cast("bigint"))
+
+
+def _id_in(progress: DataFrame) -> Column:
+    return F.lit(progress.agg(F.max("reading_id")).first()[0])
 
 
 def stream_reading_corrections(
@@ -40,7 +78,7 @@ def stream_reading_corrections(
 ) -> DataFrame:
     """Keep the series current: corrections overwrite, however late; redeliveries are ignored."""
     target = Warehouse(spark, warehouse)
-    series = series_table(target, "corrected_series")
+    series = CorrectedSeries(target, data_dir)
     readings = stream_table(spark, data_dir, "meter_readings", files_per_batch)
-    drain(readings, target, "reading_corrections", partial(apply_corrections, series))
-    return series.read_or_empty(CORRECTED)
+    drain(readings, target, "reading_corrections", series.apply)
+    return series.read()
