@@ -1,8 +1,8 @@
 """A week's forecast of hourly load, to stand in for readings that have not arrived.
 
-The model is a table of typical loads per supply, local weekday and hour. Recent weeks weigh most,
-so it follows the season. Where a weekday's hour has little history, it leans on the same hour of
-similar days, and that in turn on the supply's mean.
+The model is a table of median loads per supply, local weekday and hour, which a spike does not
+move. Recent weeks weigh most, so it follows the season. Where a weekday's hour has little history,
+it leans on the same hour of similar days, and that in turn on the supply's mean.
 """
 
 from __future__ import annotations
@@ -12,7 +12,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.times import DAY, HOUR, local_date, local_hour, parse_day, start_of
+from meterloom.functions.times import (
+    DAY,
+    HOUR,
+    local_date,
+    local_hour,
+    parse_day,
+    slot_of,
+    slot_start,
+    start_of,
+)
 from meterloom.reports.consumption import usable_readings
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
@@ -21,14 +30,11 @@ WEEK_HOURS = 168
 WORKING_HOURS = 120
 LEAST_READINGS = 2 * WEEK_HOURS
 
-# A reading weighs half as much as one that is this many days younger.
-HALF_LIFE_DAYS = 21
+# A reading of this age weighs an eighth. Weights fall as a power of the age, so none vanishes.
+AGE_SCALE_DAYS = 60
 
-# Older readings all weigh the same, which keeps their weights clear of underflow.
-MAX_HALVINGS = 500
-
-# A spike counts for no more than this many times what the supply's busy hours peak at.
-SPIKE_FACTOR = 3
+# The median takes whole weights, so it gets them in these units, rounded up.
+WEIGHT_UNIT = 1e-6
 
 # How many of a supply's newest readings the broader estimate counts for.
 SIMILAR_DAYS_WEIGHT = 8.0
@@ -44,44 +50,38 @@ def weekly_sums(readings: DataFrame, start: datetime) -> DataFrame:
     """All 168 ``week_hour`` rows of each supply with enough readings before ``start``.
 
     A row has the summed ``weight`` of its readings, where the supply's newest weighs 1, their
-    weighted ``load``, and the supply's plain ``mean_kwh``. The highest reading of each hour is
-    kept apart in the same pass, so that it can be cut down if it turns out to be a spike.
+    weighted median times that weight as ``load``, and the supply's plain ``mean_kwh``. Readings are
+    first averaged per hour, so a median is taken over one value per week of the calendar.
     """
     at = F.col("measured_at")
-    age = (start.timestamp() - F.unix_seconds(at)) / (HALF_LIFE_DAYS * DAY)
-    observed = (
+    hours = (
         readings.where(at < start)
-        .withColumn("weight", F.pow(0.5, F.least(age, F.lit(MAX_HALVINGS))))
-        .groupBy("cups", week_hour(at).alias("week_hour"))
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("kwh").alias("kwh"),
-            F.max("weight").alias("newest"),
-            F.struct(
-                F.sum("weight").alias("weight"),
-                F.sum(F.col("weight") * F.col("kwh")).alias("load"),
-                F.max("kwh").alias("peak"),
-                F.max_by("weight", "kwh").alias("peak_weight"),
-            ).alias("sums"),
-        )
+        .groupBy("cups", slot_start(slot_of(at, HOUR), HOUR).alias("measured_at"))
+        .agg(F.count("*").alias("n"), F.sum("kwh").alias("kwh"))
+    )
+    weight = F.pow(1 + (start.timestamp() - F.unix_seconds(at)) / (AGE_SCALE_DAYS * DAY), -3)
+    median = F.percentile(F.col("kwh") / F.col("n"), 0.5, F.ceil(weight / WEIGHT_UNIT))
+    observed = hours.groupBy("cups", week_hour(at).alias("week_hour")).agg(
+        F.sum("n").alias("n"),
+        F.sum("kwh").alias("kwh"),
+        F.max(weight).alias("newest"),
+        F.struct(F.sum(weight).alias("weight"), median.alias("median")).alias("typical"),
     )
     supplies = observed.groupBy("cups").agg(
         F.sum("n").alias("n"),
         (F.sum("kwh") / F.sum("n")).alias("mean_kwh"),
         F.max("newest").alias("newest"),
-        (F.percentile("sums.peak", 0.9) * SPIKE_FACTOR).alias("cap"),
-        F.map_from_entries(F.collect_list(F.struct("week_hour", "sums"))).alias("week"),
+        F.map_from_entries(F.collect_list(F.struct("week_hour", "typical"))).alias("week"),
     )
     every_hour = F.expr(f"transform(sequence(0, {WEEK_HOURS - 1}), hour -> week[hour])")
     return (
         supplies.where(F.col("n") >= LEAST_READINGS)
-        .select("*", F.posexplode(every_hour).alias("week_hour", "sums"))
-        .withColumn("excess", F.expr("sums.peak_weight * greatest(sums.peak - nullifzero(cap), 0)"))
+        .select("*", F.posexplode(every_hour).alias("week_hour", "typical"))
         .selectExpr(
             "cups",
             "week_hour",
-            "coalesce(sums.weight / newest, 0) AS weight",
-            "greatest((sums.load - excess) / newest, 0) AS load",
+            "coalesce(typical.weight / newest, 0) AS weight",
+            "coalesce(typical.weight / newest * typical.median, 0) AS load",
             "mean_kwh",
         )
     )

@@ -7,6 +7,8 @@ starts, the only ones that MLlib offers, do not promise.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,8 @@ from meterloom.sources.tables import read_table
 
 HOURS = 24
 FAMILIES = 4
-MAX_STEPS = 20
 
-# The search ends when no hour's share of any mean profile moves by more than this.
+# The search ends when no mean profile moves farther than this.
 TOLERANCE = 1e-4
 
 # The mean profile of each family; all that is ever collected.
@@ -62,7 +63,7 @@ def cluster_profiles(profiles: DataFrame) -> tuple[DataFrame, Centres]:
     """The profiles with their ``cluster_no``, and the mean profile of each cluster."""
     assigned = with_computed(profiles, "cluster_no", busiest_block(F.col("profile")))
     centres = _mean_profiles(assigned)
-    for _ in range(MAX_STEPS if centres else 0):
+    while centres:
         seeds = _with_spare_centres(profiles, centres)
         assigned = with_computed(profiles, "cluster_no", _nearest(seeds).cluster_no)
         previous, centres = centres, _mean_profiles(assigned)
@@ -112,11 +113,12 @@ def _with_spare_centres(profiles: DataFrame, centres: Centres) -> Centres:
 
 
 def _has_settled(before: Centres, after: Centres) -> bool:
-    return before.keys() == after.keys() and all(
-        abs(old - new) <= TOLERANCE
-        for number in before
-        for old, new in zip(before[number], after[number], strict=True)
-    )
+    """Families are matched by their profiles, since one of equal supplies may change its number."""
+
+    def has_stayed(centre: list[float]) -> bool:
+        return any(math.dist(centre, old) <= TOLERANCE for old in before.values())
+
+    return all(map(has_stayed, after.values()))
 
 
 def load_profile_clusters(

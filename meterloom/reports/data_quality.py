@@ -21,8 +21,8 @@ STEPS = {"data_15m": QUARTER_HOUR, "data_1h": HOUR, "data_daily": DAY}
 # An hour and its quarters are rounded apart, so they may differ by less than this many kWh.
 TOLERANCE_KWH = 0.015
 
-# A sketch of 2^14 registers has a standard error below one percent.
-SKETCH_BITS = 14
+# The relative standard error of an estimated number of points.
+SKETCH_ERROR = 0.015
 
 
 def audit_chunks(chunks: DataFrame, meter_readings: DataFrame) -> DataFrame:
@@ -65,22 +65,21 @@ def compare_quarters(meter_readings: DataFrame) -> DataFrame:
 def active_points(point_readings: DataFrame) -> DataFrame:
     """About how many points answered per hour, per day and overall.
 
-    The readings are sketched once, by hour. The longer periods merge those sketches.
+    Each task first reduces its readings to a row per hour and point. The estimate depends on the
+    sketch's registers alone, so neither repeats nor partitioning can move it.
     """
+    point = F.xxhash64("building_id", "point_name").alias("point")
     hours = (
         point_readings.dropna(subset=["point_name", "raw_value"])
-        .groupBy(slot_of(F.col("round_at"), HOUR).alias("hour"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.hll_sketch_agg(F.xxhash64("building_id", "point_name"), SKETCH_BITS).alias("points"),
-        )
+        .groupBy(slot_of(F.col("round_at"), HOUR).alias("hour"), point)
+        .agg(F.count("*").alias("n_rows"))
         .withColumn("day", F.floor(F.col("hour") / 24))
         .withColumn("first_day", F.col("day"))
     )
     periods = hours.rollup("day", "hour").agg(
         F.min("first_day").alias("first_day"),
         F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("points")).alias("approx_points"),
+        F.approx_count_distinct("point", SKETCH_ERROR).alias("approx_points"),
     )
     grain = F.when(F.isnotnull("hour"), "hour").when(F.isnotnull("day"), "day").otherwise("all")
     start = slot_start(F.coalesce("hour", F.col("first_day") * 24), HOUR).alias("period_start")

@@ -24,12 +24,12 @@ MAX_EPOCH = 9e12
 
 
 def numeric_reads(point_readings: DataFrame) -> DataFrame:
-    """The reads whose value is a ``number``, with the ``day`` that they are filed under."""
-    timed = answered_reads(point_readings).where(F.abs("epoch_s") < MAX_EPOCH)
+    """The reads whose value is a ``number``, with their ``day`` if they lie in the calendar."""
+    has_timestamp = F.abs("epoch_s") < MAX_EPOCH
     return (
-        with_computed(timed, "number", sensor_number(F.col("raw_value")))
+        with_computed(answered_reads(point_readings), "number", sensor_number(F.col("raw_value")))
         .where("number IS NOT NULL")
-        .withColumn("day", F.floor(F.floor("epoch_s") / DAY))
+        .withColumn("day", F.when(has_timestamp, F.floor(F.floor("epoch_s") / DAY)))
     )
 
 
@@ -60,10 +60,14 @@ class PointMeans:
     def __init__(self, warehouse: Warehouse):
         self._reads = warehouse.table("point_means/reads", partition_by=["day"])
         self._bins = warehouse.keyed("point_means/bins", BIN, partition_by=["day"])
+        self._rejects = warehouse.rejects("point_reads", READ)
 
     def add(self, point_readings: DataFrame, load_id: str) -> None:
-        """Count the numeric reads of a batch that no earlier batch had."""
+        """Count a batch's numeric reads that no earlier one had; report those without a bin."""
         reads = numeric_reads(point_readings)
+        timeless = reads.where("day IS NULL").select(*READ).distinct()
+        self._rejects.upsert(timeless.withColumn("reason", F.lit("impossible time")), load_id)
+        reads = reads.where("day IS NOT NULL")
         new = reads.distinct()
         if self._reads.exists():
             new = new.join(self._reads.read().where(touched(reads, "day")), READ, "left_anti")
