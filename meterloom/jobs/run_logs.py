@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.functions.numbers import floor_div
 from meterloom.operators.columns import conformed
+from meterloom.operators.ordering import with_position
 from meterloom.sinks.run import LOG_SCHEMA
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.bodies import files_of_kind, utf8_lines
@@ -16,6 +18,8 @@ from meterloom.sources.documents import with_document
 from meterloom.sources.tables import read_table
 
 LOG_TYPES = ("gather", "store", "harmonize")
+LINE_ORDER = ("time", "file_id", "line_no")
+LINES_PER_PART = 1000
 
 LINE = """struct<
     log_id: string, time: string, log_type: string, message: string, device: string,
@@ -32,22 +36,45 @@ def landed_lines(landed_files: DataFrame) -> DataFrame:
     return parsed.selectExpr("doc.*", "file_id", "pos + 1 AS line_no", "text")
 
 
-def _in_order(entry: Column, wanted: Column) -> Column:
-    """An aggregate: the entries of the wanted lines, in the order they were written."""
-    line = F.struct("time", "file_id", "line_no", entry.alias("entry"))
-    return F.sort_array(F.collect_list(F.when(wanted, line))).entry
+def _in_order(entry: Column, *order: str) -> Column:
+    """An aggregate: the entries that are not null, sorted by some columns."""
+    placed = F.when(entry.isNotNull(), F.struct(*order, entry.alias("entry")))
+    return F.sort_array(F.collect_list(placed)).entry
 
 
-def run_documents(lines: DataFrame) -> DataFrame:
-    """One row per run, with a list of ``time: message`` for each type of log."""
-    entry = F.concat_ws(": ", "time", "message")
-    lists = (_in_order(entry, F.col("log_type") == kind).alias(f"{kind}_log") for kind in LOG_TYPES)
+def document_parts(lines: DataFrame, size: int = LINES_PER_PART) -> DataFrame:
+    """Each run's ``entries`` of each type, as ``time: message``, in numbered parts of ``size``."""
+    log = ["log_id", "log_type"]
     typed = lines.where(IS_READABLE).where(F.col("log_type").isin(*LOG_TYPES))
-    return typed.groupBy("log_id").agg(
-        F.min("time").alias("first_time"), F.count("*").alias("n_lines"), *lists
+    numbered = with_position(typed.select(*log, *LINE_ORDER, "message"), log, LINE_ORDER, "place")
+    return numbered.groupBy(*log, floor_div(F.col("place"), size).alias("part_no")).agg(
+        F.min("time").alias("first_time"),
+        _in_order(F.concat_ws(": ", "time", "message"), "place").alias("entries"),
+    )
+
+
+def whole_documents(parts: DataFrame) -> DataFrame:
+    """One row per run with a whole list per type. Read a very long run from its parts instead."""
+    entries = {kind: F.when(F.col("log_type") == kind, F.col("entries")) for kind in LOG_TYPES}
+    return parts.groupBy("log_id").agg(
+        F.min("first_time").alias("first_time"),
+        F.sum(F.size("entries")).alias("n_lines"),
+        *(F.flatten(_in_order(entries[kind], "part_no")).alias(f"{kind}_log") for kind in entries),
     )
 
 
+def run_documents(lines: DataFrame) -> DataFrame:
+    """One row per run, with a list of ``time: message`` for each type of log."""
+    return whole_documents(document_parts(lines))
+
+
+def run_headers(lines: DataFrame) -> DataFrame:
+    """Per log that belongs to a user: that user, its account and frequency, and its run's start."""
+    fields = ("user_id", "account", "frequency", "started_at")
+    general = lines.where("user_id IS NOT NULL AND device IS NULL")
+    return general.groupBy("log_id").agg(*(F.min(name).alias(name) for name in fields))
+
+
 def series_steps(lines: DataFrame) -> DataFrame:
     """One row per run, device and frequency, with its messages and what they say of the outcome."""
     message = F.col("message")
@@ -56,7 +83,7 @@ def series_steps(lines: DataFrame) -> DataFrame:
         .dropna(subset=["device", "frequency"])
         .groupBy("log_id", "device", "frequency")
         .agg(
-            _in_order(message, F.lit(True)).alias("messages"),
+            _in_order(message, *LINE_ORDER).alias("messages"),
             F.count_if(message.startswith("failed")).alias("n_failed_requests"),
         )
         .withColumn("is_finished", F.element_at("messages", -1) == "finish")
@@ -66,7 +93,7 @@ def series_steps(lines: DataFrame) -> DataFrame:
 def run_log_documents(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Add newly landed log files to the run log, and return one document per run in it."""
+    """Add newly landed log files to the run log; store its documents in parts and return them."""
     target = Warehouse(spark, warehouse)
     loaded = target.run_log.read_or_empty("file_id bigint").distinct()
     new_files = read_table(spark, data_dir, "landed_files").join(loaded, "file_id", "left_anti")
@@ -75,7 +102,7 @@ def run_log_documents(
     unreadable = lines.where(f"NOT ({IS_READABLE})").select("file_id", "line_no", "text", reason)
     target.rejects("run_log_lines", ["file_id", "line_no"]).upsert(unreadable)
     target.run_log.append(conformed(lines.where(IS_READABLE), LOG_SCHEMA))
-    return run_documents(target.run_log.read())
+    return whole_documents(target.publish("run_documents", document_parts(target.run_log.read())))
 
 
 def metering_step_log(spark: SparkSession, data_dir: str) -> DataFrame:

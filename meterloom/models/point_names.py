@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.operators.joins import as_lookup
+from meterloom.operators.joins import as_lookup, sliced_join
+from meterloom.session import materialize
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
@@ -25,6 +26,7 @@ WEIGHT_SCALE = 1_000_000
 
 # A feature that every point has, which carries the labels' base rates.
 ALWAYS = "always"
+TYPE_PREFIX = "type:"
 
 # A word with a capital only in front, or a run of capitals, or a unit sign.
 WORD = r"\p{Lu}?[\p{Ll}\p{Lo}]+|\p{Lu}+(?!\p{Ll})|[%°]"
@@ -40,7 +42,7 @@ def with_roles(device_points: DataFrame) -> DataFrame:
         .when(F.col("point_id") % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    fixed = F.array(F.lit(ALWAYS), F.concat(F.lit("type:"), F.lower("object_type")))
+    fixed = F.array(F.lit(ALWAYS), F.concat(F.lit(TYPE_PREFIX), F.lower("object_type")))
     features = F.concat(F.array_compact(fixed), _words("point_name"), _words("description"))
     return device_points.select(
         "point_id",
@@ -69,18 +71,39 @@ def fit_weights(training: DataFrame) -> DataFrame:
     return counts.join(sizes, "label").select("feature", "label", weight.alias("weight"))
 
 
-def predict_names(points: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add ``predicted_name``, the label with the greatest sum of weights; null without a model."""
-    best = (
-        points.select("features")
-        .distinct()
-        .withColumn("feature", F.explode("features"))
-        .join(weights, "feature")
+def candidate_scores(lists: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(features, label, score)`` for every label that can be the best for a list of features.
+
+    Base rates and types concern nearly all labels, so lists are not joined on them. A label that
+    shares no word with a list can only win if it is the best for the list's type, or the commonest.
+    """
+    feature = F.col("feature")
+    is_type = feature.startswith(TYPE_PREFIX)
+    priors = weights.where(feature == ALWAYS).selectExpr("label", "weight AS prior")
+    of_type = weights.where(is_type).selectExpr("feature AS type", "label", "weight AS of_type")
+
+    general = weights.where(is_type | (feature == ALWAYS)).join(priors, "label")
+    best = F.max(F.struct(F.col("weight") + F.col("prior"), "label")).label.alias("label")
+    defaults = general.groupBy("feature").agg(best, F.lit(0).alias("weight"))
+    proposals = weights.where(~is_type & (feature != ALWAYS)).unionByName(defaults)
+
+    own_type = F.get(F.filter("features", lambda name: name.startswith(TYPE_PREFIX)), 0)
+    return (
+        sliced_join(lists.withColumn("feature", F.explode("features")), proposals, ["feature"])
         .groupBy("features", "label")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("features")
-        .agg(F.max(F.struct("score", "label")).label.alias("predicted_name"))
+        .agg(F.sum("weight").alias("of_words"))
+        .withColumn("type", own_type)
+        .join(priors, "label")
+        .join(of_type, ["type", "label"], "left")
+        .selectExpr("features", "label", "prior + coalesce(of_type, 0) + of_words AS score")
     )
+
+
+def predict_names(points: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``predicted_name``, the label with the greatest sum of weights; null without a model."""
+    lists = materialize(points.select("features").distinct(), "feature-lists")
+    scores = candidate_scores(lists, weights).groupBy("features")
+    best = scores.agg(F.max(F.struct("score", "label")).label.alias("predicted_name"))
     return points.join(as_lookup(best), "features", "left").drop("features")
 
 

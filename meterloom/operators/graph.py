@@ -92,3 +92,35 @@ def ancestors(parents: DataFrame) -> DataFrame:
         known = checkpoint(shortest.agg(F.min("hops").alias("hops")))
         depth *= 2
     return known
+
+
+def ancestors_of(seeds: DataFrame, parents: DataFrame) -> DataFrame:
+    """``(node, ancestor)`` for each ``node`` of ``seeds`` only; a node is its own ancestor here.
+
+    Besides the seeds' rows only one table of jumps is kept, whose length doubles in each pass.
+    """
+    reached = checkpoint(seeds.selectExpr("node", "node AS ancestor").distinct())
+    jumps, n_known = parents.select("node", "parent"), 0
+    while (n_reached := reached.count()) > n_known:
+        n_known, onward = n_reached, jumps.toDF("via", "target")
+        further = reached.toDF("node", "via").join(onward, "via").drop("via")
+        reached = checkpoint(reached.union(further).distinct())
+        jumps = checkpoint(jumps.toDF("node", "via").join(onward, "via").drop("via").distinct())
+    return reached
+
+
+def subtree_sums(forest: DataFrame) -> DataFrame:
+    """Sum the other columns of ``(node, parent)`` rows over each node and all that is beneath it.
+
+    A node has one row, with a null parent at a root. In each pass it hands what it has gathered to
+    the ancestor just above the levels covered, which doubles them.
+    """
+    values = forest.drop("node", "parent").columns
+    sums = checkpoint(forest.select("node", "parent", *values))
+    while not (rising := sums.where("parent IS NOT NULL")).isEmpty():
+        above = sums.selectExpr("node AS parent", "parent AS target")
+        own = sums.join(above, "parent", "left").selectExpr("node", "target AS parent", *values)
+        both = own.union(rising.selectExpr("parent", "NULL", *values)).groupBy("node")
+        totals = (F.sum(name).alias(name) for name in values)
+        sums = checkpoint(both.agg(F.max("parent").alias("parent"), *totals))
+    return sums.drop("parent")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.jobs.organizations import held_sources, parent_edges
-from meterloom.operators.graph import ancestors, climb, nodes, nodes_on_cycles
-from meterloom.session import checkpoint
+from meterloom.operators.graph import ancestors_of, climb, nodes, nodes_on_cycles, subtree_sums
+from meterloom.session import checkpoint, materialize
 from meterloom.sources.tables import read_table
 
+COUNTS = ("n_organizations", "n_accounts", "n_supplies")
+
 
 def audit_hierarchy(graph: DataFrame) -> DataFrame:
     """Per organization: its parents, the roots it reaches, its depth and if it is on a cycle."""
@@ -32,33 +34,53 @@ def audit_hierarchy(graph: DataFrame) -> DataFrame:
     )
 
 
-def roll_up_supplies(graph: DataFrame, supplies: DataFrame) -> DataFrame:
-    """Per organization: the distinct organizations, accounts and supplies at or beneath it.
+def holdings(graph: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Each ``item`` that an organization ``node`` holds itself, and what it adds to the counts.
 
-    Nearly every supply is listed by one account, and those are simply counted per account. Only a
-    supply that several accounts list has to be followed up the hierarchy to be counted once.
+    An item is an account with the supplies that it alone lists, or a supply that several list.
     """
-    selves = nodes(graph, "Organization", "node").selectExpr("node", "node AS ancestor")
-    reach = selves.union(ancestors(parent_edges(graph)).where("ancestor != node").drop("hops"))
-    held = held_sources(graph).selectExpr("node", "username AS account").dropna()
-    accounts = reach.join(held, "node").select("ancestor", "account").distinct()
-
+    held = held_sources(graph).selectExpr("node", "username AS account").dropna().distinct()
     listings = supplies.select("account", "cups").dropna().distinct()
-    holders = listings.groupBy("cups").agg(
+    listers = listings.groupBy("cups").agg(
         F.min("account").alias("account"), F.count("*").alias("n")
     )
-    sole = holders.where("n = 1").groupBy("account").agg(F.count("*").alias("n_sole"))
-    shared = listings.join(holders.where("n > 1"), "cups", "left_semi")
-    shared_beneath = accounts.join(shared, "account").select("ancestor", "cups").distinct()
+    sole = listers.where("n = 1").groupBy("account").agg(F.count("*").alias("n_sole"))
+    shared = listings.join(listers.where("n > 1"), "cups", "left_semi").join(held, "account")
+    accounts = held.join(sole, "account", "left").selectExpr(
+        "node", "'account ' || account", "0L", "1L", "coalesce(n_sole, 0)"
+    )
+    listed = shared.selectExpr("node", "'supply ' || cups", "0L", "0L", "1L")
+    return accounts.union(listed).toDF("node", "item", *COUNTS).distinct()
+
+
+def roll_up_supplies(graph: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Per organization: the distinct organizations, accounts and supplies at or beneath it.
+
+    Cutting the edges above junctions, which have several parents or lie on a cycle, leaves a forest
+    that is simply summed. Only what can be reached in several ways is followed to its ancestors, to
+    count once for each: a junction's whole tree, and an item that several organizations hold.
+    """
+    parents = checkpoint(parent_edges(graph))
+    merging = parents.groupBy("node").count().where("count > 1").select("node")
+    junctions = checkpoint(merging.union(nodes_on_cycles(parents, climb(parents))).distinct())
+    items = materialize(holdings(graph, supplies), "holdings")
+    shared = items.groupBy("item").count().where("count > 1")
+    totals = [F.sum(name).alias(name) for name in COUNTS]
+
+    selves = nodes(graph, "Organization", "node").selectExpr("node", "1L", "0L", "0L")
+    own = items.join(shared, "item", "left_anti").select("node", *COUNTS).union(selves)
+    tree_edges = parents.join(junctions, "node", "left_anti")
+    in_tree = subtree_sums(own.groupBy("node").agg(*totals).join(tree_edges, "node", "left"))
 
-    counts = ["n_organizations", "n_accounts", "n_supplies"]
+    shared_items = items.join(shared, "item", "left_semi")
+    above = ancestors_of(junctions.union(shared_items.select("node")), parents)
+    trees = in_tree.join(junctions, "node").join(above.where("ancestor != node"), "node")
+    once = shared_items.join(above, "node").select("ancestor", *COUNTS, "item").distinct()
     return (
-        reach.selectExpr("ancestor", "1L", "0L", "0L")
-        .union(accounts.join(sole, "account", "left").selectExpr("ancestor", "0L", "1L", "n_sole"))
-        .union(shared_beneath.selectExpr("ancestor", "0L", "0L", "1L"))
-        .toDF("organization_id", *counts)
-        .groupBy("organization_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        in_tree.union(trees.select("ancestor", *COUNTS))
+        .union(once.drop("item"))
+        .groupBy(F.col("node").alias("organization_id"))
+        .agg(*totals)
     )
 
 
