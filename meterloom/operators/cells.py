@@ -93,13 +93,13 @@ def scan(
     return cells.join(rows, list(ROW))
 
 
-def current_fields(history: DataFrame) -> DataFrame:
+def current_fields(history: DataFrame, *per: str) -> DataFrame:
     """Cells as ``field_name`` and ``field_value``; a name shows its family unless that is info."""
     name = F.regexp_replace(F.concat_ws(":", "cf", "qualifier"), "^info:", "")
     return (
-        history.groupBy(*ROW, name.alias("field_name"))
+        history.groupBy(*per, *ROW, name.alias("field_name"))
         .agg(F.max(F.struct("write_seq", "cell_value", "written_at")).alias("last"))
-        .select(*ROW, "field_name", "last.*")
+        .select(*per, *ROW, "field_name", "last.*")
         .withColumnRenamed("cell_value", "field_value")
     )
 

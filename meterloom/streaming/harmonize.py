@@ -3,6 +3,10 @@
 The model is a table of statements. Each says that, according to a source's collection, an entity
 has some value for an attribute; a measurement also says at which time. A field that the model has
 no attribute for is kept as ``source:field``, so nothing is lost.
+
+Statements are stored under the id that their source uses. When the model is read, buildings are
+united by their building code and supplies by their normalized supply code, so a code that arrives
+late, or changes, takes the earlier statements along.
 """
 
 from __future__ import annotations
@@ -16,15 +20,17 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import sensor_number
 from meterloom.functions.records import join_key, split_last
 from meterloom.functions.text import null_if_empty
-from meterloom.functions.times import parse_epoch, parse_utc_timestamp
+from meterloom.functions.times import parse_epoch, parse_utc_timestamp, utc_date
 from meterloom.operators.cells import current_fields
 from meterloom.operators.dedupe import latest
+from meterloom.operators.joins import as_lookup
+from meterloom.reports.reconcile import supply_code
 from meterloom.session import BULKY_ROWS, materialize
 from meterloom.settings import DEFAULT_USER
+from meterloom.sinks.landing import Landing
 from meterloom.sinks.topics import HARMONIZE
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.envelopes import MESSAGE, message_records, open_envelopes
-from meterloom.sources.tables import read_table
 from meterloom.streaming.data_model import MEANINGS
 from meterloom.streaming.runner import drain, log_consumed, message_stream
 
@@ -34,6 +40,9 @@ STATEMENTS = """
     user_id string, entity_type string, entity_id string, attribute string, observed_at timestamp,
     source string, collection string, value string, number double"""
 
+# Measurements are filed by month, and all other statements under this number.
+TIMELESS = 0
+
 PART_TYPES = {
     "entity_type": "string",
     "id_scheme": "string",
@@ -81,14 +90,13 @@ def sent_records(envelopes: DataFrame) -> DataFrame:
     return _with_subject(records, key, record[time_field]).withColumn("fields", fields)
 
 
-def stored_fields(history: DataFrame, source: Column) -> DataFrame:
-    """The current fields of raw tables, each with the subject that its row key names."""
+def stored_fields(history: DataFrame) -> DataFrame:
+    """The current fields of each ``source``'s tables, with the subject that a row key names."""
     is_measurement = _meaning("time_field").isNotNull()
     head, stamp = split_last(F.col("row_key"))
     key = F.when(is_measurement, head).otherwise(F.col("row_key"))
-    fields = current_fields(history).withColumns(
-        {"source": source, "write_seq": F.array(F.unix_micros("written_at"))}
-    )
+    written = F.array(F.unix_micros("written_at"))
+    fields = current_fields(history, "source").withColumn("write_seq", written)
     return _with_subject(fields, key, F.when(is_measurement, stamp))
 
 
@@ -99,7 +107,34 @@ def statements(fields: DataFrame) -> DataFrame:
     named = fields.where("reason IS NULL").withColumn("attribute", attribute)
     made = named.selectExpr(*STATEMENT, "field_value AS value", "write_seq")
     last = latest(made, STATEMENT, "write_seq", "value")
-    return last.withColumn("number", sensor_number(F.col("value")))
+    day = utc_date(F.col("observed_at"))
+    month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(TIMELESS))
+    return last.withColumns({"number": sensor_number(F.col("value")), "month": month})
+
+
+def united(made: DataFrame, timeless: DataFrame) -> DataFrame:
+    """Statements under the ``entity_id`` that all sources share; their own is ``record_id``."""
+    own_id, value, kind = F.col("entity_id"), F.col("value"), F.col("entity_type")
+    names_building = (kind == "Building") & (F.col("attribute") == "building_code")
+    names_supply = (kind == "Supply") & (F.col("attribute") == "supply_code")
+    named = F.when(names_building, _building_id(value)).when(names_supply, _supply_id(value))
+    codes = timeless.select(*ENTITY, named.alias("named_id"), "write_seq").dropna()
+    links = latest(codes, ENTITY, "write_seq", "named_id").drop("write_seq")
+
+    key = F.get(F.split(own_id, ":", 2), 1)
+    normalized = F.when(own_id.startswith("inventory:"), _building_id(key)).when(
+        own_id.startswith("cups:"), _supply_id(key)
+    )
+    ids = {"record_id": own_id, "entity_id": F.coalesce("named_id", normalized, own_id)}
+    return made.join(as_lookup(links), ENTITY, "left").withColumns(ids).drop("named_id")
+
+
+def _building_id(code: Column) -> Column:
+    return F.concat(F.lit("inventory:"), null_if_empty(F.trim(code)))
+
+
+def _supply_id(cups: Column) -> Column:
+    return F.concat(F.lit("cups:"), null_if_empty(supply_code(cups)))
 
 
 class BuildingModel:
@@ -107,7 +142,9 @@ class BuildingModel:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.keyed("building_model", STATEMENT, version=["write_seq"])
+        self._table = warehouse.keyed(
+            "building_model", ["month", *STATEMENT], partition_by=["month"], version=["write_seq"]
+        )
 
     def add_messages(self, messages: DataFrame, load_id: str) -> None:
         """Harmonize the records of some messages, and count per message those that cannot be."""
@@ -123,9 +160,9 @@ class BuildingModel:
         rejects.upsert(rejected.groupBy(*rejected.columns).count())
         log_consumed(envelopes, self._warehouse, "harmonize", load_id)
 
-    def replay(self, history: DataFrame, source: Column) -> None:
+    def replay(self, history: DataFrame) -> None:
         """Harmonize the current cells of raw tables, as after a change to the model."""
-        fields = stored_fields(history, source)
+        fields = stored_fields(history)
         self._table.upsert(statements(fields))
         row = ["source", "collection", "user_id", "row_key"]
         rejected = fields.where("reason IS NOT NULL").select(*row, "reason").distinct()
@@ -137,8 +174,11 @@ class BuildingModel:
         drain(on_topic, self._warehouse, "harmonize_consumer", self.add_messages)
 
     def read(self) -> DataFrame:
-        """The statements that stand."""
-        return self._table.read_or_empty(STATEMENTS)
+        """The statements that stand, about entities that are united across sources."""
+        made = self._table.read_or_empty(STATEMENTS)
+        if not self._table.exists():
+            return made.withColumn("record_id", F.col("entity_id"))
+        return united(made, self._table.read(where=F.col("month") == TIMELESS))
 
 
 def stream_harmonize_consumer(
@@ -150,11 +190,16 @@ def stream_harmonize_consumer(
     files_per_batch: int | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Consume the harmonize topic into the building model, after a ``replay`` of the raw cells."""
+    """Consume the harmonize topic into the building model.
+
+    A ``replay`` first harmonizes the landed raw cells and the warehouse's own raw store.
+    """
     target = Warehouse(spark, warehouse)
     model = BuildingModel(target)
     if replay:
         source = F.when(F.col("collection") == "point_data", "gateway").otherwise("platform")
-        model.replay(read_table(spark, data_dir, "raw_cells"), source)
+        model.replay(Landing(spark, data_dir).read("raw_cells").withColumn("source", source))
+        if target.raw.exists():
+            model.replay(target.raw.history())
     model.consume(message_stream(target, data_dir, own_topics, files_per_batch))
     return model.read()
