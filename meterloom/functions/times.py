@@ -97,6 +97,11 @@ def parse_utc_timestamp(text: Column) -> Column:
     return F.when(matches(text, pattern), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def parse_iso_date(text: Column) -> Column:
+    """The date written exactly as ``yyyy-MM-dd``, if the calendar has it."""
+    return F.when(matches(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("date"))
+
+
 def parse_slash_date(text: Column) -> Column:
     """The date written as ``2021/01/05`` or ``2021/1/5``, if the calendar has it."""
     pattern = "(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}"

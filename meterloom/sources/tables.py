@@ -60,6 +60,10 @@ SCHEMAS = {
     "point_readings": """
         building_id string, round_at timestamp, point_name string, object_type string,
         object_id bigint, description string, epoch_s double, raw_value string""",
+    # The recorded answers of the remote services, one per attempt at a page of a request.
+    "service_responses": """
+        response_id bigint, resource string, entity_id string, data_type string, span string,
+        page_no int, status int, body string""",
 }
 
 
