@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
@@ -34,6 +35,23 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def numbered(rows: Iterable[Sequence]) -> list[tuple]:
+    """The rows with an id from 1 in front."""
+    return [(number, *row) for number, row in enumerate(rows, 1)]
+
+
+def landed_file(file_id: int, kind: str, body: object, **columns) -> dict:
+    """A landed file of the user ana; a body that is not bytes is written as JSON."""
+    content = body if isinstance(body, bytes) else json.dumps(body).encode()
+    return {"file_id": file_id, "kind": kind, "user_id": "ana", "body": content, **columns}
+
+
+def sheet_row(file_id: int, row_no: int, kind: str, cells: dict[int, str]) -> tuple:
+    """A sheet row of the user ana, with the given cells by position."""
+    values = [cells.get(position) for position in range(max(cells) + 1)]
+    return file_id, row_no, kind, f"sheet-{file_id}", "ana", values
+
+
 def arrow_table(schema: str, rows: Rows) -> pa.Table:
     """Rows under a schema, or under that of the landed table of that name.
 

@@ -201,9 +201,8 @@ def test_no_poll_is_logged_twice(spark, odd_dir, warehouse, monkeypatch):
     logged = run()
     assert run() == logged != []
     assert rows_of(warehouse.raw.cells()) == stored
-    entries = polling.as_poll_log(warehouse.table("poll_outcomes").read())
-    assert entries.dtypes == read_table(spark, odd_dir, "poll_log").dtypes
-    assert values_of(entries, "size(devices_logs)") == sorted(poll[4] for poll in logged)
+    entries = polling.PollLog(warehouse).entries.read().drop("n_landed")
+    assert rows_of(entries) == [poll[:-1] for poll in logged]
     stuck = warehouse.raw.cells().where("row_key = 'b1~stuck~1649289600.000000'")
     assert rows_of(stuck, "cf", "qualifier", "cell_value") == [
         ("info", "object_id", "1"),

@@ -20,16 +20,11 @@ from meterloom.sources.envelopes import MESSAGE
 from meterloom.sources.tables import read_table
 from meterloom.streaming.delivery import send_status
 from meterloom.streaming.raw_consumer import consume_store_topic
-from tests.support import Stop, at, land, rows_of, stop, values_of
+from tests.support import Stop, at, land, landed_file, rows_of, stop, values_of
 
 CELL = ("source", "collection", "user_id", "row_key", "cf", "qualifier", "cell_value")
 
 
-def _file(file_id: int, kind: str, body: object, **columns) -> dict:
-    content = body if isinstance(body, bytes) else json.dumps(body).encode()
-    return {"file_id": file_id, "kind": kind, "user_id": "ana", "body": content, **columns}
-
-
 def _envelopes(warehouse: Warehouse, topic: str) -> list[dict]:
     messages = warehouse.topics.read().where(f"topic = '{topic}'")
     return [json.loads(row[-1]) for row in rows_of(messages, "sent_at", *MESSAGE, "payload")]
@@ -115,7 +110,7 @@ def test_combined_supplies_are_published_and_incomplete_users_logged(spark, data
 
 def test_certificate_versions_count_on_and_survive_a_stop(spark, data_dir, warehouse, monkeypatch):
     def download(file_id, batch_no, body):
-        page = _file(file_id, "certificate_page", body, batch_no=batch_no, page_no=0)
+        page = landed_file(file_id, "certificate_page", body, batch_no=batch_no, page_no=0)
         land(data_dir, landed_files=[page])
 
     def current():
@@ -139,9 +134,11 @@ def test_certificate_versions_count_on_and_survive_a_stop(spark, data_dir, wareh
 
 def test_the_catalogue_takes_each_file_once_and_sets_the_rest_aside(spark, data_dir, warehouse):
     body = b"BACnet Name,BACnet Type,Object ID,Description\na,analog-input,1,\nb,analog-input,?,\n"
-    land(data_dir, landed_files=[_file(1, "point_list", body), _file(2, "point_list", b"\xff")])
+    contents = [body, b"\xff", body, b"x,y\n1,2"]
+    lists = [landed_file(n, "point_list", content) for n, content in enumerate(contents, 1)]
+    land(data_dir, landed_files=lists[:2])
     catalogue.point_list_load(spark, data_dir, warehouse=warehouse.root)
-    land(data_dir, landed_files=[_file(3, "point_list", body), _file(4, "point_list", b"x,y\n1,2")])
+    land(data_dir, landed_files=lists[2:])
     loaded = catalogue.point_list_load(spark, data_dir, warehouse=warehouse.root)
 
     assert rows_of(loaded, "file_id", "object_type") == [(1, "analogInput"), (3, "analogInput")]
@@ -153,7 +150,7 @@ def test_the_catalogue_takes_each_file_once_and_sets_the_rest_aside(spark, data_
 
 def test_an_empty_listing_leaves_the_stored_gateways(spark, tmp_path, warehouse):
     def apply(file_id, *ids):
-        listing = _file(file_id, "agent_list", {"data": [{"publicId": name} for name in ids]})
+        listing = landed_file(file_id, "agent_list", {"data": [{"publicId": name} for name in ids]})
         folder = land(tmp_path / str(file_id), landed_files=[listing])
         stored = gateways.agent_collection_replace(spark, folder, warehouse=warehouse.root)
         return values_of(stored, "doc_id")
@@ -163,13 +160,14 @@ def test_an_empty_listing_leaves_the_stored_gateways(spark, tmp_path, warehouse)
 
 def test_the_last_of_a_repeated_json_key_counts(spark, data_dir):
     listing = b'{"data":[{"publicId":"first","publicId":"last"}]}'
-    land(data_dir, landed_files=[_file(1, "agent_list", listing)])
+    land(data_dir, landed_files=[landed_file(1, "agent_list", listing)])
     assert values_of(gateways.agent_slot_assignment(spark, data_dir), "agent_id") == ["last"]
 
 
 def test_log_files_are_appended_once_and_bad_lines_reported(spark, data_dir, warehouse):
     line = json.dumps({"log_id": "r", "time": "t", "log_type": "store", "message": "m"})
-    land(data_dir, landed_files=[_file(1, "run_log", f"{line}\n\n{line}\n{line[:-3]}".encode())])
+    body = f"{line}\n\n{line}\n{line[:-3]}".encode()
+    land(data_dir, landed_files=[landed_file(1, "run_log", body)])
     for _ in range(2):
         documents = run_logs.run_log_documents(spark, data_dir, warehouse=warehouse.root)
     assert rows_of(documents) == [("r", "t", 2, [], ["t: m", "t: m"], [])]

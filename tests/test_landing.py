@@ -16,7 +16,7 @@ from meterloom.jobs.fetch import Fetch, fetch_providers
 from meterloom.jobs.uploads import land_files, land_sheets
 from meterloom.sinks.landing import Landing
 from meterloom.sources.remote import Fetcher, HttpClient
-from tests.support import at, frame, land, rows_of, values_of
+from tests.support import Stop, at, frame, land, rows_of, stop, values_of
 
 ONE_ACCOUNT = [
     {"element_id": "root", "kind": "Organization", "user_id": "ana"},
@@ -68,15 +68,17 @@ def test_requests_are_paged_and_retried_and_never_fail_the_job(spark):
         attempt = calls.count(request["request_id"])
         if request["request_id"] == "paged":
             return b"[{}]" if page_no < 2 else b" [ ] "
+        if request["request_id"] == "quota":
+            return b'{"error":"quota"}'
         if request["request_id"] == "flaky" and attempt == 3:
             return b"[]"
         raise HTTPError(
             "", 404 if request["request_id"] == "gone" else 503, f"try {attempt}", {}, None
         )
 
-    names = ["down", "flaky", "gone", "paged"]
+    names = ["down", "flaky", "gone", "paged", "quota"]
     requests = frame(
-        spark, "request_id string, is_paged boolean", [(n, n == "paged") for n in names]
+        spark, "request_id string, is_paged boolean", [(n, n in ("paged", "quota")) for n in names]
     )
     assert rows_of(Fetcher(client, connections=2, pause_seconds=0).fetch(requests)) == [
         ("down", None, None, "HTTP Error 503: try 3"),
@@ -85,10 +87,11 @@ def test_requests_are_paged_and_retried_and_never_fail_the_job(spark):
         ("paged", 0, b"[{}]", None),
         ("paged", 1, b"[{}]", None),
         ("paged", 2, b" [ ] ", None),
+        ("quota", 0, b'{"error":"quota"}', None),
     ]
 
 
-def test_a_second_fetch_asks_only_for_what_failed(spark, data_dir, warehouse):
+def test_a_second_fetch_asks_and_lands_only_the_rest(spark, data_dir, warehouse, monkeypatch):
     land(data_dir, graph_elements=ONE_ACCOUNT, supplies=[(1, "A", "S", None, None, "2022/04/01")])
     answers = {
         "supplies": json.dumps([{"cups": "S", "valid_date_from": "2022/04/01"}]),
@@ -103,6 +106,9 @@ def test_a_second_fetch_asks_only_for_what_failed(spark, data_dir, warehouse):
             lambda asked, page: b"[]" if page else bodies[asked["resource"]].encode(), 2
         )
         fetch.ask(fetch.plan("last"), fetcher)
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(landing, "append", lambda *rows: stop(Landing.append(landing, *rows)))
+            fetch.land(landing)
         fetch.land(landing)
         return values_of(fetch.outcomes().where("error IS NOT NULL"), "resource")
 

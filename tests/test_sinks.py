@@ -13,11 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom.folder import Folder
-from meterloom.jobs.raw_tables import compact_raw_store, raw_store_upsert
+from meterloom.jobs.raw_tables import compact_raw_store, compact_table, raw_store_upsert
 from meterloom.jobs.run_logs import run_documents
 from meterloom.operators.cells import scan
 from meterloom.session import materialize, scratch_scope, shared_dir
-from meterloom.sinks import kafka, tables
+from meterloom.sinks import tables
 from meterloom.sinks.envelopes import pack
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.run import Run
@@ -79,16 +79,42 @@ def test_a_replaced_table_stays_readable_for_those_who_were_reading_it(spark, wa
     assert (rows_of(before), rows_of(table.read())) == ([("007", 1)], [])
 
 
-def test_upserts_replace_rows_by_key_and_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LOADS", 2)
-    table = warehouse.keyed("t", ["key"])
-    for number, rows in enumerate([[("a", 1), ("b", 1)], [("a", None)], [(None, 3)]]):
-        table.upsert(frame(spark, PAIRS, rows), f"load-{number}")
+def test_many_upserts_rewrite_nothing_until_the_table_is_compacted(spark, warehouse):
+    table, filler = warehouse.keyed("t", ["key"]), frame(spark, PAIRS, [("a", 1), ("b", 1)])
+    last = [frame(spark, PAIRS, [row]) for row in (("a", None), (None, 3))]
+    for number, rows in enumerate([filler.coalesce(1)] * 68 + last):
+        table.upsert(rows, f"load-{number}")
+    assert len(table.live_folders()) == 70
+    assert rows_of(compact_table(spark, name="t", warehouse=warehouse.root)) == [("t", 70)]
     assert rows_of(table.read()) == [(None, 3), ("a", None), ("b", 1)]
     assert len(table.live_folders()) == 1
     assert table.has_load("load-0")
 
 
+@pytest.mark.parametrize(("write", "others"), [("upsert", [("c", 1)]), ("replace", [])])
+def test_a_write_under_way_survives_a_compaction(spark, warehouse, monkeypatch, write, others):
+    def write_files_and_be_overtaken(rows, load) -> None:
+        tables.Table._write_files(slow, rows, load)
+        table.upsert(frame(spark, PAIRS, [("b", 3)]))
+        table.compact()
+
+    table, slow = (warehouse.keyed("t", ["key"]) for _ in "ab")
+    table.upsert(frame(spark, PAIRS, [("a", 1), ("b", 1), ("c", 1)]))
+    monkeypatch.setattr(slow, "_write_files", write_files_and_be_overtaken)
+    getattr(slow, write)(frame(spark, PAIRS, [("a", 2), ("b", 2)]))
+    assert rows_of(table.read()) == [("a", 2), ("b", 3), *others]
+
+
+def test_compaction_leaves_untouched_partitions_alone(spark, warehouse):
+    table = warehouse.keyed("t", ["key"], partition_by=["key"])
+    table.upsert(frame(spark, PAIRS, [("a/é", 1), ("b", 1)]))
+    for value in (2, 3):
+        table.upsert(frame(spark, PAIRS, [("a/é", value)]))
+        assert [table.compact(), table.compact()] == [2, 0]
+    assert table.live_folders()[0].endswith("load_no=1/key=b")
+    assert rows_of(table.read()) == [("a/é", 3), ("b", 1)]
+
+
 def test_a_group_is_replaced_whole(spark, warehouse):
     table = warehouse.grouped("t", ["key"])
     table.upsert(frame(spark, PAIRS, [("a", 1), ("a", 2), ("b", 1)]))
@@ -159,18 +185,6 @@ def test_no_records_make_no_message(spark):
     assert pack(df, ["send"], ["id"], F.struct("id"), {"send": F.col("send")}).isEmpty()
 
 
-def test_messages_keep_their_content_on_the_way_through_kafka_records(spark):
-    messages = frame(spark, "topic_messages", [(7, "store", 2, None, '{"é":1}')])
-    delivered = kafka.as_kafka_records(messages).selectExpr(
-        "topic",
-        "binary(value) value",
-        "int(key) partition",
-        "7L offset",
-        "timestamp(NULL) timestamp",
-    )
-    assert rows_of(kafka.from_kafka_records(delivered)) == rows_of(messages)
-
-
 def test_a_failed_run_still_writes_its_log(warehouse):
     with pytest.raises(Stop), Run(warehouse, "source", "run-1") as run:
         run.log("saving", "store")

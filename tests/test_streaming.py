@@ -23,7 +23,7 @@ from meterloom.streaming import (
     producer,
     raw_consumer,
 )
-from tests.support import Stop, assert_same_rows, at, land, rows_of, sql_result
+from tests.support import Stop, assert_same_rows, at, land, rows_of, sql_result, values_of
 
 STREAMED_TABLES = {
     raw_consumer.stream_raw_consumer: "topic_messages",
@@ -43,10 +43,7 @@ def test_a_stream_resumes_without_losing_or_doubling(
 ):
     name = STREAMED_TABLES[job]
     table = pq.read_table(f"{odd_dir}/{name}.parquet")
-    if job is corrections.stream_reading_corrections:
-        table = table.sort_by("reading_id")
-    else:
-        table = table.take(random.Random(5).sample(range(len(table)), len(table)))
+    table = table.take(random.Random(5).sample(range(len(table)), len(table)))
     third = len(table) // 3
 
     def run():
@@ -90,6 +87,23 @@ def test_only_new_and_changed_values_are_written(spark, data_dir, warehouse):
     assert warehouse.table("corrected_series").read().count() == 3
 
 
+@pytest.mark.parametrize("n_files", [1, None])
+def test_interleaved_files_are_folded_in_id_order(spark, data_dir, n_files):
+    for values in ({1: 5.0, 3: 5.0}, {2: 6.0}):
+        rows = [(n, "p", "m", "data_1h", at("2022-01-01"), kwh) for n, kwh in values.items()]
+        land(data_dir, meter_readings=rows)
+    stored = corrections.stream_reading_corrections(spark, data_dir, files_per_batch=n_files)
+    assert rows_of(stored, "kwh", "reading_id", "n_writes") == [(5.0, 3, 3)]
+
+
+def test_a_read_outside_the_calendar_is_set_aside(spark, data_dir, warehouse):
+    reads = [("b", at("2022-04-07"), "p", None, None, None, time, "1") for time in (60.0, 1e300)]
+    land(data_dir, point_readings=reads)
+    bins = point_means.stream_point_means_15m(spark, data_dir, warehouse=warehouse.root)
+    assert values_of(bins, "n_numeric") == [1]
+    assert values_of(warehouse.table("rejects/point_reads").read(), "epoch_s") == [1e300]
+
+
 def test_sent_and_stored_records_meet_in_one_model(spark, data_dir, warehouse):
     def message(offset, source, collection, *data, **header):
         envelope = {"source": source, "collection_type": collection, "data": data, **header}
