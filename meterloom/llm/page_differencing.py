@@ -34,7 +34,7 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     Null or empty HTML gives an empty text. Pages with equal paths are ordered by id. Null and
     repeated ids are treated as by :func:`one_per_id`; other columns are ignored.
 
-    Only hashes of lines are paired, so the pages are parsed twice but shuffled once at most.
+    Only hashes of lines are paired, so the pages are parsed twice but shuffled only once.
     """
     pages = one_per_id(pages, "page_id", "url", "html")
     outlines = staged(
@@ -55,8 +55,9 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
         text = "\n".join(lines[at].text for at in sorted(kept))
         return page_id, url, text, partner_id, len(template - kept)
 
+    # There is an alignment for nearly every page, so they are never to be broadcast.
     return map_rows(
-        pages.join(staged(aligned, "shared_lines"), "page_id", "left"),
+        pages.join(staged(aligned, "shared_lines").hint("merge"), "page_id", "left"),
         extract,
         "page_id bigint, url string, text string, partner_id bigint, n_shared_lines int",
     )
