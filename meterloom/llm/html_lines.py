@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by their part in a page.
@@ -14,25 +14,35 @@ BLOCKS = PROSE.union(
     hgroup hr legend main menu nav ol section summary table tbody tfoot thead tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOT_TEXT = frozenset(
-    "button canvas iframe noscript object script select style svg template textarea title".split()
-)
-FURNITURE = frozenset("aside dialog footer form menu nav".split())
+NOT_TEXT = frozenset("button canvas iframe noscript object select svg template".split())
 
 # Elements whose end tag may be left out before a sibling.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}}
 
-# Words by which classes, ids and roles announce that an element is not the article.
+# Words by which tags, classes, ids and roles announce that an element is, or is not, the article.
+ARTICLE_WORDS = frozenset("article entry post".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored
-    subscribe widget""".split()
+    """ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer form masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
+    social sponsor sponsored subscribe widget""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 _PAGE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
+_MARKUP = re.compile(
+    r"""<(?:
+        (script|style|textarea|title)(?=[\s/>]) .*? (?:</\1[^>]*+>?|\Z)
+        | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
+        | !-- .*? (?:-->|\Z)
+        | [!?/] [^>]*+ >?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_MAY_DESCRIBE = re.compile(r"(?:class|id|role|style)\s*=|hidden")
+
 
 class Line(NamedTuple):
     """``slot`` is equal for lines in like elements under the same parent."""
@@ -56,82 +66,81 @@ class _Element(NamedTuple):
 
 def text_lines(html: str | None) -> list[Line]:
     """The lines in page order, with references decoded and white space turned into one space."""
-    reader = _LineReader()
-    # Marked sections are comments to a browser, but the parser rejects those it does not know.
-    reader.feed((html or "").replace("<![", "<! ["))
-    reader.close()
+    reader, parts = _LineReader(), iter(_MARKUP.split(html or ""))
+    reader.add_text(next(parts))
+    for _, slash, tag, attributes, text in zip(*[parts] * 5, strict=True):
+        if slash:
+            reader.close(tag.lower())
+        elif tag:
+            reader.open(tag.lower(), attributes.lower())
+        if text:
+            reader.add_text(text)
     reader.end_line()
     return reader.lines
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     def __init__(self) -> None:
-        super().__init__()
         self.lines: list[Line] = []
         self._open = [_Element("", 0, (0, "", ""), False, False, False, False)]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: defaultdict[str, int] = defaultdict(int)
         self._n_elements = 0
         self._parts: list[str] = []
-        self._has_plain_text = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS and not self._open[-1].is_hidden:
-            self.end_line()
-        if tag in BLOCKS and tag != "br":
-            self._close("p")
-        if self._open[-1].tag in SIBLINGS.get(tag, ()):
-            self._close(self._open[-1].tag)
-        if tag not in VOID:
+        self._has_plain_text = self._has_link = False
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag in BLOCKS:
+            self.close("br" if tag == "br" else "p")
+            if self._open[-1].tag in SIBLINGS.get(tag, ()):
+                self.close(self._open[-1].tag)
+        if tag not in VOID and not (tag in NOT_TEXT and attributes.endswith("/")):
             self._n_elements += 1
-            self._open.append(_child(self._open[-1], tag, dict(attrs), self._n_elements))
+            self._open.append(_child(self._open[-1], tag, attributes, self._n_elements))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS and not self._open[-1].is_hidden:
+    def close(self, tag: str) -> None:
+        """Close the innermost such element, and all that was left open in it."""
+        if self._parts and tag in BLOCKS and not self._open[-1].is_hidden:
             self.end_line()
-        self._close(tag)
+        closed = None
+        while closed != tag and self._open_tags[tag]:
+            closed = self._open.pop().tag
+            self._open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         inside = self._open[-1]
         if not inside.is_hidden:
-            self._parts.append(data)
-            self._has_plain_text |= not inside.in_link and any(map(str.isalnum, data))
+            self._parts.append(text := unescape(text))
+            self._has_plain_text |= not inside.in_link and any(map(str.isalnum, text))
+            self._has_link |= inside.in_link
 
     def end_line(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
+        if text := " ".join("".join(self._parts).split()):
             inside = self._open[-1]
             tag = inside.slot[1]
-            is_menu = not self._has_plain_text and not (inside.in_article and tag in PROSE)
-            self.lines.append(
-                Line(text, tag, inside.slot, inside.in_article, inside.is_furniture or is_menu)
-            )
-        self._parts, self._has_plain_text = [], False
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost such element, and all that was left open in it."""
-        closed = None
-        while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            is_prose = self._has_plain_text or (inside.in_article and tag in PROSE)
+            is_furniture = inside.is_furniture or (self._has_link and not is_prose)
+            self.lines.append(Line(text, tag, inside.slot, inside.in_article, is_furniture))
+        self._parts, self._has_plain_text, self._has_link = [], False, False
 
 
-def _child(parent: _Element, tag: str, attrs: dict[str, str | None], number: int) -> _Element:
-    is_hidden, words = parent.is_hidden or tag in NOT_TEXT, set()
-    if attrs.keys() - {"href"} and tag not in ("html", "body"):
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower()
-        words = set(re.findall("[a-z]+", _PAGE_CLASS.sub("", names)))
-        is_hidden |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
+    _, parent_number, slot, is_hidden, in_link, in_article, in_furniture = parent
+    attrs, words = {}, {tag}
+    if attributes and tag not in ("html", "body") and _MAY_DESCRIBE.search(attributes):
+        attrs = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        names = " ".join(attrs.get(name, "") for name in ("class", "id", "role"))
+        words.update(re.findall("[a-z]+", _PAGE_CLASS.sub("", names)))
+        is_hidden |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
 
     is_main = tag == "main" or attrs.get("role") == "main"
-    heads_article = parent.in_article or not words.isdisjoint(("article", "entry", "post"))
-    heads_page = (tag == "header" or "header" in words) and not heads_article
-    is_marked = not is_main and (tag in FURNITURE or heads_page or bool(words & FURNITURE_WORDS))
-    return _Element(
-        tag,
-        number,
-        (parent.number, tag, attrs.get("class")) if tag in BLOCKS else parent.slot,
-        is_hidden or (is_marked and tag not in BLOCKS and parent.slot[1] != "pre"),
-        parent.in_link or (tag == "a" and "href" in attrs),
-        parent.in_article or is_main or tag == "article",
-        is_marked or (parent.is_furniture and not is_main),
-    )
+    heads_page = "header" in words and not in_article and words.isdisjoint(ARTICLE_WORDS)
+    is_marked = not is_main and (heads_page or not words.isdisjoint(FURNITURE_WORDS))
+    if tag in BLOCKS:
+        slot = (parent_number, tag, attrs.get("class"))
+    else:
+        is_hidden = is_hidden or tag in NOT_TEXT or (is_marked and slot[1] != "pre")
+        in_link = in_link or (tag == "a" and "href" in attributes)
+    in_article = in_article or is_main or tag == "article"
+    is_furniture = is_marked or (in_furniture and not is_main)
+    return _Element(tag, number, slot, is_hidden, in_link, in_article, is_furniture)
