@@ -18,11 +18,12 @@ from meterloom.llm.batches import Columns, map_batches, map_rows, rows_of
 from meterloom.llm.hashing import hash_runs
 from meterloom.llm.tables import staged
 
-# ``start`` is the piece's offset in its document, and ``lead`` the anchor's offset in the piece.
-PIECES = "key bigint, doc_id bigint, start int, lead int, piece binary"
+# ``start`` and ``end`` are offsets in the document, and ``lead`` is the anchor's in the piece.
+PIECES = "doc_id bigint, start int, end int, key bigint, lead int, piece binary"
 
 WINDOWS_AT_ONCE = 1 << 18
 PIECES_PER_BATCH = 1 << 14
+PIECES_REMEMBERED = 1 << 18
 
 
 def anchor_length(window: int) -> int:
@@ -51,6 +52,9 @@ def pieces_that_can_repeat(texts: DataFrame, window: int) -> DataFrame:
 
     A first pass shuffles only keys, and notes the lone ones in a bitmap per document. It is a plain
     aggregation, so a frequent key is reduced in every task and nothing is joined on it.
+
+    Frequent pieces are likewise reduced where they are cut: one that the task has just passed on
+    from an earlier place comes as a bare span, with a null ``piece``.
     """
     keys = map_rows(
         texts,
@@ -64,18 +68,24 @@ def pieces_that_can_repeat(texts: DataFrame, window: int) -> DataFrame:
     lone = words.groupBy("doc_id").agg(F.collect_list(F.struct("word", "bits")).alias("lone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = []
+        rows, passed_on = [], set()
         for batch in batches:
             for doc_id, text, bitmap in rows_of(batch):
                 for key, start, anchor, end in _runs_not_in(bitmap or [], text, window):
-                    rows.append((key, doc_id, start, anchor - start, text[start:end]))
+                    piece = text[start:end]
+                    content = (None,) * 3 if piece in passed_on else (key, anchor - start, piece)
+                    rows.append((doc_id, start, end, *content))
+                    if len(passed_on) == PIECES_REMEMBERED:
+                        passed_on.clear()
+                    passed_on.add(piece)
                     if len(rows) == PIECES_PER_BATCH:
                         yield zip(*rows, strict=True)
                         rows = []
         if rows:
             yield zip(*rows, strict=True)
 
-    return map_batches(texts.join(staged(lone, "lone_pieces"), "doc_id", "left"), cut, PIECES)
+    marked = texts.join(staged(lone, "lone_pieces"), "doc_id", "left")
+    return map_batches(marked.sortWithinPartitions("doc_id"), cut, PIECES)
 
 
 def lengthen_anchors(pieces: DataFrame, window: int, length: int) -> tuple[DataFrame, int]:

@@ -45,8 +45,10 @@ def remove_repeated_passages(
     if min_bytes < 8:
         raise ValueError(f"a passage must have at least 8 bytes, got {min_bytes}")
     texts = one_per_id(documents, "doc_id", "text").withColumn("text", utf8("text"))
-    pieces = staged(pieces_that_can_repeat(texts, min_bytes), "pieces")
+    cut = staged(pieces_that_can_repeat(texts, min_bytes), "pieces")
+    pieces = cut.where("key IS NOT NULL").drop("end")
     pieces, copies = _spread_crowded_keys(pieces, min_bytes, pieces_per_key)
+    copies.append(cut.where("key IS NULL").select("doc_id", "start", "end"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_repeated_spans(block, min_bytes) for block in _blocks_of_whole_keys(batches))
