@@ -39,6 +39,7 @@ def build() -> dict[str, list]:
         device_points,
         poll_log,
         point_readings,
+        service_responses,
     )
     return {make.__name__: make(random.Random(7)) for make in makers}
 
@@ -487,3 +488,32 @@ def point_readings(rng: random.Random) -> list[tuple]:
     rows += [("b1~Aula", starts[1], "1.TempFora", None, None, None, 1649289600.0, "z")]
     rows += [("b9", starts[1], "T_ext", None, None, None, epoch, "1") for epoch in (-0.5, 1e14)]
     return [*rows, *rows[:30], ("b1", at("2022-04-08"), None, None, None, None, 1649376000.0)]
+
+
+def service_responses(rng: random.Random) -> list[tuple]:
+    days = ["2021-11-01", "2021-11-03", "2021-11-31", "2021-11-1", "9999-12-31", "", None]
+    invoice = {
+        "id": ["1", "1~a", "2", "3", "4", "5", "", None],
+        "d_mod": ["a~b", "b", "", None],
+        "cups": ["S1", " s1", "S2", " ", None],
+        "consum": NUMBERS,
+        "data_inici": days,
+        "data_fi": days,
+    }
+    times = ["2019-01-31 00:00:00", "2022-01-31 05:00:00", "2022-01-01 24:00:00", "2022-01-01"]
+    reading = {"datetime": [*times, None], "value": NUMBERS}
+
+    def attempts(fields: dict[str, list]) -> list[tuple]:
+        def listing() -> str:
+            records = [{name: rng.choice(fields[name]) for name in fields} for _ in range(30)]
+            return json.dumps([*records, {}])
+
+        broken = [listing()[:-1], "[{}, 1]", '{"error":"quota"}', None]
+        good = [(200, body) for body in (listing(), listing(), "[]")]
+        return [*good, (502, listing()), (None, None), *((200, body) for body in broken)]
+
+    rows = [("login", "ana", "", "", 0, 200, None), ("login", "Ana", "", "", 0, None, None)]
+    rows += [("invoices", user, "", "", 0, *tried) for user in USERS for tried in attempts(invoice)]
+    for request in (("data_1h", "2021-12-31"), ("data_month", "2021-03-01"), ("data_1h", "x")):
+        rows += [("metering", "400", *request, 0, *tried) for tried in attempts(reading)]
+    return _numbered(rng, rows)
