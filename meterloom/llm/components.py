@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterloom.llm.tables import staged
+from meterloom.operators.joins import as_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,8 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends when nothing moves.
     """
     edges = staged(_edges(links, *map(F.col, links.columns)).distinct(), "edges")
-    while True:
-        parents = edges.groupBy("high").agg(F.min("low"))
+    is_settled = edges.isEmpty()
+    while not is_settled:
+        parents = as_lookup(edges.groupBy("high").agg(F.min("low")))
         around = edges.join(parents.toDF("high", "high_parent"), "high").join(
             parents.toDF("low", "low_parent"), "low", "left"
         )
@@ -33,8 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("low_parent", "low"),
         )
         edges = staged(moved.distinct(), "edges")
-        if edges.isEmpty() or not progress.get["moves"]:
-            return edges.toDF("doc_id", "component_id")
+        is_settled = not progress.get["moves"]
+    return edges.toDF("doc_id", "component_id")
 
 
 def with_component(df: DataFrame, components: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from meterloom.llm.batches import map_rows
 from meterloom.llm.components import connected_components, with_component
 from meterloom.llm.minhash import OnePermutationHasher, shingle_hashes, shingles
 from meterloom.llm.tables import one_per_id, staged, utf8
+from meterloom.operators.joins import as_lookup
 from meterloom.operators.ordering import GROUP_LIMIT_THRESHOLD, first_rows
 
 # A bucket that stays open gets this many times more centres in each further pass.
@@ -69,6 +70,7 @@ def find_near_duplicates(
     firsts = sketches.groupBy("set_digest").agg(F.min("doc_id").alias("doc_id"))
 
     spokes = staged(_star_edges(sketches.join(firsts, "doc_id", "semi")), "spokes")
+    texts = staged(_texts_at_ends(spokes, texts), "candidate_texts")
     components = connected_components(_confirm(spokes, texts, similarity))
     undecided = _in_open_buckets(spokes, components).select("doc_id").distinct()
     components = _settle(staged(undecided, "undecided"), components, texts, similarity)
@@ -99,14 +101,16 @@ def _star_edges(sketches: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").where("doc_id != centre")
 
 
+def _texts_at_ends(edges: DataFrame, texts: DataFrame) -> DataFrame:
+    """The only shuffle of all texts. Candidates grow with the corpus, so they are not broadcast."""
+    ends = edges.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
+    return texts.join(ends.hint("merge"), "doc_id", "semi")
+
+
 def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of ``doc_id`` and ``centre`` whose texts are linked."""
-    pairs = staged(edges.select("doc_id", "centre").distinct(), "pairs")
-    if pairs.isEmpty():
-        return pairs
-    ends = pairs.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
-    needed = staged(texts.join(ends, "doc_id", "semi"), "candidate_texts")
-    both = pairs.join(needed, "doc_id").join(needed.toDF("centre", "centre_text"), "centre")
+    pairs = edges.select("doc_id", "centre").distinct()
+    both = pairs.join(texts, "doc_id").join(texts.toDF("centre", "centre_text"), "centre")
     judged = map_rows(
         both.select("doc_id", "centre", "text", "centre_text"),
         lambda doc_id, centre, *two: (doc_id, centre, similarity.links(*two)),
@@ -122,7 +126,8 @@ def _in_open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     largest = F.max(F.struct("count", "component_id"))["component_id"].alias("largest")
     buckets = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1")
     in_largest = F.col("component_id") == F.col("largest")
-    return members.join(buckets, "bucket").withColumn("in_largest", in_largest).drop("largest", "n")
+    members = members.join(as_lookup(buckets), "bucket")
+    return members.withColumn("in_largest", in_largest).drop("largest", "n")
 
 
 def _settle(
@@ -141,7 +146,7 @@ def _settle(
         n_centres = min(n_centres * CENTRE_GROWTH, GROUP_LIMIT_THRESHOLD)
         most_typical = [F.col("size") - F.col("reach"), "doc_id"]
         centres = first_rows(members, ["bucket", "in_largest"], most_typical, n_centres, "rank")
-        edges = members.alias("m").join(centres.alias("c"), "bucket")
+        edges = members.alias("m").join(as_lookup(centres).alias("c"), "bucket")
         edges = edges.where("m.component_id != c.component_id")
         edges = edges.where("m.size <= c.reach AND c.size <= m.reach")
         links = _confirm(edges.selectExpr("m.doc_id", "c.doc_id AS centre"), texts, similarity)
@@ -175,4 +180,4 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
     )
     rarest = staged(rarest, "rare_shingles")
     smallest = rarest.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    return rarest.join(smallest, "bucket").where("reach >= smallest").drop("smallest")
+    return rarest.join(as_lookup(smallest), "bucket").where("reach >= smallest").drop("smallest")
