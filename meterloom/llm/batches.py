@@ -17,7 +17,9 @@ Columns = Sequence[Sequence]
 
 
 def map_batches(
-    df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    df: DataFrame,
+    task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str | StructType,
 ) -> DataFrame:
     """Run ``task`` over each partition's batches; it yields the columns of ``schema`` in order.
 
@@ -26,7 +28,7 @@ def map_batches(
     conf = df.sparkSession.conf
     if conf.get(BATCH_SETTING, None) is None:
         conf.set(BATCH_SETTING, BATCH_BYTES)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
@@ -35,15 +37,24 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
-def map_rows(df: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
-    """Turn every row into one row of ``schema``; ``function`` takes the columns in order."""
+def map_rows(
+    df: DataFrame, function: Callable[..., tuple], schema: str, passing: Sequence[str] = ()
+) -> DataFrame:
+    """Turn every row into one row of ``schema``; ``function`` takes the columns in order.
+
+    The ``passing`` columns are not given to it, and follow its results unchanged.
+    """
+    inputs = [f"_{at}" for at, name in enumerate(df.columns) if name not in passing]
+    names = [name if name in passing else f"_{at}" for at, name in enumerate(df.columns)]
+    fields = StructType([*StructType.fromDDL(schema), *(df.schema[name] for name in passing)])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             if batch.num_rows:
-                yield zip(*(function(*row) for row in rows_of(batch)), strict=True)
+                results = (function(*row) for row in rows_of(batch.select(inputs)))
+                yield *zip(*results, strict=True), *batch.select(passing).columns
 
-    return map_batches(df.toDF(*(f"_{at}" for at in range(len(df.columns)))), task, schema)
+    return map_batches(df.toDF(*names), task, fields)
 
 
 def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -7,7 +7,7 @@ keys at a time. Neighbours in that order with a common prefix of a whole window
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -29,7 +29,10 @@ RESULT = """doc_id bigint, n_bytes bigint, removed array<struct<start: int, end:
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_bytes: int = 100, pieces_per_key: int = 8192
+    documents: DataFrame,
+    min_bytes: int = 100,
+    pieces_per_key: int = 8192,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts earlier.
 
@@ -40,12 +43,15 @@ def remove_repeated_passages(
 
     A key with more than ``pieces_per_key`` pieces is spread over more keys; that bounds a task's
     memory and changes no result. Null texts are empty. Null and repeated ids are treated as by
-    :func:`one_per_id`; other columns are ignored.
+    :func:`one_per_id`. The ``carry`` columns come along in a struct ``carried``, and others are
+    ignored.
     """
     if min_bytes < 8:
         raise ValueError(f"a passage must have at least 8 bytes, got {min_bytes}")
-    texts = one_per_id(documents, "doc_id", "text").withColumn("text", utf8("text"))
-    cut = staged(pieces_that_can_repeat(texts, min_bytes), "pieces")
+    carried = {"carried": F.struct(*carry)} if carry else {}
+    rows = one_per_id(documents, "doc_id", "text", *carry)
+    rows = rows.withColumns({"text": utf8("text"), **carried}).select("doc_id", "text", *carried)
+    cut = staged(pieces_that_can_repeat(rows.select("doc_id", "text"), min_bytes), "pieces")
     pieces = cut.where("key IS NOT NULL").drop("end")
     pieces, copies = _spread_crowded_keys(pieces, min_bytes, pieces_per_key)
     copies.append(cut.where("key IS NULL").select("doc_id", "start", "end"))
@@ -57,7 +63,7 @@ def remove_repeated_passages(
     spans = reduce(DataFrame.union, copies, map_batches(by_key, search, SPANS))
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     listed = staged(listed.select("doc_id", "spans.start", "spans.end"), "repeated_spans")
-    return map_rows(texts.join(listed, "doc_id", "left"), _cut_out, RESULT)
+    return map_rows(rows.join(listed, "doc_id", "left"), _cut_out, RESULT, list(carried))
 
 
 def _spread_crowded_keys(

@@ -34,10 +34,10 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Cut the passages that occurred earlier out of the texts, and count ``n_chars`` anew."""
-    documents = _identified(documents)
-    texts = remove_repeated_passages(documents).select("doc_id", "text")
-    trimmed = documents.drop("text").join(texts, "doc_id")
-    return trimmed.withColumn("n_chars", F.length("text").cast("bigint")).select(documents.columns)
+    others = {name: F.col("carried")[name] for name in documents.drop("doc_id", "text").columns}
+    trimmed = remove_repeated_passages(documents, carry=list(others))
+    n_chars = F.length("text").cast("bigint")
+    return trimmed.withColumns({**others, "n_chars": n_chars}).select(documents.columns)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -61,12 +61,11 @@ def tokenize(
 
 
 def _identified(documents: DataFrame) -> DataFrame:
-    others = [name for name in documents.columns if name not in ("doc_id", "text")]
+    others = documents.drop("doc_id", "text").columns
     return one_per_id(documents, "doc_id", "text", *others).select(documents.columns)
 
 
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Once the ids are a table of known size, few of them need not make the texts shuffle."""
-    return documents.join(staged(rejected.select("doc_id"), "rejected"), "doc_id", "anti").select(
-        documents.columns
-    )
+    """The rejected ids grow with the corpus, so they are never to be broadcast."""
+    ids = staged(rejected.select("doc_id"), "rejected").hint("merge")
+    return documents.join(ids, "doc_id", "anti").select(documents.columns)
