@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.operators.joins import as_lookup
 from meterloom.operators.ordering import with_position
 
 RESTARTS = ("message", "edit", "regenerate", "delete")
@@ -98,7 +99,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     restarts = events.where("kind != 'delta'").groupBy("message").agg(F.max("seq").alias("since"))
     streamed = (
         events.where("kind = 'delta'")
-        .join(restarts, "message", "left")
+        .join(as_lookup(restarts), "message", "left")
         .where("since IS NULL OR seq >= since")
         .groupBy("message")
         .agg(F.sort_array(F.collect_set(F.struct("seq", "text"))).alias("deltas"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meterloom.folder import Folder
 from meterloom.llm.batches import map_rows
 from meterloom.llm.tables import FREE_SHUFFLE_FILES, one_per_id, staged
+from meterloom.operators.joins import as_lookup
 from meterloom.session import scoped_settings
 
 CRLF = "\r\n"
@@ -42,7 +43,7 @@ def write_archives(
     digests = pages.where(F.octet_length("html") >= min_revisit_bytes).select(
         "page_id", F.unhex(F.sha2("html", 256)).alias("digest")
     )
-    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("original_id"))
+    firsts = as_lookup(digests.groupBy("digest").agg(F.min("page_id").alias("original_id")))
     revisits = digests.join(firsts, "digest").where("page_id != original_id").drop("digest")
 
     captures = pages.join(staged(revisits, "revisits"), "page_id", "left")
