@@ -78,19 +78,24 @@ def match_items(
     """``doc_id``, ``item_id``, ``n_tokens`` and ``reparameterised`` for each item in a document.
 
     An item is in a document if matching windows cover ``min_tokens`` of its tokens, or
-    ``min_share`` of them. Case, punctuation and spacing do not matter. Items shorter than
-    ``window`` are matched with windows of four tokens; fewer than that prove nothing.
+    ``min_share`` of them. Punctuation and spacing do not matter, and the copy may be all in lower
+    or upper case. Items shorter than ``window`` are matched with windows of four tokens; fewer than
+    that prove nothing.
     """
-    forms = F.array("text", F.lower("text"), F.upper("text"), F.initcap("text"))
+    forms = F.array("text", F.lower("text"), F.upper("text"))
     items = benchmark.select("item_id", F.explode(forms).alias("text"))
-    items = templates(items, "item_id").distinct()
-    items = items.withColumns({"form": F.xxhash64("template", "words"), "length": F.size("words")})
-    short = items.where(F.col("length") < window)
-    index = staged(_windows(items, window).union(_windows(short, SHORT_WINDOW)), "item_windows")
-
-    widths = dict(index.groupBy(F.size("words")).count().collect())
-    texts = templates(documents, "doc_id")
-    windows = reduce(DataFrame.union, (_windows(texts, width) for width in widths or [window]))
+    length = F.size("words")
+    described = {
+        "form": F.xxhash64("template", "words"),
+        "length": length,
+        "width": F.when(length < window, SHORT_WINDOW).otherwise(window),
+    }
+    items = templates(items, "item_id").distinct().withColumns(described)
+    index = staged(_windows(items, window), "item_windows")
+
+    widths = dict(index.groupBy("width").count().collect())
+    each_width = F.explode(F.lit(list(widths) or [window]))
+    windows = _windows(templates(documents, "doc_id").withColumn("width", each_width), window)
     windows = windows.selectExpr("doc_id", "key", "at AS doc_at", "words AS doc_words")
     if sum(widths.values()) <= MAX_BROADCAST_KEYS:
         windows = windows.join(F.broadcast(index.select("key")), "key", "semi")
@@ -138,17 +143,22 @@ def templates(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """Cut ``words`` and ``template`` into windows, each with its position ``at`` and its ``key``.
+def _windows(texts: DataFrame, window: int) -> DataFrame:
+    """Cut ``words`` and ``template`` into windows of the row's ``width``, with ``at`` and ``key``.
 
     A window of hardly anything but slots would match every table of figures, so its key is the hash
     of its values instead.
     """
+    at, width = F.col("at"), F.col("width")
+
+    def key_of(size: int) -> Column:
+        template, words = ([F.get(c, at + n) for n in range(size)] for c in ("template", "words"))
+        n_plain = reduce(operator.add, ((token > NAME).cast("int") for token in template))
+        is_telling = n_plain >= MIN_PLAIN_WORDS
+        return F.when(is_telling, F.xxhash64(*template)).otherwise(F.xxhash64(*words))
+
     starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
-    at = F.col("at")
-    template, words = ([F.get(c, at + n) for n in range(width)] for c in ("template", "words"))
-    n_plain = reduce(operator.add, ((token > NAME).cast("int") for token in template))
-    key = F.when(n_plain >= MIN_PLAIN_WORDS, F.xxhash64(*template)).otherwise(F.xxhash64(*words))
+    key = F.when(width == window, key_of(window)).otherwise(key_of(SHORT_WINDOW))
     return texts.withColumn("at", F.explode(starts)).withColumns(
         {"key": key, **{name: F.slice(name, at + 1, width) for name in ("template", "words")}}
     )

@@ -30,6 +30,7 @@ CASES = {
     QUESTION.format("Eve", "Tom", 9, 2, "kg").replace("2 kg", "2 cups"): (False, False),
     QUESTION.format("Eve", "Eve", 9, 2, "kg"): (False, False),
     "Ana buys 12 kg of rice and gives a party": (False, False),
+    "Kim 3 kg of Oslo and Bo 2 kg to Al. How Odd": (False, False),
     "what is 31 times 4": (True, True),
     "2 3 5 7 11 13 17 19 23": (True, False),
     "1 2 3 4 5 6 7 8 9 10 11 12 13 14": (False, False),
