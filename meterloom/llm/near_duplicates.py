@@ -78,7 +78,7 @@ def find_near_duplicates(
     classes = with_component(firsts, components).select("set_digest", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
-        sketches.join(classes, "set_digest")
+        sketches.join(as_lookup(classes), "set_digest")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
