@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.tables import staged
@@ -17,25 +17,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node takes its smallest neighbour as parent. The edge to the parent moves up
     to the grandparent, and any other edge moves to the parents of its ends. That halves paths, and
-    ends when nothing moves.
+    ends when every component is a star.
     """
     edges = staged(_edges(links, *map(F.col, links.columns)).distinct(), "edges")
-    is_settled = edges.isEmpty()
-    while not is_settled:
+    while not _are_stars(edges):
         parents = as_lookup(edges.groupBy("high").agg(F.min("low")))
         around = edges.join(parents.toDF("high", "high_parent"), "high").join(
             parents.toDF("low", "low_parent"), "low", "left"
         )
         is_to_parent = F.col("low") == F.col("high_parent")
-        progress = Observation()
-        moves = F.count_if(~is_to_parent | F.col("low_parent").isNotNull()).alias("moves")
         moved = _edges(
-            around.observe(progress, moves),
+            around,
             F.when(is_to_parent, F.col("high")).otherwise(F.col("high_parent")),
             F.coalesce("low_parent", "low"),
         )
         edges = staged(moved.distinct(), "edges")
-        is_settled = not progress.get["moves"]
     return edges.toDF("doc_id", "component_id")
 
 
@@ -45,6 +41,12 @@ def with_component(df: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)").groupBy("node")
+    return ends.agg(F.expr("any(is_high) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
+
+
 def _edges(df: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = df.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     return ends.where("high != low")

@@ -73,7 +73,7 @@ def find_near_duplicates(
     texts = staged(_texts_at_ends(spokes, texts), "candidate_texts")
     components = connected_components(_confirm(spokes, texts, similarity))
     undecided = _in_open_buckets(spokes, components).select("doc_id").distinct()
-    components = _settle(staged(undecided, "undecided"), components, texts, similarity)
+    components = _settle(undecided, components, texts, similarity)
 
     classes = with_component(firsts, components).select("set_digest", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -138,9 +138,9 @@ def _settle(
     A centre has met every member that it could be linked with, and then leaves its bucket. Centres
     come from inside and outside the largest component, so a bucket closes when either is used up.
     """
-    if undecided.isEmpty():
-        return components
     texts = staged(texts.join(undecided, "doc_id", "semi"), "undecided_texts")
+    if texts.isEmpty():
+        return components
     members, n_centres = _rare_shingle_buckets(texts, similarity), 1
     while not (members := staged(_in_open_buckets(members, components), "members")).isEmpty():
         n_centres = min(n_centres * CENTRE_GROWTH, GROUP_LIMIT_THRESHOLD)
