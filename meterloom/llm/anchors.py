@@ -8,6 +8,7 @@ one. A *piece* is the text of such a run of windows, and its key is the anchor's
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -68,21 +69,11 @@ def pieces_that_can_repeat(texts: DataFrame, window: int) -> DataFrame:
     lone = words.groupBy("doc_id").agg(F.collect_list(F.struct("word", "bits")).alias("lone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows, passed_on = [], set()
-        for batch in batches:
-            for doc_id, text, bitmap in rows_of(batch):
-                for key, start, anchor, end in _runs_not_in(bitmap or [], text, window):
-                    piece = text[start:end]
-                    content = (None,) * 3 if piece in passed_on else (key, anchor - start, piece)
-                    rows.append((doc_id, start, end, *content))
-                    if len(passed_on) == PIECES_REMEMBERED:
-                        passed_on.clear()
-                    passed_on.add(piece)
-                    if len(rows) == PIECES_PER_BATCH:
-                        yield zip(*rows, strict=True)
-                        rows = []
-        if rows:
-            yield zip(*rows, strict=True)
+        passed_on: set[bytes] = set()
+        documents = (row for batch in batches for row in rows_of(batch))
+        rows = (piece for row in documents for piece in _pieces_of(*row, window, passed_on))
+        while some := list(islice(rows, PIECES_PER_BATCH)):
+            yield zip(*some, strict=True)
 
     marked = texts.join(staged(lone, "lone_pieces"), "doc_id", "left")
     return map_batches(marked.sortWithinPartitions("doc_id"), cut, PIECES)
@@ -115,6 +106,25 @@ def lengthen_anchors(pieces: DataFrame, window: int, length: int) -> tuple[DataF
     return parts.where("piece IS NOT NULL"), length + more
 
 
+def _pieces_of(
+    doc_id: int, text: bytes, lone: list[dict] | None, window: int, passed_on: set[bytes]
+) -> Iterator[tuple]:
+    """A text's ``PIECES``. Bare spans that touch are merged, so a periodic text gives few rows."""
+    bare: list[list[int]] = []
+    for key, start, anchor, end in _runs_not_in(lone or [], text, window):
+        piece = text[start:end]
+        if piece not in passed_on:
+            if len(passed_on) == PIECES_REMEMBERED:
+                passed_on.clear()
+            passed_on.add(piece)
+            yield doc_id, start, end, key, anchor - start, piece
+        elif bare and start <= bare[-1][1]:
+            bare[-1][1] = end
+        else:
+            bare.append([start, end])
+    yield from ((doc_id, start, end, None, None, None) for start, end in bare)
+
+
 def _runs_not_in(bitmap: list[dict], text: bytes, window: int) -> Iterator[list[int]]:
     """Key, start, anchor and end of the pieces whose bit is not set."""
     runs = anchored_runs(text, window)
