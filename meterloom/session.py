@@ -29,6 +29,9 @@ RECOMMENDED_SETTINGS = {
     # Loading ICU's case tables takes every executor seconds; the JVM's own are enough here.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat their stages, so all sessions keep and share what is compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Parquet options for rows that are whole messages or files. A reader holds thousands of rows of a

@@ -19,9 +19,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # On small data most time goes into compiling, so all sessions share what is compiled.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
