@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.text import matches
 from meterloom.settings import LOCAL_ZONE
 
+MINUTE = 60
 QUARTER_HOUR = 900
 HOUR = 3600
 DAY = 86_400

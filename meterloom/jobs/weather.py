@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import ceil_div, coordinate_text
 from meterloom.functions.records import KEY_SEPARATOR, column_texts, struct_of
-from meterloom.functions.times import parse_day, start_of
+from meterloom.functions.times import MINUTE, parse_day, slot_of, start_of
 from meterloom.operators.graph import linked, nodes
 from meterloom.operators.pruning import earliest
 from meterloom.plans.lifetimes import horizon
@@ -106,7 +106,8 @@ def weather_messages(observations: DataFrame, namespace: str, run: Run) -> DataF
         "freq": F.lit("1h"),
         "logger": logger_field(F.lit(SOURCE), run.log_id("station")),
     }
-    return pack(records, ["station"], ["ts", *MEASURES], struct_of(column_texts(records)), header)
+    record, minute = struct_of(column_texts(records)), slot_of(F.col("ts"), MINUTE)
+    return pack(records, ["station"], ["ts", *MEASURES], record, header, clock=minute)
 
 
 def move_marks(plan: DataFrame, observations: DataFrame) -> DataFrame:
@@ -147,7 +148,8 @@ def weather_gather(
         if limit is not None:
             stations = stations.orderBy("station_id").limit(limit)
         plan = materialize(plan_stations(stations, marks.read()), "station-plan")
-        observations = fetch_observations(plan, read_table(spark, data_dir, "weather_obs"), day)
+        fetched = fetch_observations(plan, read_table(spark, data_dir, "weather_obs"), day)
+        observations = materialize(fetched, "observations")
         messages = weather_messages(observations, namespace, run)
         target.topics.send(fan_out(messages, [HARMONIZE]))
         moved = marks.upsert(move_marks(plan, observations).withColumn("run_id", F.lit(run.id)))

@@ -27,16 +27,24 @@ GROUP_LIMIT_THRESHOLD = 1000
 
 
 def with_position(
-    df: DataFrame, group: Sequence[str], order: Order, name: str, size: str | None = None
+    df: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    name: str,
+    size: str | None = None,
+    clock: Column | None = None,
 ) -> DataFrame:
     """Add each row's position in its group, from 0, and the group's row count if ``size`` is named.
 
-    An order that is a single integer column is taken to be an id, distinct within the group. That
-    case needs neither a sample nor a checkpoint.
+    A ``clock`` is an integer that never falls along the order and that few rows of a group share.
+    Blocks cut from it need neither a sample nor a checkpoint. An order that is a single integer
+    column is taken to be an id, and so its own clock.
     """
     ids = order[0] if len(order) == 1 and isinstance(order[0], str) else None
     if ids and isinstance(df.schema[ids].dataType, IntegralType):
-        value = F.col(ids).cast("bigint")
+        clock = F.col(ids)
+    if clock is not None:
+        value = clock.cast("bigint")
         cuts = {
             "_section": F.shiftright(value, SECTION_SHIFT),
             "_block": F.shiftright(value, BLOCK_SHIFT),

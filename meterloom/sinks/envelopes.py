@@ -23,12 +23,13 @@ def pack(
     header: Mapping[str, Column],
     size: int = MESSAGE_SIZE,
     write_order: Sequence[str] = (),
+    clock: Column | None = None,
 ) -> DataFrame:
     """Cut the rows of each send, in order, into messages of ``size`` records; the last is shorter.
 
     A send is the rows that agree in the ``send`` columns. The ``header`` fields may use those
     columns and ``message_part``, which reads ``n/N``. If ``write_order`` names columns, a field of
-    that name lists their values for each record.
+    that name lists their values for each record. For ``clock``, see :func:`with_position`.
 
     The result has the ``send`` columns, ``message_no`` and ``payload``, each send in order. A large
     send is spread over all tasks: only the records of one message ever meet.
@@ -41,7 +42,7 @@ def pack(
     spread = F.least(n_messages, F.lit(n_tasks))
     first_task = F.pmod(F.xxhash64(F.lit(0), *send), n_tasks - spread + 1)
     task = (first_task + floor_div(index * spread, n_messages)).cast("int")
-    numbered = with_position(rows, send, order, "_position", size="_records")
+    numbered = with_position(rows, send, order, "_position", size="_records", clock=clock)
 
     placed = [F.col("_position"), F.to_json(record, {"ignoreNullFields": "false"}).alias("json")]
     if write_order:
