@@ -17,7 +17,6 @@ from meterloom.functions.records import row_key
 from meterloom.functions.times import DAY, on_date, parse_day, start_of, utc_date, utc_text
 from meterloom.jobs.fetch import failed_windows
 from meterloom.operators.columns import for_each
-from meterloom.operators.dedupe import latest
 from meterloom.operators.pruning import earliest
 from meterloom.plans.windows import (
     SERIES,
@@ -44,7 +43,7 @@ REPORT = [*SERIES, "n_saved", "date_from", "date_to", "error_text", "updated_at"
 
 
 def fetch_series(series: DataFrame, meter_readings: DataFrame) -> DataFrame:
-    """The last delivered reading of every instant in the windows of the planned series.
+    """All delivered readings in the windows of the planned series.
 
     A series' windows follow each other without a gap, so they are joined as one span.
     """
@@ -56,7 +55,7 @@ def fetch_series(series: DataFrame, meter_readings: DataFrame) -> DataFrame:
         "meter_id AS device", "data_type AS frequency", "measured_at", "kwh", "reading_id"
     )
     held = readings.join(spans, SERIES).where("measured_at >= start AND measured_at < stop")
-    return latest(held.drop("start", "stop"), [*SERIES, "measured_at"], "reading_id")
+    return held.drop("start", "stop")
 
 
 def measured_interval(at: Column) -> list[Column]:
@@ -69,10 +68,15 @@ def measured_interval(at: Column) -> list[Column]:
 
 
 def measurements(fetched: DataFrame) -> DataFrame:
-    """One record per series and second, with the interval that it measures in epoch seconds."""
-    kwh = nan_to_null(F.col("kwh")).alias("kwh")
-    intervals = fetched.select(*SERIES, *measured_interval(F.col("measured_at")), kwh, "reading_id")
-    return latest(intervals, [*SERIES, "measurement_start"], "reading_id")
+    """The last delivered reading per series and second, with its interval in epoch seconds.
+
+    ``instants`` lists the distinct times within the second: usually one, and at most a million.
+    """
+    return fetched.groupBy(*SERIES, *measured_interval(F.col("measured_at"))).agg(
+        nan_to_null(F.max_by("kwh", "reading_id")).alias("kwh"),
+        F.max("reading_id").alias("reading_id"),
+        F.collect_set("measured_at").alias("instants"),
+    )
 
 
 def store_measurements(
@@ -87,12 +91,12 @@ def store_measurements(
     warehouse.raw.upsert(records.withColumn("collection", F.col("frequency")), SOURCE, layout, user)
 
 
-def report_series(series: DataFrame, fetched: DataFrame, run_date: date) -> DataFrame:
+def report_series(series: DataFrame, records: DataFrame, run_date: date) -> DataFrame:
     """The outcome for each planned series. Coverage only grows, and earlier errors are cleared."""
-    found = fetched.groupBy(*SERIES).agg(
-        F.count("*").alias("n_found"),
-        F.min("measured_at").alias("first_found"),
-        F.max("measured_at").alias("last_found"),
+    found = records.groupBy(*SERIES).agg(
+        F.sum(F.size("instants")).alias("n_found"),
+        F.min(F.array_min("instants")).alias("first_found"),
+        F.max(F.array_max("instants")).alias("last_found"),
     )
     first_error = F.get(F.map_values("errors"), 0)
     return series.join(found, SERIES, "left").select(
@@ -127,12 +131,11 @@ def gather_series(
     """Fetch and store the planned series, then report on them. Returns the measurements."""
     failures = failed_windows(run.warehouse, run_date)
     series = materialize(planned.join(failures, SERIES, "left"), "series")
-    fetched = materialize(fetch_series(series, meter_readings), "fetched")
-    records = measurements(fetched)
+    records = materialize(measurements(fetch_series(series, meter_readings)), "measurements")
     store_measurements(records, run.warehouse, ["reading_id"], DEFAULT_USER)
     run.log_each(step_lines(series))
     run.flush("readings saved to the raw store", once=True)
-    report = report_series(series, fetched, run_date).withColumn("run_id", F.lit(run.id))
+    report = report_series(series, records, run_date).withColumn("run_id", F.lit(run.id))
     report_table(run.warehouse).upsert(report, run.id)
     return records
 
