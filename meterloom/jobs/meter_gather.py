@@ -21,7 +21,7 @@ from meterloom.jobs.readings import SOURCE, consumption_layout, distributor_read
 from meterloom.jobs.supplies import deliver_listings
 from meterloom.operators.dedupe import latest
 from meterloom.operators.joins import attach_days, rows_within
-from meterloom.operators.pruning import earliest
+from meterloom.operators.pruning import near_periods
 from meterloom.plans.chunks import (
     BOUNDS,
     LAST,
@@ -49,11 +49,12 @@ def dated_readings(meter_readings: DataFrame) -> DataFrame:
 def fetch_chunks(chunks: DataFrame, meter_readings: DataFrame) -> DataFrame:
     """The last delivered reading of every instant that lies in some chunk.
 
-    Files that end before the earliest chunk are skipped, which for the daily run is most of them.
+    Files far from all chunks are skipped, so an old chunk costs only the files of its own time.
     """
-    since = earliest(chunks, utc_midnight(F.date_sub("chunk_ini", 1)))
-    recent = dated_readings(meter_readings).where(F.col("measured_at") >= since)
-    held = rows_within(recent.drop("landed_at"), chunks, SERIES, BOUNDS, "local_day")
+    first, last = utc_midnight(F.date_sub("chunk_ini", 1)), utc_midnight(F.date_add("chunk_end", 2))
+    is_near = near_periods(F.col("measured_at"), chunks, first, last)
+    near = dated_readings(meter_readings).where(is_near)
+    held = rows_within(near.drop("landed_at"), chunks, SERIES, BOUNDS, "local_day")
     return latest(held, [*SERIES, "measured_at"], "reading_id")
 
 

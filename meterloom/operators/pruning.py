@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.functions.times import DAY, slot_of, slot_start
+
+# Periods are widened to slots of so many seconds, and joined into at most so many ranges.
+SLOT = 16 * DAY
+FILTER_RANGES = 16
+
 
 def earliest(df: DataFrame, instant: Column) -> Column:
     """The least of some instants; null if there are none."""
@@ -12,6 +23,24 @@ def earliest(df: DataFrame, instant: Column) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
+def near_periods(instant: Column, periods: DataFrame, first: Column, last: Column) -> Column:
+    """A filter that passes every ``instant`` in some period, and few that are far from all.
+
+    The calendar bounds how many slots are collected. Only the widest gaps between them are left
+    out, which keeps the filter short enough to be tested against the statistics of every file.
+    """
+    covered = periods.select(F.explode(F.sequence(slot_of(first, SLOT), slot_of(last, SLOT))))
+    slots = sorted(row[0] for row in covered.distinct().collect())
+    if not slots:
+        return F.lit(False)
+    gaps = ((before + 1, after) for before, after in pairwise(slots) if after > before + 1)
+    widest = sorted(nlargest(FILTER_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [slots[0], *(edge for gap in widest for edge in gap), slots[-1] + 1]
+    times = [slot_start(F.lit(edge), SLOT) for edge in edges]
+    ranges = zip(times[::2], times[1::2], strict=True)
+    return reduce(operator.or_, ((instant >= start) & (instant < stop) for start, stop in ranges))
+
+
 def touched(df: DataFrame, period: str) -> Column:
     """A filter for the days, months or versions, numbered in ``period``, that occur in ``df``.
 

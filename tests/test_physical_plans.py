@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterloom.functions.times import DAY, slot_start
 from meterloom.jobs.meter_gather import fetch_chunks
+from meterloom.jobs.metering import measurements
 from meterloom.jobs.raw_tables import raw_prefix_scan_reverse, raw_range_scan
 from meterloom.jobs.run_logs import metering_step_log
+from meterloom.jobs.weather import weather_messages
+from meterloom.operators.pruning import near_periods
 from meterloom.reports.consumption import daily_use
 from meterloom.reports.data_quality import chunk_completeness
+from meterloom.sinks.run import Run
 from meterloom.sources.tables import read_table
-from tests.support import frame
+from tests.support import at, frame, rows_of, values_of
 
 
 @pytest.fixture
@@ -52,6 +59,46 @@ def test_a_fetch_skips_the_readings_before_its_chunks(spark, odd_dir, plan_of):
     assert "GreaterThanOrEqual(measured_at,2022-0" in _line(plan, "PushedFilters")
 
 
+def test_an_old_chunk_does_not_open_the_years_after_it(spark, odd_dir, plan_of):
+    schema = "cups string, data_type string, chunk_ini date, chunk_end date"
+    rows = [("S1", "data_1h", date(year, 4, 2), date(year, 6, 2)) for year in (2015, 2022)]
+    fetched = fetch_chunks(frame(spark, schema, rows), read_table(spark, odd_dir, "meter_readings"))
+    pushed = _line(plan_of(fetched), "PushedFilters")
+    assert "LessThan(measured_at,2015-06" in pushed
+    assert "GreaterThanOrEqual(measured_at,2022-0" in pushed
+
+
+def test_scattered_periods_lose_no_instant_to_their_filter(spark):
+    firsts = [n**3 for n in range(-20, 21)]
+    periods = frame(spark, "first long, last long", [(first, first + 40) for first in firsts])
+    day, first, last = (slot_start(F.col(name), DAY) for name in ("id", "first", "last"))
+    days = spark.range(-10_000, 10_000)
+    passed = set(values_of(days.where(near_periods(day, periods, first, last)), "id"))
+    assert passed >= {first + n for first in firsts for n in range(41)} and len(passed) < 5000
+    assert days.where(near_periods(day, periods.limit(0), first, last)).isEmpty()
+
+
+def test_measurements_are_shuffled_once_and_keep_the_instants_of_a_second(spark, plan_of):
+    schema = """device string, frequency string, step_months int, step_seconds long,
+        measured_at timestamp, kwh double, reading_id long"""
+    whole, half = at("1970-01-01 01:00:00"), at("1970-01-01 01:00:00.5")
+    readings = [(whole, 1.0, 1), (whole, 3.0, 3), (half, 2.0, 2)]
+    fetched = frame(spark, schema, [("7", "data_1h", 0, 3600, *row) for row in readings])
+    assert len(re.findall(r"\) Exchange", plan_of(measurements(fetched)))) == 1
+    columns = ("measurement_start", "measurement_end", "kwh", "size(instants)")
+    assert rows_of(measurements(fetched), *columns) == [(3600, 7200, 3.0, 2)]
+
+
+def test_weather_is_put_in_time_order_without_a_sample(spark, warehouse, plan_of):
+    rows = [("1~2", at("1969-12-01") + timedelta(hours=n // 2), float(n)) for n in range(2500)]
+    observations = frame(spark, "weather_obs", rows[::-1])
+    messages = weather_messages(observations, "", Run(warehouse, "weather"))
+    assert not re.search("rangepartitioning|ExistingRDD", plan_of(messages))
+    sent = [json.loads(payload)["data"] for *_, payload in rows_of(messages)]
+    assert [len(records) for records in sent] == [1000, 1000, 500]
+    assert [float(r["temperature"]) for records in sent for r in records] == list(range(2500))
+
+
 def test_the_range_join_is_an_equi_join_on_bins(spark, odd_dir, plan_of):
     plan = plan_of(chunk_completeness(spark, odd_dir))
     assert re.search(r"Left keys \[3\]: \[cups#\d+, data_type#\d+, _bin#", plan)
