@@ -68,10 +68,13 @@ def assign_shards(documents: DataFrame, regions: Sequence[Node]) -> DataFrame:
     """Like :func:`place`, plus each row's ``slot`` in its shard: gapless from 0, in order of id.
 
     Every row gets a slot of its own, whatever its id or text, and no shard has to fit in a task.
+    Null ids come first. Rows with equal ids go by a hash of their values, the same in every run.
     """
     placed = place(documents.drop("slot"), regions)
     packed = placed.select("shard", "doc_id", F.struct("*").alias("row"))
-    return with_position(packed, ["shard"], ["doc_id"], "slot").select("row.*", "slot")
+    doc_id = F.col("doc_id").cast("bigint")
+    order = [doc_id, F.xxhash64(F.col("row").cast("string"))]
+    return with_position(packed, ["shard"], order, "slot", clock=doc_id).select("row.*", "slot")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

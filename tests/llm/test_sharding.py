@@ -61,6 +61,17 @@ def test_odd_rows_get_gapless_slots_and_survive_writing(spark, tmp_path):
     assert assign_shards(corpus(spark, []), even_tree(3)).isEmpty()
 
 
+def test_slots_of_equal_ids_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(doc_id, text, {"tag": "x"}) for doc_id in (None, 1) for text in ODD_TEXTS]
+    schema = "doc_id bigint, text string, tags map<string, string>"
+    forwards, backwards = (
+        rows_of(assign_shards(frame(spark, schema, order), even_tree(1)), "slot", "doc_id", "text")
+        for order in (rows, rows[::-1])
+    )
+    assert forwards == backwards
+    assert [row[:2] for row in forwards] == [(slot, row[0]) for slot, row in enumerate(rows)]
+
+
 def test_the_manifest_describes_every_sample_document(spark, sample_dir):
     manifest = queries.shard_manifest(spark, sample_dir)
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows(sample_dir, "documents")}
