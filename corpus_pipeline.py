@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.llm import stages
+from meterloom.llm.resumable import run_stages
 from meterloom.llm.tables import read_corpus_table, staged
+from meterloom.session import build_session
 
 STAGES = [
     ("quality_rules", stages.drop_low_quality),
@@ -22,3 +26,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         documents = staged(stage(spark, documents, sf_dir), name)
     return documents
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the stages, and print how many documents each kept and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    options = parser.parse_args(arguments)
+    results = run_stages(build_session(), STAGES, options.data_dir, options.output)
+    for name, table in results.items():
+        print(name, table.read().count(), *table.live_folders(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
