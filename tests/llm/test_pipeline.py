@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from meterloom.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, junk, prose, with_clashing_columns
-from tests.support import arrow_table, frame, land, rows_of, values_of
+from tests.support import Stop, arrow_table, frame, land, rows_of, stop, values_of
 
 ITEM, PASSAGE = prose(900, 14), prose(901, 60)
 
@@ -50,5 +50,23 @@ def test_stages_keep_their_columns_on_odd_rows(spark, tmp_path, name):
     assert values_of(kept.where("doc_id = 50 AND kept = 'extra'"), "text") == [prose(2, 80)]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def keep(condition: str):
+        return lambda spark, documents, data_dir: documents.where(condition)
+
+    def run(**stages) -> list[list[str]]:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+        corpus_pipeline.main(["--data-dir", data_dir, "--output", str(tmp_path / "output")])
+        return [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+
+    data_dir = tables(tmp_path, ["a", "b", "c", None])
+    with pytest.raises(Stop):
+        run(texts=keep("text IS NOT NULL"), later=stop)
+    first, last = run(texts=stop, later=keep("doc_id > 0"))
+    assert first[:2] == ["texts", "3"] and last[:2] == ["later", "2"]
+    assert values_of(spark.read.parquet(last[2]), "text") == ["b", "c"]
+    assert run(later=keep("doc_id > 0"))[0][:2] == ["later", "3"]
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables(tmp_path, [])).isEmpty()
