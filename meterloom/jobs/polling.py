@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import six_decimals
 from meterloom.functions.records import row_key, struct_of
+from meterloom.functions.times import DAY, slot_of
 from meterloom.jobs.catalogue import whole_catalogue
 from meterloom.jobs.gateways import agent_documents, pollable_agents
 from meterloom.operators.joins import sliced_join
 from meterloom.operators.pruning import earliest
-from meterloom.session import materialize
+from meterloom.session import SHORT_SPLITS, materialize, scoped_settings
 from meterloom.settings import DEFAULT_USER
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.warehouse import Warehouse
@@ -22,6 +23,7 @@ COLLECTION = "point_data"
 
 POLL = ["building_id", "round_at"]
 OBJECT = ["object_type", "object_id"]
+POINT_DAY = ["building_id", "day", *OBJECT]
 POINT_COUNTS = ["n_points", "n_failed"]
 
 # The cells of a stored value, by family and qualifier, and the columns they come from.
@@ -31,10 +33,14 @@ CELLS = {
 }
 
 
+def value_key() -> Column:
+    """The row key of a polled value, which is ``building~point~time``."""
+    return row_key(F.col("building_id"), F.col("point_name"), six_decimals(F.col("epoch_s")))
+
+
 def with_value_key(answers: DataFrame) -> DataFrame:
-    """Add the ``row_key`` of each polled value, which is ``building~point~time``."""
-    key = row_key(F.col("building_id"), F.col("point_name"), six_decimals(F.col("epoch_s")))
-    return answers.withColumn("row_key", key)
+    """Add the ``row_key`` of each polled value."""
+    return answers.withColumn("row_key", value_key())
 
 
 def merge_values(keyed: DataFrame) -> DataFrame:
@@ -43,15 +49,20 @@ def merge_values(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy("row_key").agg(*(F.max(F.col(n).cast("string")).alias(n) for n in names))
 
 
-def store_values(keyed: DataFrame, warehouse: Warehouse, user: str | None = None) -> DataFrame:
-    """Upsert values into the raw table of ``user``, or of each row's; return them as stored."""
+def store_values(
+    values: DataFrame, warehouse: Warehouse, user: str | None = None, packed: str | None = None
+) -> DataFrame:
+    """Upsert values into the raw table of ``user``, or of each row's; return them as stored.
+
+    A row is one value with its ``row_key``, or a point with many in the array named by ``packed``.
+    """
     families = {
         family: struct_of({cell: F.col(name).cast("string") for cell, name in columns.items()})
         for family, columns in CELLS.items()
     }
-    layout = Layout(keys={"row_key": F.col("row_key")}, families=families)
-    rows = keyed.withColumn("collection", F.lit(COLLECTION))
-    return warehouse.raw.upsert(rows, SOURCE, layout, user)
+    layout = Layout({"row_key": value_key() if packed else F.col("row_key")}, families)
+    rows = values.withColumn("collection", F.lit(COLLECTION))
+    return warehouse.raw.upsert(rows, SOURCE, layout, user, packed)
 
 
 def pollable_buildings(agents: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -70,19 +81,53 @@ def find_polls(point_readings: DataFrame, buildings: DataFrame) -> DataFrame:
     return polls.join(buildings, "building_id")
 
 
-def poll_outcomes(polls: DataFrame, device_points: DataFrame, answers: DataFrame) -> DataFrame:
+def _poll_day() -> Column:
+    return slot_of(F.col("round_at"), DAY).alias("day")
+
+
+def daily_answers(answers: DataFrame) -> DataFrame:
+    """A row per point and ``day`` with its distinct ``answers``, in the order of the polls.
+
+    What names a point is most of an answer's size, and this way it travels once a day. The array
+    grows with the polls of a day, not with the size of a building.
+    """
+    answer = F.struct("round_at", "epoch_s", "raw_value")
+    return (
+        answers.dropna(subset=OBJECT)
+        .groupBy("building_id", _poll_day(), *OBJECT, "point_name", "description")
+        .agg(F.sort_array(F.collect_set(answer)).alias("answers"))
+    )
+
+
+def poll_outcomes(polls: DataFrame, device_points: DataFrame, daily: DataFrame) -> DataFrame:
     """The log of the polls: a row per attempted point, or one bare row if nothing connected.
 
     A campus has too many points for an array in one row, so a poll's entry is a group of rows.
+    Each point's rounds are compared with its :func:`daily_answers` a day at a time, and become rows
+    only after the last shuffle. That one brings a building's points together, so that a reader of
+    the log can sum up most polls within a task.
     """
     entries = polls.select(*POLL, "building_name", "successful")
-    points = device_points.select("building_id", "point_id", "point_name", *OBJECT)
-    answered = answers.select(*POLL, *OBJECT).distinct().withColumn("answered", F.lit(True))
+    building = ["building_id", "building_name", "successful"]
+    point = [*OBJECT, "point_id", "point_name"]
+    # Inside a struct, a round without a time is collected too.
+    rounds = F.sort_array(F.collect_list(F.struct("round_at")))["round_at"].alias("rounds")
+    polled = entries.where("successful").groupBy(*building, _poll_day()).agg(rounds)
+    heard = daily.groupBy(*POINT_DAY).agg(
+        F.flatten(F.collect_list("answers.round_at")).alias("heard_in")
+    )
+    heard_in = F.coalesce("heard_in", F.array())
+    by_outcome = F.map_from_arrays(
+        F.lit([True, False]),
+        F.array(F.array_intersect("rounds", heard_in), F.array_except("rounds", heard_in)),
+    )
     # The answers grow with the readings, so they are never to be broadcast.
     attempts = (
-        sliced_join(entries.where("successful"), points, ["building_id"])
-        .join(answered.hint("merge"), ["round_at", "building_id", *OBJECT], "left")
-        .fillna(False, ["answered"])
+        sliced_join(polled, device_points.select("building_id", *point), ["building_id"])
+        .join(heard.hint("merge"), POINT_DAY, "left")
+        .select(*building, "day", *point, F.explode(by_outcome).alias("answered", "rounds"))
+        .hint("rebalance", "building_id", "day")
+        .select(*building, *point, "answered", F.explode("rounds").alias("round_at"))
     )
     return entries.where("NOT successful").unionByName(attempts, allowMissingColumns=True)
 
@@ -123,10 +168,13 @@ class PollLog:
         due = answers.join(polls, POLL, "left_semi") if self.entries.exists() else answers
         owned = catalogue.join(buildings, "building_id").select("building_id", *OBJECT, "user_id")
         owned = materialize(owned.distinct(), "owned-points")
-        values = with_value_key(due.distinct().join(owned, ["building_id", *OBJECT]))
-        store_values(values, self._warehouse)
+        with scoped_settings(readings.sparkSession, SHORT_SPLITS):
+            daily = materialize(daily_answers(due), "daily-answers")
+        reads = F.arrays_zip(*(F.col("answers")[n].alias(n) for n in ("epoch_s", "raw_value")))
+        values = daily.withColumn("answers", reads).join(owned, ["building_id", *OBJECT])
+        store_values(values, self._warehouse, packed="answers")
 
-        outcomes = self.outcomes.upsert(poll_outcomes(polls, catalogue, answers))
+        outcomes = self.outcomes.upsert(poll_outcomes(polls, catalogue, daily))
         counted = summarize_polls(outcomes).drop("failed_points")
         self.entries.upsert(counted.join(polls.select(*POLL, "n_landed"), POLL))
 

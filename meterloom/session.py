@@ -38,6 +38,10 @@ RECOMMENDED_SETTINGS = {
 # row group at once, so with such rows the groups must be short.
 BULKY_ROWS = {"parquet.block.row.count.limit": "128"}
 
+# For scans whose tasks sort what they read, as a shuffle to many tasks does too. A reading takes a
+# few bytes in a file and hundreds in memory, so a split of the default size would spill to disk.
+SHORT_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 

@@ -57,18 +57,27 @@ class RawStore:
         return bool(self._layouts())
 
     def upsert(
-        self, rows: DataFrame, source: str, layout: Layout, user: str | None = None
+        self,
+        rows: DataFrame,
+        source: str,
+        layout: Layout,
+        user: str | None = None,
+        packed: str | None = None,
     ) -> DataFrame:
         """Write rows as records into the table of their ``collection``, and return them as stored.
 
-        The tables are those of ``user``, or else of each row's ``user_id``.
+        The tables are those of ``user``, or else of each row's ``user_id``. If ``packed`` names an
+        array of structs, a row stands for a record per element, and is unpacked after the shuffle.
         """
-        rows = rows.withColumns({"source": F.lit(source), "row_key": layout.row_key})
-        write = layout.cells, F.array(*layout.order), F.current_timestamp()
-        if user is None:
-            return self.put(rows, *write)
+        rows = rows.withColumn("source", F.lit(source))
         # One user has few tables, so every task writes the rows it has and nothing is shuffled.
-        return self._append(_as_writes(rows.withColumn("user_id", F.lit(user)), *write))
+        rows = _by_table(rows) if user is None else rows.withColumn("user_id", F.lit(user))
+        if packed:
+            rows = rows.select("*", F.inline(packed))
+        keyed = rows.withColumn("row_key", layout.row_key)
+        writes = _as_writes(keyed, layout.cells, F.array(*layout.order), F.current_timestamp())
+        with scoped_settings(rows.sparkSession, MANY_TABLES_SETTINGS if user is None else {}):
+            return self._append(writes)
 
     def put(
         self, rows: DataFrame, cells: Column, write_seq: Column, written_at: Column
@@ -79,7 +88,7 @@ class RawStore:
         compared from left to right. Rows are brought together by table, so that a small table gets
         one file and a large one many tasks.
         """
-        writes = _as_writes(rows.hint("rebalance", *TABLE), cells, write_seq, written_at)
+        writes = _as_writes(_by_table(rows), cells, write_seq, written_at)
         with scoped_settings(rows.sparkSession, MANY_TABLES_SETTINGS):
             return self._append(writes)
 
@@ -155,6 +164,10 @@ class RawStore:
         return [layout for layout in layouts if layout.exists()]
 
 
+def _by_table(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", *TABLE)
+
+
 def _as_writes(rows: DataFrame, cells: Column, write_seq: Column, written_at: Column) -> DataFrame:
     """The rows in the shape of the store, sorted by key within each file."""
     placed = rows.withColumn("raw_table", _folder_name(*map(F.col, TABLE)))
