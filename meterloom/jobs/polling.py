@@ -133,12 +133,19 @@ def poll_outcomes(polls: DataFrame, device_points: DataFrame, daily: DataFrame)
 
 
 def summarize_polls(outcomes: DataFrame) -> DataFrame:
-    """One row per logged poll, with the number of points attempted and those that failed."""
-    failed = F.when(~F.col("answered"), F.col("point_id"))
-    return outcomes.groupBy(*POLL, "building_name", "successful").agg(
+    """One row per logged poll, with the number of points attempted and those that failed.
+
+    Collecting lists sorts every row that it is given, so it is given only the failures.
+    """
+    keyed = outcomes.withColumn("poll", F.struct(*POLL, "building_name", "successful"))
+    counts = keyed.groupBy("poll").agg(
         F.count("point_id").alias("n_points"),
-        F.count(failed).alias("n_failed"),
-        F.sort_array(F.collect_list(failed)).alias("failed_points"),
+        F.count(F.when(~F.col("answered"), F.col("point_id"))).alias("n_failed"),
+    )
+    listed = F.sort_array(F.collect_list("point_id")).alias("failed_points")
+    failures = keyed.where("NOT answered").groupBy("poll").agg(listed)
+    return counts.join(failures.hint("merge"), "poll", "left").select(
+        "poll.*", *POINT_COUNTS, F.coalesce("failed_points", F.array()).alias("failed_points")
     )
 
 

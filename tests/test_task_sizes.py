@@ -35,3 +35,19 @@ def test_answers_and_attempts_become_rows_after_their_last_shuffle(
     assert values_of(warehouse.raw.writes(), "row_key") == ["b~p~0.000000", "b~renamed~1.000000"]
     for table in ("raw", "poll_outcomes"):
         assert "Generate" in plans[table].partition("Exchange")[0]
+
+
+def test_only_failed_attempts_are_read_for_the_lists_of_failures(spark, warehouse, capsys):
+    schema = """building_id string, round_at timestamp, building_name string, successful boolean,
+        point_id long, answered boolean"""
+    attempts = [("a", 3, False), ("a", 1, False), ("a", 1, False), ("a", 2, True), ("b", 4, True)]
+    rows = [(building, None, None, True, *attempt) for building, *attempt in attempts]
+    outcomes = warehouse.table("t").append(frame(spark, schema, [*rows, ("c", None, "C", False)]))
+    summary = polling.summarize_polls(outcomes)
+    assert rows_of(summary, "building_id", "n_points", "n_failed", "failed_points") == [
+        ("a", 4, 3, [1, 1, 3]),
+        ("b", 1, 0, []),
+        ("c", 0, 0, []),
+    ]
+    summary.explain("formatted")
+    assert "PushedFilters: [IsNotNull(answered)" in capsys.readouterr().out
