@@ -16,6 +16,7 @@ from meterloom.functions.records import split_first, split_last
 from meterloom.functions.times import parse_day, parse_epoch, start_of
 from meterloom.operators.cells import current_value, is_column, scan
 from meterloom.operators.ordering import with_position
+from meterloom.operators.spreading import task_count
 from meterloom.settings import DEFAULT_USER
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.raw_store import RawStore
@@ -26,6 +27,9 @@ from meterloom.sources.tables import read_table
 # The source under which a landed history of cell writes is stored.
 HISTORY_SOURCE = "history"
 
+# About how many whole records, nested lists and all, one task numbers and sorts.
+TASK_RECORDS = 30_000
+
 
 def load_history(store: RawStore, raw_cells: DataFrame) -> None:
     """Apply landed cell writes to the store, keeping their order and their times."""
@@ -49,7 +53,8 @@ def store_without_keys(
         keys={"call_id": F.lit(call_id), "row_index": F.col("row_index")},
         families={"info": F.struct(*records.columns)},
     )
-    numbered = with_position(records, [], [order], "row_index")
+    n_tasks = task_count(records, TASK_RECORDS)
+    numbered = with_position(records, [], [order], "row_index", n_tasks=n_tasks)
     store.upsert(numbered.withColumn("collection", F.lit(collection)), source, layout, user)
     return numbered.select(order, "row_index", layout.row_key.alias("row_key"))
 

@@ -33,12 +33,15 @@ def with_position(
     name: str,
     size: str | None = None,
     clock: Column | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add each row's position in its group, from 0, and the group's row count if ``size`` is named.
 
     A ``clock`` is an integer that never falls along the order and that few rows of a group share.
     Blocks cut from it need neither a sample nor a checkpoint. An order that is a single integer
     column is taken to be an id, and so its own clock.
+
+    With ``n_tasks``, the blocks are dealt out to that many tasks, however well they compress.
     """
     ids = order[0] if len(order) == 1 and isinstance(order[0], str) else None
     if ids and isinstance(df.schema[ids].dataType, IntegralType):
@@ -52,7 +55,7 @@ def with_position(
         blocked, levels = df.withColumns(cuts), list(cuts)
     else:
         blocked, levels = _cut_into_ranges(df, group, order), ["_block"]
-    summed = _sum_before(blocked.withColumn("_weight", F.lit(1)), group, levels, order)
+    summed = _sum_before(blocked.withColumn("_weight", F.lit(1)), group, levels, order, n_tasks)
     sizes = [F.col("_total").alias(size)] if size else []
     return summed.select(*df.columns, F.col("_before").alias(name), *sizes)
 
@@ -92,7 +95,11 @@ def _cut_into_ranges(df: DataFrame, group: Sequence[str], order: Order) -> DataF
 
 
 def _sum_before(
-    df: DataFrame, group: Sequence[str], levels: Sequence[str], order: Order
+    df: DataFrame,
+    group: Sequence[str],
+    levels: Sequence[str],
+    order: Order,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add ``_before`` and ``_total``, the sums of ``_weight`` before the row and over its group.
 
@@ -121,9 +128,7 @@ def _sum_before(
         "_before": F.sum(weight).over(so_far) - weight,
         "_total": F.max("_carried").over(so_far),
     }
-    return (
-        df.unionByName(carried, allowMissingColumns=True)
-        .withColumns(sums)
-        .where("_carried IS NULL")
-        .drop("_carried")
-    )
+    rows = df.unionByName(carried, allowMissingColumns=True)
+    if n_tasks:
+        rows = rows.repartition(n_tasks, *block)
+    return rows.withColumns(sums).where("_carried IS NULL").drop("_carried")

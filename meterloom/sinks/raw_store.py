@@ -23,7 +23,7 @@ from meterloom.folder import Folder
 from meterloom.functions.records import map_of, text_map
 from meterloom.operators.cells import current_cells
 from meterloom.operators.columns import no_rows
-from meterloom.session import scoped_settings
+from meterloom.session import SHORT_SPLITS, scoped_settings
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.tables import LOAD_NO, Table
 
@@ -76,7 +76,8 @@ class RawStore:
             rows = rows.select("*", F.inline(packed))
         keyed = rows.withColumn("row_key", layout.row_key)
         writes = _as_writes(keyed, layout.cells, F.array(*layout.order), F.current_timestamp())
-        with scoped_settings(rows.sparkSession, MANY_TABLES_SETTINGS if user is None else {}):
+        settings = MANY_TABLES_SETTINGS if user is None else SHORT_SPLITS
+        with scoped_settings(rows.sparkSession, settings):
             return self._append(writes)
 
     def put(

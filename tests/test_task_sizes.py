@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from meterloom.jobs import polling
+import pyarrow.parquet as pq
+
+from meterloom.jobs import polling, raw_tables
 from meterloom.sinks.tables import Table
 from tests.support import at, frame, rows_of, values_of
 
 
+def rows_per_file(folder: str) -> list[int]:
+    """How many rows each Parquet file below a folder holds."""
+    return [pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")]
+
+
 def test_answers_and_attempts_become_rows_after_their_last_shuffle(
     spark, warehouse, monkeypatch, capsys
 ):
@@ -51,3 +58,11 @@ def test_only_failed_attempts_are_read_for_the_lists_of_failures(spark, warehous
     ]
     summary.explain("formatted")
     assert "PushedFilters: [IsNotNull(answered)" in capsys.readouterr().out
+
+
+def test_more_records_without_keys_get_more_tasks(spark, warehouse):
+    records = spark.range(0, 900_000, 5, 1).selectExpr("id", "array('a', 'b') AS entries")
+    keyed = raw_tables.store_without_keys(warehouse.raw, records, "id", ("s", "c", "ana"), "call")
+    assert keyed.where("row_key = concat('call~', id div 5)").count() == 180_000
+    sizes = rows_per_file(warehouse.path("raw"))
+    assert sum(sizes) == 180_000 and len(sizes) >= 6
