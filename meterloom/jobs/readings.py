@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import nan_to_null
 from meterloom.functions.records import row_key, struct_of
 from meterloom.operators.dedupe import latest
+from meterloom.operators.spreading import spread
 from meterloom.settings import DEFAULT_USER
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.warehouse import Warehouse
@@ -29,7 +30,8 @@ def distributor_readings(meter_readings: DataFrame, *data_types: str) -> DataFra
 def latest_per_second(readings: DataFrame) -> DataFrame:
     """The last delivered reading of each series and ``epoch_s``, the second it was measured in."""
     keyed = readings.withColumn("epoch_s", F.unix_seconds("measured_at"))
-    return latest(keyed, ["cups", "data_type", "epoch_s"], "reading_id")
+    key = ["cups", "data_type", "epoch_s"]
+    return latest(spread(keyed, key), key, "reading_id")
 
 
 def peak_columns() -> dict[str, Column]:

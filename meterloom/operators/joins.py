@@ -40,6 +40,25 @@ def attach_days(
     return joined.drop("_bin", *(f"_{key}" for key in keys))
 
 
+def trimmed_to_days(
+    periods: DataFrame, days: DataFrame, keys: Sequence[str], bounds: tuple[str, str], day: str
+) -> DataFrame:
+    """Narrow each period to the first and last ``day`` of its key; null bounds if it misses them.
+
+    It holds the same days as before, but one that runs to the year 9999 is no longer repeated by
+    :func:`attach_days` for a hundred thousand empty bins.
+    """
+    spans = days.groupBy(*keys).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    first, last = bounds
+    overlaps = (F.col(first) <= F.col("_last")) & (F.col(last) >= F.col("_first"))
+    narrowed = {
+        first: F.when(overlaps, F.greatest(first, "_first")),
+        last: F.when(overlaps, F.least(last, "_last")),
+    }
+    joined = periods.join(as_lookup(spans), list(keys), "left")
+    return joined.withColumns(narrowed).select(*periods.columns)
+
+
 def rows_within(
     rows: DataFrame, periods: DataFrame, keys: Sequence[str], bounds: tuple[str, str], day: str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ well that such a task gets millions of rows, all of which a sort or an aggregati
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -22,3 +23,12 @@ def task_count(df: DataFrame, rows_per_task: int | None = None) -> int:
     n_rows = df.count()
     busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, n_rows // LEAST_TASK_ROWS)
     return max(ceil(n_rows / (rows_per_task or TASK_ROWS)), busy_cores, 1)
+
+
+def spread(df: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    """Deal rows out by keys that few of them share, to as many tasks as they need.
+
+    A grouping by these keys, or by more, then needs no shuffle of its own. Where nearly every row
+    is a group, reducing them before the shuffle would save nothing and hold a whole file split.
+    """
+    return df.repartition(n_tasks or task_count(df), *keys)

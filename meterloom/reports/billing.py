@@ -10,9 +10,10 @@ from meterloom.functions.text import null_if_empty
 from meterloom.functions.times import parse_iso_date
 from meterloom.jobs.invoices import INVOICE, LISTING_ORDER, invoice_listings, listed_revisions
 from meterloom.operators.dedupe import latest
-from meterloom.operators.joins import attach_days
+from meterloom.operators.joins import attach_days, trimmed_to_days
 from meterloom.reports.consumption import daily_use
 from meterloom.reports.reconcile import supply_code
+from meterloom.session import SHORT_SPLITS, materialize, scoped_settings
 from meterloom.sources.tables import read_table
 
 PERIOD = ("first_day", "last_day")
@@ -42,12 +43,17 @@ def compare_with_meters(invoices: DataFrame, meter_readings: DataFrame) -> DataF
     overbilling.
     """
     days = daily_use(meter_readings).where("is_complete").select("cups", "local_day", "kwh")
+    with scoped_settings(days.sparkSession, SHORT_SPLITS):
+        # The days grow with the readings, so they are never to be broadcast.
+        days = materialize(days, "metered-days").hint("merge")
     first, last = map(F.col, PERIOD)
     n_days = F.when(first <= last, F.datediff(last, first) + 1).cast("bigint")
     difference = F.expr("IF(n_metered_days = n_days, billed_kwh - metered_kwh, NULL)")
+    billed = invoices.withColumn("n_days", n_days)
+    periods = trimmed_to_days(billed, days, ["cups"], PERIOD, "local_day")
     return (
-        attach_days(invoices, days, ["cups"], PERIOD, "local_day")
-        .groupBy(*INVOICE, "cups", n_days.alias("n_days"))
+        attach_days(periods, days, ["cups"], PERIOD, "local_day")
+        .groupBy(*INVOICE, "cups", "n_days")
         .agg(
             F.count("local_day").alias("n_metered_days"),
             F.max("billed_kwh").alias("billed_kwh"),

@@ -11,10 +11,13 @@ from meterloom.jobs.organizations import resolve_sources
 from meterloom.jobs.readings import distributor_readings
 from meterloom.operators.dedupe import latest
 from meterloom.operators.joins import as_lookup
+from meterloom.operators.spreading import spread
 from meterloom.plans.lifetimes import current_listings
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
+SUPPLY_DAY = ["cups", "local_day"]
+
 QUANTILES = {"p50_kwh": 0.5, "p95_kwh": 0.95, "p99_kwh": 0.99}
 
 # An estimated quantile is off by at most the number of values divided by this, in rank.
@@ -24,12 +27,14 @@ QUANTILE_ACCURACY = 1000
 def usable_readings(meter_readings: DataFrame, data_type: str = "data_1h") -> DataFrame:
     """The last delivery for each supply and instant, if its ``kwh`` is finite and not negative.
 
-    A bad correction withdraws the instant; the value that it replaced does not come back.
+    A bad correction withdraws the instant; the value that it replaced does not come back. The
+    readings of a supply's ``local_day`` lie in one task, so days are summed without a shuffle.
     """
     readings = distributor_readings(meter_readings, data_type).selectExpr(
         "cups", "measured_at", "kwh", "obtain_method <=> 'Estimada' AS is_estimated", "reading_id"
     )
-    corrected = latest(readings, ["cups", "measured_at"], "reading_id").drop("reading_id")
+    dated = spread(readings.withColumn("local_day", local_date(F.col("measured_at"))), SUPPLY_DAY)
+    corrected = latest(dated, [*SUPPLY_DAY, "measured_at"], "reading_id").drop("reading_id")
     return corrected.where(is_finite(F.col("kwh")) & (F.col("kwh") >= 0))
 
 
@@ -38,7 +43,7 @@ def daily_use(meter_readings: DataFrame) -> DataFrame:
     day = F.col("local_day")
     return (
         usable_readings(meter_readings)
-        .groupBy("cups", local_date(F.col("measured_at")).alias("local_day"))
+        .groupBy(*SUPPLY_DAY)
         .agg(
             F.sum("kwh").alias("kwh"),
             F.count("*").alias("n_hours"),

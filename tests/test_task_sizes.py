@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterloom.jobs import polling, raw_tables
+from meterloom.jobs.readings import distributor_readings, latest_per_second
+from meterloom.operators import spreading
+from meterloom.operators.columns import conformed
+from meterloom.reports import billing
+from meterloom.reports.consumption import daily_use, usable_readings
 from meterloom.sinks.tables import Table
+from meterloom.sources.tables import SCHEMAS
 from tests.support import at, frame, rows_of, values_of
 
 
@@ -16,6 +26,31 @@ def rows_per_file(folder: str) -> list[int]:
     return [pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")]
 
 
+def rows_per_task(df: DataFrame) -> list[int]:
+    """How many rows each task of the last stage gives."""
+    return values_of(df.select(F.spark_partition_id().alias("n")).groupBy("n").count(), "count")
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> None:
+    """Let a task hold about 200 rows."""
+    monkeypatch.setattr(spreading, "TASK_ROWS", 200)
+
+
+@pytest.fixture
+def hourly(spark, warehouse, small_tasks) -> DataFrame:
+    """Two local days of 50 supplies, each hour delivered as 0 kWh and then corrected to 1."""
+    rows = spark.range(4800).selectExpr(
+        "id AS reading_id",
+        "'distributor' AS provider",
+        "string(id % 50) AS meter_id",
+        "'data_1h' AS data_type",
+        "timestamp_seconds(3600 * (23 + id div 50 % 48)) AS measured_at",
+        "id div 2400 AS kwh",
+    )
+    return warehouse.table("landed").append(conformed(rows, SCHEMAS["meter_readings"]))
+
+
 def test_answers_and_attempts_become_rows_after_their_last_shuffle(
     spark, warehouse, monkeypatch, capsys
 ):
@@ -66,3 +101,36 @@ def test_more_records_without_keys_get_more_tasks(spark, warehouse):
     assert keyed.where("row_key = concat('call~', id div 5)").count() == 180_000
     sizes = rows_per_file(warehouse.path("raw"))
     assert sum(sizes) == 180_000 and len(sizes) >= 6
+
+
+def test_corrections_are_applied_in_small_tasks_and_summed_where_they_lie(hourly, capsys):
+    for corrected in (usable_readings(hourly), latest_per_second(distributor_readings(hourly))):
+        sizes = rows_per_task(corrected)
+        assert sum(sizes) == 2400 and max(sizes) <= 400
+    days = daily_use(hourly)
+    days.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(days, "kwh", "is_complete") == [(24.0, True)] * 100
+
+
+def test_an_open_ended_invoice_meets_only_the_metered_days(spark, hourly, monkeypatch):
+    def counted(*arguments):
+        sizes.append((pairs := attach_days(*arguments)).count())
+        return pairs
+
+    sizes, attach_days = [], billing.attach_days
+    monkeypatch.setattr(billing, "attach_days", counted)
+    schema = """user_id string, invoice_id string, cups string, billed_kwh double,
+        first_day date, last_day date"""
+    day = date(1970, 1, 3)
+    periods = [("7", day, date.max), ("none", day, date.max), ("7", None, day), ("7", day, day)]
+    rows = [("ana", str(n), cups, 30.0, *bounds) for n, (cups, *bounds) in enumerate(periods)]
+    checked = billing.compare_with_meters(frame(spark, schema, rows), hourly)
+    n_days = (date.max - day).days + 1
+    assert rows_of(checked, "invoice_id", "n_days", "n_metered_days", "difference_kwh") == [
+        ("0", n_days, 1, None),
+        ("1", n_days, 0, None),
+        ("2", None, 0, None),
+        ("3", 1, 1, 6.0),
+    ]
+    assert sizes == [4]
