@@ -20,7 +20,7 @@ from meterloom.jobs.organizations import importing_accounts, resolve_sources
 from meterloom.jobs.readings import SOURCE, consumption_layout, distributor_readings, peaks_layout
 from meterloom.jobs.supplies import deliver_listings
 from meterloom.operators.dedupe import latest
-from meterloom.operators.joins import attach_days, rows_within
+from meterloom.operators.joins import DAY_BIN, attach_days, rows_within, spread_by_bin
 from meterloom.operators.pruning import near_periods
 from meterloom.plans.chunks import (
     BOUNDS,
@@ -33,7 +33,7 @@ from meterloom.plans.chunks import (
     chunks_for_run,
 )
 from meterloom.plans.lifetimes import current_listings, quarantine_supplies, with_lifetime
-from meterloom.session import materialize
+from meterloom.session import SHORT_SPLITS, materialize, scoped_settings
 from meterloom.settings import DEFAULT_NAMESPACE, DEFAULT_RUN_DATE, DEFAULT_USER
 from meterloom.sinks.run import TO_RAW_STORE, Destination, Run
 from meterloom.sinks.warehouse import Warehouse
@@ -53,9 +53,9 @@ def fetch_chunks(chunks: DataFrame, meter_readings: DataFrame) -> DataFrame:
     """
     first, last = utc_midnight(F.date_sub("chunk_ini", 1)), utc_midnight(F.date_add("chunk_end", 2))
     is_near = near_periods(F.col("measured_at"), chunks, first, last)
-    near = dated_readings(meter_readings).where(is_near)
-    held = rows_within(near.drop("landed_at"), chunks, SERIES, BOUNDS, "local_day")
-    return latest(held, [*SERIES, "measured_at"], "reading_id")
+    near = spread_by_bin(dated_readings(meter_readings).where(is_near), SERIES, "local_day")
+    corrected = latest(near.drop("landed_at"), [*SERIES, DAY_BIN, "measured_at"], "reading_id")
+    return rows_within(corrected, chunks, SERIES, BOUNDS, "local_day")
 
 
 def count_landed(chunks: DataFrame, instants: DataFrame, *per: str) -> DataFrame:
@@ -119,7 +119,8 @@ class MeterGather:
         """
         chunks = self.plan(lifetimes)
         due = chunks.where("is_due")
-        fetched = materialize(fetch_chunks(due, self.readings), "fetched")
+        with scoped_settings(due.sparkSession, SHORT_SPLITS):
+            fetched = materialize(fetch_chunks(due, self.readings), "fetched")
 
         rows = fetched.withColumn("collection", F.col("data_type"))
         if owners is not None:

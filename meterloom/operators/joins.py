@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import ceil_div
+from meterloom.operators.spreading import spread
 from meterloom.session import materialize, shuffle_partitions
 
 # Days are matched to periods through bins of 2^5 days.
 BIN_SHIFT = 5
+DAY_BIN = "_day_bin"
 
 # About how many rows of one key meet the other side in one place.
 SLICE_ROWS = 1000
@@ -35,9 +37,9 @@ def attach_days(
     A period without such rows stays, once or more, with nulls for the columns of ``days``; the
     result is meant to be aggregated per period.
     """
-    right, condition = _within(days, keys, bounds, F.col(day))
+    right, condition = _within(_with_day_bin(days, day), keys, bounds, F.col(day))
     joined = _with_bins(periods, bounds).join(right, condition, "left")
-    return joined.drop("_bin", *(f"_{key}" for key in keys))
+    return joined.drop("_bin", DAY_BIN, *(f"_{key}" for key in keys))
 
 
 def trimmed_to_days(
@@ -65,7 +67,20 @@ def rows_within(
     """The rows whose ``day`` lies in some period of their key; each once, despite overlaps."""
     binned = _with_bins(periods.select(*keys, *bounds), bounds)
     right, condition = _within(binned, keys, bounds, F.col(day))
-    return rows.join(right, condition, "left_semi")
+    # Spark's estimate for the periods knows nothing of their bins, and would broadcast too many.
+    return _with_day_bin(rows, day).join(right.hint("merge"), condition, "left_semi").drop(DAY_BIN)
+
+
+def spread_by_bin(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Add ``DAY_BIN`` and deal the rows out, in bounded tasks, as :func:`rows_within` needs them.
+
+    That join then shuffles only the periods, also after a grouping by ``keys``, the bin and more.
+    """
+    return spread(_with_day_bin(rows, day), [*keys, DAY_BIN])
+
+
+def _with_day_bin(rows: DataFrame, day: str) -> DataFrame:
+    return rows if DAY_BIN in rows.columns else rows.withColumn(DAY_BIN, _bin_of(F.col(day)))
 
 
 def _bin_of(day: Column) -> Column:
@@ -84,7 +99,7 @@ def _within(
 ) -> tuple[DataFrame, list[Column]]:
     """The right side with its keys renamed apart, and the conditions of the range join."""
     same_key = [F.col(key) == F.col(f"_{key}") for key in keys]
-    in_period = [F.col("_bin") == _bin_of(day), day.between(*map(F.col, bounds))]
+    in_period = [F.col("_bin") == F.col(DAY_BIN), day.between(*map(F.col, bounds))]
     return right.withColumnsRenamed({key: f"_{key}" for key in keys}), same_key + in_period
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.jobs import polling, raw_tables
+from meterloom.jobs.meter_gather import fetch_chunks
 from meterloom.jobs.readings import distributor_readings, latest_per_second
 from meterloom.operators import spreading
 from meterloom.operators.columns import conformed
@@ -134,3 +135,14 @@ def test_an_open_ended_invoice_meets_only_the_metered_days(spark, hourly, monkey
         ("3", 1, 1, 6.0),
     ]
     assert sizes == [4]
+
+
+def test_a_fetch_shuffles_its_readings_once_into_small_tasks(spark, hourly, capsys):
+    schema = "cups string, data_type string, chunk_ini date, chunk_end date"
+    rows = [(str(n), "data_1h", date(1969, 12, 1), date(1970, 1, 2)) for n in range(40)]
+    fetched = fetch_chunks(frame(spark, schema, rows * 2), hourly)
+    fetched.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and "Broadcast" not in plan
+    assert max(rows_per_task(fetched)) <= 200
+    assert values_of(fetched, "kwh") == [1.0] * 40 * 24
