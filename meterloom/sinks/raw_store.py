@@ -8,6 +8,8 @@ Messages carry that order along, so the route by which a record came makes no di
 
 Cells are read as text. Those whose names are known beforehand are stored as typed Parquet columns,
 which cost a fraction of a map to write and can be read alone; each such layout has its own folder.
+Below it, the users of a source and collection share a fixed number of folders, so that what a
+reader has to list does not grow with the users.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ SCHEMA = """
     raw_table string"""
 
 MANY_TABLES_SETTINGS = {
-    # A small load spends its time opening a file per table, so it is not merged into one task.
+    # A small load spends its time opening a file per folder, so it is not merged into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Series shuffle so compactly that the default size would put millions of rows in a task.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
@@ -44,6 +46,9 @@ MANY_TABLES_SETTINGS = {
 # Escaping may triple a name, and file systems take 255 bytes.
 MAX_FOLDER_NAME = 80
 
+# Stored rows are looked up by this number, so it must stay as it is for a warehouse.
+USER_FOLDERS = 16
+
 
 class RawStore:
     """All raw tables of a warehouse. A table comes into being with its first write."""
@@ -86,7 +91,7 @@ class RawStore:
         """Write ``cells`` to the ``source``, ``collection``, ``user_id`` and ``row_key`` of rows.
 
         ``cells`` is a struct or map of families, and ``write_seq`` an array of integers that are
-        compared from left to right. Rows are brought together by table, so that a small table gets
+        compared from left to right. Rows are brought together by folder, so that a small one gets
         one file and a large one many tasks.
         """
         writes = _as_writes(_by_table(rows), cells, write_seq, written_at)
@@ -96,15 +101,18 @@ class RawStore:
     def writes(
         self, source: str | None = None, collection: str | None = None, user_id: str | None = None
     ) -> DataFrame:
-        """The writes to the chosen tables; the files of other tables are not opened."""
+        """The writes to the chosen tables; only the folders that hold them are read."""
         stored = (_with_text_cells(layout.read()) for layout in self._layouts())
         rows = reduce(DataFrame.union, stored, no_rows(self._spark, SCHEMA))
         chosen = (source, collection, user_id)
         for name, value in zip(TABLE, chosen, strict=True):
             if value is not None:
                 rows = rows.where(F.col(name) == value)
-        leading = chosen[: chosen.index(None)] if None in chosen else chosen
-        if leading:
+        if None not in chosen:
+            # A warehouse may also hold older loads, with a folder for each user.
+            names = [F.lit(value) for value in chosen]
+            rows = rows.where(F.col("raw_table").isin(_folder_of(*names), _folder_name(*names)))
+        elif leading := chosen[: chosen.index(None)]:
             rows = rows.where(F.col("raw_table").startswith(_folder_name(*map(F.lit, leading))))
         return rows.drop("raw_table")
 
@@ -145,8 +153,8 @@ class RawStore:
             times = ("written_at", LOAD_NO)
             copies = writes.groupBy(*writes.drop(*times).columns)
             once = copies.agg(*(F.min(name).alias(name) for name in times))
-            ranges = once.repartitionByRange("raw_table", "row_key", "write_seq")
-            return ranges.sortWithinPartitions("raw_table", "row_key")
+            ranges = once.repartitionByRange("raw_table", "user_id", "row_key", "write_seq")
+            return ranges.sortWithinPartitions("raw_table", "user_id", "row_key")
 
         for layout in self._layouts():
             layout.compact(in_key_ranges)
@@ -166,13 +174,14 @@ class RawStore:
 
 
 def _by_table(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance", *TABLE)
+    placed = rows.withColumn("raw_table", _folder_of(*map(F.col, TABLE)))
+    return placed.hint("rebalance", "raw_table")
 
 
 def _as_writes(rows: DataFrame, cells: Column, write_seq: Column, written_at: Column) -> DataFrame:
-    """The rows in the shape of the store, sorted by key within each file."""
-    placed = rows.withColumn("raw_table", _folder_name(*map(F.col, TABLE)))
-    return placed.sortWithinPartitions("raw_table", "row_key").select(
+    """The rows in the shape of the store, sorted by user and key within each file."""
+    placed = rows.withColumn("raw_table", _folder_of(*map(F.col, TABLE)))
+    return placed.sortWithinPartitions("raw_table", "user_id", "row_key").select(
         *ROW,
         cells.alias("cells"),
         write_seq.cast("array<bigint>").alias("write_seq"),
@@ -190,6 +199,12 @@ def _with_text_cells(writes: DataFrame) -> DataFrame:
     return writes.withColumn("cells", map_of(families))
 
 
+def _folder_of(source: Column, collection: Column, user_id: Column) -> Column:
+    """The folder that a table is written to."""
+    number = F.pmod(F.xxhash64(user_id), F.lit(USER_FOLDERS))
+    return F.concat_ws("_", _folder_name(source, collection), number)
+
+
 def _folder_name(*parts: Column) -> Column:
     """A name that any file system takes. Rows keep the exact names, so a clash does no harm."""
     return F.left(F.url_encode(F.concat_ws("_", *parts)), F.lit(MAX_FOLDER_NAME))

@@ -17,6 +17,8 @@ from meterloom.operators import spreading
 from meterloom.operators.columns import conformed
 from meterloom.reports import billing
 from meterloom.reports.consumption import daily_use, usable_readings
+from meterloom.sinks import raw_store
+from meterloom.sinks.layout import Layout
 from meterloom.sinks.tables import Table
 from meterloom.sources.tables import SCHEMAS
 from tests.support import at, frame, rows_of, values_of
@@ -146,3 +148,18 @@ def test_a_fetch_shuffles_its_readings_once_into_small_tasks(spark, hourly, caps
     assert plan.count("Exchange") == 2 and "Broadcast" not in plan
     assert max(rows_per_task(fetched)) <= 200
     assert values_of(fetched, "kwh") == [1.0] * 40 * 24
+
+
+def test_many_users_share_few_files_and_keep_their_own_tables(spark, warehouse, monkeypatch):
+    def load(users: DataFrame, key: str) -> None:
+        rows = users.selectExpr("id", "string(id) AS user_id", "'c' AS collection")
+        warehouse.raw.upsert(rows, "s", Layout({"key": F.lit(key)}, {"info": F.struct("id")}))
+
+    load(spark.range(100), "shared")
+    sizes = rows_per_file(warehouse.path("raw"))
+    assert sum(sizes) == 100 and len(sizes) <= 16
+    with monkeypatch.context() as patch:
+        patch.setattr(raw_store, "_folder_of", raw_store._folder_name)
+        load(spark.range(42, 44), "own folder")
+    records = warehouse.raw.records({"id": "info:id"}, "s", "c", "42")
+    assert rows_of(records, "row_key", "id") == [("own folder", "42"), ("shared", "42")]
