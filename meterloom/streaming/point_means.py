@@ -9,11 +9,14 @@ from meterloom.functions.numbers import sensor_number
 from meterloom.functions.times import DAY, QUARTER_HOUR, slot_start
 from meterloom.operators.columns import with_computed
 from meterloom.operators.pruning import touched
+from meterloom.operators.spreading import spread, task_count
 from meterloom.reports.points import POINT, READ, answered_reads, quarter_of
+from meterloom.session import SHORT_SPLITS, scoped_settings
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import stream_table
 from meterloom.streaming.runner import drain
 
+POINT_DAY = [*POINT, "day"]
 BIN = [*POINT, "bin_start", "day"]
 BINS = """
     building_id string, point_name string, bin_start timestamp, n_numeric bigint, total double,
@@ -33,6 +36,15 @@ def numeric_reads(point_readings: DataFrame) -> DataFrame:
     )
 
 
+def new_reads(reads: DataFrame, counted: DataFrame, n_tasks: int) -> DataFrame:
+    """The distinct reads that are not among those ``counted``, found in one shuffle."""
+    both = reads.withColumn("is_new", F.lit(True)).unionByName(
+        counted.withColumn("is_new", F.lit(False))
+    )
+    copies = spread(both, POINT_DAY, n_tasks).groupBy(*reads.columns)
+    return copies.agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
 def as_bins(reads: DataFrame) -> DataFrame:
     """Each read as the statistics of a bin that holds nothing else."""
     return reads.select(
@@ -44,9 +56,10 @@ def as_bins(reads: DataFrame) -> DataFrame:
     )
 
 
-def merge_bins(bins: DataFrame) -> DataFrame:
+def merge_bins(bins: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Unite the statistics that describe parts of the same bin."""
-    return bins.groupBy(*BIN).agg(
+    parts = spread(bins, POINT_DAY, n_tasks)
+    return parts.groupBy(*BIN).agg(
         F.sum("n_numeric").alias("n_numeric"),
         F.sum("total").alias("total"),
         F.min("min_value").alias("min_value"),
@@ -55,7 +68,10 @@ def merge_bins(bins: DataFrame) -> DataFrame:
 
 
 class PointMeans:
-    """The statistics of every point and quarter-hour, and the reads that they already count."""
+    """The statistics of every point and quarter-hour, and the reads that they already count.
+
+    Both are stored point by point in time order, which makes their files and shuffles small.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._reads = warehouse.table("point_means/reads", partition_by=["day"])
@@ -68,13 +84,17 @@ class PointMeans:
         timeless = reads.where("day IS NULL").select(*READ).distinct()
         self._rejects.upsert(timeless.withColumn("reason", F.lit("impossible time")), load_id)
         reads = reads.where("day IS NOT NULL")
-        new = reads.distinct()
+        counted, n_tasks = reads.limit(0), task_count(point_readings)
+        n_counted_tasks = 0
         if self._reads.exists():
-            new = new.join(self._reads.read().where(touched(reads, "day")), READ, "left_anti")
-        bins = as_bins(self._reads.append(new, load_id))
+            counted = self._reads.read().where(touched(reads, "day"))
+            n_counted_tasks = task_count(counted)
+        new = new_reads(reads, counted, n_tasks + n_counted_tasks)
+        bins = as_bins(self._reads.append(new.sortWithinPartitions("day", *READ), load_id))
         if self._bins.exists():
             bins = bins.unionByName(self._bins.read(where=touched(bins, "day"), keys=bins))
-        self._bins.upsert(merge_bins(bins), load_id)
+        merged = merge_bins(bins, n_tasks)
+        self._bins.upsert(merged.sortWithinPartitions("day", *POINT, "bin_start"), load_id)
 
     def read(self) -> DataFrame:
         """The count, mean, least and greatest value of every bin."""
@@ -94,5 +114,6 @@ def stream_point_means_15m(
     target = Warehouse(spark, warehouse)
     means = PointMeans(target)
     readings = stream_table(spark, data_dir, "point_readings", files_per_batch)
-    drain(readings, target, "point_means", means.add)
+    with scoped_settings(spark, SHORT_SPLITS):
+        drain(readings, target, "point_means", means.add)
     return means.read()

@@ -21,6 +21,7 @@ from meterloom.sinks import raw_store
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.tables import Table
 from meterloom.sources.tables import SCHEMAS
+from meterloom.streaming.point_means import PointMeans
 from tests.support import at, frame, rows_of, values_of
 
 
@@ -163,3 +164,22 @@ def test_many_users_share_few_files_and_keep_their_own_tables(spark, warehouse,
         load(spark.range(42, 44), "own folder")
     records = warehouse.raw.records({"id": "info:id"}, "s", "c", "42")
     assert rows_of(records, "row_key", "id") == [("own folder", "42"), ("shared", "42")]
+
+
+def test_reads_and_bins_are_written_by_small_tasks_in_time_order(spark, warehouse, small_tasks):
+    def readings(first: int, stop: int) -> DataFrame:
+        return spark.range(first, stop).selectExpr(
+            "'b' AS building_id",
+            "string(id % 100) AS point_name",
+            "double(id div 100 * 300) AS epoch_s",
+            "string(id div 100 % 3) AS raw_value",
+        )
+
+    means = PointMeans(warehouse)
+    means.add(readings(0, 2000), "first")
+    means.add(readings(1000, 3000), "second")
+    assert rows_of(means.read(), "n_numeric", "mean_value") == [(3, 1.0)] * 1000
+    assert max(rows_per_file(warehouse.path("point_means"))) <= 400
+    for path in Path(warehouse.path("point_means/reads")).rglob("*.parquet"):
+        reads = pq.ParquetFile(path).read()
+        assert reads == reads.sort_by([("point_name", "ascending"), ("epoch_s", "ascending")])
