@@ -9,6 +9,8 @@ from meterloom.functions.numbers import nan_to_null
 from meterloom.functions.times import parse_day, start_of, utc_date
 from meterloom.operators.dedupe import latest
 from meterloom.operators.pruning import touched
+from meterloom.operators.spreading import spread, task_count
+from meterloom.session import SHORT_SPLITS, scoped_settings
 from meterloom.sinks.tables import KeyedTable
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
@@ -46,9 +48,16 @@ def changed_values(delivery: DataFrame, stored: DataFrame) -> DataFrame:
 def apply_delivery(series: KeyedTable, meter_readings: DataFrame) -> DataFrame:
     """Upsert what a delivery changes, and return those rows. Applied again, it changes nothing."""
     values = series_values(meter_readings)
-    delivery = latest(values, series.key, "reading_id")
-    stored = series.read(where=touched(values, "month")) if series.exists() else delivery.limit(0)
-    return series.upsert(changed_values(delivery, stored))
+    stored, n_tasks = values.limit(0), task_count(values)
+    if series.exists():
+        months = touched(values, "month")
+        stored = series.read(where=months)
+        n_tasks = max(n_tasks, task_count(series.writes().where(months)))
+    # Both sides are dealt out alike, so choosing the latest and comparing share one shuffle.
+    delivery = latest(spread(values, series.key, n_tasks), series.key, "reading_id")
+    stored = spread(stored, series.key, n_tasks).hint("merge")
+    with scoped_settings(values.sparkSession, SHORT_SPLITS):
+        return series.upsert(changed_values(delivery, stored))
 
 
 def series_change_only_upsert(

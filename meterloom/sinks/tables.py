@@ -260,6 +260,10 @@ class KeyedTable(Table):
             self.replace(df)
         return self
 
+    def writes(self) -> DataFrame:
+        """The stored rows without the merge, so also those that a later one has replaced."""
+        return super().read()
+
     def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key meets ``where`` and occurs in ``keys``.
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.jobs import polling, raw_tables
+from meterloom.jobs import polling, raw_tables, series
 from meterloom.jobs.meter_gather import fetch_chunks
 from meterloom.jobs.readings import distributor_readings, latest_per_second
 from meterloom.operators import spreading
@@ -183,3 +183,14 @@ def test_reads_and_bins_are_written_by_small_tasks_in_time_order(spark, warehous
     for path in Path(warehouse.path("point_means/reads")).rglob("*.parquet"):
         reads = pq.ParquetFile(path).read()
         assert reads == reads.sort_by([("point_name", "ascending"), ("epoch_s", "ascending")])
+
+
+def test_a_delivery_is_compared_with_the_series_in_small_tasks(warehouse, hourly):
+    table = series.series_table(warehouse, "series")
+    series.apply_delivery(table, hourly.where("reading_id < 1400"))
+    changes = series.apply_delivery(table, hourly)
+    assert rows_of(changes, "change_type", "old_kwh", "kwh") == (
+        [("insert", None, 1.0)] * 1000 + [("update", 0.0, 1.0)] * 1400
+    )
+    assert series.apply_delivery(table, hourly).isEmpty()
+    assert max(rows_per_file(table.path)) <= 400
