stream_reading_corrections: fold a batch in one shuffle

Symptom: Keeping the series current shuffled 378 MB for 32 MB of landed readings.
Evidence: Nearly every reading crossed two shuffles, by instant and id block (193 MB) and by instant (185 MB), and scattering a series over all tasks compressed badly.
Fix: Deal readings out once by series and month, from short splits into tasks sized by rows, and fold them along one sort; crowded months, counted in the pass that finds the last id, are still folded in id blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1109 -> 655 s, shuffle 4.57 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.09 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 1174 -> 84 MB; at 6 GB of input CPU 5142 -> 2654 s, shuffle 27.77 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 6.54 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 1342 -> 84 MB; with hot keys, at 1 GB of input CPU 1050 -> 673 s, shuffle 4.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.46 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 1174 -> 168 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.times import slot_of, slot_start
+from meterloom.operators.spreading import Groups
 
 # Successive values of one key are compared in blocks of 2^20 ids.
 CHANGE_BLOCK_SHIFT = 20
@@ -101,33 +102,49 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> Data
     )
 
 
-def fold_changes(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+def fold_changes(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, groups: Groups | None = None
+) -> DataFrame:
     """Replay each key's values in the order of an id, writing only those that differ from the last.
 
     A row stands for ``n_writes`` writes that ended in its value: 1 for a new value, more for an
     earlier result. The result has the same columns: per key the last write and the writes in all.
     Stretches of rows fold in any grouping, so blocks of ids are folded first and then the blocks.
+
+    That takes two shuffles. Given ``groups`` by some of the keys, only the crowded ones are folded
+    in blocks; the others are shuffled once, and stay together, which also compresses better.
     """
-    stretches = df.withColumns({"_first_id": F.col(order), "_first_value": F.col(value)})
-    blocked = stretches.withColumn("_block", F.shiftright(order, CHANGE_BLOCK_SHIFT))
+    firsts = {"_first_id": F.col(order), "_first_value": F.col(value)}
+    if groups:
+        at_once = _fold_stretches(groups.whole(df).withColumns(firsts), keys, order, value)
+        in_blocks = fold_changes(groups.crowded(df), keys, order, value)
+        return at_once.select(*df.columns).unionByName(in_blocks)
+    blocked = df.withColumns(firsts).withColumn("_block", F.shiftright(order, CHANGE_BLOCK_SHIFT))
     per_block = _fold_stretches(blocked, [*keys, "_block"], order, value)
     return _fold_stretches(per_block, keys, order, value).select(*df.columns)
 
 
 def _fold_stretches(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
-    """Join consecutive stretches; one that opens with the value it finds saves its first write."""
+    """Join consecutive stretches; one that opens with the value it finds saves its first write.
+
+    The rows are sorted anyway, so the totals run along them. A grouping would hold every key again.
+    """
     in_order = Window.partitionBy(*keys).orderBy("_first_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repeats = F.lag("_first_id").over(in_order).isNotNull() & (
         F.lag(value).over(in_order).eqNullSafe(F.col("_first_value"))
     )
     return (
         df.withColumn("n_writes", F.col("n_writes") - repeats.cast("int"))
-        .groupBy(*keys)
-        .agg(
-            F.min("_first_id").alias("_first_id"),
-            F.min_by("_first_value", "_first_id").alias("_first_value"),
-            F.max_by(value, "_first_id").alias(value),
-            F.max(F.when(F.col("n_writes") > 0, F.col(order))).alias(order),
-            F.sum("n_writes").alias("n_writes"),
+        .select(
+            *keys,
+            F.min("_first_id").over(so_far).alias("_first_id"),
+            F.min_by("_first_value", "_first_id").over(so_far).alias("_first_value"),
+            F.max_by(value, "_first_id").over(so_far).alias(value),
+            F.max(F.when(F.col("n_writes") > 0, F.col(order))).over(so_far).alias(order),
+            F.sum("n_writes").over(so_far).alias("n_writes"),
+            F.lead(F.lit(False), default=True).over(in_order).alias("_is_last"),
         )
+        .where("_is_last")
+        .drop("_is_last")
     )

@@ -7,9 +7,11 @@ well that such a task gets millions of rows, all of which a sort or an aggregati
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # About how many rows of a few short columns one task may hold.
 TASK_ROWS = 400_000
@@ -17,11 +19,20 @@ TASK_ROWS = 400_000
 # Fewer rows than this are not worth a task, even if a core is idle.
 LEAST_TASK_ROWS = 10_000
 
+# A group is crowded if it would fill more than this share of a task.
+CROWDED_SHARE = 0.25
+
+# Crowded groups are known by one of so many hash buckets, which bounds what is collected.
+GROUP_BUCKETS = 4096
+
 
 def task_count(df: DataFrame, rows_per_task: int | None = None) -> int:
     """How many tasks the rows need. They are counted, so ``df`` should be little but a scan."""
-    n_rows = df.count()
-    busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, n_rows // LEAST_TASK_ROWS)
+    return _tasks_for(df.sparkSession, df.count(), rows_per_task)
+
+
+def _tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int | None = None) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // LEAST_TASK_ROWS)
     return max(ceil(n_rows / (rows_per_task or TASK_ROWS)), busy_cores, 1)
 
 
@@ -32,3 +43,31 @@ def spread(df: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> Da
     is a group, reducing them before the shuffle would save nothing and hold a whole file split.
     """
     return df.repartition(n_tasks or task_count(df), *keys)
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Tells the groups that can go whole to one task from the crowded ones, which must be split."""
+
+    keys: Sequence[str]
+    n_tasks: int
+    is_crowded: Column
+
+    @classmethod
+    def counted(cls, df: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Groups:
+        """Count the groups of a scan, or of a summary whose rows each stand for ``weight``."""
+        sizes = df.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("_size"))
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(GROUP_BUCKETS))
+        fits = F.col("_size") <= CROWDED_SHARE * TASK_ROWS
+        n_rows, crowded = sizes.agg(
+            F.sum(F.when(fits, F.col("_size"))), F.collect_set(F.when(~fits, bucket))
+        ).first()
+        return cls(keys, _tasks_for(df.sparkSession, n_rows or 0), bucket.isin(crowded))
+
+    def whole(self, df: DataFrame) -> DataFrame:
+        """All but the crowded rows, dealt out so that each group lies in one task."""
+        return spread(df.where(~self.is_crowded), self.keys, self.n_tasks)
+
+    def crowded(self, df: DataFrame) -> DataFrame:
+        """The rows of the crowded groups, and of the few that share a bucket with one."""
+        return df.where(self.is_crowded)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meterloom.jobs.series import series_table, series_values
 from meterloom.operators.pruning import earliest, touched
 from meterloom.operators.series import fold_changes
-from meterloom.session import materialize
+from meterloom.operators.spreading import Groups
+from meterloom.session import SHORT_SPLITS, materialize, scoped_settings
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table, stream_table
 from meterloom.streaming.runner import drain
@@ -17,6 +18,8 @@ CORRECTED = """
     provider string, meter_id string, data_type string, measured_at timestamp, kwh double,
     reading_id bigint, n_writes bigint"""
 
+SERIES_MONTH = ["month", "provider", "meter_id", "data_type"]
+
 
 class CorrectedSeries:
     """The series as they stand after all readings up to the greatest id seen, taken in order."""
@@ -29,14 +32,18 @@ class CorrectedSeries:
     def apply(self, readings: DataFrame, load_id: str) -> None:
         """Write the instants to which a batch brings a first or a different value."""
         values = _as_writes(readings)
+        summary = materialize(_summary_of(values), "batch-summary")
         seen = self._progress.read_or_empty("reading_id bigint")
-        ids = seen.union(values.select("reading_id"))
+        ids = seen.union(summary.select("reading_id"))
         last_id = materialize(ids.agg(F.max("reading_id").alias("reading_id")), "last-reading")
         stored, replayed, key = values.limit(0), values, self._series.key
         if self._series.exists():
-            stored = self._series.read(where=touched(values, "month"), keys=values)
-            replayed = self._replayed(stored, values, _id_in(seen), _id_in(last_id))
-        folded = fold_changes(replayed, key, "reading_id", "kwh")
+            stored = self._series.read(where=touched(summary, "month"), keys=values)
+            replayed, history = self._replayed(stored, values, _id_in(seen), _id_in(last_id))
+            summary = summary.union(_summary_of(history))
+        # Counting the rows to fold would repeat their joins. Stored rows at most double the batch.
+        groups = Groups.counted(summary, SERIES_MONTH, weight=F.col("n_values"))
+        folded = fold_changes(replayed, key, "reading_id", "kwh", groups)
         self._series.upsert(folded.join(stored, [*key, "reading_id", "n_writes"], "anti"), load_id)
         self._progress.replace(last_id, load_id)
 
@@ -46,25 +53,33 @@ class CorrectedSeries:
 
     def _replayed(
         self, stored: DataFrame, values: DataFrame, seen_id: Column, last_id: Column
-    ) -> DataFrame:
+    ) -> tuple[DataFrame, DataFrame]:
         """The rows to fold: the stored result and then the batch, where that is their order.
 
         An instant with a reading from before the ids seen is instead replayed from the landed rows.
+        The landed rows that are searched for this are returned as well.
         """
         key, rows = self._series.key, stored.unionByName(values)
         overtaken = values.where(F.col("reading_id") < seen_id).select(*key)
         if overtaken.isEmpty():
-            return rows
+            return rows, values.limit(0)
         landed = _as_writes(read_table(values.sparkSession, self._data_dir, "meter_readings"))
         since = earliest(overtaken, F.col("measured_at"))
         history = landed.where((F.col("reading_id") <= last_id) & (F.col("measured_at") >= since))
-        return rows.join(overtaken, key, "anti").unionByName(history.join(overtaken, key, "semi"))
+        rows = rows.join(overtaken, key, "anti").unionByName(history.join(overtaken, key, "semi"))
+        return rows, history
 
 
 def _as_writes(readings: DataFrame) -> DataFrame:
     return series_values(readings).withColumn("n_writes", F.lit(1).cast("bigint"))
 
 
+def _summary_of(values: DataFrame) -> DataFrame:
+    return values.groupBy(*SERIES_MONTH).agg(
+        F.count("*").alias("n_values"), F.max("reading_id").alias("reading_id")
+    )
+
+
 def _id_in(progress: DataFrame) -> Column:
     return F.lit(progress.agg(F.max("reading_id")).first()[0])
 
@@ -80,5 +95,6 @@ def stream_reading_corrections(
     target = Warehouse(spark, warehouse)
     series = CorrectedSeries(target, data_dir)
     readings = stream_table(spark, data_dir, "meter_readings", files_per_batch)
-    drain(readings, target, "reading_corrections", series.apply)
+    with scoped_settings(spark, SHORT_SPLITS):
+        drain(readings, target, "reading_corrections", series.apply)
     return series.read()

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterloom.definitions import definition
+from meterloom.operators import spreading
 from meterloom.sinks.tables import Table
 from meterloom.sources.envelopes import MESSAGE
 from meterloom.streaming import (
@@ -96,6 +97,34 @@ def test_interleaved_files_are_folded_in_id_order(spark, data_dir, n_files):
     assert rows_of(stored, "kwh", "reading_id", "n_writes") == [(5.0, 3, 3)]
 
 
+@pytest.mark.parametrize("task_rows", [1, 12, 1000], ids=["crowded", "mixed", "whole"])
+def test_null_keys_and_repeated_ids_are_folded(spark, data_dir, monkeypatch, task_rows):
+    monkeypatch.setattr(spreading, "TASK_ROWS", task_rows)
+    values = {
+        None: [(1, 5.0), (2**21, 6.0)],
+        "": [(2, None), (3, float("nan"))],
+        "no ids": [(None, 5.0), (None, 5.0)],
+        "some ids": [(None, 5.0), (4, 5.0)],
+        "twice": [(5, 5.0), (5, 5.0), (2**22, 5.0), (2**23, 6.0), (2**23, 6.0)],
+    }
+    start = at("2022-01-01")
+    rows = [(n, "p", name, "data_1h", start, kwh) for name in values for n, kwh in values[name]]
+    land(data_dir, meter_readings=rows)
+    stored = corrections.stream_reading_corrections(spark, data_dir)
+    assert rows_of(stored, "meter_id", "kwh", "reading_id", "n_writes") == [
+        (None, 6.0, 2**21, 2),
+        ("", None, 2, 1),
+        ("no ids", None, None, 2),
+        ("some ids", 5.0, 4, 2),
+        ("twice", 6.0, 2**23, 2),
+    ]
+
+
+def test_a_batch_without_timed_readings_writes_no_series(spark, data_dir):
+    land(data_dir, meter_readings=[(1, "p", "m", "data_1h", None, 5.0)])
+    assert corrections.stream_reading_corrections(spark, data_dir).isEmpty()
+
+
 def test_a_read_outside_the_calendar_is_set_aside(spark, data_dir, warehouse):
     reads = [("b", at("2022-04-07"), "p", None, None, None, time, "1") for time in (60.0, 1e300)]
     land(data_dir, point_readings=reads)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,14 +15,16 @@ from meterloom.jobs.meter_gather import fetch_chunks
 from meterloom.jobs.readings import distributor_readings, latest_per_second
 from meterloom.operators import spreading
 from meterloom.operators.columns import conformed
+from meterloom.operators.spreading import Groups
 from meterloom.reports import billing
 from meterloom.reports.consumption import daily_use, usable_readings
 from meterloom.sinks import raw_store
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.tables import Table
 from meterloom.sources.tables import SCHEMAS
+from meterloom.streaming.corrections import stream_reading_corrections
 from meterloom.streaming.point_means import PointMeans
-from tests.support import at, frame, rows_of, values_of
+from tests.support import at, frame, land, numbered, rows_of, values_of
 
 
 def rows_per_file(folder: str) -> list[int]:
@@ -41,6 +43,20 @@ def small_tasks(monkeypatch) -> None:
     monkeypatch.setattr(spreading, "TASK_ROWS", 200)
 
 
+@pytest.fixture
+def write_plans(monkeypatch, capsys) -> dict[str, str]:
+    """The plan of the last write to each table, by the table's name."""
+
+    def explain_and_write(table, df, load):
+        df.explain()
+        plans[Path(table.path).name] = capsys.readouterr().out
+        write(table, df, load)
+
+    plans, write = {}, Table._write_files
+    monkeypatch.setattr(Table, "_write_files", explain_and_write)
+    return plans
+
+
 @pytest.fixture
 def hourly(spark, warehouse, small_tasks) -> DataFrame:
     """Two local days of 50 supplies, each hour delivered as 0 kWh and then corrected to 1."""
@@ -194,3 +210,40 @@ def test_a_delivery_is_compared_with_the_series_in_small_tasks(warehouse, hourly
     )
     assert series.apply_delivery(table, hourly).isEmpty()
     assert max(rows_per_file(table.path)) <= 400
+
+
+def test_a_crowded_group_is_kept_out_of_the_tasks_of_whole_groups(spark, small_tasks):
+    rows = spark.range(3000).selectExpr("if(id < 1000, NULL, id % 200) AS key")
+    groups = Groups.counted(rows, ["key"])
+    sizes = rows_per_task(groups.whole(rows))
+    assert sum(sizes) == 2000 and max(sizes) <= 400
+    assert values_of(groups.crowded(rows), "key") == [None] * 1000
+
+
+def test_a_batch_of_corrections_is_shuffled_once_into_small_tasks(
+    spark, data_dir, warehouse, small_tasks, write_plans
+):
+    hours = [at("2022-01-31 20:00") + timedelta(hours=n) for n in range(8)]
+    instants = [("p", str(n), "data_1h", hour) for n in range(300) for hour in hours]
+    land(data_dir, meter_readings=numbered((*key, kwh) for kwh in (0.0, 1.0) for key in instants))
+    stored = stream_reading_corrections(spark, data_dir, warehouse=warehouse.root)
+    assert rows_of(stored, "kwh", "n_writes") == [(1.0, 2)] * 2400
+    plan = write_plans["corrected_series"]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+    assert max(rows_per_file(warehouse.path("corrected_series"))) <= 400
+
+
+def test_the_history_of_a_crowded_instant_is_replayed_in_blocks(
+    spark, data_dir, small_tasks, write_plans
+):
+    start = at("2022-01-01")
+    crowded = [(n << 15, "p", "busy", "data_1h", start, float(n // 2)) for n in range(300)]
+    usual = [(n + 2, "p", "m", "data_1h", start + timedelta(hours=n), 1.0) for n in range(3)]
+    land(data_dir, meter_readings=crowded + usual)
+    land(data_dir, meter_readings=[(1, "p", "busy", "data_1h", start, 7.0)])
+    stored = stream_reading_corrections(spark, data_dir, files_per_batch=1)
+    assert rows_of(stored, "meter_id", "kwh", "reading_id", "n_writes") == [
+        ("busy", 149.0, 298 << 15, 152),
+        *(("m", 1.0, n, 1) for n in (2, 3, 4)),
+    ]
+    assert "_block" in write_plans["corrected_series"]
