point_resample_15m: resample whole points in small tasks

Symptom: Resampling spilled to disk on larger inputs, because what each task held grew with the readings.
Evidence: On 8.3 million readings a task already held 353 MB: two hash tables and two sorts of nearly all its rows, in tasks sized by compressed bytes.
Fix: Deal reads out once by point, from short splits into tasks sized by rows, and drop repeats and take the means along one sort; crowded points are still grouped across many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1346 -> 789 s, shuffle 5.38 -> 1.24 GB, spill 0.87 -> 0.00 GB, read 0.71 -> 1.32 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 1074 -> 159 MB; at 6 GB of input CPU 6681 -> 3804 s, shuffle 33.77 -> 7.39 GB, spill 6.42 -> 0.00 GB, read 4.26 -> 7.90 GB, longest task 42 -> 16 s, peak JVM execution memory of a task 1276 -> 159 MB; with hot keys, at 1 GB of input CPU 1438 -> 929 s, shuffle 5.31 -> 1.39 GB, spill 0.89 -> 0.00 GB, read 0.72 -> 1.34 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 1007 -> 159 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import sensor_number
@@ -12,7 +12,9 @@ from meterloom.functions.times import QUARTER_HOUR, slot_start
 from meterloom.jobs.catalogue import is_point
 from meterloom.operators.joins import as_lookup
 from meterloom.operators.series import fill_slots
+from meterloom.operators.spreading import Groups
 from meterloom.reports.period import ALL, Period, of_buildings
+from meterloom.session import SHORT_SPLITS, scoped_settings
 from meterloom.sinks.warehouse import Warehouse
 from meterloom.sources.tables import read_table
 
@@ -24,6 +26,9 @@ READ = [*POINT, "epoch_s", "raw_value"]
 # A point that gave the same value in this many reads is taken to be stuck.
 STUCK_READS = 20
 
+# Reads are so compact in files and shuffles that the default sizes would put millions in a task.
+SMALL_TASKS = {**SHORT_SPLITS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def answered_reads(point_readings: DataFrame) -> DataFrame:
     """The reads of named points that gave a value, repeats included."""
@@ -36,18 +41,48 @@ def quarter_of(epoch_s: Column) -> Column:
 
 
 def resample(point_readings: DataFrame, device_points: DataFrame, period: Period) -> DataFrame:
-    """The quarter-hourly means of these points, with the empty quarters between their reads."""
+    """The quarter-hourly means of these points, with the empty quarters between their reads.
+
+    A point is resampled in one task, after one shuffle, unless it has too many reads for that.
+    """
+    reads = answered_reads(point_readings).where(period.holds_epoch(F.col("epoch_s")))
+    listed = device_points.select(*POINT)
+    points = Groups.counted(reads.select(*POINT).union(listed), POINT)
+    whole = _listed_bins(_sorted_means(points.whole(reads)), points.whole(listed))
+    crowded = _listed_bins(_grouped_means(points.crowded(reads)), points.crowded(listed).distinct())
+    return whole.unionByName(crowded)
+
+
+def _sorted_means(reads: DataFrame) -> DataFrame:
+    """Each quarter's mean of distinct reads, from one sort, which is all that a task holds."""
+    in_order = Window.partitionBy(*POINT, "quarter").orderBy("raw_value", "epoch_s")
+    quarter = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        reads.withColumn("quarter", quarter_of(F.col("epoch_s")))
+        .withColumns({"position": F.row_number().over(in_order), "first": F.rank().over(in_order)})
+        .where("position = first")
+        .withColumn("number", sensor_number(F.col("raw_value")))
+        .withColumn("n_numeric", F.count("number").over(quarter))
+        .withColumn("mean_value", F.avg("number").over(quarter))
+        .where("position = 1")
+        .select(*POINT, "quarter", "n_numeric", "mean_value")
+    )
+
+
+def _grouped_means(reads: DataFrame) -> DataFrame:
+    """The same from groupings, which share the reads of one point among many tasks."""
     number = sensor_number(F.col("raw_value"))
-    quarters = (
-        answered_reads(point_readings)
-        .where(period.holds_epoch(F.col("epoch_s")))
-        .distinct()
+    return (
+        reads.distinct()
         .select(*POINT, quarter_of(F.col("epoch_s")).alias("quarter"), number.alias("number"))
         .groupBy(*POINT, "quarter")
         .agg(F.count("number").alias("n_numeric"), F.avg("number").alias("mean_value"))
-        .join(device_points.select(*POINT).distinct(), POINT, "left_semi")
     )
-    return fill_slots(quarters, POINT, "quarter").select(
+
+
+def _listed_bins(quarters: DataFrame, listed: DataFrame) -> DataFrame:
+    """The quarters of the listed points as bins, the empty ones between them included."""
+    return fill_slots(quarters.join(listed, POINT, "left_semi"), POINT, "quarter").select(
         *POINT,
         slot_start(F.col("quarter"), QUARTER_HOUR).alias("bin_start"),
         F.coalesce("n_numeric", F.lit(0)).alias("n_numeric"),
@@ -127,8 +162,9 @@ def point_resample_15m(
     """Report every catalogued point as 15-minute means, showing the intervals without values."""
     points = of_buildings(read_table(spark, data_dir, "device_points"), buildings)
     readings = read_table(spark, data_dir, "point_readings")
-    report = resample(readings, points, Period.through(first_day, last_day))
-    return Warehouse(spark, warehouse).publish("point_resample_15m", report)
+    with scoped_settings(spark, SMALL_TASKS):
+        report = resample(readings, points, Period.through(first_day, last_day))
+        return Warehouse(spark, warehouse).publish("point_resample_15m", report)
 
 
 def point_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

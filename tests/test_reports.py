@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom.definitions import definition
+from meterloom.operators import spreading
 from meterloom.reports import consumption, data_quality, points, polls
-from tests.support import rows_of, sql_result
+from tests.support import at, land, numbered, rows_of, sql_result
 
 
 def test_one_failure_in_800_is_published_as_0_12(spark, odd_dir, warehouse):
@@ -37,6 +38,37 @@ def test_reports_refuse_bad_periods(spark, odd_dir, report, first_day):
         report(spark, odd_dir, first_day=first_day)
 
 
+@pytest.mark.parametrize("task_rows", [2, 20, 1000], ids=["crowded", "mixed", "whole"])
+def test_resampling_skips_null_keys_and_counts_repeats_once(
+    spark, data_dir, monkeypatch, task_rows
+):
+    monkeypatch.setattr(spreading, "TASK_ROWS", task_rows)
+    start = at("2022-04-07")
+    # Made up for the test: repeated, padded, missing and unreadable values, by second of the day.
+    values = {
+        ("b", "p"): [(0, "1"), (0, " 1"), (0, "1"), (0, "6"), (9, "4"), (900, None), (1800, "nan")],
+        ("b", ""): [(-1, "3"), (899.5, ""), (899.5, "")],
+        ("b", "unlisted"): [(0, "1")],
+        ("b", None): [(0, "1")],
+        (None, "p"): [(0, "1")],
+    }
+    reads = [
+        (building, start, name, None, None, None, start.timestamp() + second, text)
+        for building, name in values
+        for second, text in values[building, name]
+    ]
+    untimed = ("b", start, "p", None, None, None, None, "1")
+    listed = [(building, "B", name) for building, name in values if name != "unlisted"]
+    land(data_dir, point_readings=[*reads, untimed], device_points=numbered(listed * 2))
+    assert rows_of(points.point_resample_15m(spark, data_dir)) == [
+        ("b", "", start, 0, None),
+        ("b", "p", start, 4, 3.0),
+        ("b", "p", at("2022-04-07 00:15"), 0, None),
+        ("b", "p", at("2022-04-07 00:30"), 0, None),
+    ]
+    assert points.point_resample_15m(spark, data_dir, first_day="2022/04/08").isEmpty()
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_active_points_are_close_to_the_exact_counts(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -18,6 +18,7 @@ from meterloom.operators.columns import conformed
 from meterloom.operators.spreading import Groups
 from meterloom.reports import billing
 from meterloom.reports.consumption import daily_use, usable_readings
+from meterloom.reports.points import point_resample_15m
 from meterloom.sinks import raw_store
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.tables import Table
@@ -247,3 +248,19 @@ def test_the_history_of_a_crowded_instant_is_replayed_in_blocks(
         *(("m", 1.0, n, 1) for n in (2, 3, 4)),
     ]
     assert "_block" in write_plans["corrected_series"]
+
+
+def test_points_are_resampled_in_small_tasks_without_hash_tables(
+    spark, data_dir, warehouse, small_tasks, write_plans
+):
+    start, names = at("2022-04-07"), [str(n) for n in range(300)]
+    reads = [
+        ("b", start, name, None, None, None, start.timestamp() + 450 * n, str(n % 2))
+        for name in names
+        for n in range(16)
+    ]
+    land(data_dir, point_readings=reads, device_points=numbered(("b", "B", name) for name in names))
+    report = point_resample_15m(spark, data_dir, warehouse=warehouse.root)
+    assert rows_of(report, "n_numeric", "mean_value") == [(2, 0.5)] * 2400
+    assert max(rows_per_file(warehouse.path("reports"))) <= 400
+    assert "HashAggregate" not in write_plans["point_resample_15m"]
