consumption_normalize: choose and order readings in one shuffle

Symptom: Normalizing 32 MB of landed readings wrote 277 MB of shuffle and read 420 MB.
Evidence: Readings were shuffled by key to choose the latest (143 MB), that shuffle was read twice to sample the sort order, and the records were shuffled again to sort them (134 MB).
Fix: Deal readings out once in ranges of type, supply and second, from short splits into tasks sized by rows, so one sort picks the latest and orders the files as before; the epoch second and row key are added after the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1274 -> 721 s, shuffle 3.19 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.27 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 75 MB; at 6 GB of input CPU 6135 -> 2944 s, shuffle 21.24 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 7.60 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 805 -> 84 MB; with hot keys, at 1 GB of input CPU 965 -> 655 s, shuffle 2.87 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.25 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 403 -> 84 MB.

@@ -9,6 +9,7 @@ from meterloom.functions.numbers import nan_to_null
 from meterloom.functions.records import row_key, struct_of
 from meterloom.operators.dedupe import latest
 from meterloom.operators.spreading import spread
+from meterloom.session import SHORT_SPLITS, scoped_settings
 from meterloom.settings import DEFAULT_USER
 from meterloom.sinks.layout import Layout
 from meterloom.sinks.warehouse import Warehouse
@@ -27,11 +28,15 @@ def distributor_readings(meter_readings: DataFrame, *data_types: str) -> DataFra
     return timed.withColumnRenamed("meter_id", "cups").drop("provider")
 
 
-def latest_per_second(readings: DataFrame) -> DataFrame:
-    """The last delivered reading of each series and ``epoch_s``, the second it was measured in."""
-    keyed = readings.withColumn("epoch_s", F.unix_seconds("measured_at"))
-    key = ["cups", "data_type", "epoch_s"]
-    return latest(spread(keyed, key), key, "reading_id")
+def latest_per_second(readings: DataFrame, *, in_ranges: bool = False) -> DataFrame:
+    """The last delivered reading of each series and ``epoch_s``, the second it was measured in.
+
+    With ``in_ranges``, each task holds a range of ``data_type``, ``cups`` and ``epoch_s``.
+    """
+    series, second = ["data_type", "cups"], F.unix_seconds("measured_at")
+    # The second becomes a column only after the shuffle, which would otherwise carry it too.
+    keyed = spread(readings, [*series, second], in_ranges=in_ranges).withColumn("epoch_s", second)
+    return latest(keyed, [*series, "epoch_s"], "reading_id")
 
 
 def peak_columns() -> dict[str, Column]:
@@ -65,7 +70,8 @@ def consumption_normalize(
 ) -> DataFrame:
     """Write hourly and quarter-hourly consumption as keyed records, in time order per supply."""
     landed = read_table(spark, data_dir, "meter_readings")
-    records = latest_per_second(distributor_readings(landed, *CONSUMPTION_TYPES)).select(
+    readings = distributor_readings(landed, *CONSUMPTION_TYPES)
+    records = latest_per_second(readings, in_ranges=True).select(
         "cups",
         "data_type",
         "epoch_s",
@@ -75,7 +81,8 @@ def consumption_normalize(
         "obtain_method",
     )
     table = Warehouse(spark, warehouse).table("consumption", partition_by=["data_type"])
-    return table.replace(records.orderBy("data_type", "cups", "epoch_s"))
+    with scoped_settings(spark, SHORT_SPLITS):
+        return table.replace(records.sortWithinPartitions("data_type", "cups", "epoch_s"))
 
 
 def max_power_normalize(

@@ -19,6 +19,9 @@ TASK_ROWS = 400_000
 # Fewer rows than this are not worth a task, even if a core is idle.
 LEAST_TASK_ROWS = 10_000
 
+# Ranges of keys come from a sample and are uneven, so they are planned at this share of a task.
+RANGE_SHARE = 0.75
+
 # A group is crowded if it would fill more than this share of a task.
 CROWDED_SHARE = 0.25
 
@@ -36,12 +39,23 @@ def _tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int | None = Non
     return max(ceil(n_rows / (rows_per_task or TASK_ROWS)), busy_cores, 1)
 
 
-def spread(df: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+def spread(
+    df: DataFrame,
+    keys: Sequence[str | Column],
+    n_tasks: int | None = None,
+    *,
+    in_ranges: bool = False,
+) -> DataFrame:
     """Deal rows out by keys that few of them share, to as many tasks as they need.
 
     A grouping by these keys, or by more, then needs no shuffle of its own. Where nearly every row
     is a group, reducing them before the shuffle would save nothing and hold a whole file split.
+
+    With ``in_ranges`` each task gets a range of keys, so sorting within tasks orders all rows.
+    Finding the ranges costs another scan.
     """
+    if in_ranges:
+        return df.repartitionByRange(n_tasks or task_count(df, int(RANGE_SHARE * TASK_ROWS)), *keys)
     return df.repartition(n_tasks or task_count(df), *keys)
 
 

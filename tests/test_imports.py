@@ -242,6 +242,27 @@ def test_consumption_is_written_in_time_order(spark, odd_dir, warehouse):
         assert "/data_type=data_1" in path and keys == sorted(keys)
 
 
+def test_consumption_keeps_null_keys_and_takes_repeated_ids_once(spark, data_dir):
+    whole, half = at("1969-12-31 23:59:59"), at("1969-12-31 23:59:59.5")
+    land(data_dir, meter_readings=[(1, "distributor", "S", "data_1h", None, 1.0)])
+    assert consumption_normalize(spark, data_dir).isEmpty()
+    rows = [
+        (2, "distributor", "S", "data_1h", whole, 2.0, "Estimada"),
+        (3, "distributor", "S", "data_1h", half, float("nan"), None),
+        (4, "distributor", None, "data_1h", whole, -4.0, "Real"),
+        (5, "distributor", "", "data_15m", whole, 5.0, ""),
+        (6, "distributor", "S", None, whole, 6.0, "Real"),
+        (None, "distributor", "T", "data_1h", whole, 7.0, "Real"),
+    ]
+    land(data_dir, meter_readings=rows * 2)
+    assert rows_of(consumption_normalize(spark, data_dir)) == [
+        (None, "data_1h", -1, "~-1", whole, -4.0, "Real"),
+        ("", "data_15m", -1, "~-1", whole, 5.0, ""),
+        ("S", "data_1h", -1, "S~-1", half, None, None),
+        ("T", "data_1h", -1, "T~-1", None, None, None),
+    ]
+
+
 def test_a_peak_without_a_time_writes_no_cell(spark, data_dir, warehouse):
     peaks = [(1, at("1970-01-02"), None), (2, None, 4.5)]
     land(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterloom.jobs import polling, raw_tables, series
 from meterloom.jobs.meter_gather import fetch_chunks
-from meterloom.jobs.readings import distributor_readings, latest_per_second
+from meterloom.jobs.readings import consumption_normalize, distributor_readings, latest_per_second
 from meterloom.operators import spreading
 from meterloom.operators.columns import conformed
 from meterloom.operators.spreading import Groups
@@ -264,3 +264,22 @@ def test_points_are_resampled_in_small_tasks_without_hash_tables(
     assert rows_of(report, "n_numeric", "mean_value") == [(2, 0.5)] * 2400
     assert max(rows_per_file(warehouse.path("reports"))) <= 400
     assert "HashAggregate" not in write_plans["point_resample_15m"]
+
+
+def test_consumption_is_ordered_by_one_shuffle_that_splits_a_long_series(
+    spark, data_dir, warehouse, small_tasks, write_plans
+):
+    lengths = {"long": 1200, **{str(n): 24 for n in range(50)}}
+    keys = [(cups, 3600 * hour) for cups in lengths for hour in reversed(range(lengths[cups]))]
+    rows = [
+        ("distributor", cups, "data_1h", at("1970-01-01") + timedelta(seconds=second), 1.0)
+        for cups, second in keys
+    ]
+    land(data_dir, meter_readings=numbered(rows))
+    consumption_normalize(spark, data_dir, warehouse=warehouse.root)
+    paths = sorted(Path(warehouse.path("consumption")).rglob("*.parquet"))
+    stored = [row for path in paths for row in pq.ParquetFile(path).read().to_pylist()]
+    assert [(row["cups"], row["epoch_s"]) for row in stored] == sorted(keys)
+    plan = write_plans["consumption"]
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+    assert max(rows_per_file(warehouse.path("consumption"))) <= 400
